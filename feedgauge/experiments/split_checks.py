@@ -1,0 +1,145 @@
+"""Checks, before any treatment, that the user split is fair and large enough."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedgauge.experiments.units import Pair, assign_arms, cumulative_units, segment_units
+from feedgauge.functions.arithmetic import ratio
+from feedgauge.operators.reshape import by_metric, with_placeholders
+from feedgauge.period import Period
+from feedgauge.stats import SIGNIFICANCE
+from feedgauge.stats.false_discovery import adjust_small_families
+from feedgauge.stats.subsamples import REPLICATES, SAMPLE_SIZE, Subsamples, draw_subsamples
+from feedgauge.stats.t_tests import (
+    arm_moments,
+    compare_moments,
+    moments,
+    student,
+    student_test,
+    variance_of_mean,
+)
+
+BALANCE_DIMENSIONS = ("country", "os", "source", "gender")
+
+# The normal quantiles for a two-sided 5% level and for 80% power, added up.
+_DETECTION_FACTOR = 2.801585
+
+
+def segment_sizes(
+    feed: DataFrame, pair: Pair, dimensions: Sequence[str] = BALANCE_DIMENSIONS
+) -> DataFrame:
+    """Distinct ``users`` per group, dimension and value, whatever they did."""
+    return (
+        segment_units(feed, pair, dimensions)
+        .groupBy("dimension", "dimension_value", "exp_group")
+        .agg(F.count("*").alias("users"))
+    )
+
+
+def compare_segment_sizes(sizes: DataFrame, pair: Pair) -> DataFrame:
+    """Both groups' users per segment, and their difference in percent of their mean."""
+    a, b = (F.max(F.when(F.col("exp_group") == group, F.col("users"))) for group in pair)
+    return sizes.groupBy("dimension", "dimension_value").agg(
+        a.alias("users_a"), b.alias("users_b"), ((a - b) / ((a + b) / 2) * 100).alias("difference")
+    )
+
+
+def compare_all_groups(units: DataFrame) -> DataFrame:
+    """Student's test of unit CTR between every two groups.
+
+    Users are reduced to three numbers per group first; only those are paired up.
+    """
+    per_group = units.groupBy("exp_group").agg(moments(F.col("ctr")).alias("ctr"))
+    in_order = per_group.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("groups"))
+    later = F.slice("groups", F.col("position") + 2, F.size("groups"))
+    paired = (
+        in_order.select("groups", F.posexplode("groups").alias("position", "a"))
+        .select("a", F.explode(later).alias("b"))
+        .select(
+            F.col("a.exp_group").alias("group_a"),
+            F.col("b.exp_group").alias("group_b"),
+            F.col("a.ctr").alias("control"),
+            F.col("b.ctr").alias("treatment"),
+        )
+    )
+    return compare_moments(paired, student).withColumnsRenamed(
+        {
+            "n_control": "n_a",
+            "n_treatment": "n_b",
+            "mean_control": "mean_a",
+            "mean_treatment": "mean_b",
+        }
+    )
+
+
+def subsample_viewers(
+    units: DataFrame, pair: Pair, size: int = SAMPLE_SIZE, replicates: int = REPLICATES, seed: int = 0
+) -> Subsamples:
+    """Subsamples of both groups' units that have a CTR."""
+    arms = assign_arms(units.where(F.col("views") > 0), [pair])
+    return draw_subsamples(arms.select("treated", "exp_group", "user_id", "ctr"), size, replicates, seed)
+
+
+def list_subsamples(samples: Subsamples) -> DataFrame:
+    """One row per group and replicate with its ``user_ids``, as many as the sample size."""
+    return samples.members.groupBy("exp_group", "replicate").agg(
+        F.lit(samples.size).alias("sample_size"),
+        F.sort_array(F.collect_list("user_id")).alias("user_ids"),
+    )
+
+
+def replicate_tests(samples: Subsamples) -> DataFrame:
+    """Student's test of CTR in every replicate, with p-values adjusted over all replicates."""
+    values = with_placeholders(
+        samples.members.withColumnRenamed("ctr", "value"),
+        replicate=F.sequence(F.lit(1), F.lit(samples.replicates)),
+    )
+    tests = student_test(values, ["replicate"]).select(
+        "replicate", F.lit(samples.size).alias("sample_size"), "t", "p_value"
+    )
+    return adjust_small_families(tests, [])
+
+
+def false_positive_rates(tests: DataFrame) -> DataFrame:
+    """One row: the percentage of ``replicate_tests`` that found a difference, raw and adjusted.
+
+    Each raises its alarm at 5% or more. A sound split sits near 5% before adjustment, so ``alarm``
+    is a reason to look closer and ``alarm_adjusted`` a reason to distrust the split.
+    """
+
+    def rate(p: str) -> Column:
+        found = F.count_if(F.col(p) < SIGNIFICANCE)
+        return F.when(F.max("sample_size") >= 2, found * 100 / F.count("*"))
+
+    raw, adjusted = rate("p_value"), rate("p_adjusted")
+    return tests.agg(
+        raw.alias("fpr"),
+        adjusted.alias("fpr_adjusted"),
+        (raw >= SIGNIFICANCE * 100).alias("alarm"),
+        (adjusted >= SIGNIFICANCE * 100).alias("alarm_adjusted"),
+    )
+
+
+def detectable_effects(feed: DataFrame, pair: Pair, period: Period) -> DataFrame:
+    """The smallest change in CTR, likes and views that a test of each length would detect."""
+    arms = assign_arms(cumulative_units(feed, pair, period), [pair])
+    values = by_metric(with_placeholders(arms, through_date=period.dates()), ["ctr", "likes", "views"])
+    a, b, value = F.col("control"), F.col("treatment"), F.col("value")
+    mde = _DETECTION_FACTOR * F.sqrt(variance_of_mean(a) + variance_of_mean(b))
+    return (
+        values.groupBy("through_date", "metric")
+        .agg(*arm_moments(value), F.avg(value).alias("baseline"))
+        .select(
+            (F.datediff("through_date", F.lit(period.first)) + 1).alias("test_days"),
+            "metric",
+            a["n"].alias("n_a"),
+            b["n"].alias("n_b"),
+            "baseline",
+            mde.alias("mde"),
+            ratio(mde, "baseline").alias("relative_mde"),
+        )
+    )

@@ -1,0 +1,52 @@
+"""As-of lookups: the nearest earlier or later event of the same key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def nearest_mark(events: DataFrame, on: Sequence[str], ahead: bool = False) -> DataFrame:
+    """For each key and ``time`` at which events ask, the latest ``mark`` at or before it.
+
+    An event asks if its ``asks`` is true and leaves a mark if its ``mark`` is not null; the
+    smallest of simultaneous marks counts. With ``ahead``, the earliest mark at or after the time
+    is taken instead. The result has the key, ``time``, the number of ``askers`` and ``mark``,
+    which is null if there is none. Null is a key like any other.
+
+    A key's history is never sorted in one task. Events are reduced to one row per moment, moments
+    are matched within their day, and only one row per day is carried across days.
+    """
+    direction, closing = (F.desc, F.min_by) if ahead else (F.asc, F.max_by)
+    in_day = Window.partitionBy("key_day").orderBy(direction("time"))
+    across_days = Window.partitionBy(*(f"key_day.{name}" for name in on)).orderBy(
+        direction("key_day.day")
+    )
+    latest = F.last("mark", ignorenulls=True)
+
+    moments = (
+        events.groupBy(*on, "time")
+        .agg(F.count_if("asks").alias("askers"), F.min("mark").alias("mark"))
+        .withColumn("key_day", F.struct(*on, F.col("time").cast("date").alias("day")))
+        .withColumn("mark", latest.over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    unanswered = (F.col("askers") > 0) & F.col("mark").isNull()
+    carried = (
+        moments.groupBy("key_day")
+        .agg(closing("mark", "time").alias("mark"), F.bool_or(unanswered).alias("needed"))
+        .withColumn("carried", latest.over(across_days.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.col("needed") & F.col("carried").isNotNull())
+        .select("key_day", "carried")
+    )
+    return (
+        moments.where(F.col("askers") > 0)
+        .join(carried, "key_day", "left")
+        .select(
+            *(f"key_day.{name}" for name in on),
+            "time",
+            "askers",
+            F.coalesce("mark", "carried").alias("mark"),
+        )
+    )

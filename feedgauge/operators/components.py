@@ -1,0 +1,109 @@
+"""Connected components by repeated contraction.
+
+In each pass every task merges the nodes that its own share of the edges connects, each node joins
+the best-ranked root it was given, and the edges are rewritten between those roots. Ranks are drawn
+afresh for each pass, so the graph shrinks by a constant factor whatever its shape and even a long
+chain needs only logarithmically many passes (Bögeholz, Brand and Todor, 2020).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedgauge.operators.spread import salt
+from feedgauge.sources.scratch import materialize
+
+EDGES_IN_MEMORY = 1_000_000
+
+
+def with_components(
+    nodes: DataFrame, edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY
+) -> DataFrame:
+    """Give each ``node`` the smallest id and the size of its component under edges ``a``-``b``.
+
+    One component usually holds most nodes, so its figures are gathered and handed back in parts.
+    """
+    labelled = materialize(
+        nodes.join(_labels(edges, edges_in_memory), "node", "left").withColumns(
+            {"label": F.coalesce("label", "node"), "part": salt("node")}
+        )
+    )
+    component = Window.partitionBy("label")
+    parts = (
+        labelled.groupBy("label", "part")
+        .agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+        .select(
+            "label",
+            "part",
+            F.min("smallest").over(component).alias("component_id"),
+            F.sum("size").over(component).alias("component_size"),
+        )
+    )
+    return labelled.join(parts, ["label", "part"]).drop("label", "part")
+
+
+def _labels(edges: DataFrame, edges_in_memory: int, depth: int = 0) -> DataFrame:
+    """Each linked ``node`` with a ``label``: the id of one node of its component."""
+
+    def rank(node: str) -> Column:
+        # XXH64 of a single 64-bit value is one-to-one, so two nodes never share a rank.
+        return F.xxhash64(F.lit(depth), node).alias(f"rank_{node}")
+
+    stars = materialize(
+        edges.select("a", "b", rank("a"), rank("b")).mapInArrow(
+            lambda batches: map(_merge_locally, _chunks(batches, edges_in_memory)),
+            "node long, root long",
+        )
+    )
+    leaders = stars.groupBy("node").agg(F.min_by("root", rank("root")).alias("leader"))
+    of_roots = leaders.select(F.col("node").alias("root"), F.col("leader").alias("other"))
+    contracted = materialize(
+        stars.join(leaders, "node")
+        .select("root", "leader")
+        .distinct()
+        .join(of_roots, "root")
+        .where(F.col("leader") != F.col("other"))
+        .select(F.least("leader", "other").alias("a"), F.greatest("leader", "other").alias("b"))
+        .distinct()
+    )
+    if contracted.isEmpty():
+        return leaders.withColumnRenamed("leader", "label")
+    above = _labels(contracted, edges_in_memory, depth + 1).withColumnRenamed("node", "leader")
+    return leaders.join(above, "leader", "left").select(
+        "node", F.coalesce("label", "leader").alias("label")
+    )
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """A task's batches, regrouped into tables of about ``rows`` rows."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _merge_locally(edges: pa.Table) -> pa.RecordBatch:
+    """Each node of some edges with the best-ranked node that those edges connect it to."""
+    ids = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
+    ranks = np.concatenate([edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()])
+    _, first_seen, ends = np.unique(ranks, return_index=True, return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root = np.arange(len(first_seen))
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        a, b = root[a], root[b]
+    nodes = ids[first_seen]
+    return pa.record_batch({"node": nodes, "root": nodes[root]})

@@ -1,0 +1,48 @@
+"""Turning columns into rows, and making sure that expected rows exist."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames, with null in the columns that a frame lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def by_metric(rows: DataFrame, metrics: Mapping[str, Column] | Sequence[str]) -> DataFrame:
+    """Each row once per metric, with its name as ``metric`` and a double ``value``."""
+    if not isinstance(metrics, Mapping):
+        metrics = {name: F.col(name) for name in metrics}
+    entries = [
+        F.struct(F.lit(name).alias("metric"), value.cast("double").alias("value"))
+        for name, value in metrics.items()
+    ]
+    return rows.select("*", F.inline(F.array(*entries)))
+
+
+def by_dimension(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each row once per attribute, as ``dimension`` and, in text, ``dimension_value``."""
+    entries = [
+        F.struct(F.lit(name).alias("dimension"), F.col(name).cast("string").alias("dimension_value"))
+        for name in dimensions
+    ]
+    return rows.select("*", F.inline(F.array(*entries)))
+
+
+def with_placeholders(rows: DataFrame, **keys: Iterable[Any] | Column) -> DataFrame:
+    """Add one otherwise null row per combination of the given key values.
+
+    Aggregates skip nulls, so grouping by those keys then yields every expected group, with or
+    without data, and needs no outer join. A key takes a list of values or an array column.
+    """
+    placeholders = rows.sparkSession.range(1, numPartitions=1).drop("id")
+    for name, values in keys.items():
+        array = values if isinstance(values, Column) else F.array(*map(F.lit, values))
+        placeholders = placeholders.withColumn(name, F.explode(array))
+    return stack(rows, placeholders)

@@ -1,0 +1,81 @@
+"""Keeping the cluster evenly busy, also when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 500_000
+SALTS = 256
+_COPIES_PER_CHUNK = 65_536
+
+T = TypeVar("T")
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for where few input rows stand for much work.
+
+    Adaptive execution sizes tasks by their input bytes and would give such work to one task.
+    """
+    return max(spark.sparkContext.defaultParallelism, 2)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once, so that the short last stages of one do not leave
+    the cluster idle. All are waited for; the first failure is raised."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def salt(*columns: str, salts: int = SALTS) -> Column:
+    """A repeatable number below ``salts`` that splits the rows of a hot key."""
+    return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join in which null equals null."""
+    keyed = right.withColumn("_key", F.struct(*on)).drop(*on)
+    return left.withColumn("_key", F.struct(*on)).join(keyed, "_key", how).drop("_key")
+
+
+def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Put the columns of a summary on every row that it describes, without moving the rows.
+
+    The summary is broadcast, so its keys must come from the job's arguments (listed groups,
+    metrics or days) and not from the data. Without keys it is a single row.
+    """
+    if on:
+        return join_null_safe(rows, F.broadcast(summary), on, "left")
+    values = summary.select(F.struct("*")).scalar()
+    return rows.withColumn("_summary", values).select(*rows.columns, "_summary.*")
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """Inner-join rows that have few distinct keys to a lookup that is too large to broadcast.
+
+    Each key's rows are split by the column ``spread_by``, and the lookup repeats for every part.
+    """
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", salt(spread_by))
+    return salted.join(repeated.hint("merge"), [*on, "_salt"]).drop("_salt")
+
+
+def repeat_rows(rows: DataFrame, copies: str, spread_by: Sequence[str]) -> DataFrame:
+    """Each row as often as its positive ``copies`` says, with ``copy`` counting from 0.
+
+    A row with very many copies is cut into chunks that different tasks expand.
+    """
+    last = F.col(copies).cast("long") - 1
+    starts = F.sequence(F.lit(0).cast("long"), last, F.lit(_COPIES_PER_CHUNK))
+    chunks = rows.withColumn("_start", F.explode(starts))
+    chunks = chunks.repartition(task_count(rows.sparkSession), *spread_by, "_start")
+    numbers = F.sequence("_start", F.least(F.col("_start") + (_COPIES_PER_CHUNK - 1), last))
+    return chunks.withColumn("copy", F.explode(numbers)).drop("_start")

@@ -1,0 +1,18 @@
+"""The reporting day and the experiments that the ready-made queries look at."""
+
+from datetime import date
+
+from feedgauge.experiments.units import Pair
+from feedgauge.period import Period
+
+AS_OF = date(2023, 4, 15)
+YESTERDAY = Period.before(AS_OF, days=1)
+LAST_TWO_DAYS = Period.before(AS_OF, days=2)
+LAST_WEEK = Period.before(AS_OF, days=7)
+
+AA_WEEK = Period.starting(date(2023, 3, 25), days=7)
+AA_PAIR = Pair(2, 3)
+
+TEST_WEEK = Period.starting(date(2023, 4, 1), days=7)
+TEST_PAIR = Pair(control=1, treatment=2)
+TEST_PAIRS = (Pair(control=0, treatment=3), TEST_PAIR)
