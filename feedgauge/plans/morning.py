@@ -21,6 +21,7 @@ from feedgauge.sources.tables import read_table
 from feedgauge.sources.warehouse import Warehouse
 
 JOBS = ("slices", "feed_report", "app_report")
+SLICE_TABLE = "daily_slices"
 
 # Each stored output, and the column that says which day a row is about.
 OUTPUTS = {
@@ -38,7 +39,7 @@ def run_morning(
     warehouse: Warehouse,
     as_of: date,
     folder: str,
-    slice_table: str = "daily_slices",
+    slice_table: str = SLICE_TABLE,
     jobs: Sequence[str] = JOBS,
     retries: int = 2,
     retry_seconds: float = 30,
