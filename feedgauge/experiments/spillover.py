@@ -18,35 +18,35 @@ def group_traffic(feed: DataFrame, messages: DataFrame, period: Period) -> DataF
     A user's group is that of their latest feed row with a group, the smallest among tied rows,
     and null if there is no such row yet.
     """
-    sent = (
-        messages.where(period.holds() & F.col("receiver_id").isNotNull())
-        .groupBy("user_id", "receiver_id", "time")
-        .agg(F.count("*").alias("messages"))
-    )
-    questions = sent.select(
-        F.explode(F.array("user_id", "receiver_id")).alias("user_id"), "time", F.lit(True).alias("asks")
+    sent = messages.where(period.holds() & F.col("receiver_id").isNotNull())
+    both_ends = F.explode(F.array("user_id", "receiver_id")).alias("user_id")
+    questions = sent.select(both_ends, "time", F.lit(True).alias("asks"))
+    # The joins below imply this filter. Stating it keeps their inputs alike, so they share a scan.
+    events = stack(questions, _sightings(feed, period)).where(F.col("user_id").isNotNull())
+    groups = (
+        nearest_mark(events, ["user_id"])
+        .groupBy("user_id", "time")
+        .agg(F.min("mark").alias("group"))
     )
-    groups = materialize(nearest_mark(stack(questions, _sightings(feed, period)), ["user_id"]))
 
     def group_of(user: str, name: str) -> DataFrame:
-        return groups.select(F.col("user_id").alias(user), "time", F.col("mark").alias(name))
+        return groups.withColumnsRenamed({"user_id": user, "group": name})
 
+    all_of_sender = F.sum("messages").over(Window.partitionBy("sender_group"))
     return (
-        sent.join(group_of("user_id", "sender_group"), ["user_id", "time"])
+        sent.groupBy("user_id", "receiver_id", "time")
+        .agg(F.count("*").alias("messages"))
+        .join(group_of("user_id", "sender_group"), ["user_id", "time"])
         .join(group_of("receiver_id", "receiver_group"), ["receiver_id", "time"])
         .groupBy("sender_group", "receiver_group")
         .agg(*totals("messages"), F.count_distinct("user_id", "receiver_id").alias("user_pairs"))
-        .withColumn(
-            "share", F.col("messages") / F.sum("messages").over(Window.partitionBy("sender_group"))
-        )
+        .withColumn("share", F.col("messages") / all_of_sender)
     )
 
 
 def _sightings(feed: DataFrame, period: Period) -> DataFrame:
-    """When users were seen in which group. Of earlier days, only each group's last time matters."""
-    return (
-        feed.where(Period(last=period.last).holds() & F.col("exp_group").isNotNull())
-        .groupBy("user_id", "exp_group", F.when(period.holds(), F.col("time")).alias("moment"))
-        .agg(F.max("time").alias("time"))
-        .select("user_id", "time", F.col("exp_group").alias("mark"))
-    )
+    """When users were seen in which group. Of earlier days, only a group's last time matters."""
+    seen = feed.where(Period(last=period.last).holds() & F.col("exp_group").isNotNull())
+    seen = seen.withColumnRenamed("exp_group", "mark")
+    earlier = seen.where(~period.holds()).groupBy("user_id", "mark").agg(F.max("time").alias("time"))
+    return stack(materialize(earlier), seen.where(period.holds()).select(*earlier.columns))

@@ -4,49 +4,72 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.operators.spread import BUSY_ROWS, is_busy
 
-def nearest_mark(events: DataFrame, on: Sequence[str], ahead: bool = False) -> DataFrame:
-    """For each key and ``time`` at which events ask, the latest ``mark`` at or before it.
 
-    An event asks if its ``asks`` is true and leaves a mark if its ``mark`` is not null; the
-    smallest of simultaneous marks counts. With ``ahead``, the earliest mark at or after the time
-    is taken instead. The result has the key, ``time``, the number of ``askers`` and ``mark``,
-    which is null if there is none. Null is a key like any other.
+def nearest_mark(
+    events: DataFrame, on: Sequence[str], ahead: bool = False, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
+    """Answer each asking event with the latest ``mark`` of its key at or before its ``time``.
 
-    A key's history is never sorted in one task. Events are reduced to one row per moment, moments
-    are matched within their day, and only one row per day is carried across days.
+    An event either asks (``asks`` is true) or leaves a mark (``mark`` is not null); the smallest
+    of simultaneous marks counts. With ``ahead``, the earliest mark at or after the time is taken
+    instead. Null is a key like any other. A result row has the key, ``time``, the number of
+    ``askers`` it stands for, and ``mark``, which is null if there is none.
+
+    An ordinary key's history is sorted in one go. Keys with very many events take a costlier
+    route that splits them over many tasks. Both routes give the same answers.
     """
-    direction, closing = (F.desc, F.min_by) if ahead else (F.asc, F.max_by)
-    in_day = Window.partitionBy("key_day").orderBy(direction("time"))
-    across_days = Window.partitionBy(*(f"key_day.{name}" for name in on)).orderBy(
-        direction("key_day.day")
+    busy = is_busy(events, on[0], busy_rows)
+    return _whole_histories(events.where(~busy), on, ahead).unionByName(
+        _day_by_day(events.where(busy), on, ahead)
+    )
+
+
+def _whole_histories(events: DataFrame, on: Sequence[str], ahead: bool) -> DataFrame:
+    order = [_in_order("time", ahead), F.desc_nulls_last("mark")]
+    return (
+        events.withColumn("mark", _latest_mark(on, order))
+        .where("asks")
+        .select(*on, "time", F.lit(1).alias("askers"), "mark")
     )
-    latest = F.last("mark", ignorenulls=True)
 
+
+def _day_by_day(events: DataFrame, on: Sequence[str], ahead: bool) -> DataFrame:
+    """Reduce events to one row per moment, match moments within their day, and carry only one
+    row per day across days."""
     moments = (
         events.groupBy(*on, "time")
         .agg(F.count_if("asks").alias("askers"), F.min("mark").alias("mark"))
         .withColumn("key_day", F.struct(*on, F.col("time").cast("date").alias("day")))
-        .withColumn("mark", latest.over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+        # Sorts compare a leading number far faster than they compare a struct.
+        .withColumn("lead", F.xxhash64("key_day"))
+        .withColumn("mark", _latest_mark(["lead", "key_day"], [_in_order("time", ahead)]))
     )
+    key = [f"key_day.{name}" for name in on]
+    closing = F.min_by("mark", "time") if ahead else F.max_by("mark", "time")
     unanswered = (F.col("askers") > 0) & F.col("mark").isNull()
     carried = (
-        moments.groupBy("key_day")
-        .agg(closing("mark", "time").alias("mark"), F.bool_or(unanswered).alias("needed"))
-        .withColumn("carried", latest.over(across_days.rowsBetween(Window.unboundedPreceding, -1)))
+        moments.groupBy("lead", "key_day")
+        .agg(closing.alias("mark"), F.bool_or(unanswered).alias("needed"))
+        .withColumn("carried", _latest_mark(key, [_in_order("key_day.day", ahead)], until=-1))
         .where(F.col("needed") & F.col("carried").isNotNull())
-        .select("key_day", "carried")
+        .select("lead", "key_day", "carried")
     )
     return (
         moments.where(F.col("askers") > 0)
-        .join(carried, "key_day", "left")
-        .select(
-            *(f"key_day.{name}" for name in on),
-            "time",
-            "askers",
-            F.coalesce("mark", "carried").alias("mark"),
-        )
+        .join(carried, ["lead", "key_day"], "left")
+        .select(*key, "time", "askers", F.coalesce("mark", "carried").alias("mark"))
     )
+
+
+def _in_order(column: str, ahead: bool) -> Column:
+    return F.desc(column) if ahead else F.asc(column)
+
+
+def _latest_mark(by: Sequence[str], order: Sequence[Column], until: int = 0) -> Column:
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, until)
+    return F.last("mark", ignorenulls=True).over(so_far)

@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
+BUSY_ROWS = 50_000
 SALTS = 256
+
+_MOST_BUSY_KEYS = 10_000
 _COPIES_PER_CHUNK = 65_536
 
 T = TypeVar("T")
@@ -38,6 +41,19 @@ def salt(*columns: str, salts: int = SALTS) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")
 
 
+def is_busy(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> Column:
+    """A filter for the values of ``key`` that have more than ``busy_rows`` rows.
+
+    A value must also hold over a 10,000th of all rows, about one task's share on a large cluster.
+    That bounds the list of values that is fetched.
+    """
+    hashed = F.xxhash64(key)
+    counts = rows.groupBy(hashed.alias("key")).count()
+    fair_share = counts.agg(F.sum("count") / _MOST_BUSY_KEYS).scalar()
+    busy = counts.where(F.col("count") > F.greatest(fair_share, F.lit(busy_rows))).collect()
+    return hashed.isin([row.key for row in busy]) if busy else F.lit(False)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

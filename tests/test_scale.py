@@ -53,29 +53,29 @@ def test_all_session_operators_agree_under_any_limit(spark, awkward_folder, limi
     )
 
 
+@pytest.mark.parametrize("busy_rows", [0, 200, 1_000], ids=["all busy", "one busy", "none busy"])
 @pytest.mark.parametrize("ahead", [False, True])
-def test_as_of_lookup_matches_a_search_over_all_events(spark, ahead):
+def test_as_of_lookup_matches_a_search_over_all_events(spark, ahead, busy_rows):
     draw, start = random.Random(2), datetime(2023, 3, 20)
-    events = [
-        (
-            draw.choice([None, 1, 1, 1, 2, 3]),
-            start + timedelta(hours=3 * draw.randrange(120)),
-            draw.random() < 0.5,
-            draw.choice([1, 2, 3] + [None] * 20),
-        )
-        for _ in range(600)
-    ]
+
+    def moment():
+        return draw.choice([None, 1, 1, 1, 2, 3]), start + timedelta(hours=3 * draw.randrange(120))
+
+    questions = [moment() for _ in range(600)]
+    marks = [(*place, draw.randint(1, 9)) for place in [moment() for _ in range(50)] * 2]
     expected = []
-    for (key, time), askers in Counter(event[:2] for event in events if event[2]).items():
+    for (key, time), askers in Counter(questions).items():
         reachable = [
             (abs(at - time), mark)
-            for other, at, _, mark in events
-            if other == key and mark and (at >= time if ahead else at <= time)
+            for other, at, mark in marks
+            if other == key and (at >= time if ahead else at <= time)
         ]
-        expected.append((key, time, askers, min(reachable)[1] if reachable else None))
+        expected.append((key, time, min(reachable)[1] if reachable else None, askers))
 
-    rows = frame(spark, "key int, time timestamp_ntz, asks boolean, mark int", events)
-    assert_same_rows(nearest_mark(rows, ["key"], ahead), expected)
+    events = [(*place, None, True) for place in questions] + [(*mark, False) for mark in marks]
+    rows = frame(spark, "key int, time timestamp_ntz, mark int, asks boolean", events)
+    answers = nearest_mark(rows, ["key"], ahead, busy_rows)
+    assert_same_rows(answers.groupBy("key", "time", "mark").sum("askers"), expected)
 
 
 @pytest.mark.parametrize("shape", ["chain", "hub", "sparse"])
@@ -109,32 +109,35 @@ def test_a_register_too_large_to_broadcast_gives_the_same_scorecard(spark, awkwa
 
 
 @pytest.mark.parametrize(
-    "query",
+    "query, scans",
     [
-        loads.log_quality_daily,
-        loads.slice_cube,
-        product.like_view_matching,
-        product.report_metric_series,
-        product.rolling_active_users,
-        product.session_flags,
-        product.session_table,
-        groups.linearized_likes,
-        groups.smoothed_ctr,
-        experiments.aa_group_pair_tests,
-        experiments.bucket_tests,
-        experiments.cumulative_daily_test,
-        experiments.global_ctr_interval,
-        experiments.guardrail_metric_tests,
-        experiments.registry_scorecard,
-        models.ctr_mixture_fit,
-        models.smoothing_prior_fit,
+        (loads.log_quality_daily, 1),
+        (loads.slice_cube, 1),
+        (product.like_view_matching, 1),
+        (product.report_metric_series, 1),
+        (product.rolling_active_users, 1),
+        (product.session_flags, 1),
+        (product.session_table, 1),
+        (product.top_posts_daily, 2),
+        (groups.linearized_likes, 1),
+        (groups.smoothed_ctr, 1),
+        (experiments.aa_group_pair_tests, 1),
+        (experiments.bucket_tests, 1),
+        (experiments.cross_group_messages, 1),
+        (experiments.cumulative_daily_test, 1),
+        (experiments.global_ctr_interval, 1),
+        (experiments.guardrail_metric_tests, 1),
+        (experiments.registry_scorecard, 1),
+        (models.ctr_mixture_fit, 1),
+        (models.smoothing_prior_fit, 1),
     ],
 )
-def test_plan_scans_the_feed_once_without_cross_joins_or_row_wise_python(spark, awkward_folder, capsys, query):
+def test_final_plan_has_no_spare_scans_cross_joins_or_row_wise_python(
+    spark, awkward_folder, capsys, query, scans
+):
     result = query(spark, awkward_folder)
     result.collect()
     result.explain()
-    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
-    feed_scans = [line for line in plan.splitlines() if "FileScan" in line and "feed_actions" in line]
-    assert len(feed_scans) == 1
+    plan = capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
+    assert len(re.findall("FileScan.*feed_actions", plan)) == scans
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
