@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.actions import likes_and_views
 from feedgauge.functions.arithmetic import totals
 from feedgauge.operators.action_log import from_feed
-from feedgauge.operators.spread import side_by_side
+from feedgauge.parallel import side_by_side
 from feedgauge.sources.scratch import materialize
 
 USAGE = ("views", "likes", "messages", "active_days")

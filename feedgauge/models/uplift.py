@@ -12,7 +12,7 @@ from feedgauge.experiments.units import Pair
 from feedgauge.functions.actions import is_like, is_view
 from feedgauge.functions.arithmetic import ratio
 from feedgauge.models.profiles import as_rate, fit_ridge, reliability, user_profiles
-from feedgauge.operators.spread import side_by_side
+from feedgauge.parallel import side_by_side
 from feedgauge.period import Period
 from feedgauge.sources.scratch import materialize
 

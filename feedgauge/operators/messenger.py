@@ -21,7 +21,7 @@ def receiver_days(messages: DataFrame) -> DataFrame:
         "event_date", F.col("user_id").alias("receiver_id"), F.lit(True).alias("also_sent")
     ).distinct()
     return (
-        received_counts(messages.withColumn("messages", F.lit(1)))
+        received_counts(messages)
         .join(senders, ["event_date", "receiver_id"], "left")
         .fillna(False, ["also_sent"])
     )

@@ -182,13 +182,15 @@ def gap_counts(actions: DataFrame) -> DataFrame:
     days = actions.groupBy(*USER_DAY).agg(
         F.count("*").alias("actions"), F.sort_array(F.collect_set(second_of_day())).alias("seconds")
     )
-    position = F.col("position")
+    seconds = F.col("seconds")
+    lengths = F.transform(seconds, lambda second, at: second - F.get(seconds, at - 1))
     # The first second has no gap of its own, so its row stands for all actions that share one.
-    gap = F.when(position > 0, F.col("second") - F.get("seconds", position - 1)).otherwise(0)
-    weight = F.when(position > 0, 1).otherwise(F.col("actions") - F.size("seconds"))
+    weight = F.when(F.col("gap").isNull(), F.col("repeats")).otherwise(1)
+    repeats = (F.col("actions") - F.size(seconds)).alias("repeats")
     return (
-        days.select("*", F.posexplode("seconds").alias("position", "second"))
-        .groupBy("event_date", gap.alias("gap"))
+        days.select("event_date", repeats, lengths.alias("lengths"))
+        .select("event_date", "repeats", F.explode("lengths").alias("gap"))
+        .groupBy("event_date", F.coalesce("gap", F.lit(0)).alias("gap"))
         .agg(total(weight).alias("gaps"))
         .where(F.col("gaps") > 0)
     )

@@ -29,39 +29,35 @@ def feed_user_days(feed: DataFrame) -> DataFrame:
     return feed.groupBy(*USER_DAY).agg(*_post_counts())
 
 
-def conversations(messages: DataFrame) -> DataFrame:
-    """``messages`` per sender's user-day and receiver.
+def sent_counts(messages: DataFrame, copies: Column | int = 1) -> DataFrame:
+    """``messages_sent`` and distinct receivers (``users_sent``) per user-day.
 
-    Keying on both ends spreads a mass sender and a much-contacted account alike.
+    Each row stands for ``copies`` messages. Spark counts distinct values by first grouping on both
+    ends of the message, which spreads a mass sender over many tasks.
     """
-    return messages.groupBy(*USER_DAY, "receiver_id").agg(F.count("*").alias("messages"))
-
-
-def sent_counts(pairs: DataFrame) -> DataFrame:
-    """``messages_sent`` and distinct receivers (``users_sent``) per user-day of conversations."""
-    return pairs.groupBy(*USER_DAY).agg(
-        total("messages", F.col("receiver_id").isNotNull()).alias("messages_sent"),
-        F.count("receiver_id").alias("users_sent"),
+    return messages.groupBy(*USER_DAY).agg(
+        total(F.lit(copies), F.col("receiver_id").isNotNull()).alias("messages_sent"),
+        F.count_distinct("receiver_id").alias("users_sent"),
     )
 
 
-def received_counts(pairs: DataFrame) -> DataFrame:
+def received_counts(messages: DataFrame, copies: Column | int = 1) -> DataFrame:
     """``messages_received`` and distinct senders (``users_received``) per day and receiver."""
     return (
-        pairs.where(F.col("receiver_id").isNotNull())
+        messages.where(F.col("receiver_id").isNotNull())
         .groupBy("event_date", "receiver_id")
         .agg(
-            total("messages").alias("messages_received"),
+            total(F.lit(copies)).alias("messages_received"),
             F.count_distinct("user_id").alias("users_received"),
         )
     )
 
 
-def messenger_user_days(pairs: DataFrame) -> DataFrame:
-    """The four messenger counters per sender's user-day of conversations."""
-    received = received_counts(pairs).withColumnRenamed("receiver_id", "user_id")
+def messenger_user_days(messages: DataFrame, copies: Column | int = 1) -> DataFrame:
+    """The four messenger counters per sender's user-day."""
+    received = received_counts(messages, copies).withColumnRenamed("receiver_id", "user_id")
     return (
-        sent_counts(pairs)
+        sent_counts(messages, copies)
         .join(received, ["event_date", "user_id"], "left")
         .fillna(0, ["messages_received", "users_received"])
     )
@@ -84,7 +80,7 @@ def daily_slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
     combinations inside the scan and never shuffled by user.
     """
     from_posts = feed.groupBy("event_date", *DIMENSIONS).agg(*_post_counts())
-    return dimension_slices(stack(from_posts, messenger_user_days(conversations(messages))))
+    return dimension_slices(stack(from_posts, messenger_user_days(messages)))
 
 
 def slice_tallies(actions: DataFrame) -> DataFrame:
@@ -98,8 +94,8 @@ def slice_tallies(actions: DataFrame) -> DataFrame:
 def slices_from_tallies(tallies: DataFrame) -> DataFrame:
     """The slices of all actions behind any number of ``slice_tallies``."""
     from_posts = tallies.where(from_feed()).select("event_date", *DIMENSIONS, "views", "likes")
-    pairs = tallies.where(~from_feed()).groupBy(*USER_DAY, "receiver_id").agg(*totals("messages"))
-    return dimension_slices(stack(from_posts, messenger_user_days(pairs)))
+    from_messages = messenger_user_days(tallies.where(~from_feed()), F.col("messages"))
+    return dimension_slices(stack(from_posts, from_messages))
 
 
 def compare_slices(current: DataFrame, stored: DataFrame) -> DataFrame:
@@ -137,7 +133,7 @@ def _post_counts() -> list[Column]:
 
 
 def _both_services(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    return stack(feed_user_days(feed), messenger_user_days(conversations(messages)))
+    return stack(feed_user_days(feed), messenger_user_days(messages))
 
 
 def _cube_cell(kept: Sequence[str]) -> Column:

@@ -1,15 +1,14 @@
-"""Keeping the cluster evenly busy, also when one key holds a large share of the rows."""
+"""Joins and expansions that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Sequence
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.parallel import task_count
+
 BROADCAST_ROWS = 500_000
 BUSY_ROWS = 50_000
 SALTS = 256
@@ -17,24 +16,6 @@ SALTS = 256
 _MOST_BUSY_KEYS = 10_000
 _COPIES_PER_CHUNK = 65_536
 
-T = TypeVar("T")
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to ask for where few input rows stand for much work.
-
-    Adaptive execution sizes tasks by their input bytes and would give such work to one task.
-    """
-    return max(spark.sparkContext.defaultParallelism, 2)
-
-
-def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Run independent Spark actions at once, so that the short last stages of one do not leave
-    the cluster idle. All are waited for; the first failure is raised."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
-
 
 def salt(*columns: str, salts: int = SALTS) -> Column:
     """A repeatable number below ``salts`` that splits the rows of a hot key."""

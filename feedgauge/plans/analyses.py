@@ -24,7 +24,8 @@ from feedgauge.experiments.units import (
     with_linearized_likes,
 )
 from feedgauge.operators.reshape import by_metric
-from feedgauge.operators.spread import attach, side_by_side
+from feedgauge.operators.spread import attach
+from feedgauge.parallel import side_by_side
 from feedgauge.period import Period
 from feedgauge.plans.outputs import store_outputs
 from feedgauge.sources.scratch import materialize

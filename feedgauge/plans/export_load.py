@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.operators.reshape import stack
-from feedgauge.operators.spread import side_by_side
+from feedgauge.parallel import side_by_side
 from feedgauge.sources.exports import ExportFormat, parse_export
 from feedgauge.sources.schemas import EXPORT, check_schema
 from feedgauge.sources.tables import append_rows, read_table
@@ -37,7 +37,7 @@ def load_export(
     known = stored().select("line_id")
     side_by_side(
         spark,
-        lambda: append_rows(accepted.join(known, "line_id", "anti"), log_folder, "event_date"),
-        lambda: append_rows(rejected.join(known, "line_id", "anti"), quarantine_folder),
+        lambda: append_rows(accepted.join(known, "line_id", "anti"), log_folder),
+        lambda: append_rows(rejected.join(known, "line_id", "anti"), quarantine_folder, by=()),
     )
     return stored().select("line_id", *layout.columns, "reject_reason")

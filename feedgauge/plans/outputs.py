@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.operators.spread import side_by_side
+from feedgauge.parallel import side_by_side
 from feedgauge.sources import tables
 
 

@@ -86,7 +86,8 @@ def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
 def approx_rolling_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Daily, seven-day and 28-day audiences per OS, estimated from stored daily sketches."""
     sketches = audience.audience_sketches(action_log(spark, folder))
-    return audience.estimate_rolling_audience(store_by_day(sketches, new_folder(spark, "sketches")))
+    stored = store_by_day(sketches, new_folder(spark, "sketches"), small=True)
+    return audience.estimate_rolling_audience(stored)
 
 
 def approx_heavy_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,7 +52,7 @@ class SliceTable:
 
     def replace(self, slices: DataFrame) -> None:
         """Store ``slices`` in place of the days they cover."""
-        tables.replace_partitions(slices.select(*SLICES.names), self.path, "event_date")
+        tables.replace_partitions(slices.select(*SLICES.names), self.path, small=True)
         self.spark.catalog.recoverPartitions(self.name)
 
     def replace_day(self, day: date, slices: DataFrame) -> None:
@@ -90,4 +90,4 @@ class SliceTable:
         described = self.spark.sql(
             "DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name}
         )
-        return json.loads(described.first()[0])
+        return json.loads(described.collect()[0][0])

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedgauge.parallel import task_count
 from feedgauge.sources import files
 
+BY_DAY = ("event_date",)
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, in a form that lets the optimizer drop joins and unions with it."""
@@ -47,28 +50,38 @@ def days_of(rows: DataFrame) -> list[date]:
     return sorted(row.event_date for row in rows.select("event_date").distinct().collect())
 
 
-def replace_partitions(rows: DataFrame, path: str, by: str, *then_by: str) -> None:
-    """Store ``rows`` in place of the partitions they fall in, and leave all others alone."""
-    writer = _writer(rows, (by, *then_by)).option("partitionOverwriteMode", "dynamic")
+def replace_partitions(
+    rows: DataFrame, path: str, by: Sequence[str] = BY_DAY, small: bool = False
+) -> None:
+    """Store ``rows`` in place of the partitions they fall in, and leave all others alone.
+
+    ``small`` says that every partition is a summary that fits in one file. Writing is then all
+    waiting for the file system, and is spread over all tasks however few the bytes.
+    """
+    if not by:
+        raise ValueError("name at least one partition column")
+    spread = rows.repartition(task_count(rows.sparkSession), *by) if small else _in_files(rows, by)
+    writer = spread.write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
 
 
 def replace_partition(rows: DataFrame, path: str, column: str, value: date | str) -> None:
     """Make ``rows`` the whole of one partition, even if there are none."""
-    rows.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={quote(str(value), safe='')}")
+    partition = f"{column}={quote(str(value), safe='')}"
+    rows.drop(column).write.mode("overwrite").parquet(f"{path}/{partition}")
 
 
-def append_rows(rows: DataFrame, path: str, *by: str) -> None:
+def append_rows(rows: DataFrame, path: str, by: Sequence[str] = BY_DAY) -> None:
     """Add ``rows`` to a table that is partitioned ``by`` the given columns, if any."""
-    _writer(rows, by).mode("append").parquet(path)
+    _in_files(rows, by).write.partitionBy(*by).mode("append").parquet(path)
 
 
-def store_by_day(rows: DataFrame, path: str) -> DataFrame:
+def store_by_day(rows: DataFrame, path: str, small: bool = False) -> DataFrame:
     """Replace the days that ``rows`` cover and return the whole stored table."""
-    replace_partitions(rows, path, "event_date")
+    replace_partitions(rows, path, small=small)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def _writer(rows: DataFrame, by: tuple[str, ...]) -> DataFrameWriter:
+def _in_files(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    return rows.hint("rebalance", *by).write.partitionBy(*by)
+    return rows.hint("rebalance", *by)

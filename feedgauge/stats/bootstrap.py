@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.arithmetic import ratio, total
 from feedgauge.operators.reshape import with_placeholders
-from feedgauge.operators.spread import task_count
+from feedgauge.parallel import task_count
 from feedgauge.stats import SIGNIFICANCE
 
 REPLICATES = 2_000

@@ -14,7 +14,7 @@ from feedgauge.operators.action_log import action_counts, unified_actions, user_
 from feedgauge.sources.slice_table import SliceTable
 from feedgauge.sources.tables import replace_partitions
 from feedgauge.sources.warehouse import Warehouse
-from feedgauge.streaming.run import Ledger, StreamSettings, keep_current
+from feedgauge.streaming.run import Ledger, Publisher, StreamSettings, keep_current
 
 FEED_KPIS = "event_date date, dau bigint, likes bigint, views bigint, ctr double"
 SERVICE_MIX = (
@@ -35,7 +35,8 @@ def follow_feed_kpis(warehouse: Warehouse, path: str, settings: StreamSettings)
 
     feed = warehouse.stream("feed_actions", settings.files_per_batch)
     events = feed.select("event_date", "user_id", "action")
-    return keep_current(events, kpis.feed_user_counts, _refresh(summarize, path), settings)
+    publish = _refresh(summarize, path, small=True)
+    return keep_current(events, kpis.feed_user_counts, publish, settings)
 
 
 def follow_service_mix(warehouse: Warehouse, path: str, settings: StreamSettings) -> StreamingQuery:
@@ -46,7 +47,8 @@ def follow_service_mix(warehouse: Warehouse, path: str, settings: StreamSettings
         return daily.drop("actions_per_user", "both_pct", "messenger_only_pct")
 
     events = _actions(warehouse, settings).select("event_date", "user_id", "action", "service")
-    return keep_current(events, user_day_actions, _refresh(summarize, path), settings)
+    publish = _refresh(summarize, path, small=True)
+    return keep_current(events, user_day_actions, publish, settings)
 
 
 def follow_user_sessions(warehouse: Warehouse, path: str, settings: StreamSettings) -> StreamingQuery:
@@ -59,7 +61,8 @@ def follow_user_sessions(warehouse: Warehouse, path: str, settings: StreamSettin
         return sessions.sessions_from_slots(sessions.merge_slot_tallies(tallies))
 
     events = _actions(warehouse, settings).select("event_date", "user_id", "time")
-    return keep_current(events, sessions.slot_tallies, _refresh(summarize, path), settings)
+    publish = _refresh(summarize, path, small=False)
+    return keep_current(events, sessions.slot_tallies, publish, settings)
 
 
 def follow_slices(warehouse: Warehouse, table: SliceTable, settings: StreamSettings) -> StreamingQuery:
@@ -85,7 +88,5 @@ def _per_user_day(tallies: DataFrame, *counts: str) -> DataFrame:
     return tallies.groupBy("event_date", "user_id").agg(*totals(*counts))
 
 
-def _refresh(
-    summarize: Callable[[DataFrame], DataFrame], path: str
-) -> Callable[[Ledger, list[date]], None]:
-    return lambda ledger, days: replace_partitions(summarize(ledger.read(days)), path, "event_date")
+def _refresh(summarize: Callable[[DataFrame], DataFrame], path: str, small: bool) -> Publisher:
+    return lambda ledger, days: replace_partitions(summarize(ledger.read(days)), path, small=small)

@@ -33,4 +33,4 @@ def append_unseen(feed: DataFrame, path: str) -> None:
     if tables.stored_days(spark, path):
         stored = tables.read_days(spark, path, feed.schema, tables.days_of(feed))
         events = join_null_safe(events, stored, EVENT, "anti")
-    tables.append_rows(events, path, "event_date")
+    tables.append_rows(events, path)

@@ -25,7 +25,7 @@ def follow_experiments(warehouse: Warehouse, path: str, settings: StreamSettings
     def publish(ledger: Ledger, days: list[date]) -> None:
         touched = Registry(experiments.where(F.exists(F.lit(days), runs_on)))
         tallies = ledger.read([day for day in ledger.days() if day in touched.period])
-        replace_partitions(touched.arm_totals(tallies), path, "experiment_id")
+        replace_partitions(touched.arm_totals(tallies), path, ["experiment_id"], small=True)
 
     feed = warehouse.stream("feed_actions", settings.files_per_batch)
     events = feed.select("event_date", "exp_group", "user_id", "action")

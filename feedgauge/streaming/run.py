@@ -50,9 +50,8 @@ class Ledger:
 
     def record(self, tallies: DataFrame, batch_id: int) -> list[date]:
         """File a batch's tallies and return the days they touch. A replay replaces them."""
-        tables.replace_partitions(
-            tallies.withColumn("batch_id", F.lit(batch_id)), self.path, "event_date", "batch_id"
-        )
+        filed = tallies.withColumn("batch_id", F.lit(batch_id))
+        tables.replace_partitions(filed, self.path, ["event_date", "batch_id"])
         return [
             day
             for day in self.days()
@@ -68,10 +67,13 @@ class Ledger:
         return tables.read_days(self.spark, self.path, self.schema, days)
 
 
+Publisher = Callable[[Ledger, list[date]], None]
+
+
 def keep_current(
     events: DataFrame,
     tally: Callable[[DataFrame], DataFrame],
-    publish: Callable[[Ledger, list[date]], None],
+    publish: Publisher,
     settings: StreamSettings,
 ) -> StreamingQuery:
     """Record the ``tally`` of each micro-batch, then let ``publish`` refresh the touched days.
