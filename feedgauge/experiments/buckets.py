@@ -12,6 +12,7 @@ from feedgauge.functions.actions import pooled_ctr
 from feedgauge.functions.arithmetic import totals
 from feedgauge.functions.hashing import hash_bucket
 from feedgauge.operators.reshape import by_metric
+from feedgauge.stats.distributions import histogram
 from feedgauge.stats.ordering import with_positions
 from feedgauge.stats.quantiles import value_at
 from feedgauge.stats.rank_sum import mann_whitney_test
@@ -42,6 +43,12 @@ def bucket_table(units: DataFrame, buckets: int = BUCKETS, id_type: str = "bigin
     )
 
 
+def bucket_histogram(buckets: DataFrame, bins: int = 40) -> DataFrame:
+    """The histogram of ``bucket_ctr`` per group, on bins that the groups share."""
+    values = buckets.withColumnRenamed("bucket_ctr", "value")
+    return histogram(values, "buckets", series=["exp_group"], bins=bins)
+
+
 def compare_buckets(
     buckets: DataFrame, pair: Pair, metrics: Sequence[str] = ("bucket_ctr", "ctr9")
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.experiments.units import (
@@ -121,7 +121,7 @@ def pooled_ctr_intervals(units: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
 def day_by_day_tests(feed: DataFrame, pair: Pair, period: Period) -> DataFrame:
     """Welch's test on CTR and linearized likes as it stood after each day of the period.
 
-    Nothing corrects for the repeated looks: this shows how a result developed, not when to stop.
+    Nothing corrects for the repeated looks: ``with_stopping_rule`` does.
     """
     arms = assign_arms(cumulative_units(feed, pair, period), [pair])
     linearized = with_linearized_likes(arms, ["through_date"])
@@ -131,6 +131,25 @@ def day_by_day_tests(feed: DataFrame, pair: Pair, period: Period) -> DataFrame:
     )
 
 
+def with_stopping_rule(looks: DataFrame, period: Period) -> DataFrame:
+    """Say after which of the ``day_by_day_tests`` an experiment may be stopped.
+
+    The 5% error is spent over the period along the O'Brien-Fleming curve (Lan and DeMets, 1983),
+    and each day is tested at its own portion, ``threshold``. That holds the overall error however
+    the looks are correlated. ``can_stop`` stays true once a day has passed.
+    """
+
+    def spent_after(days: Column) -> Column:
+        z = _Z_95 * F.sqrt(ratio(F.lit(len(period.dates())), days))
+        return F.coalesce(normal_two_sided(z), F.lit(0.0))
+
+    days = F.datediff("through_date", F.lit(period.first)) + 1
+    passed = F.count_if(F.col("p_value") < F.col("threshold"))
+    return looks.withColumn("threshold", spent_after(days) - spent_after(days - 1)).withColumn(
+        "can_stop", passed.over(Window.partitionBy("metric").orderBy("through_date")) > 0
+    )
+
+
 def guardrail_tests(actions: DataFrame, pair: Pair) -> DataFrame:
     """Welch's test on active days, sessions, seconds in product and messages sent.
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from feedgauge.experiments.units import Pair, assign_arms, segment_units
 from feedgauge.functions.arithmetic import ratio, total
 from feedgauge.functions.probability import normal_two_sided
+from feedgauge.operators.reshape import by_metric
 from feedgauge.operators.spread import attach
 from feedgauge.sources.scratch import materialize
 from feedgauge.stats.false_discovery import adjust_all
+from feedgauge.stats.quantiles import exact_quantiles
 from feedgauge.stats.t_tests import variance_of_mean, welch_test
 
 SEGMENT_DIMENSIONS = ("os", "source", "country", "gender", "age")
@@ -31,6 +33,29 @@ def segment_tests(
     return adjust_all(tests.drop("mean_control", "mean_treatment", "significant"))
 
 
+def quantile_shifts(units: DataFrame, pairs: Sequence[Pair], percents: Sequence[int]) -> DataFrame:
+    """Per pair and percent: that quantile of unit CTR in both arms, and how far it moved.
+
+    A treatment that lowers the low quantiles and raises the high ones has split its users, even
+    where the mean stays put.
+    """
+    ctrs = assign_arms(units, pairs).withColumnRenamed("ctr", "value")
+    fractions = {str(percent): percent / 100 for percent in percents}
+    control, treatment = (
+        F.max(F.when(F.col("treated") == side, F.col("value"))) for side in _ARMS.values()
+    )
+    return (
+        by_metric(exact_quantiles(ctrs, ["pair", "treated"], fractions), list(fractions))
+        .withColumn("percent", F.col("metric").cast("int"))
+        .groupBy("pair.control_group", "pair.treatment_group", "percent")
+        .agg(
+            control.alias("control_ctr"),
+            treatment.alias("treatment_ctr"),
+            (treatment - control).alias("shift"),
+        )
+    )
+
+
 def exposed_users(exposures: DataFrame, through: date) -> DataFrame:
     """Per named feature and user with a sighting: whether one was ``exposed`` by that day."""
     in_time = F.col("exposed_at").cast("date") <= through

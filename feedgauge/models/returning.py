@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.arithmetic import total
-from feedgauge.operators.action_log import user_day_actions
+from feedgauge.operators.action_log import count_user_days
 from feedgauge.period import Period
 from feedgauge.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def _recent_use(actions: DataFrame, mornings: list[date]) -> DataFrame:
     ago = F.datediff("as_of", "event_date")
     last_week, fortnight = ago.between(1, WEEK), ago.between(1, 2 * WEEK)
     return (
-        user_day_actions(actions.where(span.holds()))
+        count_user_days(actions.where(span.holds()))
         .withColumn("as_of", F.explode(F.lit(mornings)))
         .groupBy("as_of", "user_id")
         .agg(

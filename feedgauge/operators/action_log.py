@@ -35,7 +35,7 @@ def action_counts() -> dict[str, Column]:
     }
 
 
-def user_day_actions(actions: DataFrame) -> DataFrame:
+def count_user_days(actions: DataFrame) -> DataFrame:
     """``likes``, ``views``, ``messages`` and ``feed_rows`` per day and user."""
     counts = [F.count_if(condition).alias(name) for name, condition in action_counts().items()]
     return actions.groupBy("event_date", "user_id").agg(*counts)

@@ -8,13 +8,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.actions import likes_and_views
+from feedgauge.functions.actions import is_like, is_view, likes_and_views
 from feedgauge.functions.arithmetic import percentage, ratio, rounded, rounded_ratio, total, totals
 from feedgauge.functions.clock import time_at
 from feedgauge.functions.text import day_month
 from feedgauge.operators.action_log import action_counts
-from feedgauge.operators.reshape import by_metric, with_placeholders
+from feedgauge.operators.reshape import by_dimension, by_metric, with_placeholders
 from feedgauge.operators.sessions import TWENTY_MINUTES, SessionRule, user_day_sessions
+from feedgauge.operators.spread import attach
 from feedgauge.period import Period
 
 FEED_LINES = ("dau", "likes", "views", "ctr", "likes_per_user", "views_per_user")
@@ -61,8 +62,46 @@ def day_over_day(daily: DataFrame, day: date) -> DataFrame:
     )
 
 
+def explain_ctr_change(feed: DataFrame, day: date, dimensions: Sequence[str]) -> DataFrame:
+    """Where a day's change in CTR against the day before comes from, in percentage points.
+
+    A segment's ``rate_effect`` is due to its own CTR having moved, and its ``mix_effect`` to its
+    share of the views having moved (Kitagawa, 1955). Within each dimension all effects add up to
+    the whole change.
+    """
+    days = {"earlier": day - timedelta(1), "later": day}
+    counts = {
+        f"{label}_{name}": F.count_if((F.col("event_date") == when) & action)
+        for label, when in days.items()
+        for name, action in (("likes", is_like()), ("views", is_view()))
+    }
+    profiles = (
+        feed.where(Period(*days.values()).holds())
+        .groupBy(*dimensions)
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    segments = by_dimension(profiles, dimensions).groupBy("dimension", "dimension_value")
+    overall = profiles.agg(*(total(name).alias(f"all_{name}") for name in counts))
+
+    def change(name: str) -> Column:
+        earlier, later = (ratio(f"{label}_{name}", f"all_{label}_views") for label in days)
+        return (later - earlier) * 100
+
+    def usual_ctr(prefix: str) -> Column:
+        a, b = (ratio(f"{prefix}{label}_likes", f"{prefix}{label}_views") for label in days)
+        return F.coalesce((a + b) / 2, a, b, F.lit(0.0))
+
+    return attach(segments.agg(*totals(*counts)), overall).select(
+        "dimension",
+        "dimension_value",
+        *counts,
+        (change("likes") - change("views") * usual_ctr("")).alias("rate_effect"),
+        (change("views") * (usual_ctr("") - usual_ctr("all_"))).alias("mix_effect"),
+    )
+
+
 def service_mix(user_days: DataFrame) -> DataFrame:
-    """Per day of ``user_day_actions``: who uses both services, and who the messenger alone.
+    """Per day of ``count_user_days``: who uses both services, and who the messenger alone.
 
     Only views count as use of the feed, so a user with likes and messages is messenger-only.
     """

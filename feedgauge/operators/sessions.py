@@ -177,38 +177,52 @@ def list_sessions(actions: DataFrame, rule: SessionRule = TWENTY_MINUTES) -> Dat
 
 
 def gap_counts(actions: DataFrame) -> DataFrame:
-    """How many ``gaps`` of each length in seconds a day has, leaving out users' first actions."""
-    # A day has 86,400 seconds, which bounds the set.
+    """How many ``gaps`` of each length in seconds a day has. Users' first actions count as null."""
+    # A day has 86,400 seconds, which bounds both the set here and the lengths that come out.
     days = actions.groupBy(*USER_DAY).agg(
         F.count("*").alias("actions"), F.sort_array(F.collect_set(second_of_day())).alias("seconds")
     )
     seconds = F.col("seconds")
     lengths = F.transform(seconds, lambda second, at: second - F.get(seconds, at - 1))
-    # The first second has no gap of its own, so its row stands for all actions that share one.
-    weight = F.when(F.col("gap").isNull(), F.col("repeats")).otherwise(1)
-    repeats = (F.col("actions") - F.size(seconds)).alias("repeats")
+    repeats = F.col("actions") - F.size(seconds)
     return (
-        days.select("event_date", repeats, lengths.alias("lengths"))
-        .select("event_date", "repeats", F.explode("lengths").alias("gap"))
-        .groupBy("event_date", F.coalesce("gap", F.lit(0)).alias("gap"))
-        .agg(total(weight).alias("gaps"))
+        days.select("event_date", repeats.alias("repeats"), F.array_append(lengths, 0).alias("gap"))
+        .withColumn("gap", F.explode("gap"))
+        .groupBy("event_date", "gap")
+        .agg(total(F.when(F.col("gap") == 0, F.col("repeats")).otherwise(1)).alias("gaps"))
         .where(F.col("gaps") > 0)
     )
 
 
-def gap_quantiles(actions: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Each day's quantiles of the gap, from a histogram that has at most 86,400 lengths a day."""
-    fractions = [percent / 100 for percent in percents]
+def gap_quantiles(gaps: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Each day's quantiles of the pause between two actions, from ``gap_counts``."""
+    estimates = F.percentile("gap", [percent / 100 for percent in percents], F.col("gaps"))
     return (
-        gap_counts(actions)
+        gaps.where(F.col("gap").isNotNull())
         .groupBy("event_date")
-        .agg(total("gaps").alias("n"), F.percentile("gap", fractions, F.col("gaps")).alias("estimate"))
+        .agg(total("gaps").alias("n"), estimates.alias("estimate"))
         .withColumn("percent", F.lit(list(percents)))
         .select("event_date", "n", F.inline(F.arrays_zip("percent", "estimate")))
         .select("event_date", "percent", "n", "estimate")
     )
 
 
+def sessions_by_limit(gaps: DataFrame, limit_minutes: Sequence[int]) -> DataFrame:
+    """Each day's sessions and time in product under several limits, from ``gap_counts``."""
+    gap, count = F.col("gap"), F.col("gaps")
+
+    def outcome(minutes: int) -> Column:
+        rule = SessionRule(60 * minutes)
+        return F.struct(
+            F.lit(minutes).alias("limit_minutes"),
+            total(count, rule.starts_session(gap)).alias("sessions"),
+            total(count * rule.active_seconds(gap)).alias("active_seconds"),
+        )
+
+    daily = gaps.groupBy("event_date").agg(F.array(*map(outcome, limit_minutes)).alias("outcomes"))
+    return daily.select("event_date", F.inline("outcomes"))
+
+
 def _session_pieces(actions: DataFrame, rule: SessionRule) -> DataFrame:
     """The one-action pieces that each second in use gives to sessions.
 

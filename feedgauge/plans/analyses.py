@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.experiments import split_checks
-from feedgauge.experiments.buckets import bucket_table
+from feedgauge.experiments.buckets import bucket_histogram, bucket_table
 from feedgauge.experiments.describe import group_summary
 from feedgauge.experiments.effects import linearization_tests
 from feedgauge.experiments.scorecard import ctr_scorecard
@@ -34,7 +34,6 @@ from feedgauge.stats import bootstrap, subsamples
 from feedgauge.stats.distributions import histogram
 
 P_VALUE_BINS = 100
-BUCKET_BINS = 40
 
 
 def write_aa_report(
@@ -95,9 +94,7 @@ def write_ab_report(
         "ab_scorecard": ctr_scorecard(units, buckets, draws, pair),
         "ab_groups": group_summary(units),
         "ab_bootstrap_histograms": histogram(drawn, "replicates", panels=["metric"]),
-        "ab_bucket_histogram": histogram(
-            _values(buckets, "bucket_ctr"), "buckets", series=["exp_group"], bins=BUCKET_BINS
-        ),
+        "ab_bucket_histogram": bucket_histogram(buckets),
     }
     return store_outputs(folder, "analysis", _label(period, [pair]), outputs)
 

@@ -22,10 +22,14 @@ def aa_split_report(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.write_aa_report(warehouse, AA_WEEK, AA_PAIR, output)["aa_verdict"]
 
 
+def segment_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users of each A/A group per country, OS, source and gender."""
+    return split_checks.segment_sizes(feed_log(spark, folder, AA_WEEK), AA_PAIR)
+
+
 def segment_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the A/A groups have like numbers of users per country, OS, source and gender."""
-    sizes = split_checks.segment_sizes(feed_log(spark, folder, AA_WEEK), AA_PAIR)
-    return split_checks.compare_segment_sizes(sizes, AA_PAIR)
+    return split_checks.compare_segment_sizes(segment_users(spark, folder), AA_PAIR)
 
 
 def aa_group_pair_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +99,11 @@ def cumulative_daily_test(spark: SparkSession, folder: str) -> DataFrame:
     return effects.day_by_day_tests(feed_log(spark, folder), TEST_PAIR, TEST_WEEK)
 
 
+def sequential_stopping_test(spark: SparkSession, folder: str) -> DataFrame:
+    """On which day the experiment could have been stopped without inflating its error rate."""
+    return effects.with_stopping_rule(cumulative_daily_test(spark, folder), TEST_WEEK)
+
+
 def guardrail_metric_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the feed treatment moved active days, sessions, time in product or messages."""
     return effects.guardrail_tests(action_log(spark, folder, TEST_WEEK), TEST_PAIR)
@@ -105,6 +114,11 @@ def segment_welch_tests(spark: SparkSession, folder: str) -> DataFrame:
     return heterogeneity.segment_tests(feed_log(spark, folder, TEST_WEEK), TEST_PAIR)
 
 
+def ctr_quantile_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """How each treatment moved the deciles of user CTR, which shows effects that cancel out."""
+    return heterogeneity.quantile_shifts(_paired_units(spark, folder), TEST_PAIRS, range(10, 91, 10))
+
+
 def feature_interaction_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a parallel rollout explains why the treatment helps some users and harms others."""
     warehouse = ParquetWarehouse(spark, folder)

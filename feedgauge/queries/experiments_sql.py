@@ -66,6 +66,12 @@ def _tested(rows: str) -> str:
     return f"(SELECT *, exp_group = 2 AS treated FROM (SELECT 1) LEFT JOIN ({rows}) ON true)"
 
 
+SEGMENT_USERS = f"""
+    SELECT dimension, dimension_value, exp_group, count(DISTINCT user_id) AS users
+    FROM {per_dimension(FEED, "country", "os", "source", "gender")}
+    WHERE {within(AA_WEEK)} AND exp_group IN (2, 3) GROUP BY ALL
+"""
+
 SEGMENT_BALANCE = f"""
     SELECT dimension, dimension_value,
         nullif(count(DISTINCT user_id) FILTER (exp_group = 2), 0) AS users_a,
@@ -197,6 +203,23 @@ DAY_BY_DAY_TESTS = f"""
     FROM {welch(per_metric("so_far", "ctr", "lin_likes"), "through_date, metric")}
 """
 
+SEQUENTIAL_TESTS = f"""
+    WITH spending AS (
+        SELECT *, {twice_normal_tail("bound")} AS spent
+        FROM (
+            SELECT DATE '{TEST_WEEK.first}' + n::INTEGER AS through_date,
+                1.959964 / sqrt((n + 1) / 7) AS bound
+            FROM range(7) offsets(n)
+        )
+    ), portions AS (
+        SELECT through_date, spent - lag(spent, 1, 0) OVER (ORDER BY through_date) AS threshold
+        FROM spending
+    )
+    SELECT *, bool_or((p_value < threshold) IS TRUE)
+        OVER (PARTITION BY metric ORDER BY through_date) AS can_stop
+    FROM ({DAY_BY_DAY_TESTS}) JOIN portions USING (through_date)
+"""
+
 GUARDRAIL_TESTS = f"""
     WITH usage AS (
         SELECT user_id, count(DISTINCT event_date) AS active_days,
@@ -220,6 +243,18 @@ SEGMENT_TESTS = f"""
     FROM {benjamini_hochberg(welch("segments", "dimension, dimension_value"))}
 """
 
+_DECILES = [tenth / 10 for tenth in range(1, 10)]
+
+CTR_QUANTILE_SHIFT = f"""
+    SELECT *, treatment_ctr - control_ctr AS shift
+    FROM (
+        SELECT {_PAIR}, unnest(range(10, 91, 10))::INTEGER AS "percent",
+            unnest(quantile_cont(ctr, {_DECILES}) FILTER (NOT treated)) AS control_ctr,
+            unnest(quantile_cont(ctr, {_DECILES}) FILTER (treated)) AS treatment_ctr
+        FROM {_PAIRED_UNITS} WHERE ctr IS NOT NULL GROUP BY {_PAIR}
+    )
+"""
+
 FEATURE_INTERACTIONS = f"""
     WITH cases AS (
         SELECT feature, exp_group = 2 AS treated, ctr AS value,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.experiments import describe
-from feedgauge.experiments.buckets import bucket_table
+from feedgauge.experiments.buckets import bucket_histogram, bucket_table
 from feedgauge.experiments.units import (
     UNIT,
     assign_arms,
@@ -48,6 +48,11 @@ def bucket_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return bucket_table(_tested_units(spark, folder))
 
 
+def bucket_ctr_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """The 40-bin histogram of bucket CTR, to see whether bucketing made CTR bell-shaped."""
+    return bucket_histogram(materialize(bucket_metrics(spark, folder)))
+
+
 def smoothed_ctr(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's CTR pulled toward their own group's, so that few views add less noise."""
     return with_smoothed_ctr(_tested_units(spark, folder), TEST_PAIR)

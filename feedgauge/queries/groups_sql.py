@@ -8,6 +8,7 @@ from feedgauge.queries.shared_sql import per_dimension, per_metric, units
 TESTED_UNITS = units(TEST_WEEK, "IN (1, 2)")
 
 _ATTRIBUTES = "gender, age, country, os, source,"
+_AUTOMATIC_BINS = "ceil(greatest(log2(n) + 1, span * cbrt(n) / nullif(2 * iqr, 0)))"
 
 # The five primes of the XXH64 specification.
 _PRIME_1 = 0x9E3779B185EBCA87
@@ -36,11 +37,10 @@ def _with_hash(rows: str) -> str:
     return rows
 
 
-def _binned(rows: str, panel: str) -> str:
+def _binned(rows: str, panel: str, bins: str = _AUTOMATIC_BINS) -> str:
     return f"""(
         SELECT *,
-            if(span = 0, 1, ceil(greatest(log2(n) + 1, span * cbrt(n) / nullif(2 * iqr, 0))))::BIGINT
-                AS bins,
+            if(span = 0, 1, {bins})::BIGINT AS bins,
             if(span = 0, 0, least(floor((value - lowest) / span * bins), bins - 1))::BIGINT AS bin,
             lowest + bin * span / bins AS bin_low, span / bins AS bin_width
         FROM (
@@ -76,6 +76,12 @@ BUCKETS = f"""
     FROM {_with_hash(TESTED_UNITS)} GROUP BY 1, 2
 """
 
+BUCKET_HISTOGRAM = f"""
+    WITH pools AS (SELECT exp_group, bucket_ctr AS value FROM ({BUCKETS}))
+    SELECT exp_group, bin, bins, bin_low, bin_width, count(*) AS buckets
+    FROM {_binned("pools", "NULL", bins="40")} GROUP BY ALL
+"""
+
 SMOOTHED_UNITS = f"""
     SELECT *, sum(likes) OVER own / nullif(sum(views) OVER own, 0) AS global_ctr,
         (likes + 5 * global_ctr) / (views + 5) AS smoothed_ctr

@@ -11,7 +11,7 @@ from feedgauge.plans import morning, slice_load
 from feedgauge.plans.export_load import load_export
 from feedgauge.plans.involvement_table import InvolvementTable
 from feedgauge.queries.defaults import AA_PAIR, AA_WEEK, AS_OF, LAST_WEEK, YESTERDAY
-from feedgauge.queries.inputs import action_log, both_logs, message_log, new_slice_table
+from feedgauge.queries.inputs import action_log, both_logs, feed_log, message_log, new_slice_table
 from feedgauge.sources.exports import FEED_EXPORT, MESSAGE_EXPORT, ExportFormat
 from feedgauge.sources.scratch import new_folder, unique_name
 from feedgauge.sources.sql import run_sql
@@ -54,6 +54,16 @@ def morning_run_resume(spark: SparkSession, folder: str) -> DataFrame:
     return morning.stored_outputs(spark, output)
 
 
+def feed_user_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed side of the daily load: views and likes per day, user and attribute set."""
+    return slices.feed_user_days(feed_log(spark, folder))
+
+
+def messenger_user_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The messenger side of the daily load: what each sender sent and received per day."""
+    return slices.messenger_user_days(message_log(spark, folder))
+
+
 def user_day_table(spark: SparkSession, folder: str) -> DataFrame:
     """The stored counters per day, user and attribute set, from which any slice can be cut."""
     return store_by_day(slices.user_days(*both_logs(spark, folder)), new_folder(spark, "user_days"))

@@ -11,22 +11,33 @@ _CLOSED = f"event_date < DATE '{AS_OF}'"
 _LATE = "loaded_at > event_date + INTERVAL 33 HOUR"
 
 
-def _user_days(rows: str) -> str:
-    return f"""(
-        WITH viewed AS (
-            SELECT event_date, user_id, gender, age, os,
-                count(post_id) FILTER (action = 'view') AS views,
-                count(post_id) FILTER (action = 'like') AS likes
-            FROM {FEED} WHERE {rows} GROUP BY ALL
-        ), sent AS (
+def _feed_user_days(rows: str) -> str:
+    return f"""
+        SELECT event_date, user_id, gender, age, os,
+            count(post_id) FILTER (action = 'view') AS views,
+            count(post_id) FILTER (action = 'like') AS likes
+        FROM {FEED} WHERE {rows} GROUP BY ALL
+    """
+
+
+def _messenger_user_days(rows: str) -> str:
+    return f"""
+        SELECT sent.*, coalesce(messages, 0) AS messages_received,
+            coalesce(senders, 0) AS users_received
+        FROM (
             SELECT event_date, user_id, gender, age, os,
                 count(receiver_id) AS messages_sent, count(DISTINCT receiver_id) AS users_sent
             FROM {MESSAGES} WHERE {rows} GROUP BY ALL
-        ), received AS (
-            SELECT event_date, receiver_id AS user_id,
-                count(*) AS messages_received, count(DISTINCT m.user_id) AS users_received
-            FROM {MESSAGES} m WHERE {rows} GROUP BY event_date, receiver_id
-        ), wrote AS (SELECT * FROM sent LEFT JOIN received USING (event_date, user_id))
+        ) sent LEFT JOIN (
+            SELECT event_date, receiver_id, count(*) AS messages, count(DISTINCT user_id) AS senders
+            FROM {MESSAGES} WHERE {rows} GROUP BY ALL
+        ) received ON sent.event_date = received.event_date AND user_id = receiver_id
+    """
+
+
+def _user_days(rows: str) -> str:
+    return f"""(
+        WITH viewed AS ({_feed_user_days(rows)}), wrote AS ({_messenger_user_days(rows)})
         SELECT
             coalesce(v.event_date, w.event_date) AS event_date,
             coalesce(v.user_id, w.user_id) AS user_id,
@@ -137,6 +148,10 @@ MORNING_OUTPUT_SIZES = " UNION ALL ".join(
     }.items()
 )
 
+FEED_USER_DAYS = _feed_user_days("true")
+
+MESSENGER_USER_DAYS = _messenger_user_days("true")
+
 USER_DAYS = f"SELECT * FROM {_user_days('true')}"
 
 ATTRIBUTE_CUBE = f"""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.operators import audience, involvement, kpis, messenger, posts, sessions
-from feedgauge.operators.action_log import user_day_actions
+from feedgauge.operators.action_log import count_user_days
 from feedgauge.plans import reports
-from feedgauge.queries.defaults import AS_OF, LAST_TWO_DAYS, LAST_WEEK
+from feedgauge.queries.defaults import AS_OF, LAST_TWO_DAYS, LAST_WEEK, YESTERDAY
 from feedgauge.queries.inputs import action_log, feed_log, message_log
 from feedgauge.sources.scratch import new_folder
 from feedgauge.sources.tables import store_by_day
@@ -32,9 +32,20 @@ def feed_audience_daily(spark: SparkSession, folder: str) -> DataFrame:
     return daily.withColumnRenamed("dau", "feed_users")
 
 
+def ctr_change_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Which platforms, sources, countries and groups moved yesterday's CTR, and in what way."""
+    dimensions = ["os", "source", "country", "exp_group"]
+    return kpis.explain_ctr_change(feed_log(spark, folder), YESTERDAY.last, dimensions)
+
+
+def user_day_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Likes, views and messages per day and user, over both logs."""
+    return count_user_days(action_log(spark, folder)).drop("feed_rows")
+
+
 def service_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
     """For the last two days, who used both services or the messenger alone, and how much."""
-    return kpis.service_mix(user_day_actions(action_log(spark, folder, LAST_TWO_DAYS)))
+    return kpis.service_mix(count_user_days(action_log(spark, folder, LAST_TWO_DAYS)))
 
 
 def session_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +76,14 @@ def session_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's quantiles of the pause between actions, to judge the session limit."""
-    return sessions.gap_quantiles(action_log(spark, folder), [25, 50, 75, 90, 95, 98])
+    gaps = sessions.gap_counts(action_log(spark, folder))
+    return sessions.gap_quantiles(gaps, [25, 50, 75, 90, 95, 98])
+
+
+def session_limit_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's sessions and time in product, had the limit been 5 to 60 minutes."""
+    gaps = sessions.gap_counts(action_log(spark, folder))
+    return sessions.sessions_by_limit(gaps, [5, 10, 20, 30, 60])
 
 
 def user_involvement(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +91,11 @@ def user_involvement(spark: SparkSession, folder: str) -> DataFrame:
     return involvement.user_involvement(action_log(spark, folder))
 
 
+def involvement_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """All users, those who never missed a day, and the exact median involvement."""
+    return involvement.involvement_summary(user_involvement(spark, folder))
+
+
 def approx_involvement_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles of user involvement over all history."""
     return involvement.involvement_quantiles(user_involvement(spark, folder), [10, 25, 50, 75, 90])

@@ -14,6 +14,7 @@ from feedgauge.queries.shared_sql import (
     LIKES_VIEWS,
     LIKES_VIEWS_CTR,
     MESSAGES,
+    per_dimension,
     per_metric,
     rounded,
     within,
@@ -36,6 +37,15 @@ def _feed_counts(day: object) -> str:
     )"""
 
 
+def _involvement_summary(rows: str) -> str:
+    return f"""
+        SELECT count(*) AS all_users, count(*) FILTER (involvement = 1) AS superactive,
+            {rounded("superactive / nullif(all_users, 0) * 100")} AS superactive_pct,
+            {rounded("median(involvement)")} AS median_involvement
+        FROM {involvement_of(rows)}
+    """
+
+
 def service_mix_of(rows: str) -> str:
     """The service mix per day of the actions that meet a condition."""
     return f"""
@@ -70,11 +80,8 @@ FEED_REPORT = f"""
 APP_REPORT = f"""
     SELECT *, {_sentence(APP_SUMMARY)} AS summary
     FROM (
-        SELECT DATE '{YESTERDAY.last}' AS report_date, count(*) AS all_users,
-            count(*) FILTER (involvement = 1) AS superactive,
-            {rounded("superactive / nullif(all_users, 0) * 100")} AS superactive_pct,
-            {rounded("median(involvement)")} AS median_involvement
-        FROM {involvement_of(f"event_date <= DATE '{AS_OF}'")}
+        SELECT DATE '{YESTERDAY.last}' AS report_date, *
+        FROM ({_involvement_summary(f"event_date <= DATE '{AS_OF}'")})
     ) POSITIONAL JOIN (
         SELECT coalesce(max(app_users), 0) AS app_users, max(actions_per_user) AS actions_per_user,
             max(both_pct) AS both_pct, max(messenger_only_pct) AS messenger_only_pct
@@ -90,6 +97,35 @@ FEED_AUDIENCE = f"""
     FROM {FEED} WHERE {within(LAST_WEEK)} GROUP BY event_date
 """
 
+CTR_CHANGE_BREAKDOWN = f"""
+    WITH segments AS (
+        SELECT dimension, dimension_value,
+            count(*) FILTER (NOT {within(YESTERDAY)} AND action = 'like') AS earlier_likes,
+            count(*) FILTER (NOT {within(YESTERDAY)} AND action = 'view') AS earlier_views,
+            count(*) FILTER ({within(YESTERDAY)} AND action = 'like') AS later_likes,
+            count(*) FILTER ({within(YESTERDAY)} AND action = 'view') AS later_views
+        FROM {per_dimension(FEED, "os", "source", "country", "exp_group")}
+        WHERE {within(LAST_TWO_DAYS)} GROUP BY ALL
+    ), rates AS (
+        SELECT segments, nullif(sum(earlier_views) OVER whole, 0) AS v0,
+            nullif(sum(later_views) OVER whole, 0) AS v1,
+            (sum(earlier_likes) OVER whole / v0 + sum(later_likes) OVER whole / v1) / 2 AS overall,
+            coalesce(list_avg([earlier_likes / nullif(earlier_views, 0),
+                later_likes / nullif(later_views, 0)]), 0) AS own,
+            later_views / v1 - earlier_views / v0 AS growth,
+            later_likes / v1 - earlier_likes / v0 AS contribution
+        FROM segments WINDOW whole AS (PARTITION BY dimension)
+    )
+    SELECT unnest(segments), 100 * (contribution - growth * own) AS rate_effect,
+        100 * growth * (own - overall) AS mix_effect
+    FROM rates
+"""
+
+USER_DAY_ACTIONS = f"""
+    SELECT event_date, user_id, {LIKES_VIEWS}, count(*) FILTER ({_IS_MESSAGE}) AS messages
+    FROM {ACTIONS} GROUP BY ALL
+"""
+
 SERVICE_MIX = service_mix_of(within(LAST_TWO_DAYS))
 
 SESSION_ACTIVITY = f"""
@@ -157,6 +193,15 @@ GAP_QUANTILES = f"""
     FROM {GAPS} WHERE step > 1 GROUP BY event_date
 """
 
+SESSIONS_BY_LIMIT = f"""
+    SELECT event_date, limit_minutes,
+        count(*) FILTER (gap = 0 OR gap > 60 * limit_minutes) AS sessions,
+        (sum(gap) FILTER (gap < 60 * limit_minutes))::BIGINT AS active_seconds
+    FROM (SELECT *, unnest([5, 10, 20, 30, 60]) AS limit_minutes FROM {GAPS}) GROUP BY ALL
+"""
+
+INVOLVEMENT_SUMMARY = _involvement_summary("true")
+
 USER_INVOLVEMENT = f"SELECT *, involvement = 1 AS superactive FROM {involvement_of('true')}"
 
 ROLLING_AUDIENCE = f"""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.functions.arithmetic import totals
 from feedgauge.operators import kpis, sessions, slices
-from feedgauge.operators.action_log import action_counts, unified_actions, user_day_actions
+from feedgauge.operators.action_log import action_counts, count_user_days, unified_actions
 from feedgauge.sources.slice_table import SliceTable
 from feedgauge.sources.tables import replace_partitions
 from feedgauge.sources.warehouse import Warehouse
@@ -48,7 +48,7 @@ def follow_service_mix(warehouse: Warehouse, path: str, settings: StreamSettings
 
     events = _actions(warehouse, settings).select("event_date", "user_id", "action", "service")
     publish = _refresh(summarize, path, small=True)
-    return keep_current(events, user_day_actions, publish, settings)
+    return keep_current(events, count_user_days, publish, settings)
 
 
 def follow_user_sessions(warehouse: Warehouse, path: str, settings: StreamSettings) -> StreamingQuery:

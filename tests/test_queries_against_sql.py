@@ -23,6 +23,8 @@ CASES = [
     (loads.slice_history_backfill, loads_sql.CLOSED_DAYS_SLICES),
     (loads.slice_late_repair, loads_sql.SLICES_CHANGED_BY_LATE_ROWS),
     (loads.morning_run_resume, loads_sql.MORNING_OUTPUT_SIZES),
+    (loads.feed_user_day, loads_sql.FEED_USER_DAYS),
+    (loads.messenger_user_day, loads_sql.MESSENGER_USER_DAYS),
     (loads.user_day_table, loads_sql.USER_DAYS),
     (loads.slice_cube, loads_sql.ATTRIBUTE_CUBE),
     (loads.unified_action_log, loads_sql.CLASSED_ACTIONS),
@@ -35,6 +37,8 @@ CASES = [
     (product.feed_daily_report, product_sql.FEED_REPORT),
     (product.app_daily_report, product_sql.APP_REPORT),
     (product.feed_audience_daily, product_sql.FEED_AUDIENCE),
+    (product.ctr_change_breakdown, product_sql.CTR_CHANGE_BREAKDOWN),
+    (product.user_day_actions, product_sql.USER_DAY_ACTIONS),
     (product.service_mix_daily, product_sql.SERVICE_MIX),
     (product.session_activity_daily, product_sql.SESSION_ACTIVITY),
     (product.report_metric_series, product_sql.METRIC_SERIES),
@@ -42,7 +46,9 @@ CASES = [
     (product.session_flags, product_sql.SESSION_STARTS),
     (product.session_table, product_sql.SESSIONS),
     (product.approx_gap_quantiles, product_sql.GAP_QUANTILES),
+    (product.session_limit_sensitivity, product_sql.SESSIONS_BY_LIMIT),
     (product.user_involvement, product_sql.USER_INVOLVEMENT),
+    (product.involvement_summary, product_sql.INVOLVEMENT_SUMMARY),
     (product.rolling_active_users, product_sql.ROLLING_AUDIENCE),
     (product.retention_cohorts, product_sql.COHORT_RETENTION),
     (product.weekly_audience_flow, product_sql.WEEKLY_FLOW),
@@ -56,12 +62,14 @@ CASES = [
     (groups.user_ctr_first_rows, groups_sql.HEAVIEST_VIEWERS),
     (groups.group_ctr_summary, groups_sql.GROUP_SUMMARY),
     (groups.bucket_metrics, groups_sql.BUCKETS),
+    (groups.bucket_ctr_histogram, groups_sql.BUCKET_HISTOGRAM),
     (groups.smoothed_ctr, groups_sql.SMOOTHED_UNITS),
     (groups.linearized_likes, groups_sql.LINEARIZED_UNITS),
     (groups.user_metric_histograms, groups_sql.METRIC_HISTOGRAMS),
     (groups.segment_ctr_histograms, groups_sql.SEGMENT_HISTOGRAMS),
     (groups.ctr_box_summary, groups_sql.CTR_BOXES),
     (groups.likes_views_density, groups_sql.LIKES_VIEWS_POINTS),
+    (experiments.segment_users, experiments_sql.SEGMENT_USERS),
     (experiments.segment_balance, experiments_sql.SEGMENT_BALANCE),
     (experiments.aa_group_pair_tests, experiments_sql.GROUP_PAIR_TESTS),
     (experiments.minimum_detectable_effect, experiments_sql.DETECTABLE_EFFECTS),
@@ -71,8 +79,10 @@ CASES = [
     (experiments.global_ctr_interval, experiments_sql.POOLED_CTR_INTERVALS),
     (experiments.pre_period_adjusted_test, experiments_sql.PRE_PERIOD_TESTS),
     (experiments.cumulative_daily_test, experiments_sql.DAY_BY_DAY_TESTS),
+    (experiments.sequential_stopping_test, experiments_sql.SEQUENTIAL_TESTS),
     (experiments.guardrail_metric_tests, experiments_sql.GUARDRAIL_TESTS),
     (experiments.segment_welch_tests, experiments_sql.SEGMENT_TESTS),
+    (experiments.ctr_quantile_shift, experiments_sql.CTR_QUANTILE_SHIFT),
     (experiments.feature_interaction_tests, experiments_sql.FEATURE_INTERACTIONS),
     (experiments.cross_group_messages, experiments_sql.GROUP_TRAFFIC),
     (experiments.registry_scorecard, experiments_sql.REGISTRY_SCORECARD),
