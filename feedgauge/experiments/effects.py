@@ -86,7 +86,7 @@ def pre_period_tests(units: DataFrame, earlier_feed: DataFrame, pairs: Sequence[
 
 
 def pooled_ctr_intervals(units: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
-    """Per pair: the change in pooled CTR, with a delta-method interval that treats users as random."""
+    """Per pair: the change in pooled CTR and its delta-method interval, with users as random."""
     residual = F.col("likes") - F.col("global_ctr") * F.col("views")
 
     def pooled(side: Column) -> Column:
@@ -125,7 +125,8 @@ def day_by_day_tests(feed: DataFrame, pair: Pair, period: Period) -> DataFrame:
     """
     arms = assign_arms(cumulative_units(feed, pair, period), [pair])
     linearized = with_linearized_likes(arms, ["through_date"])
-    values = by_metric(with_placeholders(linearized, through_date=period.dates()), ["ctr", "lin_likes"])
+    every_day = with_placeholders(linearized, through_date=period.dates())
+    values = by_metric(every_day, ["ctr", "lin_likes"])
     return welch_test(values, ["through_date", "metric"]).select(
         "through_date", "metric", "n_control", "n_treatment", "t", "p_value"
     )

@@ -19,11 +19,12 @@ from feedgauge.stats.t_tests import welch_test
 
 def unit_days(feed: DataFrame) -> DataFrame:
     """``likes`` and ``views`` per unit and day: all that any experiment needs of the feed."""
-    return unit_table(feed.where(F.col("exp_group").isNotNull()), split_by=["event_date"]).drop("ctr")
+    in_a_group = feed.where(F.col("exp_group").isNotNull())
+    return unit_table(in_a_group, split_by=["event_date"]).drop("ctr")
 
 
 def runs_on(day: Column) -> Column:
-    """An experiment's period holds the day. It may lack an end, but without a start it is a draft."""
+    """An experiment's period holds the day. It needs a start, but may lack an end."""
     return day.between(F.col("start_date"), F.coalesce("end_date", day))
 
 
@@ -46,10 +47,9 @@ class Registry:
     def arms(self, days: DataFrame) -> DataFrame:
         """``likes``, ``views`` and ``ctr`` per experiment, side (``treated``) and user of
         ``unit_days``."""
-        sides = F.create_map(F.lit(False), "control_group", F.lit(True), "treatment_group")
-        roles = self.experiments.select(
-            "experiment_id", "start_date", "end_date", F.explode(sides).alias("treated", "exp_group")
-        )
+        groups = F.create_map(F.lit(False), "control_group", F.lit(True), "treatment_group")
+        sides = F.explode(groups).alias("treated", "exp_group")
+        roles = self.experiments.select("experiment_id", "start_date", "end_date", sides)
         # With a user's days in one task, their copies for overlapping experiments stay there.
         by_user = days.where(self.period.holds()).repartition("user_id")
         return (

@@ -28,7 +28,9 @@ def ctr_scorecard(units: DataFrame, buckets: DataFrame, draws: DataFrame, pair:
         sample(with_smoothed_ctr(units, pair), welch="ctr", smoothed_welch="smoothed_ctr"),
         sample(buckets, bucket_welch="bucket_ctr"),
     )
-    ranks = stack(sample(units, mann_whitney="ctr"), sample(buckets, bucket_mann_whitney="bucket_ctr"))
+    ranks = stack(
+        sample(units, mann_whitney="ctr"), sample(buckets, bucket_mann_whitney="bucket_ctr")
+    )
     return stack(
         welch_test(means, ["metric"]).withColumnRenamed("t", "statistic"),
         mann_whitney_test(ranks, ["metric"]).withColumnRenamed("u", "statistic"),

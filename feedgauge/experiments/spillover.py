@@ -48,5 +48,7 @@ def _sightings(feed: DataFrame, period: Period) -> DataFrame:
     """When users were seen in which group. Of earlier days, only a group's last time matters."""
     seen = feed.where(Period(last=period.last).holds() & F.col("exp_group").isNotNull())
     seen = seen.withColumnRenamed("exp_group", "mark")
-    earlier = seen.where(~period.holds()).groupBy("user_id", "mark").agg(F.max("time").alias("time"))
-    return stack(materialize(earlier), seen.where(period.holds()).select(*earlier.columns))
+    earlier = materialize(
+        seen.where(~period.holds()).groupBy("user_id", "mark").agg(F.max("time").alias("time"))
+    )
+    return stack(earlier, seen.where(period.holds()).select(*earlier.columns))

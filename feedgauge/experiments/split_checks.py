@@ -77,11 +77,16 @@ def compare_all_groups(units: DataFrame) -> DataFrame:
 
 
 def subsample_viewers(
-    units: DataFrame, pair: Pair, size: int = SAMPLE_SIZE, replicates: int = REPLICATES, seed: int = 0
+    units: DataFrame,
+    pair: Pair,
+    size: int = SAMPLE_SIZE,
+    replicates: int = REPLICATES,
+    seed: int = 0,
 ) -> Subsamples:
     """Subsamples of both groups' units that have a CTR."""
-    arms = assign_arms(units.where(F.col("views") > 0), [pair])
-    return draw_subsamples(arms.select("treated", "exp_group", "user_id", "ctr"), size, replicates, seed)
+    viewers = units.where(F.col("views") > 0)
+    arms = assign_arms(viewers, [pair]).select("treated", "exp_group", "user_id", "ctr")
+    return draw_subsamples(arms, size, replicates, seed)
 
 
 def list_subsamples(samples: Subsamples) -> DataFrame:
@@ -127,7 +132,8 @@ def false_positive_rates(tests: DataFrame) -> DataFrame:
 def detectable_effects(feed: DataFrame, pair: Pair, period: Period) -> DataFrame:
     """The smallest change in CTR, likes and views that a test of each length would detect."""
     arms = assign_arms(cumulative_units(feed, pair, period), [pair])
-    values = by_metric(with_placeholders(arms, through_date=period.dates()), ["ctr", "likes", "views"])
+    every_day = with_placeholders(arms, through_date=period.dates())
+    values = by_metric(every_day, ["ctr", "likes", "views"])
     a, b, value = F.col("control"), F.col("treatment"), F.col("value")
     mde = _DETECTION_FACTOR * F.sqrt(variance_of_mean(a) + variance_of_mean(b))
     return (

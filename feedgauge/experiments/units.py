@@ -65,7 +65,8 @@ def segment_units(feed: DataFrame, groups: Collection[int], dimensions: Sequence
 def cumulative_units(feed: DataFrame, groups: Collection[int], period: Period) -> DataFrame:
     """The unit table as it stood at the end of each ``through_date`` of the period."""
     own_days = Window.partitionBy(*UNIT).orderBy("event_date")
-    stands_until = F.coalesce(F.date_sub(F.lead("event_date").over(own_days), 1), F.lit(period.last))
+    next_day = F.lead("event_date").over(own_days)
+    stands_until = F.coalesce(F.date_sub(next_day, 1), F.lit(period.last))
     return (
         unit_table(feed.where(period.holds()), groups, ["event_date"])
         .select(
@@ -84,7 +85,8 @@ def assign_arms(units: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     roles = defaultdict(list)
     for pair in dict.fromkeys(pairs):
         for group, treated in zip(pair, (False, True)):
-            roles[group].append(F.struct(pair.column().alias("pair"), F.lit(treated).alias("treated")))
+            role = F.struct(pair.column().alias("pair"), F.lit(treated).alias("treated"))
+            roles[group].append(role)
     of_group = [F.when(F.col("exp_group") == group, F.array(*own)) for group, own in roles.items()]
     return units.select("*", F.inline(F.coalesce(*of_group)))
 

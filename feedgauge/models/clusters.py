@@ -47,7 +47,8 @@ def cluster_users(usage: DataFrame, clusters: int = 4, starts: int = 3, seed: in
         partial(KMeans(k=clusters, seed=seed + start, maxIter=50, tol=0.01).fit, points)
         for start in range(starts)
     ]
-    best = min(side_by_side(usage.sparkSession, *fits), key=lambda model: model.summary.trainingCost)
+    fitted = side_by_side(usage.sparkSession, *fits)
+    best = min(fitted, key=lambda model: model.summary.trainingCost)
     centres = best.clusterCenters()
     by_use = sorted(range(len(centres)), key=lambda number: centres[number].sum())
     cluster_id = (F.array_position(F.lit(by_use), F.col("prediction")) - 1).cast("int")

@@ -41,10 +41,11 @@ def forecast_ctr(history: DataFrame, target: DataFrame) -> DataFrame:
         likes, views = (F.coalesce(f"past.{name}", F.lit(0)) for name in ("likes", "views"))
         return (likes + strength * prior) / (views + strength)
 
+    predicted = smoothed(F.coalesce("past.prior", "typical"), F.col("strength"))
     return attach(viewers.join(past, "user_id", "left"), overall).select(
         *viewers.columns,
         smoothed(F.col("pooled"), F.lit(SMOOTHING)).alias("baseline_ctr"),
-        as_rate(smoothed(F.coalesce("past.prior", "typical"), F.col("strength"))).alias("predicted_ctr"),
+        as_rate(predicted).alias("predicted_ctr"),
     )
 
 

@@ -52,13 +52,17 @@ def fit_two_rates(units: DataFrame) -> DataFrame:
         .groupBy("exp_group")
         .agg(
             total(users).alias("users"),
-            (F.sum(users * _log_likelihood(F.col("single_rate"))) / F.sum(users)).alias("single_score"),
+            _mean_over_users(_log_likelihood(F.col("single_rate"))).alias("single_score"),
             *(F.max(name).alias(name) for name in ("low_rate", "high_rate", "high_share")),
-            (F.sum(users * mixed) / F.sum(users)).alias("score"),
+            _mean_over_users(mixed).alias("score"),
         )
     )
 
 
+def _mean_over_users(value: Column) -> Column:
+    return F.sum(F.col("users") * value) / F.sum("users")
+
+
 def _log_likelihood(rate: Column) -> Column:
     hits, misses = F.col("hits"), F.col("misses")
     of_hits = F.when(hits > 0, hits * F.log(rate)).otherwise(0.0)
@@ -68,7 +72,7 @@ def _log_likelihood(rate: Column) -> Column:
 def _fit_grid(grid: pa.Table) -> pa.Table:
     """Expectation-maximization on one group's grid, from several starts at once."""
     grid = grid.sort_by([("rate_cell", "ascending"), ("size_cell", "ascending")])
-    users, hits, misses = (grid[name].to_numpy().astype(float) for name in ("users", "hits", "misses"))
+    users, hits, misses = (np.array(grid[name], float) for name in ("users", "hits", "misses"))
     single_rate = hits.sum() / (hits + misses).sum()
 
     in_high = _starting_splits(users, hits, misses, single_rate)

@@ -25,7 +25,8 @@ def predict_returns(actions: DataFrame, as_of: date) -> DataFrame:
     """
     earlier = as_of - timedelta(WEEK)
     users = materialize(_recent_use(actions, [earlier, as_of])).withColumn("features", _features())
-    lessons = users.where(F.col("as_of") == earlier).withColumn("label", F.col("returned").cast("double"))
+    label = F.col("returned").cast("double")
+    lessons = users.where(F.col("as_of") == earlier).withColumn("label", label)
     current = users.where(F.col("as_of") == as_of)
 
     if lessons.agg(F.min("label") < F.max("label")).first()[0]:

@@ -35,11 +35,9 @@ def fit_smoothing(units: DataFrame, usual: float = SMOOTHING) -> DataFrame:
         .groupBy("exp_group", kind, count)
         .agg(total("users").alias("frequency"))
     )
+    pooled = total(frequency * count, kind == "hits") / total(frequency * count, kind == "views")
     groups = counts.groupBy("exp_group").agg(
-        total(frequency, kind == "views").alias("users"),
-        (total(frequency * count, kind == "hits") / total(frequency * count, kind == "views")).alias(
-            "prior_ctr"
-        ),
+        total(frequency, kind == "views").alias("users"), pooled.alias("prior_ctr")
     )
 
     share = F.when(kind == "hits", prior).when(kind == "misses", 1 - prior).otherwise(1.0)

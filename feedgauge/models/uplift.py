@@ -56,10 +56,9 @@ def estimate_uplift(feed: DataFrame, exposures: DataFrame, pair: Pair, period: P
 
 
 def _describe_users(feed: DataFrame, exposures: DataFrame, pair: Pair, period: Period) -> DataFrame:
-    parts = {
-        "earlier": Period.before(period.first).holds(),
-        **{arm: period.holds() & (F.col("exp_group") == group) for arm, group in pair._asdict().items()},
-    }
+    parts = {"earlier": Period.before(period.first).holds()}
+    for arm, group in pair._asdict().items():
+        parts[arm] = period.holds() & (F.col("exp_group") == group)
     counts = {
         f"{part}_{name}": rows & action
         for part, rows in parts.items()

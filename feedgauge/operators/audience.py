@@ -115,9 +115,8 @@ def cohort_retention(feed: DataFrame) -> DataFrame:
         visits.withColumn("day_offset", F.datediff("event_date", "cohort_date"))
         .groupBy("cohort_date", "source", "day_offset")
         .agg(F.count("*").alias("active_users"))
-        .select(
-            "cohort_date", "source", "day_offset", cohort_users.alias("cohort_users"), "active_users"
-        )
+        .withColumn("cohort_users", cohort_users)
+        .select("cohort_date", "source", "day_offset", "cohort_users", "active_users")
         .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
     )
 

@@ -39,7 +39,8 @@ def involvement_quantiles(
     users: DataFrame, percents: Sequence[int], accuracy: int = 10_000
 ) -> DataFrame:
     """Quantiles of involvement from a mergeable sketch, with a rank error of 1 / ``accuracy``."""
-    estimates = F.percentile_approx("involvement", [percent / 100 for percent in percents], accuracy)
+    fractions = [percent / 100 for percent in percents]
+    estimates = F.percentile_approx("involvement", fractions, accuracy)
     return (
         users.agg(F.count("*").alias("n"), estimates.alias("estimate"))
         .withColumn("percent", F.lit(list(percents)))

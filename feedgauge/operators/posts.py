@@ -30,7 +30,8 @@ def top_posts(feed: DataFrame, count: int = 10) -> DataFrame:
         .join(F.broadcast(winners), ["event_date", "post_id"])
         .groupBy(*winners.columns)
         .agg(F.count_distinct("user_id").alias("viewers"))
-        .select("event_date", "post_rank", "post_id", "views", "viewers", "likes", ctr().alias("ctr"))
+        .select("event_date", "post_rank", "post_id", "views", "viewers", "likes")
+        .withColumn("ctr", ctr())
     )
 
 

@@ -29,10 +29,10 @@ def by_metric(rows: DataFrame, metrics: Mapping[str, Column] | Sequence[str]) ->
 def by_dimension(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Each row once per attribute, as ``dimension`` and, in text, ``dimension_value``."""
     entries = [
-        F.struct(F.lit(name).alias("dimension"), F.col(name).cast("string").alias("dimension_value"))
+        F.struct(F.lit(name).alias("name"), F.col(name).cast("string").alias("text"))
         for name in dimensions
     ]
-    return rows.select("*", F.inline(F.array(*entries)))
+    return rows.select("*", F.inline(F.array(*entries)).alias("dimension", "dimension_value"))
 
 
 def with_placeholders(rows: DataFrame, **keys: Iterable[Any] | Column) -> DataFrame:

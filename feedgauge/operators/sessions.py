@@ -139,8 +139,8 @@ def flag_session_starts(actions: DataFrame, rule: SessionRule = TWENTY_MINUTES)
     in_place = distinct.withColumn(
         "previous", F.lag(second).over(_day("second", "action"))
     ).withColumn("previous", F.explode(F.concat(F.array("previous"), followers)))
-    surplus = distinct.withColumn("copies", copies - _COPIES_IN_PLACE).where(copies > 0)
-    spread_out = repeat_rows(surplus, "copies", [*USER_DAY, "second"]).withColumn("previous", second)
+    surplus = distinct.withColumns({"copies": copies - _COPIES_IN_PLACE, "previous": second})
+    spread_out = repeat_rows(surplus.where(copies > 0), "copies", [*USER_DAY, "second"])
 
     gap = F.coalesce(second - F.col("previous"), F.lit(0))
     return in_place.unionByName(spread_out.drop("copy")).select(

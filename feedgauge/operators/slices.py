@@ -110,7 +110,8 @@ def compare_slices(current: DataFrame, stored: DataFrame) -> DataFrame:
 
 def attribute_cube(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Distinct users and the six counters per day and combination of any of the attributes."""
-    subsets = [kept for size in range(len(DIMENSIONS) + 1) for kept in combinations(DIMENSIONS, size)]
+    sizes = range(len(DIMENSIONS) + 1)
+    subsets = [kept for size in sizes for kept in combinations(DIMENSIONS, size)]
     cell = ["event_date", "dimensions", *DIMENSIONS]
     # With a user's day in one task, the eightfold expansion is counted there and never shuffled.
     return (

@@ -53,9 +53,9 @@ def write_app_report(warehouse: Warehouse, as_of: date, folder: str) -> dict[str
     week = Period.before(as_of, SERIES_DAYS)
     actions = unified_actions(warehouse.feed(), warehouse.messages())
     daily = materialize(kpis.app_daily(actions.where(week.holds())))
+    rates = ("actions_per_user", "both_pct", "messenger_only_pct")
     yesterday = daily.where(F.col("event_date") == week.last).agg(
-        total("app_users").alias("app_users"),
-        *(F.max(name).alias(name) for name in ("actions_per_user", "both_pct", "messenger_only_pct")),
+        total("app_users").alias("app_users"), *(F.max(name).alias(name) for name in rates)
     )
     history = involvement_summary(user_involvement(actions.where(Period(last=as_of).holds())))
     outputs = {
@@ -66,7 +66,8 @@ def write_app_report(warehouse: Warehouse, as_of: date, folder: str) -> dict[str
 
 
 def _report(figures: DataFrame, day: date, summary: str) -> DataFrame:
-    return figures.select(F.lit(day).alias("report_date"), "*").withColumn("summary", sentence(summary))
+    dated = figures.select(F.lit(day).alias("report_date"), "*")
+    return dated.withColumn("summary", sentence(summary))
 
 
 def _series(daily: DataFrame, week: Period, lines: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import arrived_late
+from feedgauge.operators.reshape import stack
 from feedgauge.operators.slices import compare_slices, daily_slices
 from feedgauge.period import Period, on_days
 from feedgauge.plans.progress import Progress
@@ -77,5 +78,4 @@ def _slices(warehouse: Warehouse, rows: Column) -> DataFrame:
 
 
 def _days_with_rows(warehouse: Warehouse, rows: Column) -> list[date]:
-    feed, messages = (log.where(rows).select("event_date") for log in (warehouse.feed(), warehouse.messages()))
-    return days_of(feed.union(messages))
+    return days_of(stack(warehouse.feed(), warehouse.messages()).where(rows))

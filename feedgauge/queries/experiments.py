@@ -116,7 +116,8 @@ def segment_welch_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 def ctr_quantile_shift(spark: SparkSession, folder: str) -> DataFrame:
     """How each treatment moved the deciles of user CTR, which shows effects that cancel out."""
-    return heterogeneity.quantile_shifts(_paired_units(spark, folder), TEST_PAIRS, range(10, 91, 10))
+    deciles = range(10, 100, 10)
+    return heterogeneity.quantile_shifts(_paired_units(spark, folder), TEST_PAIRS, deciles)
 
 
 def feature_interaction_tests(spark: SparkSession, folder: str) -> DataFrame:

@@ -162,7 +162,8 @@ BUCKET_TESTS = f"""
 POOLED_CTR_INTERVALS = f"""
     WITH pooled AS (
         SELECT exp_group, g,
-            count(*) / nullif(count(*) - 1, 0) * sum((likes - g * views) ^ 2) / sum(views) ^ 2 AS noise
+            count(*) / nullif(count(*) - 1, 0) * sum((likes - g * views) ^ 2)
+                / sum(views) ^ 2 AS noise
         FROM (
             SELECT *, sum(likes) OVER own / nullif(sum(views) OVER own, 0) AS g
             FROM {units(TEST_WEEK, "IS NOT NULL")} WINDOW own AS (PARTITION BY exp_group)
@@ -174,7 +175,8 @@ POOLED_CTR_INTERVALS = f"""
         LEFT JOIN pooled c ON c.exp_group = control_group
         LEFT JOIN pooled t ON t.exp_group = treatment_group
     )
-    SELECT *, difference - 1.959964 * std_error AS ci_low, difference + 1.959964 * std_error AS ci_high,
+    SELECT *, difference - 1.959964 * std_error AS ci_low,
+        difference + 1.959964 * std_error AS ci_high,
         {twice_normal_tail("abs(difference / nullif(std_error, 0))")} AS p_value
     FROM estimates
 """

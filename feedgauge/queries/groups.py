@@ -68,7 +68,8 @@ def linearized_likes(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_metric_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Histograms of CTR, likes, views and linearized likes, on bins that both groups share."""
-    units = materialize(with_linearized_likes(assign_arms(_tested_units(spark, folder), [TEST_PAIR])))
+    arms = assign_arms(_tested_units(spark, folder), [TEST_PAIR])
+    units = materialize(with_linearized_likes(arms))
     values = by_metric(units, ["ctr", "likes", "views", "lin_likes"])
     return histogram(values, "users", panels=["metric"], series=["exp_group"])
 

@@ -102,9 +102,9 @@ LINEARIZED_UNITS = f"""
 METRIC_HISTOGRAMS = f"""
     WITH tested AS (
         SELECT *, likes / nullif(views, 0) AS ctr FROM ({LINEARIZED_UNITS}) WHERE control_group = 1
-    )
+    ), long AS {per_metric("tested", "ctr", "likes", "views", "lin_likes")}
     SELECT metric, exp_group, bin, bins, bin_low, bin_width, count(*) AS users
-    FROM {_binned(per_metric("tested", "ctr", "likes", "views", "lin_likes"), "metric")} GROUP BY ALL
+    FROM {_binned("long", "metric")} GROUP BY ALL
 """
 
 SEGMENT_HISTOGRAMS = f"""
@@ -115,7 +115,9 @@ SEGMENT_HISTOGRAMS = f"""
 """
 
 CTR_BOXES = f"""
-    WITH variants AS (SELECT exp_group, ctr AS raw, smoothed_ctr AS smoothed FROM ({SMOOTHED_UNITS}))
+    WITH variants AS (
+        SELECT exp_group, ctr AS raw, smoothed_ctr AS smoothed FROM ({SMOOTHED_UNITS})
+    )
     SELECT exp_group, metric AS method, count(*) AS users, q1, q2, q3,
         min(value) FILTER (inside) AS whisker_low, max(value) FILTER (inside) AS whisker_high,
         count(*) FILTER (NOT inside) AS outliers

@@ -110,7 +110,8 @@ def parameterized_sql_extract(spark: SparkSession, folder: str) -> DataFrame:
         "groups": list(AA_PAIR),
         "left_out": "Isle d'Orvane",
     }
-    return run_sql(ParquetWarehouse(spark, folder), USERS_BY_COUNTRY, {"log": "feed_actions"}, values)
+    warehouse = ParquetWarehouse(spark, folder)
+    return run_sql(warehouse, USERS_BY_COUNTRY, {"log": "feed_actions"}, values)
 
 
 def log_quality_daily(spark: SparkSession, folder: str) -> DataFrame:

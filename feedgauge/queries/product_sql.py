@@ -141,7 +141,13 @@ SESSION_ACTIVITY = f"""
 
 _FEED_LINES = per_metric("feed", "dau", "likes", "views", "ctr", "likes_per_user", "views_per_user")
 _APP_LINES = per_metric(
-    "app", "messages", "sessions", "minutes", "messages_per_user", "sessions_per_user", "hours_per_user"
+    "app",
+    "messages",
+    "sessions",
+    "minutes",
+    "messages_per_user",
+    "sessions_per_user",
+    "hours_per_user",
 )
 
 METRIC_SERIES = f"""
@@ -273,7 +279,8 @@ RECEIVED_MESSAGES = f"""
     SELECT event_date, receiver_id, count(*) AS messages_received,
         count(DISTINCT user_id) AS users_received,
         EXISTS (
-            SELECT 1 FROM {MESSAGES} s WHERE s.event_date = m.event_date AND s.user_id = m.receiver_id
+            SELECT 1 FROM {MESSAGES} s
+            WHERE s.event_date = m.event_date AND s.user_id = m.receiver_id
         ) AS also_sent
     FROM {MESSAGES} m WHERE receiver_id IS NOT NULL GROUP BY event_date, receiver_id
 """

@@ -63,15 +63,18 @@ def per_dimension(rows: str, *dimensions: str) -> str:
 
 def per_metric(rows: str, *metrics: str) -> str:
     """The rows once per column, as ``metric`` and ``value``."""
-    copies = (f"SELECT *, '{name}' AS metric, {name}::DOUBLE AS value FROM {rows}" for name in metrics)
+    copies = (
+        f"SELECT *, '{name}' AS metric, {name}::DOUBLE AS value FROM {rows}" for name in metrics
+    )
     return f"({' UNION ALL '.join(copies)})"
 
 
 def _upper_tail(start: str, log_density: str) -> str:
     """The integral of a density in ``u`` from ``start`` on, by the exp-sinh trapezoid rule."""
     offset = "exp(pi() / 2 * sinh(i / 64))"
-    heights = f"[exp({log_density}) FOR u IN [{start} + {offset}]][1]"
-    return f"list_sum([{heights} * {offset} * pi() / 2 * cosh(i / 64) / 64 FOR i IN range(-300, 301)])"
+    height = f"[exp({log_density}) FOR u IN [{start} + {offset}]][1]"
+    width = f"{offset} * pi() / 2 * cosh(i / 64) / 64"
+    return f"list_sum([{height} * {width} FOR i IN range(-300, 301)])"
 
 
 def twice_normal_tail(z: str) -> str:
@@ -125,7 +128,8 @@ def mann_whitney(rows: str, keys: str) -> str:
     return f"""(
         WITH ranked AS (
             SELECT *, count(value) OVER (PARTITION BY {keys}, value) AS tied,
-                rank() OVER (PARTITION BY {keys} ORDER BY value NULLS LAST) + (tied - 1) / 2 AS midrank
+                rank() OVER (PARTITION BY {keys} ORDER BY value NULLS LAST)
+                    + (tied - 1) / 2 AS midrank
             FROM {rows}
         ), summed AS (
             SELECT {keys},

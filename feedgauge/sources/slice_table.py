@@ -58,10 +58,9 @@ class SliceTable:
     def replace_day(self, day: date, slices: DataFrame) -> None:
         """Make ``slices`` the whole of one day, even if there are none."""
         tables.replace_partition(slices.select(*SLICES.names), self.path, "event_date", day)
-        self.spark.sql(
-            f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS PARTITION (event_date = DATE '{day}')",
-            {"name": self.name},
-        )
+        partition = f"PARTITION (event_date = DATE '{day}')"
+        statement = f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partition}"
+        self.spark.sql(statement, {"name": self.name})
 
     def replace_with_nothing(self, days: Collection[date]) -> None:
         """Store an empty result for days that no longer have any events."""

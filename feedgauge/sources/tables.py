@@ -36,7 +36,8 @@ def read_days(
     folders = [f"{path}/event_date={day}" for day in stored_days(spark, path) if day in days]
     if not folders:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*folders).select(*schema.names)
 
 
 def stored_days(spark: SparkSession, path: str) -> list[date]:

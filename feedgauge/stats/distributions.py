@@ -30,9 +30,10 @@ def with_bins(rows: DataFrame, panels: Sequence[str] = (), bins: int | None = No
     layout = extent.withColumn("span", F.col("highest") - lowest).select(
         *panels, lowest, span, F.when(span > 0, wanted).otherwise(1).alias("bins")
     )
+    number = F.floor(ratio(F.col("value") - lowest, span) * count)
     return (
         attach(rows.where(F.col("value").isNotNull()), layout, panels)
-        .withColumn("bin", F.least(F.floor(ratio(F.col("value") - lowest, span) * count), count - 1))
+        .withColumn("bin", F.least(number, count - 1))
         .withColumns({"bin_low": lowest + F.col("bin") * span / count, "bin_width": span / count})
         .drop("lowest", "span")
     )

@@ -24,16 +24,17 @@ def quantile(fraction: float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def exact_quantiles(rows: DataFrame, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, by: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
     """``n`` and the named quantiles of ``value``, per group that has non-null values.
 
     Counting by magnitude band shows which few bands hold the wanted positions, and only those
     are sorted.
     """
     positions = [_position(fraction) for fraction in fractions.values()]
-    wanted = reduce(
-        operator.or_, (_covers(whole(position)) for position in positions for whole in (F.floor, F.ceil))
-    )
+    neighbours = [whole(position) for position in positions for whole in (F.floor, F.ceil)]
+    wanted = reduce(operator.or_, map(_covers, neighbours))
     return (
         with_banded_positions(value_counts(rows, by), by, magnitude_band(F.col("value")), wanted)
         .groupBy(*by)

@@ -52,13 +52,7 @@ def draw_subsamples(
     if size < 2:
         return Subsamples(size, replicates, arms.withColumn("replicate", F.lit(0)).limit(0))
 
-    numbered = with_banded_positions(
-        arms.select(F.struct("*").alias("unit"), "treated", F.col("user_id").alias("value")).withColumn(
-            "weight", F.lit(1)
-        ),
-        ["treated"],
-        salt("value", salts=_NUMBERING_BANDS),
-    ).select("unit.*", F.col("start").alias("number"))
+    numbered = _numbered(arms)
     draws = (
         spark.range(1, replicates + 1, numPartitions=min(task_count(spark), replicates))
         .mapInArrow(
@@ -73,6 +67,18 @@ def draw_subsamples(
     return Subsamples(size, replicates, members)
 
 
+def _numbered(arms: DataFrame) -> DataFrame:
+    """The users of each arm with a gapless ``number`` from 0, fixed by their ids alone."""
+    users = arms.select(
+        F.struct("*").alias("unit"),
+        "treated",
+        F.col("user_id").alias("value"),
+        F.lit(1).alias("weight"),
+    )
+    ordered = with_banded_positions(users, ["treated"], salt("value", salts=_NUMBERING_BANDS))
+    return ordered.select("unit.*", F.col("start").alias("number"))
+
+
 def _draw_numbers(
     batches: Iterator[pa.RecordBatch], population: Mapping[bool, int], size: int, seed: int
 ) -> Iterator[pa.RecordBatch]:

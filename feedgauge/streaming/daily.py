@@ -51,7 +51,9 @@ def follow_service_mix(warehouse: Warehouse, path: str, settings: StreamSettings
     return keep_current(events, count_user_days, publish, settings)
 
 
-def follow_user_sessions(warehouse: Warehouse, path: str, settings: StreamSettings) -> StreamingQuery:
+def follow_user_sessions(
+    warehouse: Warehouse, path: str, settings: StreamSettings
+) -> StreamingQuery:
     """Keep sessions and time in product per user and day in a table of ``USER_SESSIONS``.
 
     The ledger knows every second in use, so a late action can still join two sessions into one.
@@ -65,7 +67,9 @@ def follow_user_sessions(warehouse: Warehouse, path: str, settings: StreamSettin
     return keep_current(events, sessions.slot_tallies, publish, settings)
 
 
-def follow_slices(warehouse: Warehouse, table: SliceTable, settings: StreamSettings) -> StreamingQuery:
+def follow_slices(
+    warehouse: Warehouse, table: SliceTable, settings: StreamSettings
+) -> StreamingQuery:
     """Keep the slice table current, so that late events reach their day without a repair."""
 
     def publish(ledger: Ledger, days: list[date]) -> None:

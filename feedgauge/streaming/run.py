@@ -30,7 +30,7 @@ class StreamSettings:
 def start(
     events: DataFrame, on_batch: Callable[[DataFrame, int], None], settings: StreamSettings
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``on_batch``. After a stop, the unfinished batch is handed over again."""
+    """Hand each micro-batch to ``on_batch``. After a stop, the unfinished one comes again."""
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     return (
         events.writeStream.foreachBatch(on_batch)

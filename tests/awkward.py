@@ -45,19 +45,21 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
     feed, messages = [], []
     for user in USERS:
         for day in draw.sample(range(39), draw.choice([1, 4, 15, 25])):
-            _add_visit(draw, user, _FIRST_DAY + timedelta(day, draw.choice(_STARTS)), feed, messages)
+            start = _FIRST_DAY + timedelta(day, draw.choice(_STARTS))
+            _add_visit(draw, user, start, feed, messages)
     feed = [row for row in feed if row["time"].date() not in _NO_FEED]
     messages = [row for row in messages if row["time"].date() not in _NO_MESSAGES]
     copied = [act(HOT_USER, "2023-04-03 10:00:00"), act(HOT_USER, "2023-04-14 10:00:00", "like")]
-    feed += copied * (len(feed) // 4) + [act(2, "1969-12-31 23:59:58.5"), act(2, "1970-01-01", "like")]
+    feed += copied * (len(feed) // 4)
+    feed += [act(2, "1969-12-31 23:59:58.5"), act(2, "1970-01-01", "like")]
     messages += [message(HOT_USER, 2, "2023-04-03 10:00:00")] * (len(messages) // 2)
     draw.shuffle(feed)
     draw.shuffle(messages)
     return {
         "feed_actions": feed,
         "message_actions": messages,
-        "feed_export": _export(["7", "3", "view", "2023-04-01 08:30:00", "1", "20", "iOS", "A", "ads", "2"]),
-        "message_export": _export(["7", "7", "2023-04-01 08:30:00", "1", "20", "iOS"]),
+        "feed_export": _export("7\t3\tview\t2023-04-01 08:30:00\t1\t20\tiOS\tA\tads\t2"),
+        "message_export": _export("7\t7\t2023-04-01 08:30:00\t1\t20\tiOS"),
         "feature_exposures": _exposures(draw),
         "experiments": _experiments(),
     }
@@ -68,12 +70,15 @@ def _add_visit(draw: random.Random, user: int, time: datetime, feed: list, messa
     for _ in range(draw.randint(1, 12)):
         time += timedelta(seconds=draw.choice(_PAUSES))
         deadline = datetime.combine(time.date(), datetime.min.time()) + timedelta(hours=33)
-        loaded_at = draw.choice([time] * 9 + [deadline, deadline + timedelta(seconds=1), time + timedelta(20)])
+        delayed = [deadline, deadline + timedelta(seconds=1), time + timedelta(20)]
+        loaded_at = draw.choice([time] * 9 + delayed)
         if draw.random() < 0.3 or user == 55:
-            log, row = messages, message(user, draw.choice([user, user % 55 + 1, abs(user % 55 - 1), 3]), time, loaded_at, **who)
+            receiver = draw.choice([user, user % 55 + 1, abs(user % 55 - 1), 3])
+            log, row = messages, message(user, receiver, time, loaded_at, **who)
         else:
             action = draw.choice(["view", "view", "like"])
-            log, row = feed, act(user, time, action, loaded_at, post_id=draw.randint(1, 14), exp_group=user % 5, **who)
+            where = dict(post_id=draw.randint(1, 14), exp_group=user % 5)
+            log, row = feed, act(user, time, action, loaded_at, **where, **who)
         for column in sorted(row.keys() & _ODD_VALUES.keys()):
             if draw.random() < 0.04:
                 row[column] = draw.choice(_ODD_VALUES[column])
@@ -82,19 +87,21 @@ def _add_visit(draw: random.Random, user: int, time: datetime, feed: list, messa
             log.append({**row, "loaded_at": row["loaded_at"] + timedelta(draw.randint(0, 3))})
 
 
-def _export(fields: list[str]) -> list[dict]:
-    sound = "\t".join(fields)
+def _export(sound: str) -> list[dict]:
+    fields = sound.split("\t")
     lines = [sound, sound, None, "", sound + "\t", sound + "\t" + sound, ",".join(fields)]
-    for position in range(len(fields)):
-        lines += ["\t".join([*fields[:position], bad, *fields[position + 1 :]]) for bad in _BAD_FIELDS]
+    for at in range(len(fields)):
+        lines += ["\t".join([*fields[:at], bad, *fields[at + 1 :]]) for bad in _BAD_FIELDS]
     lines.append("\t".join(["x"] * len(fields)))
     return [dict(line_id=3 * number, line=line) for number, line in enumerate(lines)]
 
 
 def _exposures(draw: random.Random) -> list[dict]:
     times = [None, datetime(2023, 3, 20), datetime(2023, 4, 7, 23, 59, 59), datetime(2023, 4, 8)]
-    seen = [(draw.choice(USERS), draw.choice(["dark", "Dark ", None]), draw.choice(times)) for _ in range(250)]
-    seen += [(user, "everyone", times[1]) for user in USERS] + [(1, "later", times[3]), (999, "stranger", times[1])]
+    features = ["dark", "Dark ", None]
+    seen = [(draw.choice(USERS), draw.choice(features), draw.choice(times)) for _ in range(250)]
+    seen += [(user, "everyone", times[1]) for user in USERS]
+    seen += [(1, "later", times[3]), (999, "stranger", times[1])]
     return [dict(user_id=user, feature=feature, exposed_at=time) for user, feature, time in seen]
 
 

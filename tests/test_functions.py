@@ -23,7 +23,8 @@ def evaluate(spark, function, values, kind="double"):
 
 
 def test_rounding_is_half_to_even_in_doubles(spark):
-    assert evaluate(spark, rounded, [0.125, 0.375, 0.545, 1.015, None]) == [0.12, 0.38, 0.55, 1.01, None]
+    found = evaluate(spark, rounded, [0.125, 0.375, 0.545, 1.015, None])
+    assert found == [0.12, 0.38, 0.55, 1.01, None]
 
 
 def test_division_by_zero_is_null(spark):

@@ -64,13 +64,14 @@ def test_two_rates_are_as_good_as_a_grid_search(spark):
             return hits * np.log(rate) + misses * np.log1p(-rate)
 
         def score(low, high, share):
-            mixed = np.logaddexp(np.log1p(-share) + log_likelihood(low), np.log(share) + log_likelihood(high))
-            return mixed.mean(-1)
+            of_low = np.log1p(-share) + log_likelihood(low)
+            return np.logaddexp(of_low, np.log(share) + log_likelihood(high)).mean(-1)
 
-        rates = np.linspace(0, 1, 101)[:, None]
-        searched = max(score(rates[:, None], rates, share).max() for share in (0.01, 0.1, 0.25, 0.35, 0.5))
+        rates, shares = np.linspace(0, 1, 101)[:, None], (0.01, 0.1, 0.25, 0.35, 0.5)
+        searched = max(score(rates[:, None], rates, share).max() for share in shares)
+        single_rate = hits.sum() / (hits + misses).sum()
         assert fit.users == len(hits) and 0 <= fit.low_rate <= fit.high_rate <= 1
-        assert fit.single_score == pytest.approx(log_likelihood(hits.sum() / (hits + misses).sum()).mean())
+        assert fit.single_score == pytest.approx(log_likelihood(single_rate).mean())
         assert fit.score == pytest.approx(score(fit.low_rate, fit.high_rate, fit.high_share))
         assert fit.score >= searched - 0.001
 
@@ -96,7 +97,8 @@ def test_smoothing_strength_is_as_good_as_a_fine_search(spark):
             assert (fit.usual_score, fit.alpha, fit.score) == (None, None, None)
         else:
             assert 0.1 <= fit.alpha <= 10_000
-            assert (fit.usual_score, fit.score) == pytest.approx((score(5), score(fit.alpha)), rel=1e-9)
+            assert fit.usual_score == pytest.approx(score(5), rel=1e-9)
+            assert fit.score == pytest.approx(score(fit.alpha), rel=1e-9)
             assert fit.score >= max(map(score, np.geomspace(0.1, 10_000, 700))) - 0.0002
 
 
@@ -157,7 +159,8 @@ def test_returns_are_predicted_without_a_week_to_learn_from(spark, awkward_folde
 
 @pytest.mark.parametrize("tables", ["sample", "large"])
 def test_ctr_forecast_beats_fixed_smoothing_in_the_following_week(spark, request, tables):
-    found = models.user_ctr_prediction(spark, request.getfixturevalue(f"{tables}_folder")).toPandas()
+    folder = request.getfixturevalue(f"{tables}_folder")
+    found = models.user_ctr_prediction(spark, folder).toPandas()
     predicted, baseline = (
         np.average((found[name] - found.likes / found.views) ** 2, weights=found.views)
         for name in ("predicted_ctr", "baseline_ctr")
@@ -195,14 +198,17 @@ def test_uplift_is_recovered_for_users_outside_the_experiment(warehouse_of):
         group, exposed, young = user % 3, draws.random() < 0.4, draws.random() < 0.5
         truth[user] = (0.12 if exposed else -0.1) + 0.04 * young
         own_rate = draws.uniform(0.15, 0.3)
-        for day, rate in (("2024-01-01", own_rate), ("2024-01-09", own_rate + truth[user] * (group == 2))):
+        rate_in_test = own_rate + truth[user] * (group == 2)
+        for day, rate in (("2024-01-01", own_rate), ("2024-01-09", rate_in_test)):
             for action in ["view"] * 20 + ["like"] * draws.binomial(20, rate):
                 feed.append(act(user, day, action, exp_group=group, age=18 if young else None))
-        seen.append(dict(user_id=user, feature="dark", exposed_at=datetime(2024, 1, 2 if exposed else 20)))
+        exposed_at = datetime(2024, 1, 2 if exposed else 20)
+        seen.append(dict(user_id=user, feature="dark", exposed_at=exposed_at))
     warehouse = warehouse_of(feed_actions=feed, feature_exposures=seen)
     week = Period.starting(date(2024, 1, 8), days=7)
 
-    found = estimate_uplift(warehouse.feed(), warehouse.table("feature_exposures"), Pair(1, 2), week)
+    exposures = warehouse.table("feature_exposures")
+    found = estimate_uplift(warehouse.feed(), exposures, Pair(1, 2), week)
     held_out = found.where("arm IS NULL").toPandas()
     expected = held_out.user_id.map(truth)
     assert len(held_out) == 500

@@ -104,7 +104,8 @@ def test_query_matches_its_statement(spark, request, query, statement, tables):
 
 
 @pytest.mark.parametrize(
-    "other", [[], [(1, 0.5), (1, 0.5)], [(2, 0.5)], [(1, 0.500001)], [(1, None)], [(1, float("nan"))]]
+    "other",
+    [[], [(1, 0.5), (1, 0.5)], [(2, 0.5)], [(1, 0.500001)], [(1, None)], [(1, float("nan"))]],
 )
 def test_the_comparison_notices_differences(other):
     with pytest.raises(AssertionError):

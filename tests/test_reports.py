@@ -54,7 +54,7 @@ def test_each_day_keeps_one_report(spark, warehouse_of, tmp_path):
     assert_same_rows(stored, [(date(2024, 1, 29), 1), (YESTERDAY, 3)])
 
 
-def test_restart_completes_a_run_that_stopped_inside_a_job(spark, warehouse_of, tmp_path, monkeypatch):
+def test_restart_completes_a_run_stopped_inside_a_job(spark, warehouse_of, tmp_path, monkeypatch):
     warehouse, table = warehouse_of(**LOGS), unique_name("slices")
     stopped, smooth = str(tmp_path / "stopped"), str(tmp_path / "smooth")
     store = reports.store_outputs
@@ -71,7 +71,7 @@ def test_restart_completes_a_run_that_stopped_inside_a_job(spark, warehouse_of,
     assert morning.run_morning(warehouse, AS_OF, stopped, table) == []
     morning.run_morning(warehouse, AS_OF, smooth, unique_name("slices"))
     for name in morning.OUTPUTS:
-        assert_same_rows(spark.read.parquet(f"{stopped}/{name}"), spark.read.parquet(f"{smooth}/{name}"))
+        assert_same_rows(*(spark.read.parquet(f"{run}/{name}") for run in (stopped, smooth)))
 
 
 @pytest.mark.parametrize(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -84,10 +84,11 @@ def test_every_subset_is_equally_likely_and_groups_are_independent(spark):
     table = units(spark, {1: [(0, 1)] * 4 + [(9, 5_000), (3, 0)], 2: [(0, 1)] * 4, 3: [(1, 1)]})
     samples = split_checks.subsample_viewers(table, PAIR, replicates=6_000)
     drawn = split_checks.list_subsamples(samples).orderBy("replicate", "exp_group").collect()
-    together = Counter((tuple(a.user_ids), tuple(b.user_ids)) for a, b in zip(drawn[::2], drawn[1::2]))
+    subsets = [tuple(row.user_ids) for row in drawn]
+    together = Counter(zip(subsets[::2], subsets[1::2]))
 
     assert {row.sample_size for row in drawn} == {2}
-    assert set(together) == {(a, b) for a in combinations(range(5), 2) for b in combinations(range(6, 10), 2)}
+    assert set(together) == set(product(combinations(range(5), 2), combinations(range(6, 10), 2)))
     assert 60 < min(together.values()) and max(together.values()) < 145
 
 
@@ -108,10 +109,8 @@ def test_replicate_statistics_are_distributed_like_brute_force(spark):
     samples = split_checks.subsample_viewers(units(spark, groups), PAIR, size=30)
     found = split_checks.replicate_tests(samples).toPandas()
     draws = np.random.default_rng(9)
-    a, b = (
-        draws.permuted(np.tile([likes / views for likes, views in own], (40_000, 1)), axis=1)[:, :30]
-        for own in groups.values()
-    )
+    ctrs = [[likes / views for likes, views in own] for own in groups.values()]
+    a, b = (draws.permuted(np.tile(own, (40_000, 1)), axis=1)[:, :30] for own in ctrs)
     t = (a.mean(1) - b.mean(1)) / np.sqrt((a.var(1, ddof=1) + b.var(1, ddof=1)) / 30)
 
     assert sorted(found.replicate) == list(range(1, 10_001))
@@ -127,7 +126,8 @@ def test_a_p_value_of_exactly_five_percent_is_no_false_positive(spark):
 
 def test_aa_report_tells_a_sound_split_from_a_broken_one(warehouse_of, tmp_path):
     same = points(1, 1_100, 0.2)
-    warehouse = warehouse_of(feed_actions=feed_of({1: [*same, (2, 0)], 2: same, 3: points(3, 1_100, 0.3)}))
+    groups = {1: [*same, (2, 0)], 2: same, 3: points(3, 1_100, 0.3)}
+    warehouse = warehouse_of(feed_actions=feed_of(groups))
     sound, broken = (
         analyses.write_aa_report(warehouse, DAY, pair, str(tmp_path), replicates=400)
         for pair in (PAIR, Pair(1, 3))
@@ -138,7 +138,8 @@ def test_aa_report_tells_a_sound_split_from_a_broken_one(warehouse_of, tmp_path)
     assert (verdict.alarm, verdict.alarm_adjusted) == (False, False)
     assert broken["aa_verdict"].first()[-4:] == (100.0, 100.0, True, True)
     assert_same_rows(sound["aa_p_value_histogram"].groupBy("bins").sum("tests"), [(100, 400)])
-    assert_same_rows(sound["aa_ctr_histogram"].groupBy("exp_group").sum("users"), [(1, 1_100), (2, 1_100)])
+    binned = sound["aa_ctr_histogram"].groupBy("exp_group").sum("users")
+    assert_same_rows(binned, [(1, 1_100), (2, 1_100)])
     assert sound["aa_segment_users"].count() == 8
     assert_same_rows(
         sound["aa_segment_balance"].where("dimension = 'country'"),
@@ -147,7 +148,8 @@ def test_aa_report_tells_a_sound_split_from_a_broken_one(warehouse_of, tmp_path)
 
 
 def test_all_six_methods_find_a_planted_lift(warehouse_of, tmp_path):
-    warehouse = warehouse_of(feed_actions=feed_of({1: points(1, 2_000, 0.2), 2: points(2, 2_000, 0.25)}))
+    groups = {1: points(1, 2_000, 0.2), 2: points(2, 2_000, 0.25)}
+    warehouse = warehouse_of(feed_actions=feed_of(groups))
     stored = analyses.write_ab_report(warehouse, DAY, PAIR, str(tmp_path))
     scorecard = {row.method: row for row in stored["ab_scorecard"].collect()}
 
@@ -165,13 +167,15 @@ def test_exact_rows_of_the_scorecard_match_sql(spark, request, tables):
     exact = scorecard.where("method <> 'bootstrap' AND coalesce(ci_low, ci_high, boot_p) IS NULL")
     statement = experiments_sql.SCORECARD_WITHOUT_BOOTSTRAP
     assert_matches_sql(exact.drop("ci_low", "ci_high", "boot_p"), folder, statement)
-    assert scorecard.where("method = 'bootstrap' AND coalesce(statistic, p_value) IS NULL").count() == 1
+    drawn = scorecard.where("method = 'bootstrap'")
+    assert_same_rows(drawn.select("statistic", "p_value"), [(None, None)])
 
 
 def test_linearization_histograms_hold_every_unit(spark, awkward_folder, tmp_path):
     warehouse = ParquetWarehouse(spark, awkward_folder)
     stored = analyses.write_linearization_report(warehouse, TEST_WEEK, TEST_PAIRS, str(tmp_path))
-    binned = stored["linearization_histograms"].where("metric = 'lin_likes' AND exp_group = control_group")
+    histograms = stored["linearization_histograms"]
+    binned = histograms.where("metric = 'lin_likes' AND exp_group = control_group")
     assert_same_rows(
         binned.groupBy("control_group").sum("users"),
         stored["linearization_tests"].select("control_group", "users_control"),

@@ -27,7 +27,8 @@ def rows_per_task(rows) -> list[int]:
 
 
 def test_copies_of_one_row_are_numbered_and_spread_over_tasks(spark):
-    copies = repeat_rows(frame(spark, "key int, copies long", [(1, 2_000_000), (2, 1)]), "copies", ["key"])
+    rows = frame(spark, "key int, copies long", [(1, 2_000_000), (2, 1)])
+    copies = repeat_rows(rows, "copies", ["key"])
     numbers = copies.groupBy("key").agg(F.count("*"), F.min("copy"), F.sum("copy"))
     assert_same_rows(numbers, [(1, 2_000_000, 0, sum(range(2_000_000))), (2, 1, 0, 0)])
     assert max(rows_per_task(copies)) < 1_500_000
@@ -37,7 +38,7 @@ def test_copies_of_one_row_are_numbered_and_spread_over_tasks(spark):
 def test_a_flood_of_one_event_is_expanded_by_many_tasks(spark, operator):
     time = F.lit("2024-01-01 10:00:00").cast("timestamp_ntz")
     flood = spark.range(1_000_000).withColumns(
-        {"user_id": F.lit(1), "time": time, "event_date": time.cast("date"), "action": F.lit("view")}
+        dict(user_id=F.lit(1), time=time, event_date=time.cast("date"), action=F.lit("view"))
     )
     sizes = rows_per_task(operator(flood))
     assert sum(sizes) == 1_000_000 and max(sizes) < 800_000
@@ -84,7 +85,7 @@ def test_components_match_a_plain_search_when_no_task_sees_many_edges(spark, sha
     nodes = [-(2**63), 2**63 - 1, *range(400)]
     edges = {
         "chain": list(zip(nodes[:-3], nodes[1:])),
-        "hub": [(7, node) for node in nodes[:200] if node != 7] + list(zip(nodes[250:], nodes[252:])),
+        "hub": [*((7, node) for node in nodes[:200] if node != 7), *zip(nodes[250:], nodes[252:])],
         "sparse": [tuple(draw.sample(nodes, 2)) for _ in range(260)],
     }[shape]
     circles = {node: {node} for node in nodes}
@@ -93,9 +94,10 @@ def test_components_match_a_plain_search_when_no_task_sees_many_edges(spark, sha
         circles.update(dict.fromkeys(joined, joined))
 
     scattered = frame(spark, "a long, b long", edges).repartition(12, "a", "b")
+    everyone = frame(spark, "node long", zip(nodes))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
     try:
-        found = with_components(frame(spark, "node long", zip(nodes)), scattered, edges_in_memory=16)
+        found = with_components(everyone, scattered, edges_in_memory=16)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert_same_rows(found, [(node, min(circle), len(circle)) for node, circle in circles.items()])

@@ -45,7 +45,8 @@ def test_heavy_users_are_all_found_and_no_light_ones(spark, folder):
     exact = {row[:2]: row[2:] for row in counts}
     found = product.approx_heavy_users(spark, folder).collect()
 
-    assert {row[:2] for row in found} >= {key for key, (own, day) in exact.items() if own >= day / 100}
+    heavy = {key for key, (own, day) in exact.items() if own >= day / 100}
+    assert {row[:2] for row in found} >= heavy
     for row in found:
         own, day = exact[row[:2]]
         assert row.day_actions == day and own >= day / 200
@@ -55,7 +56,7 @@ def test_heavy_users_are_all_found_and_no_light_ones(spark, folder):
 def test_heavy_users_stand_out_from_far_more_users_than_counters(spark):
     number = F.col("id")
     user = F.when(number % 100 == 0, -1).when(number % 250 == 1, -2).otherwise(number)
-    actions = spark.range(600_000).select(F.current_date().alias("event_date"), user.alias("user_id"))
+    actions = spark.range(600_000).withColumns({"event_date": F.current_date(), "user_id": user})
     (found,) = heavy_users(actions).collect()
     assert found.user_id == -1
     assert found.estimated_actions == pytest.approx(6_000, abs=750)

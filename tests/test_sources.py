@@ -55,7 +55,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 # Made-up attempts to break out of a parameter.
-@pytest.mark.parametrize("country", ["x' OR '1'='1", "\\' OR true --", ":log", "${env:HOME}", "a\nb"])
+@pytest.mark.parametrize(
+    "country", ["x' OR '1'='1", "\\' OR true --", ":log", "${env:HOME}", "a\nb"]
+)
 def test_a_parameter_is_only_ever_a_value(warehouse_of, country):
     warehouse = warehouse_of(feed_actions=[*FEED, act(9, "2024-01-01", country=country)])
     statement = "SELECT user_id FROM IDENTIFIER(:log) WHERE country = :country"
@@ -93,8 +95,13 @@ def test_export_load_stores_no_line_twice(spark, tmp_path):
     assert_same_rows(days, [(date(2023, 4, 1), 2), (date(2023, 4, 2), 1)])
 
 
-def test_involvement_merges_equal_one_computation_and_can_be_repeated(spark, warehouse_of, tmp_path):
-    later = [act(2, "2024-01-29"), act(1, "2024-01-30 00:06:00"), act(4, "2024-01-20"), act(9, "2024-01-01")]
+def test_involvement_merges_equal_one_computation_even_if_repeated(spark, warehouse_of, tmp_path):
+    later = [
+        act(1, "2024-01-30 00:06:00"),
+        act(2, "2024-01-29"),
+        act(4, "2024-01-20"),
+        act(9, "2024-01-01"),
+    ]
     table, batch = InvolvementTable(spark, str(tmp_path)), warehouse_of(feed_actions=later).feed()
     table.merge(warehouse_of(feed_actions=FEED).feed())
     at_once = user_involvement(warehouse_of(feed_actions=FEED + later).feed()).drop("superactive")

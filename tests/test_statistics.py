@@ -28,7 +28,9 @@ TREATMENT = [(3, 10), (8, 20), (2, 10), (5, 10), (18, 30), (4, 10)]
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 numbers = st.one_of(st.integers(-3, 3).map(float), st.floats(-1e9, 1e9), st.floats(1, 1.001))
 samples = st.lists(numbers, min_size=1, max_size=40)
-adjustments = pytest.mark.parametrize("adjust", [adjust_all, lambda tests: adjust_small_families(tests, [])])
+adjustments = pytest.mark.parametrize(
+    "adjust", [adjust_all, lambda tests: adjust_small_families(tests, [])], ids=["banded", "sorted"]
+)
 
 
 @pytest.fixture
@@ -68,7 +70,8 @@ def test_t_is_undefined_for_tiny_or_constant_samples(spark, test, control, treat
 
 def test_rank_sum_of_the_worked_example(example):
     result = mann_whitney_test(by_metric(example, ["ctr"])).first()
-    assert (result.u, result.z, result.p_value) == pytest.approx((3.5, 2.036275, 0.041723), abs=1e-6)
+    assert result.u == 3.5
+    assert (result.z, result.p_value) == pytest.approx((2.036275, 0.041723), abs=1e-6)
 
 
 @few_examples
@@ -92,10 +95,12 @@ def test_millions_of_ties_do_not_overflow(spark):
 def test_quantiles_agree_with_numpy(spark, groups):
     fractions = {"lowest": 0, "q1": 0.25, "median": 0.5, "q9": 0.9, "highest": 1}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    found = exact_quantiles(frame(spark, "key int, value double", rows), ["key"], fractions).collect()
+    table = frame(spark, "key int, value double", rows)
+    found = exact_quantiles(table, ["key"], fractions).collect()
     assert {row.key: row.n for row in found} == {key: len(values) for key, values in groups.items()}
     for key, _, *quantiles in found:
-        assert quantiles == pytest.approx(np.quantile(groups[key], list(fractions.values())), abs=1e-6)
+        expected = np.quantile(groups[key], list(fractions.values()))
+        assert quantiles == pytest.approx(expected, abs=1e-6)
 
 
 @adjustments
@@ -108,7 +113,8 @@ def test_adjusted_p_values_of_the_worked_example(spark, adjust):
 @adjustments
 def test_adjusted_p_values_follow_the_definition(spark, adjust):
     draws = np.random.default_rng(3)
-    raw = sorted([0.0, 0.0, 1e-310, 1.0, *draws.random(300).round(2).tolist(), *(draws.random(900) ** 4).tolist()])
+    tied, small = draws.random(300).round(2), draws.random(900) ** 4
+    raw = sorted([0.0, 0.0, 1e-310, 1.0, *tied.tolist(), *small.tolist()])
     scaled = [p * len(raw) / rank for rank, p in enumerate(raw, start=1)]
     expected = [(p, min(scaled[position:])) for position, p in enumerate(raw)]
     assert_same_rows(adjust(frame(spark, "p_value double", zip(raw))).drop("rejected"), expected)
@@ -137,7 +143,10 @@ def test_bucket_quantile_does_not_interpolate(spark):
 
 
 def test_vanishing_p_values_are_compared_by_t(spark):
-    groups = {1: [(100, 1000), (101, 1000), (0, 5)] * 900, 2: [(900, 1000), (901, 1000), (5, 5)] * 900}
+    groups = {
+        1: [(100, 1000), (101, 1000), (0, 5)] * 900,
+        2: [(900, 1000), (901, 1000), (5, 5)] * 900,
+    }
     arms = with_linearized_likes(assign_arms(units(spark, groups), [PAIR]))
     result = linearization_tests(arms, [PAIR]).first()
     assert (result.p_raw, result.p_linear) == (0, 0)

@@ -23,13 +23,15 @@ def follow_slices(warehouse, path, settings):
     return daily.follow_slices(warehouse, table, settings)
 
 
+EVENTS_WITHOUT_ARRIVAL = f"SELECT * EXCLUDE (loaded_at) FROM ({streams_sql.DISTINCT_EVENTS})"
+
 STREAMS = [
     (daily.follow_feed_kpis, streams_sql.DAILY_FEED_KPIS),
     (daily.follow_service_mix, streams_sql.DAILY_SERVICE_MIX),
     (daily.follow_user_sessions, streams_sql.USER_DAY_SESSIONS),
     (follow_slices, streams_sql.ALL_SLICES),
     (experiments.follow_experiments, streams_sql.ARM_TOTALS),
-    (dedup.follow_distinct_events, f"SELECT * EXCLUDE (loaded_at) FROM ({streams_sql.DISTINCT_EVENTS})"),
+    (dedup.follow_distinct_events, EVENTS_WITHOUT_ARRIVAL),
 ]
 
 
@@ -41,16 +43,18 @@ class Inbox:
 
     def deliver(self, **tables: list[dict]) -> None:
         for name, rows in tables.items():
-            write_rows(self.folder / f"{name}.parquet" / f"{unique_name('part')}.parquet", name, rows)
+            file = self.folder / f"{name}.parquet" / f"{unique_name('part')}.parquet"
+            write_rows(file, name, rows)
 
     def catch_up(self, files_per_batch: int | None = None):
         settings = StreamSettings(str(self.folder / "state"), files_per_batch=files_per_batch)
         output = str(self.folder / "output")
-        self.follow(ParquetWarehouse(self.spark, str(self.folder)), output, settings).awaitTermination()
+        warehouse = ParquetWarehouse(self.spark, str(self.folder))
+        self.follow(warehouse, output, settings).awaitTermination()
         return self.spark.read.parquet(output)
 
 
-@pytest.mark.parametrize("follow, statement", STREAMS, ids=[follow.__name__ for follow, _ in STREAMS])
+@pytest.mark.parametrize("follow, statement", STREAMS, ids=[job.__name__ for job, _ in STREAMS])
 def test_shuffled_batches_and_a_crash_give_the_batch_result(
     spark, tmp_path, monkeypatch, awkward_folder, follow, statement
 ):
