@@ -11,6 +11,8 @@ from feedgauge.session import session_builder
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +20,8 @@ def spark(tmp_path_factory):
         session_builder("feedgauge-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        # The tests run many tiny jobs, for which the optimizing compiler costs more than it saves.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         # The logs cover the night in which this zone skips an hour; no result may notice.
         .config("spark.sql.session.timeZone", "Europe/Berlin")
