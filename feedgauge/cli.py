@@ -8,9 +8,9 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedgauge.experiments.units import Pair
+from feedgauge.functions.clock import loaded_since
 from feedgauge.operators.action_log import unified_actions
 from feedgauge.period import Period
 from feedgauge.plans import analyses, morning, reports, slice_load
@@ -76,7 +76,8 @@ def _backfill_slices(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _repair_slices(warehouse: Warehouse, options: Options) -> DataFrame:
     """Correct the stored slices for events that arrived late."""
-    return slice_load.repair_late_days(warehouse, options.as_of, _slice_table(warehouse, options))
+    table = _slice_table(warehouse, options)
+    return slice_load.repair_late_days(warehouse, options.as_of, table, options.loaded_since)
 
 
 def _follow_slices(warehouse: Warehouse, options: Options) -> None:
@@ -130,10 +131,10 @@ def _load_export(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _merge_involvement(warehouse: Warehouse, options: Options) -> DataFrame:
     """Merge newly loaded events into the per-user involvement table."""
-    since = F.lit(options.loaded_since.isoformat()).cast("timestamp_ntz")
     actions = unified_actions(warehouse.feed(), warehouse.messages())
     table = InvolvementTable(warehouse.spark, options.output)
-    return table.merge(actions.where(F.col("loaded_at") >= since)).groupBy("change_type").count()
+    merged = table.merge(actions.where(loaded_since(options.loaded_since)))
+    return merged.groupBy("change_type").count()
 
 
 def _query(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -191,7 +192,7 @@ _JOBS: dict[Callable[[Warehouse, Options], DataFrame | None], str] = {
     _morning: "--as-of --output --table --jobs",
     _load_slices: "--as-of --table --table-path",
     _backfill_slices: "--as-of --since --table --table-path",
-    _repair_slices: "--as-of --table --table-path",
+    _repair_slices: "--as-of --loaded-since --table --table-path",
     _follow_slices: "--table --table-path --state --interval --files-per-batch",
     _follow: "stream --output --state --interval --files-per-batch",
     _feed_report: "--as-of --output",

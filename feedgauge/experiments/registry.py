@@ -47,14 +47,8 @@ class Registry:
     def arms(self, days: DataFrame) -> DataFrame:
         """``likes``, ``views`` and ``ctr`` per experiment, side (``treated``) and user of
         ``unit_days``."""
-        groups = F.create_map(F.lit(False), "control_group", F.lit(True), "treatment_group")
-        sides = F.explode(groups).alias("treated", "exp_group")
-        roles = self.experiments.select("experiment_id", "start_date", "end_date", sides)
-        # With a user's days in one task, their copies for overlapping experiments stay there.
-        by_user = days.where(self.period.holds()).repartition("user_id")
         return (
-            self._join(by_user, roles, "exp_group")
-            .where(runs_on(F.col("event_date")))
+            self._arm_days(days)
             .groupBy("experiment_id", "treated", "user_id")
             .agg(*totals("likes", "views"))
             .withColumn("ctr", ctr())
@@ -62,8 +56,8 @@ class Registry:
 
     def scorecard(self, days: DataFrame) -> DataFrame:
         """Welch's test of four metrics per experiment, adjusted within the experiment."""
-        arms = self.arms(days)
-        linearized = self._join(arms, control_ctrs(arms, ["experiment_id"]), "experiment_id")
+        controls = control_ctrs(self._arm_days(days), ["experiment_id"])
+        linearized = self._join(self.arms(days), controls, "experiment_id")
         values = by_metric(
             self._with_every_experiment(linearized.withColumn("lin_likes", linearized_likes())),
             ["ctr", "likes", "views", "lin_likes"],
@@ -108,6 +102,14 @@ class Registry:
             )
         )
 
+    def _arm_days(self, days: DataFrame) -> DataFrame:
+        groups = F.create_map(F.lit(False), "control_group", F.lit(True), "treatment_group")
+        sides = F.explode(groups).alias("treated", "exp_group")
+        roles = self.experiments.select("experiment_id", "start_date", "end_date", sides)
+        # With a user's days in one task, their copies for overlapping experiments stay there.
+        by_user = days.where(self.period.holds()).repartition("user_id")
+        return self._join(by_user, roles, "exp_group").where(runs_on(F.col("event_date")))
+
     def _join(self, users: DataFrame, per_experiment: DataFrame, key: str) -> DataFrame:
         if self._is_small:
             return users.join(F.broadcast(per_experiment), key)

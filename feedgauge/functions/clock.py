@@ -6,6 +6,8 @@ lie in one of its daylight-saving gaps. Subtracting times and adding intervals d
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def arrived_late() -> Column:
     return F.col("loaded_at") > time_at(F.date_add("event_date", 1), F.lit(LOAD_HOUR * 3600))
 
 
+def loaded_since(moment: date) -> Column:
+    """A log row reached the store at or after a wall-clock time, or the start of a day."""
+    return F.col("loaded_at") >= F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def week_start(day: Column) -> Column:
     """The Monday of a day's week."""
     return F.date_sub(day, F.weekday(day))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,8 @@ def user_usage(actions: DataFrame) -> DataFrame:
 def cluster_users(usage: DataFrame, clusters: int = 4, starts: int = 3, seed: int = 0) -> DataFrame:
     """Add a ``cluster_id`` by k-means on the standardized logarithms of the ``USAGE`` counts.
 
-    The best of several starts is kept. Clusters are numbered from the lightest use upward.
+    Users with equal counts are fitted as one weighted point, and the best of several starts is
+    kept. Clusters are numbered from the lightest use upward.
     """
     usage = materialize(usage)
     logs = [F.log1p(name) for name in USAGE]
@@ -42,14 +43,17 @@ def cluster_users(usage: DataFrame, clusters: int = 4, starts: int = 3, seed: in
     if not varying:
         return usage.withColumn("cluster_id", F.lit(0))
 
-    points = usage.withColumn("features", array_to_vector(F.array(*varying)))
-    fits = [
-        partial(KMeans(k=clusters, seed=seed + start, maxIter=50, tol=0.01).fit, points)
-        for start in range(starts)
-    ]
-    fitted = side_by_side(usage.sparkSession, *fits)
+    features = array_to_vector(F.array(*varying))
+    points = materialize(usage.groupBy(*USAGE).count()).withColumn("features", features)
+
+    def fit(start: int) -> KMeansModel:
+        search = KMeans(k=clusters, weightCol="count", seed=seed + start, maxIter=50, tol=0.01)
+        return search.fit(points)
+
+    fitted = side_by_side(usage.sparkSession, *(partial(fit, start) for start in range(starts)))
     best = min(fitted, key=lambda model: model.summary.trainingCost)
     centres = best.clusterCenters()
     by_use = sorted(range(len(centres)), key=lambda number: centres[number].sum())
     cluster_id = (F.array_position(F.lit(by_use), F.col("prediction")) - 1).cast("int")
-    return best.transform(points).select(*usage.columns, cluster_id.alias("cluster_id"))
+    assigned = best.transform(usage.withColumn("features", features))
+    return assigned.select(*usage.columns, cluster_id.alias("cluster_id"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from feedgauge.experiments.units import SMOOTHING
 from feedgauge.functions.actions import ctr, is_like, is_view, likes_and_views, pooled_ctr
 from feedgauge.functions.arithmetic import ratio
-from feedgauge.models.profiles import as_rate, fit_ridge, reliability, user_profiles
+from feedgauge.models.profiles import as_rate, reliability, user_profiles
+from feedgauge.models.regression import DIGITS, fit_ridge
 from feedgauge.operators.spread import attach
 from feedgauge.sources.scratch import materialize
 
@@ -26,12 +27,12 @@ def forecast_ctr(history: DataFrame, target: DataFrame) -> DataFrame:
     profiles = materialize(user_profiles(history, likes=is_like(), views=is_view())).withColumns(
         {"label": as_rate(ctr()), "weight": reliability(F.col("views"))}
     )
-    like_minded = fit_ridge(profiles.where(F.col("views") > 0))
-    known = like_minded(profiles, "prior")
+    known = profiles.withColumn("prior", fit_ridge(profiles.where(F.col("views") > 0)))
+    typical = ratio(F.sum(F.col("weight") * F.col("label")), F.sum("weight"))
     overall = known.agg(
         pooled_ctr().alias("pooled"),
-        ratio(F.sum(F.col("weight") * F.col("label")), F.sum("weight")).alias("typical"),
-        _prior_strength().alias("strength"),
+        F.round(typical, DIGITS).alias("typical"),
+        F.round(_prior_strength(), 2).alias("strength"),
     )
 
     past = known.select("user_id", F.struct("likes", "views", "prior").alias("past"))

@@ -1,12 +1,7 @@
-"""User profiles, and a ridge regression on them that the CTR models share."""
+"""What the CTR models know about a user."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +9,6 @@ from pyspark.sql import functions as F
 TYPICAL_STRENGTH = 20
 
 _ATTRIBUTES = ("gender", "age", "os", "source", "country")
-_MOST_TRAITS = 256
-
-# Each coefficient is pulled to 0 as if this many further users had shown no effect.
-_DOUBTING_USERS = 10
-
-Predictor = Callable[[DataFrame, str], DataFrame]
 
 
 def user_profiles(feed: DataFrame, **counts: Column) -> DataFrame:
@@ -52,36 +41,6 @@ def reliability(views: Column) -> Column:
     return views / (views + TYPICAL_STRENGTH)
 
 
-def fit_ridge(examples: DataFrame, numbers: Sequence[str] = ()) -> Predictor:
-    """Learn ``label`` from ``traits`` and the named numeric columns, weighted by ``weight``.
-
-    Returns a function that adds the prediction to rows under a given name. With too few or only
-    equal labels it predicts their mean, and null without any.
-    """
-    label, weight = F.col("label"), F.col("weight")
-    count, total_weight, mean, mean_square, varies = examples.agg(
-        F.count("*"),
-        F.sum(weight),
-        F.sum(weight * label) / F.sum(weight),
-        F.sum(weight * label * label) / F.sum(weight),
-        F.min(label) < F.max(label),
-    ).first()
-    if count <= _DOUBTING_USERS or not varies:
-        return lambda rows, name: rows.withColumn(name, F.lit(mean).cast("double"))
-
-    # MLlib divides the penalty by the label's spread and the loss by the total weight.
-    penalty = _DOUBTING_USERS * max(mean_square - mean**2, 0.0) ** 0.5 / total_weight
-    steps = [
-        CountVectorizer(inputCol="traits", outputCol="present", vocabSize=_MOST_TRAITS),
-        VectorAssembler(inputCols=["present", *numbers], outputCol="features"),
-        LinearRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-12),
-    ]
-    model = Pipeline(stages=steps).fit(examples)
-    return lambda rows, name: model.transform(rows).select(
-        *rows.columns, F.col("prediction").alias(name)
-    )
-
-
 def as_rate(value: Column) -> Column:
     """A value kept between 0 and 1; null stays null."""
     return F.when(value < 0, 0.0).when(value > 1, 1.0).otherwise(value)

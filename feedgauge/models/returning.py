@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.arithmetic import total
+from feedgauge.models.regression import fit_logistic
 from feedgauge.operators.action_log import count_user_days
 from feedgauge.period import Period
 from feedgauge.sources.scratch import materialize
@@ -24,21 +23,16 @@ def predict_returns(actions: DataFrame, as_of: date) -> DataFrame:
     were known by ``as_of``. Later rows only fill in ``returned`` and never reach the model.
     """
     earlier = as_of - timedelta(WEEK)
-    users = materialize(_recent_use(actions, [earlier, as_of])).withColumn("features", _features())
-    label = F.col("returned").cast("double")
-    lessons = users.where(F.col("as_of") == earlier).withColumn("label", label)
-    current = users.where(F.col("as_of") == as_of)
-
-    if lessons.agg(F.min("label") < F.max("label")).first()[0]:
-        logistic = GeneralizedLinearRegression(
-            family="binomial", regParam=0.01, tol=1e-4, predictionCol="probability"
-        )
-        scored = logistic.fit(lessons).transform(current)
-    else:
+    users = materialize(_recent_use(actions, [earlier, as_of]))
+    lessons = users.where(F.col("as_of") == earlier).withColumnRenamed("returned", "label")
+    probability = fit_logistic(lessons, _features())
+    if probability is None:
         # With nothing to learn from, take each day as a fresh chance at the user's recent rate.
         daily_chance = (F.col("active_days") + 1) / (WEEK + 2)
-        scored = current.withColumn("probability", 1 - (1 - daily_chance) ** WEEK)
-    return scored.select("user_id", "active_days", "returned", "probability")
+        probability = 1 - (1 - daily_chance) ** WEEK
+    return users.where(F.col("as_of") == as_of).select(
+        "user_id", "active_days", "returned", probability.alias("probability")
+    )
 
 
 def _recent_use(actions: DataFrame, mornings: list[date]) -> DataFrame:
@@ -62,8 +56,8 @@ def _recent_use(actions: DataFrame, mornings: list[date]) -> DataFrame:
     )
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     counts = ("active_days", "fortnight_days", "days_away", "views", "messages")
     # A pause says more about a user who otherwise comes every day.
     missed_visits = (F.col("days_away") - 1) * F.col("fortnight_days") / (2 * WEEK)
-    return array_to_vector(F.array(*map(F.log1p, counts), missed_visits))
+    return [*map(F.log1p, counts), missed_visits]

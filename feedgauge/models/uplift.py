@@ -11,51 +11,20 @@ from feedgauge.experiments.heterogeneity import exposed_users
 from feedgauge.experiments.units import Pair
 from feedgauge.functions.actions import is_like, is_view
 from feedgauge.functions.arithmetic import ratio
-from feedgauge.models.profiles import as_rate, fit_ridge, reliability, user_profiles
+from feedgauge.models.profiles import as_rate, reliability, user_profiles
+from feedgauge.models.regression import fit_ridge
+from feedgauge.operators.spread import salt
 from feedgauge.parallel import side_by_side
 from feedgauge.period import Period
 from feedgauge.sources.scratch import materialize
+from feedgauge.stats.t_tests import arm_moments, compare_moments, welch
 
+_FOLDS = 5
 
-def estimate_uplift(feed: DataFrame, exposures: DataFrame, pair: Pair, period: Period) -> DataFrame:
-    """Per feed user seen by the end of the test, in any group: the CTR to expect without and with
-    the treatment, their difference ``effect``, and whether the treatment is ``recommended``.
 
-    One regression is fitted per arm, on attributes, behaviour before the test and the parallel
-    rollouts a user has seen (the T-learner of Künzel, Sekhon, Bickel and Yu, 2019). Users with
-    views in both arms teach neither; ``arm`` says which one a user taught.
-    """
-    users = materialize(_describe_users(feed, exposures, pair, period))
-    earlier_weight = reliability(F.col("earlier_views"))
-    earlier_ctr = F.coalesce(as_rate(ratio("earlier_likes", "earlier_views")), F.lit(0.0))
-    numbers = {
-        "earlier_weight": earlier_weight,
-        # In tenths, the scale on which users differ, so the penalty treats it like a trait.
-        "earlier_signal": earlier_weight * earlier_ctr * 10,
-    }
-    users = users.withColumns(numbers)
-
-    def examples(arm: str) -> DataFrame:
-        likes, views = F.col(f"{arm}_likes"), F.col(f"{arm}_views")
-        return users.where(F.col("arm") == arm).withColumns(
-            {"label": as_rate(likes / views), "weight": reliability(views)}
-        )
-
-    fits = [partial(fit_ridge, examples(arm), list(numbers)) for arm in pair._fields]
-    for arm, predict in zip(pair._fields, side_by_side(feed.sparkSession, *fits)):
-        users = predict(users, f"{arm}_ctr")
-    control, treatment = as_rate(F.col("control_ctr")), as_rate(F.col("treatment_ctr"))
-    return users.select(
-        "user_id",
-        "arm",
-        control.alias("control_ctr"),
-        treatment.alias("treatment_ctr"),
-        (treatment - control).alias("effect"),
-        (treatment > control).alias("recommended"),
-    )
-
-
-def _describe_users(feed: DataFrame, exposures: DataFrame, pair: Pair, period: Period) -> DataFrame:
+def describe_users(feed: DataFrame, exposures: DataFrame, pair: Pair, period: Period) -> DataFrame:
+    """Every feed user seen by the end of the test, with their traits and their likes and views
+    before and in it. Users with views in exactly one ``arm`` have an ``observed_ctr``."""
     parts = {"earlier": Period.before(period.first).holds()}
     for arm, group in pair._asdict().items():
         parts[arm] = period.holds() & (F.col("exp_group") == group)
@@ -71,16 +40,65 @@ def _describe_users(feed: DataFrame, exposures: DataFrame, pair: Pair, period: P
         .agg(F.collect_list(F.concat(F.lit("feature="), "feature")).alias("rollouts"))
     )
     in_control, in_treatment = F.col("control_views") > 0, F.col("treatment_views") > 0
-    return (
+    in_one_arm = in_control != in_treatment
+    own_ctr = F.coalesce(*(ratio(f"{arm}_likes", f"{arm}_views") for arm in Pair._fields))
+    return materialize(
         user_profiles(feed.where(Period(last=period.last).holds()), **counts)
         .join(rollouts, "user_id", "left")
         .withColumns(
             {
-                "traits": F.coalesce(F.concat("traits", "rollouts"), "traits"),
-                "arm": F.when(in_control & ~in_treatment, "control").when(
-                    in_treatment & ~in_control, "treatment"
-                ),
+                "traits": F.coalesce(F.concat("traits", F.sort_array("rollouts")), "traits"),
+                "arm": F.when(in_one_arm, F.when(in_control, "control").otherwise("treatment")),
+                "observed_ctr": F.when(in_one_arm, own_ctr),
             }
         )
         .drop("rollouts")
     )
+
+
+def estimate_uplift(users: DataFrame, learn_from: Column | bool = True) -> DataFrame:
+    """Per user of ``describe_users``, in any group: the CTR to expect without and with the
+    treatment, their difference ``effect``, and whether the treatment is ``recommended``.
+
+    One regression is fitted per arm, on attributes, behaviour before the test and the parallel
+    rollouts a user has seen (the T-learner of Künzel, Sekhon, Bickel and Yu, 2019).
+    """
+    earlier_weight = reliability(F.col("earlier_views"))
+    earlier_ctr = F.coalesce(as_rate(ratio("earlier_likes", "earlier_views")), F.lit(0.0))
+    # CTR goes in tenths, the scale on which users differ, so the penalty treats it like a trait.
+    numbers = [earlier_weight, earlier_weight * earlier_ctr * 10]
+
+    examples = users.where(F.lit(learn_from)).withColumns(
+        {
+            "label": as_rate(F.col("observed_ctr")),
+            "weight": reliability(F.col("control_views") + F.col("treatment_views")),
+        }
+    )
+    arms = [examples.where(F.col("arm") == arm) for arm in Pair._fields]
+    fits = side_by_side(feed.sparkSession, *(partial(fit_ridge, arm, numbers) for arm in arms))
+    control, treatment = as_rate(F.col("control")), as_rate(F.col("treatment"))
+    return users.withColumns(dict(zip(Pair._fields, fits))).select(
+        "user_id",
+        "arm",
+        "observed_ctr",
+        control.alias("control_ctr"),
+        treatment.alias("treatment_ctr"),
+        (treatment - control).alias("effect"),
+        (treatment > control).alias("recommended"),
+    )
+
+
+def check_uplift(users: DataFrame) -> DataFrame:
+    """Fit without a fifth of the users, then compare predicted and observed effect among that
+    fifth: for those who are recommended the treatment and for the others, with Welch's test."""
+    held_out = salt("user_id", salts=_FOLDS) == 0
+    tested = estimate_uplift(users, learn_from=~held_out).where(held_out & F.col("arm").isNotNull())
+    samples = (
+        tested.withColumn("treated", F.col("arm") == "treatment")
+        .groupBy("recommended")
+        .agg(F.avg("effect").alias("predicted_effect"), *arm_moments(F.col("observed_ctr")))
+    )
+    observed = (F.col("mean_treatment") - F.col("mean_control")).alias("observed_effect")
+    return compare_moments(samples, welch).select(
+        "recommended", "n_control", "n_treatment", "predicted_effect", observed, "p_value"
+    )

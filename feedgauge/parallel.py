@@ -23,6 +23,6 @@ def task_count(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that the short last stages of one do not leave
     the cluster idle. All are waited for; the first failure is raised."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

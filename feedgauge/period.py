@@ -41,18 +41,23 @@ class Period:
         """A filter on a date column, in a form that Spark pushes down to the scan."""
         inside = F.lit(True)
         if self.first is not None:
-            inside &= F.col(column) >= self.first
+            inside &= F.col(column) >= day_literal(self.first)
         if self.last is not None:
-            inside &= F.col(column) <= self.last
+            inside &= F.col(column) <= day_literal(self.last)
         return inside
 
 
 ALL_TIME = Period()
 
 
+def day_literal(day: date) -> Column:
+    """A date as a column. ``lit`` fails on years before 1000, which unset device clocks report."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def on_days(days: Collection[date]) -> Column:
     """A filter on ``event_date`` for a list of days."""
     if not days:
         return F.lit(False)
     # Unlike the list, the enclosing range also reaches the scan of a log stored without dates.
-    return F.col("event_date").isin(*days) & Period(min(days), max(days)).holds()
+    return F.col("event_date").isin(*map(day_literal, days)) & Period(min(days), max(days)).holds()

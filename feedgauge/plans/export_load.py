@@ -17,15 +17,16 @@ def load_export(
 ) -> DataFrame:
     """Add valid lines to the log, by date, and the others to the quarantine with their reason.
 
-    Lines whose ``line_id`` is in either place already are skipped, so a rerun adds only what an
-    interrupted load missed, and earlier exports stay. Returns every stored line's ``line_id``,
-    typed fields (null if rejected) and ``reject_reason``.
+    The log gets the time of the load as ``loaded_at``, so all other jobs can read it. Lines whose
+    ``line_id`` is in either place already are skipped: a rerun adds only what an interrupted load
+    missed, and exports that share a target must not share ids. Returns every stored line's
+    ``line_id``, typed fields (null if rejected) and ``reject_reason``.
     """
     spark = lines.sparkSession
     check_schema("export", lines.schema, EXPORT)
     parsed, valid = parse_export(lines, layout), F.col("reject_reason").isNull()
-    day = F.col("time").cast("date").alias("event_date")
-    accepted = parsed.where(valid).select("line_id", *layout.columns, day)
+    stamps = {"loaded_at": F.localtimestamp(), "event_date": F.col("time").cast("date")}
+    accepted = parsed.where(valid).select("line_id", *layout.columns).withColumns(stamps)
     rejected = parsed.where(~valid).select("line_id", "line", "reject_reason")
 
     def stored() -> DataFrame:

@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from feedgauge.operators.reshape import stack, with_placeholders
+from feedgauge.parallel import side_by_side
 from feedgauge.plans import reports, slice_load
 from feedgauge.plans.progress import Progress
 from feedgauge.sources.slice_table import SliceTable
@@ -46,6 +48,7 @@ def run_morning(
 ) -> list[str]:
     """Run those of ``jobs`` that have not yet finished for ``as_of``, and return their names.
 
+    The jobs are independent: they run at once, and one that fails does not hold up the others.
     A job counts as finished only once all its outputs are committed, and each replaces what an
     interrupted attempt left, so a stopped run is completed by starting it again.
     """
@@ -62,10 +65,13 @@ def run_morning(
 
     progress = Progress(spark, f"{folder}/_progress/{as_of}")
     finished = progress.finished()
-    pending = [job for job in jobs if job not in finished]
-    for job in pending:
+    pending = [job for job in JOBS if job in jobs and job not in finished]
+
+    def finish(job: str) -> None:
         _with_retries(job, steps[job], retries, retry_seconds)
         progress.record(job)
+
+    side_by_side(spark, *(partial(finish, job) for job in pending))
     return pending
 
 

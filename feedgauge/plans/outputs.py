@@ -20,13 +20,12 @@ def store_outputs(
 
     A rerun replaces that partition and no other. The outputs are returned as they were stored.
     """
+    spark = next(iter(outputs.values())).sparkSession
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        path, labelled = f"{folder}/{name}", rows.withColumn(column, F.lit(value))
-        tables.replace_partition(labelled, path, column, value)
-        stored = tables.read_table(rows.sparkSession, path, labelled.schema)
-        return stored.where(F.col(column) == value).select(*rows.columns)
+        tables.replace_partition(rows, f"{folder}/{name}", column, value)
+        stored = tables.read_table(spark, f"{folder}/{name}/{column}={value}", rows.schema)
+        return stored.withColumn(column, F.lit(value)).select(*rows.columns)
 
-    spark = next(iter(outputs.values())).sparkSession
     steps = [partial(store, name, rows) for name, rows in outputs.items()]
     return dict(zip(outputs, side_by_side(spark, *steps)))

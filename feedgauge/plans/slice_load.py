@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import arrived_late
+from feedgauge.functions.clock import arrived_late, loaded_since
 from feedgauge.operators.reshape import stack
 from feedgauge.operators.slices import compare_slices, daily_slices
 from feedgauge.period import Period, on_days
@@ -58,12 +58,16 @@ def load_as_first_seen(warehouse: Warehouse, as_of: date, table: SliceTable) ->
     table.replace(_slices(warehouse, Period.before(as_of).holds() & ~arrived_late()))
 
 
-def repair_late_days(warehouse: Warehouse, as_of: date, table: SliceTable) -> DataFrame:
+def repair_late_days(
+    warehouse: Warehouse, as_of: date, table: SliceTable, since: datetime = datetime.min
+) -> DataFrame:
     """Correct the closed days that have late rows, and return the slices added or changed.
 
-    Only days whose stored slices turn out to differ are written.
+    ``since``, the time of the previous repair, saves recomputing days whose late rows had all
+    arrived by then. Only days whose stored slices turn out to differ are written.
     """
-    late_days = on_days(_days_with_rows(warehouse, Period.before(as_of).holds() & arrived_late()))
+    late_rows = Period.before(as_of).holds() & arrived_late() & loaded_since(since)
+    late_days = on_days(_days_with_rows(warehouse, late_rows))
     compared = materialize(
         compare_slices(_slices(warehouse, late_days), table.read().where(late_days))
     )

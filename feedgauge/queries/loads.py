@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedgauge.functions.clock import midnight
+from feedgauge.functions.clock import loaded_since
 from feedgauge.operators import messenger, quality, slices
 from feedgauge.plans import morning, slice_load
 from feedgauge.plans.export_load import load_export
@@ -86,7 +85,7 @@ def unified_action_log(spark: SparkSession, folder: str) -> DataFrame:
 def involvement_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The involvement table after merging in everything that was loaded since yesterday began."""
     actions = action_log(spark, folder)
-    is_new = F.col("loaded_at") >= midnight(F.lit(YESTERDAY.first))
+    is_new = loaded_since(YESTERDAY.first)
     table = InvolvementTable(spark, new_folder(spark, "involvement"))
     table.merge(actions.where(~is_new))
     return table.merge(actions.where(is_new))

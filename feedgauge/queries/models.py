@@ -41,6 +41,15 @@ def user_ctr_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 def treatment_effect_model(spark: SparkSession, folder: str) -> DataFrame:
     """How the tested ranking would change each user's CTR, and who should get it."""
+    return uplift.estimate_uplift(_described_users(spark, folder))
+
+
+def treatment_effect_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the predicted effects come true for users that the model did not learn from."""
+    return uplift.check_uplift(_described_users(spark, folder))
+
+
+def _described_users(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = ParquetWarehouse(spark, folder)
     exposures = warehouse.table("feature_exposures")
-    return uplift.estimate_uplift(warehouse.feed(), exposures, TEST_PAIR, TEST_WEEK)
+    return uplift.describe_users(warehouse.feed(), exposures, TEST_PAIR, TEST_WEEK)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,21 +29,21 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def read_days(
-    spark: SparkSession, path: str, schema: StructType, days: Collection[date]
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, **values: Collection[date | str]
 ) -> DataFrame:
-    """Some days of a table partitioned by ``event_date``, without listing the files of others."""
-    folders = [f"{path}/event_date={day}" for day in stored_days(spark, path) if day in days]
-    if not folders:
+    """The partitions with any of the given values, without listing the files of others."""
+    pattern = _pattern(path, values)
+    if not all(values.values()) or not files.matching(spark, pattern):
         return no_rows(spark, schema)
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*folders).select(*schema.names)
+    return spark.read.schema(schema).option("basePath", path).parquet(pattern).select(*schema.names)
 
 
-def stored_days(spark: SparkSession, path: str) -> list[date]:
-    """The days that a table partitioned by ``event_date`` holds."""
-    entries = (name.partition("=") for name in files.names_in(spark, path))
-    return [date.fromisoformat(value) for column, _, value in entries if column == "event_date"]
+def stored_days(spark: SparkSession, path: str, **within: Collection[str]) -> list[date]:
+    """The days of a table partitioned by ``event_date``, or those with certain sub-partitions."""
+    folders = files.matching(spark, _pattern(path, {"event_date": ["????-??-??"], **within}))
+    names = {folder.split("/")[-1 - len(within)] for folder in folders}
+    return sorted(date.fromisoformat(name.removeprefix("event_date=")) for name in names)
 
 
 def days_of(rows: DataFrame) -> list[date]:
@@ -56,20 +56,24 @@ def replace_partitions(
 ) -> None:
     """Store ``rows`` in place of the partitions they fall in, and leave all others alone.
 
-    ``small`` says that every partition is a summary that fits in one file. Writing is then all
-    waiting for the file system, and is spread over all tasks however few the bytes.
+    The earlier partitions stay until all new ones are computed. ``small`` says that every
+    partition is a summary that fits in one file. Writing is then all waiting for the file system,
+    and is spread over all tasks however few the bytes.
     """
-    if not by:
-        raise ValueError("name at least one partition column")
     spread = rows.repartition(task_count(rows.sparkSession), *by) if small else _in_files(rows, by)
-    writer = spread.write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    _swap_in(spread, path, by)
 
 
 def replace_partition(rows: DataFrame, path: str, column: str, value: date | str) -> None:
-    """Make ``rows`` the whole of one partition, even if there are none."""
-    partition = f"{column}={quote(str(value), safe='')}"
-    rows.drop(column).write.mode("overwrite").parquet(f"{path}/{partition}")
+    """Make a summary the whole of the partition ``column = value``, even if it has no rows."""
+    spark, partition = rows.sparkSession, f"{path}/{column}={value}"
+    if not re.fullmatch(r"[\w-]+", str(value), re.ASCII):
+        raise ValueError(f"{value!r} is not a date or a plain label")
+    earlier_files = files.names_in(spark, partition)
+    _swap_in(rows.withColumn(column, F.lit(value)), path, [column])
+    if earlier_files and files.names_in(spark, partition) == earlier_files:
+        # There were no rows, and Spark swaps in only the partitions that have some.
+        rows.drop(column).limit(0).write.mode("overwrite").parquet(partition)
 
 
 def append_rows(rows: DataFrame, path: str, by: Sequence[str] = BY_DAY) -> None:
@@ -83,6 +87,18 @@ def store_by_day(rows: DataFrame, path: str, small: bool = False) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def _pattern(path: str, values: Mapping[str, Collection[date | str]]) -> str:
+    levels = (f"{column}={{{','.join(map(str, choices))}}}" for column, choices in values.items())
+    return "/".join([path, *levels])
+
+
 def _in_files(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
     return rows.hint("rebalance", *by)
+
+
+def _swap_in(rows: DataFrame, path: str, by: Sequence[str]) -> None:
+    if not by:
+        raise ValueError("name at least one partition column")
+    writer = rows.write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)

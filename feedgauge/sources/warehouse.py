@@ -62,7 +62,7 @@ class Warehouse(ABC):
         if name not in self._opened:
             stored = self._read(name)
             check_schema(name, stored.schema, TABLES[name])
-            self._opened[name] = stored
+            self._opened.setdefault(name, stored)
         return self._opened[name]
 
 

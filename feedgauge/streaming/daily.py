@@ -14,7 +14,8 @@ from feedgauge.operators.action_log import action_counts, count_user_days, unifi
 from feedgauge.sources.slice_table import SliceTable
 from feedgauge.sources.tables import replace_partitions
 from feedgauge.sources.warehouse import Warehouse
-from feedgauge.streaming.run import Ledger, Publisher, StreamSettings, keep_current
+from feedgauge.streaming.ledger import Ledger
+from feedgauge.streaming.run import Publisher, StreamSettings, keep_current
 
 FEED_KPIS = "event_date date, dau bigint, likes bigint, views bigint, ctr double"
 SERVICE_MIX = (

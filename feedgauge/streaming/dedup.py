@@ -31,6 +31,6 @@ def append_unseen(feed: DataFrame, path: str) -> None:
     spark = feed.sparkSession
     events = feed.groupBy(*EVENT, "event_date").agg(F.min("loaded_at").alias("loaded_at"))
     if tables.stored_days(spark, path):
-        stored = tables.read_days(spark, path, feed.schema, tables.days_of(feed))
+        stored = tables.read_partitions(spark, path, feed.schema, event_date=tables.days_of(feed))
         events = join_null_safe(events, stored, EVENT, "anti")
     tables.append_rows(events, path)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.experiments.registry import Registry, runs_on, unit_days
+from feedgauge.period import day_literal
 from feedgauge.sources.tables import replace_partitions
 from feedgauge.sources.warehouse import Warehouse
-from feedgauge.streaming.run import Ledger, StreamSettings, keep_current
+from feedgauge.streaming.ledger import Ledger
+from feedgauge.streaming.run import StreamSettings, keep_current
 
 ARM_TOTALS = (
     "experiment_id bigint, arm string, users bigint, likes bigint, views bigint, "
@@ -23,7 +25,7 @@ def follow_experiments(warehouse: Warehouse, path: str, settings: StreamSettings
     experiments = warehouse.table("experiments")
 
     def publish(ledger: Ledger, days: list[date]) -> None:
-        touched = Registry(experiments.where(F.exists(F.lit(days), runs_on)))
+        touched = Registry(experiments.where(F.exists(F.array(*map(day_literal, days)), runs_on)))
         tallies = ledger.read([day for day in ledger.days() if day in touched.period])
         replace_partitions(touched.arm_totals(tallies), path, ["experiment_id"], small=True)
 

@@ -1,17 +1,17 @@
-"""Starting a stream, and the ledger of tallies that the aggregating streams share."""
+"""Starting a stream whose micro-batches update stored tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from feedgauge.sources import files, tables
+from feedgauge.streaming.ledger import Ledger
+
+Publisher = Callable[[Ledger, list[date]], None]
 
 
 @dataclass(frozen=True)
@@ -40,36 +40,6 @@ def start(
     )
 
 
-@dataclass(frozen=True)
-class Ledger:
-    """What each micro-batch added, as mergeable tallies filed by event date and batch."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def record(self, tallies: DataFrame, batch_id: int) -> list[date]:
-        """File a batch's tallies and return the days they touch. A replay replaces them."""
-        filed = tallies.withColumn("batch_id", F.lit(batch_id))
-        tables.replace_partitions(filed, self.path, ["event_date", "batch_id"])
-        return [
-            day
-            for day in self.days()
-            if files.exists(self.spark, f"{self.path}/event_date={day}/batch_id={batch_id}")
-        ]
-
-    def days(self) -> list[date]:
-        """All days that have tallies."""
-        return tables.stored_days(self.spark, self.path)
-
-    def read(self, days: Collection[date]) -> DataFrame:
-        """The tallies of all batches for the given days."""
-        return tables.read_days(self.spark, self.path, self.schema, days)
-
-
-Publisher = Callable[[Ledger, list[date]], None]
-
-
 def keep_current(
     events: DataFrame,
     tally: Callable[[DataFrame], DataFrame],
@@ -80,11 +50,12 @@ def keep_current(
 
     Both steps give the same result when repeated, so restarts neither lose nor double a row.
     """
+    ledger_path = f"{settings.state_folder}/ledger"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         tallies = tally(batch)
-        ledger = Ledger(batch.sparkSession, f"{settings.state_folder}/ledger", tallies.schema)
-        if touched := ledger.record(tallies, batch_id):
+        ledger = Ledger(batch.sparkSession, ledger_path, tallies.schema, batch_id)
+        if touched := ledger.record(tallies):
             publish(ledger, touched)
 
     return start(events, on_batch, settings)

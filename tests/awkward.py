@@ -52,6 +52,7 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
     copied = [act(HOT_USER, "2023-04-03 10:00:00"), act(HOT_USER, "2023-04-14 10:00:00", "like")]
     feed += copied * (len(feed) // 4)
     feed += [act(2, "1969-12-31 23:59:58.5"), act(2, "1970-01-01", "like")]
+    feed += [act(3, "0001-01-01", loaded_at="2023-04-01")]
     messages += [message(HOT_USER, 2, "2023-04-03 10:00:00")] * (len(messages) // 2)
     draw.shuffle(feed)
     draw.shuffle(messages)

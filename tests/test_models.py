@@ -17,7 +17,7 @@ from feedgauge.models.ctr_forecast import forecast_ctr
 from feedgauge.models.mixture import fit_two_rates
 from feedgauge.models.returning import predict_returns
 from feedgauge.models.smoothing import fit_smoothing
-from feedgauge.models.uplift import estimate_uplift
+from feedgauge.models.uplift import describe_users, estimate_uplift
 from feedgauge.queries import models
 from feedgauge.queries.defaults import LAST_WEEK, TEST_WEEK
 from feedgauge.queries.inputs import action_log, feed_log
@@ -102,8 +102,9 @@ def test_smoothing_strength_is_as_good_as_a_fine_search(spark):
             assert fit.score >= max(map(score, np.geomspace(0.1, 10_000, 700))) - 0.0002
 
 
-def test_clusters_are_about_as_tight_as_the_best_of_many_starts(spark, sample_folder):
-    found = models.usage_clusters(spark, sample_folder).toPandas()
+@pytest.mark.parametrize("tables", ["sample", "large"])
+def test_clusters_are_about_as_tight_as_the_best_of_many_starts(spark, request, tables):
+    found = models.usage_clusters(spark, request.getfixturevalue(f"{tables}_folder")).toPandas()
     logs = np.log1p(found[list(USAGE)].to_numpy())
     points, labels = (logs - logs.mean(0)) / logs.std(0), found.cluster_id.to_numpy()
 
@@ -144,7 +145,7 @@ def test_later_rows_do_not_change_return_probabilities(spark, awkward_folder):
     actions = action_log(spark, awkward_folder)
     informed = predict_returns(actions, LAST_WEEK.first)
     blind = predict_returns(actions.where(Period.before(LAST_WEEK.first).holds()), LAST_WEEK.first)
-    assert_same_rows(informed.drop("returned"), blind.drop("returned"))
+    assert sorted(informed.drop("returned").collect()) == sorted(blind.drop("returned").collect())
 
     days = F.count_distinct(F.when(TEST_WEEK.holds(), F.col("event_date")))
     facts = actions.groupBy("user_id").agg(days.alias("days"), F.bool_or(LAST_WEEK.holds()))
@@ -172,8 +173,9 @@ def test_target_rows_do_not_change_the_ctr_forecast(spark, awkward_folder):
     history = feed_log(spark, awkward_folder, Period.before(LAST_WEEK.first))
     target = feed_log(spark, awkward_folder, LAST_WEEK)
     other = target.where("action = 'view'").withColumns({"age": F.lit(99), "source": F.lit("tv")})
-    first, second = (forecast_ctr(history, rows).drop("likes") for rows in (target, other))
-    assert_same_rows(first, second)
+    first = forecast_ctr(history, target).drop("likes")
+    second = forecast_ctr(history.repartition(5, "user_id"), other).drop("likes")
+    assert sorted(first.collect()) == sorted(second.collect())
     assert first.toPandas().predicted_ctr.between(0, 1).all()
 
 
@@ -208,12 +210,20 @@ def test_uplift_is_recovered_for_users_outside_the_experiment(warehouse_of):
     week = Period.starting(date(2024, 1, 8), days=7)
 
     exposures = warehouse.table("feature_exposures")
-    found = estimate_uplift(warehouse.feed(), exposures, Pair(1, 2), week)
-    held_out = found.where("arm IS NULL").toPandas()
-    expected = held_out.user_id.map(truth)
-    assert len(held_out) == 500
-    assert (held_out.effect - expected).abs().mean() < 0.02
-    assert (held_out.recommended == (expected > 0)).all()
+    found = estimate_uplift(describe_users(warehouse.feed(), exposures, Pair(1, 2), week))
+    outsiders = found.where("arm IS NULL").toPandas()
+    expected = outsiders.user_id.map(truth)
+    assert len(outsiders) == 500
+    assert (outsiders.effect - expected).abs().mean() < 0.02
+    assert (outsiders.recommended == (expected > 0)).all()
+
+
+def test_predicted_effects_come_true_for_held_out_users(spark, large_folder):
+    others, recommended = sorted(models.treatment_effect_check(spark, large_folder).collect())
+    assert others.observed_effect < 0 < recommended.observed_effect
+    for part in (others, recommended):
+        assert part.observed_effect == pytest.approx(part.predicted_effect, abs=0.04)
+        assert part.p_value < 0.01
 
 
 @pytest.mark.parametrize(
@@ -228,7 +238,7 @@ def test_uplift_is_recovered_for_users_outside_the_experiment(warehouse_of):
     ],
 )
 def test_models_cope_with_awkward_and_empty_tables(spark, awkward_folder, empty_folder, query):
-    found = query(spark, awkward_folder).drop("arm").toPandas()
+    found = query(spark, awkward_folder).drop("arm", "observed_ctr").toPandas()
     assert len(found) > 0 and found.iloc[:, 0].is_unique
     # Only a group that likes nothing or everything has no prior to fit.
     defined = ~found.prior_ctr.isin([0, 1]) if "prior_ctr" in found else True

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
+from feedgauge.parallel import side_by_side
 from feedgauge.queries import (
     experiments,
     experiments_sql,
@@ -96,11 +99,19 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("query, statement", CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_statement(spark, request, query, statement, tables):
-    folder = request.getfixturevalue(f"{tables}_folder")
-    assert_matches_sql(query(spark, folder), folder, statement)
+def test_query_matches_its_statement(
+    spark, sample_folder, awkward_folder, empty_folder, query, statement
+):
+    def check(folder: str) -> None:
+        try:
+            assert_matches_sql(query(spark, folder), folder, statement)
+        except Exception as error:
+            error.add_note(f"on the tables in {folder}")
+            raise
+
+    folders = (sample_folder, awkward_folder, empty_folder)
+    side_by_side(spark, *(partial(check, folder) for folder in folders))
 
 
 @pytest.mark.parametrize(

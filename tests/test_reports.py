@@ -60,7 +60,8 @@ def test_restart_completes_a_run_stopped_inside_a_job(spark, warehouse_of, tmp_p
     store = reports.store_outputs
 
     def store_half(folder, column, day, outputs):
-        store(folder, column, day, {"feed_series": outputs["feed_series"].limit(1)})
+        series = list(outputs)[-1]
+        store(folder, column, day, {series: outputs[series].limit(1)})
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -48,6 +48,15 @@ def test_rerun_replaces_its_day_and_no_other(warehouse_of, table, tmp_path):
     assert earlier_files and data_files(tmp_path, "2024-01-29") == earlier_files
 
 
+def test_a_failed_rerun_leaves_the_stored_day_in_place(warehouse_of, table):
+    warehouse = warehouse_of(**LOGS)
+    slice_load.load_day(warehouse, AS_OF, table)
+    failing = all_slices(warehouse).where("raise_error('executor lost ' || views) IS NULL")
+    with pytest.raises(Exception, match="executor lost"):
+        table.replace_day(YESTERDAY, failing)
+    assert_same_rows(table.read(), YESTERDAYS_SLICES)
+
+
 def test_stored_days_are_found_when_the_table_is_registered_anew(spark, warehouse_of, table):
     slice_load.load_day(warehouse_of(**LOGS), AS_OF, table)
     assert_same_rows(SliceTable(spark, unique_name("again"), table.path).read(), YESTERDAYS_SLICES)
@@ -101,6 +110,7 @@ def test_repair_rewrites_only_the_days_that_late_rows_change(warehouse_of, table
     slice_load.load_as_first_seen(warehouse, AS_OF, table)
     untouched, day = data_files(tmp_path, "2024-01-28"), date(2024, 1, 29)
 
+    assert slice_load.repair_late_days(warehouse, AS_OF, table, datetime(2024, 1, 31)).isEmpty()
     assert_same_rows(
         slice_load.repair_late_days(warehouse, AS_OF, table),
         [

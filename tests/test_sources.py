@@ -81,7 +81,7 @@ def test_export_load_stores_no_line_twice(spark, tmp_path):
     # The last two lines are damaged on purpose.
     texts = [sound, sound, sound.replace("04-01", "04-02"), sound.replace("04-01", "04-31"), None]
     lines = frame(spark, "line_id long, line string", enumerate(texts))
-    targets = str(tmp_path / "log"), str(tmp_path / "quarantine")
+    targets = str(tmp_path / "message_actions.parquet"), str(tmp_path / "quarantine")
 
     load_export(lines.where("line_id IN (0, 3)"), MESSAGE_EXPORT, *targets)
     for _ in range(2):
@@ -91,7 +91,7 @@ def test_export_load_stores_no_line_twice(spark, tmp_path):
     rejected = [(None,) * 6 + (reason,) for reason in ("time", "fields")]
     assert_same_rows(stored, [(number, *row) for number, row in enumerate(typed + rejected)])
     assert_same_rows(spark.read.parquet(targets[1]), [(3, texts[3], "time"), (4, None, "fields")])
-    days = spark.read.parquet(targets[0]).groupBy("event_date").count()
+    days = ParquetWarehouse(spark, str(tmp_path)).messages().groupBy("event_date").count()
     assert_same_rows(days, [(date(2023, 4, 1), 2), (date(2023, 4, 2), 1)])
 
 

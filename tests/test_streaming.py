@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -11,11 +12,11 @@ from feedgauge import ParquetWarehouse
 from feedgauge.queries import streams_sql
 from feedgauge.sources.scratch import unique_name
 from feedgauge.sources.slice_table import SliceTable
-from feedgauge.streaming import daily, dedup, experiments, run
+from feedgauge.streaming import daily, dedup, experiments, ledger, run
 from feedgauge.streaming.run import StreamSettings
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, duck
-from tests.rows import act, message, write_rows
+from tests.rows import act, frame, message, write_rows
 
 
 def follow_slices(warehouse, path, settings):
@@ -84,6 +85,23 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(
     assert_same_rows(inbox.catch_up().select(*expected.columns), expected.fetchall())
 
 
+@pytest.mark.parametrize("batches", [0, 1, 15, 16, 17, 255, 256, 4_095, 5_000])
+def test_few_bundles_hold_every_batch_once(batches):
+    bundles = [tuple(map(int, name.split("to"))) for name in ledger.bundles_of(batches)]
+    held = [batch for first, last in sorted(bundles) for batch in range(first, last + 1)]
+    assert held == list(range(batches)) and len(bundles) <= 45
+
+
+def test_bundling_and_replays_keep_every_tally_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "BUNDLE", 2)
+    tallies = [(date(2024, 1, 1 + batch_id % 3), batch_id) for batch_id in range(7)]
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 6]:
+        batch = frame(spark, "event_date date, views long", [tallies[batch_id]])
+        book = ledger.Ledger(spark, str(tmp_path), batch.schema, batch_id)
+        assert tallies[batch_id][0] in book.record(batch)
+        assert_same_rows(book.read(book.days()), tallies[: batch_id + 1])
+
+
 def test_a_late_action_joins_two_sessions_and_leaves_other_days_alone(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, daily.follow_user_sessions)
     views = [act(1, "2024-01-01 10:00:00"), act(1, "2024-01-01 10:30:00"), act(1, "2024-01-09")]
