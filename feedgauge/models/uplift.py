@@ -75,7 +75,7 @@ def estimate_uplift(users: DataFrame, learn_from: Column | bool = True) -> DataF
         }
     )
     arms = [examples.where(F.col("arm") == arm) for arm in Pair._fields]
-    fits = side_by_side(feed.sparkSession, *(partial(fit_ridge, arm, numbers) for arm in arms))
+    fits = side_by_side(users.sparkSession, *(partial(fit_ridge, arm, numbers) for arm in arms))
     control, treatment = as_rate(F.col("control")), as_rate(F.col("treatment"))
     return users.withColumns(dict(zip(Pair._fields, fits))).select(
         "user_id",
