@@ -11,7 +11,7 @@ from feedgauge.experiments.units import Pair, assign_arms, with_every_pair
 from feedgauge.functions.actions import pooled_ctr
 from feedgauge.functions.arithmetic import totals
 from feedgauge.functions.hashing import hash_bucket
-from feedgauge.operators.reshape import by_metric
+from feedgauge.primitives.reshape import by_metric
 from feedgauge.stats.distributions import histogram
 from feedgauge.stats.ordering import with_positions
 from feedgauge.stats.quantiles import value_at

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.experiments.units import UNIT, with_smoothed_ctr
 from feedgauge.functions.actions import ctr, pooled_ctr
-from feedgauge.operators.reshape import by_dimension, by_metric
-from feedgauge.operators.spread import join_null_safe
+from feedgauge.primitives.reshape import by_dimension, by_metric
+from feedgauge.primitives.spread import join_null_safe
 from feedgauge.stats.distributions import box_summary, count_bins, with_bins
 from feedgauge.stats.quantiles import exact_quantiles
 

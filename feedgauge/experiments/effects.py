@@ -19,10 +19,10 @@ from feedgauge.experiments.units import (
 from feedgauge.functions.actions import ctr, likes_and_views
 from feedgauge.functions.arithmetic import ratio, total, totals
 from feedgauge.functions.probability import normal_two_sided, t_two_sided
-from feedgauge.operators.reshape import by_metric, with_placeholders
 from feedgauge.operators.sessions import user_day_sessions
-from feedgauge.operators.spread import attach
 from feedgauge.period import Period
+from feedgauge.primitives.reshape import by_metric, with_placeholders
+from feedgauge.primitives.spread import attach
 from feedgauge.sources.scratch import materialize
 from feedgauge.stats import SIGNIFICANCE
 from feedgauge.stats.rank_sum import mann_whitney_test

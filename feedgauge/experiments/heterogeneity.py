@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from feedgauge.experiments.units import Pair, assign_arms, segment_units
 from feedgauge.functions.arithmetic import ratio, total
 from feedgauge.functions.probability import normal_two_sided
-from feedgauge.operators.reshape import by_metric
-from feedgauge.operators.spread import attach
+from feedgauge.primitives.reshape import by_metric
+from feedgauge.primitives.spread import attach
 from feedgauge.sources.scratch import materialize
 from feedgauge.stats.false_discovery import adjust_all
 from feedgauge.stats.quantiles import exact_quantiles

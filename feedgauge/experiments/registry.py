@@ -9,9 +9,9 @@ from feedgauge.experiments.units import control_ctrs, linearized_likes, unit_tab
 from feedgauge.functions.actions import ctr, pooled_ctr
 from feedgauge.functions.arithmetic import ratio, totals
 from feedgauge.functions.probability import normal_two_sided
-from feedgauge.operators.reshape import by_metric, stack
-from feedgauge.operators.spread import BROADCAST_ROWS, join_salted
 from feedgauge.period import Period
+from feedgauge.primitives.reshape import by_metric, stack
+from feedgauge.primitives.spread import BROADCAST_ROWS, join_salted
 from feedgauge.stats import SIGNIFICANCE
 from feedgauge.stats.false_discovery import adjust_small_families
 from feedgauge.stats.t_tests import welch_test

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.experiments.units import Pair, assign_arms, with_smoothed_ctr
-from feedgauge.operators.reshape import by_metric, stack, with_placeholders
+from feedgauge.primitives.reshape import by_metric, stack, with_placeholders
 from feedgauge.stats.bootstrap import bootstrap_verdict
 from feedgauge.stats.rank_sum import mann_whitney_test
 from feedgauge.stats.t_tests import welch_test

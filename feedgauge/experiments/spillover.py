@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.arithmetic import totals
-from feedgauge.operators.as_of import nearest_mark
-from feedgauge.operators.reshape import stack
 from feedgauge.period import Period
+from feedgauge.primitives.as_of import nearest_mark
+from feedgauge.primitives.reshape import stack
 from feedgauge.sources.scratch import materialize
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.experiments.units import Pair, assign_arms, cumulative_units, segment_units
 from feedgauge.functions.arithmetic import ratio
-from feedgauge.operators.reshape import by_metric, with_placeholders
 from feedgauge.period import Period
+from feedgauge.primitives.reshape import by_metric, with_placeholders
 from feedgauge.stats import SIGNIFICANCE
 from feedgauge.stats.false_discovery import adjust_small_families
 from feedgauge.stats.subsamples import REPLICATES, SAMPLE_SIZE, Subsamples, draw_subsamples

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.actions import ctr, likes_and_views, pooled_ctr
 from feedgauge.functions.arithmetic import ratio, total, totals
-from feedgauge.operators.reshape import by_dimension, with_placeholders
-from feedgauge.operators.spread import attach
 from feedgauge.period import Period
+from feedgauge.primitives.reshape import by_dimension, with_placeholders
+from feedgauge.primitives.spread import attach
 
 UNIT = ("exp_group", "user_id")
 SMOOTHING = 5

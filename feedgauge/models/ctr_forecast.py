@@ -10,7 +10,7 @@ from feedgauge.functions.actions import ctr, is_like, is_view, likes_and_views,
 from feedgauge.functions.arithmetic import ratio
 from feedgauge.models.profiles import as_rate, reliability, user_profiles
 from feedgauge.models.regression import DIGITS, fit_ridge
-from feedgauge.operators.spread import attach
+from feedgauge.primitives.spread import attach
 from feedgauge.sources.scratch import materialize
 
 _WEAKEST, _STRONGEST = 1.0, 500.0

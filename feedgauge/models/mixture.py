@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.arithmetic import total
 from feedgauge.models.trials import trial_points
-from feedgauge.operators.spread import join_null_safe
+from feedgauge.primitives.spread import join_null_safe
 
 _CELLS_PER_DOUBLING = 8
 _RATE_CELLS = 512

@@ -11,9 +11,9 @@ from feedgauge.experiments.units import SMOOTHING
 from feedgauge.functions.arithmetic import total
 from feedgauge.functions.probability import log_gamma
 from feedgauge.models.trials import trial_points
-from feedgauge.operators.reshape import by_metric
-from feedgauge.operators.spread import join_null_safe
 from feedgauge.parallel import task_count
+from feedgauge.primitives.reshape import by_metric
+from feedgauge.primitives.spread import join_null_safe
 
 WEAKEST, STRONGEST = 0.1, 10_000.0
 

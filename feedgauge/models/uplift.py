@@ -13,9 +13,9 @@ from feedgauge.functions.actions import is_like, is_view
 from feedgauge.functions.arithmetic import ratio
 from feedgauge.models.profiles import as_rate, reliability, user_profiles
 from feedgauge.models.regression import fit_ridge
-from feedgauge.operators.spread import salt
 from feedgauge.parallel import side_by_side
 from feedgauge.period import Period
+from feedgauge.primitives.spread import salt
 from feedgauge.sources.scratch import materialize
 from feedgauge.stats.t_tests import arm_moments, compare_moments, welch
 

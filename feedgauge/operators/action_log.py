@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.actions import action_kind, is_like, is_message, is_view
-from feedgauge.operators.reshape import stack
+from feedgauge.primitives.reshape import stack
 
 
 def unified_actions(feed: DataFrame, messages: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from feedgauge.functions.arithmetic import percentage, ratio, rounded, rounded_r
 from feedgauge.functions.clock import time_at
 from feedgauge.functions.text import day_month
 from feedgauge.operators.action_log import action_counts
-from feedgauge.operators.reshape import by_dimension, by_metric, with_placeholders
 from feedgauge.operators.sessions import TWENTY_MINUTES, SessionRule, user_day_sessions
-from feedgauge.operators.spread import attach
 from feedgauge.period import Period
+from feedgauge.primitives.reshape import by_dimension, by_metric, with_placeholders
+from feedgauge.primitives.spread import attach
 
 FEED_LINES = ("dau", "likes", "views", "ctr", "likes_per_user", "views_per_user")
 ACTIVITY_LINES = (

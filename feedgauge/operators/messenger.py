@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.arithmetic import total
 from feedgauge.functions.clock import absolute_second, second_of_day, time_at
-from feedgauge.operators.as_of import nearest_mark
-from feedgauge.operators.components import with_components
-from feedgauge.operators.reshape import stack
 from feedgauge.operators.slices import USER_DAY, received_counts
 from feedgauge.operators.waits import daily_waits
+from feedgauge.primitives.as_of import nearest_mark
+from feedgauge.primitives.components import with_components
+from feedgauge.primitives.reshape import stack
 from feedgauge.sources.scratch import materialize
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.actions import ctr, is_like, is_view, likes_and_views
 from feedgauge.functions.clock import absolute_second
-from feedgauge.operators.as_of import nearest_mark
 from feedgauge.operators.waits import daily_waits
+from feedgauge.primitives.as_of import nearest_mark
 
 
 def top_posts(feed: DataFrame, count: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgauge.functions.actions import is_message
-from feedgauge.functions.arithmetic import total, totals
+from feedgauge.functions.arithmetic import totals
 from feedgauge.functions.clock import arrived_late
 from feedgauge.sources import schemas
 
@@ -23,24 +23,30 @@ def log_quality(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def _defects(
     log: DataFrame, name: str, schema: StructType, target: str, odd_action: Column
 ) -> DataFrame:
-    """Roll one log up from events over attribute sets and users to days, in a single scan."""
+    """One log's counts. Only the repeats need whole rows to be shuffled. A second, narrow scan
+    sums everything else per user as it reads, which is cheaper than regrouping those rows."""
     no_attribute = F.col("gender").isNull() | F.col("age").isNull() | F.col("os").isNull()
-    counts = {
-        "row_count": total("copies"),
-        "repeated_rows": total(F.col("copies") - 1),
-        "late_rows": total("late_copies"),
-        "no_target_rows": total("copies", F.col(target).isNull()),
-        "no_attribute_rows": total("copies", no_attribute),
-        "odd_action_rows": total("copies", odd_action),
+    conditions = {
+        "late_rows": arrived_late(),
+        "no_target_rows": F.col(target).isNull(),
+        "no_attribute_rows": no_attribute,
+        "odd_action_rows": odd_action,
     }
-    return (
-        log.groupBy("event_date", *schemas.event_columns(schema))
-        .agg(F.count("*").alias("copies"), F.count_if(arrived_late()).alias("late_copies"))
-        .groupBy("event_date", "user_id", "gender", "age", "os")
-        .agg(*(count.alias(label) for label, count in counts.items()))
+    counts = [F.count_if(condition).alias(label) for label, condition in conditions.items()]
+    daily = (
+        log.groupBy("event_date", "user_id", "gender", "age", "os")
+        .agg(F.count("*").alias("row_count"), *counts)
         .groupBy("event_date", "user_id")
-        .agg(*totals(*counts), F.count("*").alias("attribute_sets"))
+        .agg(*totals("row_count", *conditions), (F.count("*") > 1).alias("split"))
         .groupBy("event_date")
-        .agg(*totals(*counts), F.count_if(F.col("attribute_sets") > 1).alias("split_users"))
-        .select(F.lit(name).alias("log_name"), "*")
+        .agg(*totals("row_count", *conditions), F.count_if("split").alias("split_users"))
+    )
+    events = log.select("event_date", *schemas.event_columns(schema)).distinct()
+    return daily.join(events.groupBy("event_date").count(), "event_date").select(
+        F.lit(name).alias("log_name"),
+        "event_date",
+        "row_count",
+        (F.col("row_count") - F.col("count")).alias("repeated_rows"),
+        *conditions,
+        "split_users",
     )

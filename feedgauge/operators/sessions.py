@@ -5,8 +5,8 @@ first. A gap of 0 or above the limit starts a session, so midnight splits and tw
 second lie in different sessions. Gaps below the limit count as time in product. A gap of exactly
 the limit continues the session but adds no time.
 
-No operator here sorts raw actions by user. Each first reduces a user's day to its seconds or to
-slots of the clock, which bounds the work of one task however busy an account is.
+No operator here sorts the raw actions of a busy account. Its day is first reduced to seconds or to
+slots of the clock, which bounds the work of one task.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.arithmetic import total, totals
 from feedgauge.functions.clock import second_of_day, time_at
-from feedgauge.operators.spread import repeat_rows
+from feedgauge.primitives.spread import BUSY_ROWS, condense_busy, repeat_rows
 
 USER_DAY = ("user_id", "event_date")
 
@@ -125,21 +125,22 @@ def user_day_sessions(
     return sessions_from_slots(slot_tallies(actions, counts, rule), list(counts or ()), rule)
 
 
-def flag_session_starts(actions: DataFrame, rule: SessionRule = TWENTY_MINUTES) -> DataFrame:
+def flag_session_starts(
+    actions: DataFrame, rule: SessionRule = TWENTY_MINUTES, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
     """Every action with ``previous_time``, ``gap_minutes`` and ``session_start``.
 
     Actions of one second follow each other in the order of ``action``, null first.
     """
     second, copies = F.col("second"), F.col("copies")
-    distinct = actions.groupBy(*USER_DAY, second_of_day().alias("second"), "action").agg(
-        F.count("*").alias("copies")
-    )
+    timed = actions.select(*USER_DAY, second_of_day().alias("second"), "action")
+    condensed = condense_busy(timed, "user_id", busy_rows)
     # Only an action's first copy has to look back; every other one follows a copy of itself.
     followers = F.array_repeat(second, (F.least(copies, F.lit(_COPIES_IN_PLACE)) - 1).cast("int"))
-    in_place = distinct.withColumn(
+    in_place = condensed.withColumn(
         "previous", F.lag(second).over(_day("second", "action"))
     ).withColumn("previous", F.explode(F.concat(F.array("previous"), followers)))
-    surplus = distinct.withColumns({"copies": copies - _COPIES_IN_PLACE, "previous": second})
+    surplus = condensed.withColumns({"copies": copies - _COPIES_IN_PLACE, "previous": second})
     spread_out = repeat_rows(surplus.where(copies > 0), "copies", [*USER_DAY, "second"])
 
     gap = F.coalesce(second - F.col("previous"), F.lit(0))
@@ -153,10 +154,13 @@ def flag_session_starts(actions: DataFrame, rule: SessionRule = TWENTY_MINUTES)
     )
 
 
-def list_sessions(actions: DataFrame, rule: SessionRule = TWENTY_MINUTES) -> DataFrame:
+def list_sessions(
+    actions: DataFrame, rule: SessionRule = TWENTY_MINUTES, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
     """One row per session, numbered from 1 within its user and day."""
+    timed = actions.select(*USER_DAY, second_of_day().alias("second"))
     runs = (
-        _session_pieces(actions, rule)
+        _session_pieces(condense_busy(timed, "user_id", busy_rows), rule)
         .groupBy(*USER_DAY, "session_no")
         .agg(
             F.min("second").alias("first_second"),
@@ -223,20 +227,17 @@ def sessions_by_limit(gaps: DataFrame, limit_minutes: Sequence[int]) -> DataFram
     return daily.select("event_date", F.inline("outcomes"))
 
 
-def _session_pieces(actions: DataFrame, rule: SessionRule) -> DataFrame:
-    """The one-action pieces that each second in use gives to sessions.
+def _session_pieces(condensed: DataFrame, rule: SessionRule) -> DataFrame:
+    """The one-action pieces that each row gives to sessions.
 
-    Of a second's actions, the first may continue the running session and the last opens the
-    next. Those between are sessions of their own, and stay one piece with a number of ``copies``.
+    Of a row's copies, the first may continue the running session and the last opens the next.
+    Those between are sessions of their own, and stay one piece with a number of ``copies``.
     """
-    rows, gap, last_no = F.col("rows"), F.col("gap"), F.col("last_no")
+    rows, gap, last_no = F.col("copies"), F.col("gap"), F.col("last_no")
     so_far = _day("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seconds = (
-        actions.groupBy(*USER_DAY, second_of_day().alias("second"))
-        .agg(F.count("*").alias("rows"))
-        .withColumn("gap", F.col("second") - F.lag("second").over(_day("second")))
-        .withColumn("last_no", F.sum(rule.starts_session(gap).cast("int") + rows - 1).over(so_far))
-    )
+    gaps = condensed.withColumn("gap", F.col("second") - F.lag("second").over(_day("second")))
+    starts = rule.starts_session(gap).cast("int") + rows - 1
+    seconds = gaps.withColumn("last_no", F.sum(starts).over(so_far))
 
     def piece(session_no: Column, active_seconds: Column, copies: Column) -> Column:
         return F.struct(

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from feedgauge.functions.actions import is_like, is_view
 from feedgauge.functions.arithmetic import total, totals
 from feedgauge.operators.action_log import from_feed
-from feedgauge.operators.reshape import by_dimension, stack
-from feedgauge.operators.spread import join_null_safe
+from feedgauge.primitives.reshape import by_dimension, stack
+from feedgauge.primitives.spread import join_null_safe
 from feedgauge.sources.slice_table import COUNTERS, SLICE_KEY
 
 DIMENSIONS = ("gender", "os", "age")

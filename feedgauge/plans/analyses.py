@@ -23,11 +23,11 @@ from feedgauge.experiments.units import (
     unit_table,
     with_linearized_likes,
 )
-from feedgauge.operators.reshape import by_metric
-from feedgauge.operators.spread import attach
 from feedgauge.parallel import side_by_side
 from feedgauge.period import Period
 from feedgauge.plans.outputs import store_outputs
+from feedgauge.primitives.reshape import by_metric
+from feedgauge.primitives.spread import attach
 from feedgauge.sources.scratch import materialize
 from feedgauge.sources.warehouse import Warehouse
 from feedgauge.stats import bootstrap, subsamples

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.operators.reshape import stack
 from feedgauge.parallel import side_by_side
+from feedgauge.primitives.reshape import stack
 from feedgauge.sources.exports import ExportFormat, parse_export
 from feedgauge.sources.schemas import EXPORT, check_schema
 from feedgauge.sources.tables import append_rows, read_table

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from feedgauge.operators.reshape import stack, with_placeholders
 from feedgauge.parallel import side_by_side
 from feedgauge.plans import reports, slice_load
 from feedgauge.plans.progress import Progress
+from feedgauge.primitives.reshape import stack, with_placeholders
 from feedgauge.sources.slice_table import SliceTable
 from feedgauge.sources.tables import read_table
 from feedgauge.sources.warehouse import Warehouse

@@ -13,9 +13,9 @@ from feedgauge.functions.text import day_month, day_month_year, sentence
 from feedgauge.operators import kpis
 from feedgauge.operators.action_log import unified_actions
 from feedgauge.operators.involvement import involvement_summary, user_involvement
-from feedgauge.operators.spread import attach
 from feedgauge.period import Period
 from feedgauge.plans.outputs import store_outputs
+from feedgauge.primitives.spread import attach
 from feedgauge.sources.scratch import materialize
 from feedgauge.sources.warehouse import Warehouse
 

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.clock import arrived_late, loaded_since
-from feedgauge.operators.reshape import stack
 from feedgauge.operators.slices import compare_slices, daily_slices
 from feedgauge.period import Period, on_days
 from feedgauge.plans.progress import Progress
+from feedgauge.primitives.reshape import stack
 from feedgauge.sources.scratch import materialize
 from feedgauge.sources.slice_table import SliceTable
 from feedgauge.sources.tables import days_of

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.operators.spread import BUSY_ROWS, is_busy
+from feedgauge.primitives.spread import BUSY_ROWS, is_busy
 
 
 def nearest_mark(

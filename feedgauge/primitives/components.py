@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.operators.spread import salt
+from feedgauge.primitives.spread import salt
 from feedgauge.sources.scratch import materialize
 
 EDGES_IN_MEMORY = 1_000_000

@@ -35,12 +35,23 @@ def is_busy(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> Column:
     return hashed.isin([row.key for row in busy]) if busy else F.lit(False)
 
 
+def condense_busy(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """The rows with a number of ``copies``; equal rows of a busy key become one.
+
+    The other keys keep all their rows, which saves a shuffle that would hardly shrink them.
+    """
+    busy = is_busy(rows, key, busy_rows)
+    combined = rows.where(busy).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return rows.where(~busy).withColumn("copies", F.lit(1)).unionByName(combined)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which null equals null."""
-    keyed = right.withColumn("_key", F.struct(*on)).drop(*on)
-    return left.withColumn("_key", F.struct(*on)).join(keyed, "_key", how).drop("_key")
+    renamed = {name: f"_right_{name}" for name in on}
+    equal = [F.equal_null(name, other) for name, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str] = ()) -> DataFrame:

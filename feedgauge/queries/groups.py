@@ -14,7 +14,7 @@ from feedgauge.experiments.units import (
     with_linearized_likes,
     with_smoothed_ctr,
 )
-from feedgauge.operators.reshape import by_metric
+from feedgauge.primitives.reshape import by_metric
 from feedgauge.queries.defaults import TEST_PAIR, TEST_PAIRS, TEST_WEEK
 from feedgauge.queries.inputs import feed_log, units_of_all_groups
 from feedgauge.sources.scratch import materialize

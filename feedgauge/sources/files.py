@@ -36,6 +36,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in store.globStatus(location) or []]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it is there already."""
+    store, location = _resolve(spark, folder)
+    store.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     store, location = _resolve(spark, path)

@@ -74,8 +74,12 @@ class SliceTable:
             f"PARTITIONED BY (event_date) {'' if path is None else 'LOCATION :path'}",
             {"name": self.name, "path": path},
         )
-        if path is not None and tables.stored_days(self.spark, path):
+        if path is None:
+            return
+        if files.exists(self.spark, path):
             self.spark.catalog.recoverPartitions(self.name)
+        else:
+            files.make_folder(self.spark, path)
 
     def _checked_location(self) -> str:
         check_schema(self.name, self.spark.table(self.name).schema, SLICES)

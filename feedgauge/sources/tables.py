@@ -33,10 +33,11 @@ def read_partitions(
     spark: SparkSession, path: str, schema: StructType, **values: Collection[date | str]
 ) -> DataFrame:
     """The partitions with any of the given values, without listing the files of others."""
-    pattern = _pattern(path, values)
-    if not all(values.values()) or not files.matching(spark, pattern):
+    folders = files.matching(spark, _pattern(path, values))
+    if not folders:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(pattern).select(*schema.names)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*folders).select(*schema.names)
 
 
 def stored_days(spark: SparkSession, path: str, **within: Collection[str]) -> list[date]:

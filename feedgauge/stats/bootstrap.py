@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.arithmetic import ratio, total
-from feedgauge.operators.reshape import with_placeholders
 from feedgauge.parallel import task_count
+from feedgauge.primitives.reshape import with_placeholders
 from feedgauge.stats import SIGNIFICANCE
 
 REPLICATES = 2_000

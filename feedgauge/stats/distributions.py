@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.arithmetic import ratio
-from feedgauge.operators.spread import attach
+from feedgauge.primitives.spread import attach
 from feedgauge.stats.quantiles import exact_quantiles
 
 WHISKER_REACH = 1.5

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.operators.reshape import stack
+from feedgauge.primitives.reshape import stack
 from feedgauge.sources.scratch import materialize
 from feedgauge.stats import SIGNIFICANCE
 from feedgauge.stats.ordering import magnitude_band, with_banded_positions

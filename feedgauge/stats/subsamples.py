@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.operators.spread import BROADCAST_ROWS, salt
 from feedgauge.parallel import task_count
+from feedgauge.primitives.spread import BROADCAST_ROWS, salt
 from feedgauge.sources.scratch import materialize
 from feedgauge.stats.ordering import with_banded_positions
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.operators.spread import join_null_safe
+from feedgauge.primitives.spread import join_null_safe
 from feedgauge.sources import schemas, tables
 from feedgauge.sources.warehouse import Warehouse
 from feedgauge.streaming.run import StreamSettings, start

@@ -13,10 +13,19 @@ from pyspark.sql import functions as F
 from feedgauge import ParquetWarehouse
 from feedgauge.experiments.registry import Registry, unit_days
 from feedgauge.operators import sessions
-from feedgauge.operators.as_of import nearest_mark
-from feedgauge.operators.components import with_components
-from feedgauge.operators.spread import repeat_rows
-from feedgauge.queries import experiments, experiments_sql, groups, loads, models, product
+from feedgauge.primitives.as_of import nearest_mark
+from feedgauge.primitives.components import with_components
+from feedgauge.primitives.spread import repeat_rows
+from feedgauge.queries import (
+    experiments,
+    experiments_sql,
+    groups,
+    loads,
+    models,
+    product,
+    product_sql,
+)
+from feedgauge.queries.defaults import LAST_WEEK
 from feedgauge.queries.inputs import action_log
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import frame
@@ -44,6 +53,15 @@ def test_a_flood_of_one_event_is_expanded_by_many_tasks(spark, operator):
     assert sum(sizes) == 1_000_000 and max(sizes) < 800_000
 
 
+@pytest.mark.parametrize("busy_rows", [0, 500], ids=["all busy", "one busy"])
+def test_condensing_busy_users_changes_no_session(spark, awkward_folder, busy_rows):
+    actions = action_log(spark, awkward_folder)
+    listed = sessions.list_sessions(actions, busy_rows=busy_rows)
+    flagged = sessions.flag_session_starts(actions.where(LAST_WEEK.holds()), busy_rows=busy_rows)
+    assert_matches_sql(listed, awkward_folder, product_sql.SESSIONS)
+    assert_matches_sql(flagged, awkward_folder, product_sql.SESSION_STARTS)
+
+
 @pytest.mark.parametrize("limit", [1, 64, 320, 321, 4_000])
 def test_all_session_operators_agree_under_any_limit(spark, awkward_folder, limit):
     actions, rule = action_log(spark, awkward_folder), sessions.SessionRule(limit)
@@ -113,7 +131,7 @@ def test_a_register_too_large_to_broadcast_gives_the_same_scorecard(spark, awkwa
 @pytest.mark.parametrize(
     "query, scans",
     [
-        (loads.log_quality_daily, 1),
+        (loads.log_quality_daily, 2),
         (loads.slice_cube, 1),
         (product.like_view_matching, 1),
         (product.report_metric_series, 1),

@@ -12,7 +12,7 @@ from feedgauge.experiments.buckets import bucket_table
 from feedgauge.experiments.effects import linearization_tests
 from feedgauge.experiments.heterogeneity import feature_interactions
 from feedgauge.experiments.units import Pair, assign_arms, with_linearized_likes, with_smoothed_ctr
-from feedgauge.operators.reshape import by_metric
+from feedgauge.primitives.reshape import by_metric
 from feedgauge.stats.distributions import box_summary, histogram
 from feedgauge.stats.false_discovery import adjust_all, adjust_small_families
 from feedgauge.stats.quantiles import exact_quantiles
