@@ -20,6 +20,7 @@ from feedgauge.queries import experiments, groups, loads, models, product, strea
 from feedgauge.session import session_builder
 from feedgauge.sources.exports import FEED_EXPORT, MESSAGE_EXPORT
 from feedgauge.sources.slice_table import SliceTable
+from feedgauge.sources.tables import store_by_day
 from feedgauge.sources.warehouse import CatalogWarehouse, ParquetWarehouse, Warehouse
 from feedgauge.stats import bootstrap, subsamples
 from feedgauge.streaming import daily
@@ -129,6 +130,12 @@ def _load_export(warehouse: Warehouse, options: Options) -> DataFrame:
     return stored.groupBy("reject_reason").count()
 
 
+def _partition_log(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Store a copy of a log by date, from which jobs read only the days they need."""
+    stored = store_by_day(warehouse.table(options.log), options.output)
+    return stored.groupBy("event_date").count().orderBy("event_date")
+
+
 def _merge_involvement(warehouse: Warehouse, options: Options) -> DataFrame:
     """Merge newly loaded events into the per-user involvement table."""
     actions = unified_actions(warehouse.feed(), warehouse.messages())
@@ -166,6 +173,7 @@ _PAIR = dict(type=_pair, required=True, metavar="CONTROL:TREATMENT")
 _OPTIONS = {
     "query": dict(choices=QUERIES, metavar="query", help=", ".join(QUERIES)),
     "export": dict(choices=EXPORTS),
+    "log": dict(choices=("feed_actions", "message_actions")),
     "stream": dict(choices=STREAMS),
     "--as-of": dict(_DAY, required=True, help="the morning of the run"),
     "--since": dict(_DAY, help="the first day to load"),
@@ -201,6 +209,7 @@ _JOBS: dict[Callable[[Warehouse, Options], DataFrame | None], str] = {
     _ab_report: "--first --last --groups --output --replicates --seed",
     _linearization_report: "--first --last --pairs --output",
     _load_export: "export --output --quarantine",
+    _partition_log: "log --output",
     _merge_involvement: "--loaded-since --output",
     _query: "query",
 }

@@ -33,6 +33,7 @@ def describe_users(feed: DataFrame, exposures: DataFrame, pair: Pair, period: Pe
         for part, rows in parts.items()
         for name, action in (("likes", is_like()), ("views", is_view()))
     }
+    # Sightings are reduced first, so a list holds each of the few features once at most.
     rollouts = (
         exposed_users(exposures, period.last)
         .where("exposed")

@@ -35,7 +35,8 @@ def load_export(
             read_table(spark, quarantine_folder, rejected.schema),
         )
 
-    known = stored().select("line_id")
+    first, last = (lines.agg(end("line_id")).scalar() for end in (F.min, F.max))
+    known = stored().select("line_id").where(F.col("line_id").between(first, last))
     side_by_side(
         spark,
         lambda: append_rows(accepted.join(known, "line_id", "anti"), log_folder),

@@ -50,7 +50,8 @@ class Warehouse(ABC):
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in it, with the columns of ``table``."""
-        reader = self.spark.readStream
+        # By default Spark passes over a file that was written a week before the newest one.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         stored = self._open(name).schema

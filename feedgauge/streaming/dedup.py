@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.primitives.spread import join_null_safe
+from feedgauge.period import on_days
+from feedgauge.primitives.spread import BROADCAST_ROWS, join_null_safe
 from feedgauge.sources import schemas, tables
 from feedgauge.sources.warehouse import Warehouse
 from feedgauge.streaming.run import StreamSettings, start
@@ -22,15 +26,32 @@ def follow_distinct_events(
     return start(feed, lambda batch, _: append_unseen(batch, path), settings)
 
 
-def append_unseen(feed: DataFrame, path: str) -> None:
+def append_unseen(feed: DataFrame, path: str, broadcast_rows: int = BROADCAST_ROWS) -> None:
     """Append the events that the log at ``path`` lacks.
 
     The log is its own memory: copies share their date, so only the stored days that the rows
     fall on are compared, however long ago they arrived. Repeating a call adds nothing.
     """
-    spark = feed.sparkSession
     events = feed.groupBy(*EVENT, "event_date").agg(F.min("loaded_at").alias("loaded_at"))
-    if tables.stored_days(spark, path):
-        stored = tables.read_partitions(spark, path, feed.schema, event_date=tables.days_of(feed))
-        events = join_null_safe(events, stored, EVENT, "anti")
+    if tables.stored_days(feed.sparkSession, path):
+        events = join_null_safe(events, _possible_copies(feed, path, broadcast_rows), EVENT, "anti")
     tables.append_rows(events, path)
+
+
+def _possible_copies(feed: DataFrame, path: str, broadcast_rows: int) -> DataFrame:
+    """The stored events that the new rows may repeat.
+
+    A few late rows must not send a whole stored day through a shuffle. As many of the days with
+    the fewest new rows as fit in one broadcast are therefore filtered while they are scanned.
+    """
+    days = feed.groupBy("event_date").count().orderBy("count").collect()
+    rows_so_far = accumulate(day["count"] for day in days)
+    quiet = {day.event_date for day, rows in zip(days, rows_so_far) if rows <= broadcast_rows}
+    busy = {day.event_date for day in days} - quiet
+
+    def stored(dates: set[date]) -> DataFrame:
+        return tables.read_partitions(feed.sparkSession, path, feed.schema, event_date=dates)
+
+    moments = feed.where(on_days(quiet)).select("user_id", "time")
+    nearby = stored(quiet).join(F.broadcast(moments), moments.columns, "semi")
+    return stored(busy).unionByName(nearby)

@@ -26,6 +26,7 @@ WEEK = "--first 2024-01-24 --last 2024-01-30"
         (f"ab-report {WEEK} --groups 1:2 --replicates 5 --output {{out}}", "bucket_welch"),
         (f"linearization-report {WEEK} --pairs 1:2 0:3 --output {{out}}", "p_fell"),
         ("load-export message_export --output {side} --quarantine {out}", "fields"),
+        ("partition-log feed_actions --output {out}", "2024-01-28"),
         ("merge-involvement --loaded-since 2024-01-30T09:00 --output {out}", "inserted"),
         ("query user_involvement", "superactive"),
     ],

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedgauge import ParquetWarehouse
+from feedgauge import ParquetWarehouse, Period
 from feedgauge.queries import streams_sql
 from feedgauge.sources.scratch import unique_name
 from feedgauge.sources.slice_table import SliceTable
@@ -115,6 +116,16 @@ def test_a_late_action_joins_two_sessions_and_leaves_other_days_alone(spark, tmp
     assert set(tmp_path.glob("output/event_date=2024-01-09/*")) == other_day
 
 
+def test_a_file_that_was_written_long_ago_still_counts(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, daily.follow_feed_kpis)
+    inbox.deliver(feed_actions=[act(1, "2024-01-01")])
+    inbox.catch_up()
+    delayed = tmp_path / "feed_actions.parquet" / "delayed.parquet"
+    write_rows(delayed, "feed_actions", [act(2, "2024-01-01")])
+    os.utime(delayed, (1e9, 1e9))
+    assert inbox.catch_up().first().dau == 2
+
+
 def test_sending_events_twice_adds_nothing(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, dedup.follow_distinct_events)
     events = [act(1, "2024-01-01", None, os=None), act(1, "2024-01-01", "", os=None)]
@@ -123,6 +134,15 @@ def test_sending_events_twice_adds_nothing(spark, tmp_path):
         assert inbox.catch_up().count() == 2
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_copies_are_found_on_busy_and_quiet_days(spark, awkward_folder, tmp_path, broadcast_rows):
+    feed = ParquetWarehouse(spark, awkward_folder).feed(Period.starting(date(2023, 4, 1), days=6))
+    dedup.append_unseen(feed.where("post_id < 5 OR os IS NULL"), str(tmp_path))
+    dedup.append_unseen(feed, str(tmp_path), broadcast_rows)
+    stored = spark.read.parquet(str(tmp_path))
+    assert_same_rows(stored.select(*dedup.EVENT), feed.select(*dedup.EVENT).distinct())
+
+
 def test_a_log_stored_by_date_can_be_followed(spark, tmp_path):
     for day in ("2024-01-01", "2024-01-02"):
         file = tmp_path / "feed_actions.parquet" / f"event_date={day}" / "part.parquet"
