@@ -14,7 +14,7 @@ from feedgauge.functions.hashing import hash_bucket
 from feedgauge.primitives.reshape import by_metric
 from feedgauge.stats.distributions import histogram
 from feedgauge.stats.ordering import with_positions
-from feedgauge.stats.quantiles import value_at
+from feedgauge.stats.quantiles import order_statistic
 from feedgauge.stats.rank_sum import mann_whitney_test
 from feedgauge.stats.t_tests import welch_test
 
@@ -38,7 +38,7 @@ def bucket_table(units: DataFrame, buckets: int = BUCKETS, id_type: str = "bigin
         .agg(
             *totals("users"),
             pooled_ctr().alias("bucket_ctr"),
-            value_at(F.floor(F.col("n") * 0.9)).alias("ctr9"),
+            order_statistic(0.9).alias("ctr9"),
         )
     )
 

@@ -27,10 +27,8 @@ class Pair(NamedTuple):
 
     def column(self) -> Column:
         """The pair as a struct of ``control_group`` and ``treatment_group``."""
-        return F.struct(
-            F.lit(self.control).alias("control_group"),
-            F.lit(self.treatment).alias("treatment_group"),
-        )
+        control, treatment = self
+        return F.expr(f"struct({control:d} AS control_group, {treatment:d} AS treatment_group)")
 
 
 def groups_of(pairs: Sequence[Pair]) -> list[int]:

@@ -138,5 +138,5 @@ def _both_services(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _cube_cell(kept: Sequence[str]) -> Column:
-    values = [F.when(F.lit(name in kept), F.col(name)).alias(name) for name in DIMENSIONS]
-    return F.struct(F.lit("+".join(kept) or "all").alias("dimensions"), *values)
+    values = ", ".join(name if name in kept else f"NULL AS {name}" for name in DIMENSIONS)
+    return F.expr(f"struct('{'+'.join(kept) or 'all'}' AS dimensions, {values})")

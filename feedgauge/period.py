@@ -37,14 +37,11 @@ class Period:
     def __contains__(self, day: date) -> bool:
         return (self.first or day) <= day <= (self.last or day)
 
-    def holds(self, column: str = "event_date") -> Column:
-        """A filter on a date column, in a form that Spark pushes down to the scan."""
-        inside = F.lit(True)
-        if self.first is not None:
-            inside &= F.col(column) >= day_literal(self.first)
-        if self.last is not None:
-            inside &= F.col(column) <= day_literal(self.last)
-        return inside
+    def holds(self) -> Column:
+        """A filter on ``event_date``, which prunes the partitions of a log stored by date."""
+        ends = {">=": self.first, "<=": self.last}
+        bounds = [f"event_date {sign} DATE '{day}'" for sign, day in ends.items() if day]
+        return F.expr(" AND ".join(bounds) or "true")
 
 
 ALL_TIME = Period()

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +10,16 @@ from pyspark.sql import functions as F
 from feedgauge.stats.ordering import magnitude_band, value_counts, with_banded_positions
 
 
-def value_at(position: Column) -> Column:
-    """An aggregate over rows with positions: the value at a zero-based position."""
-    return F.max(F.when(_covers(position), F.col("value")))
-
-
 def quantile(fraction: float) -> Column:
     """An aggregate over rows with positions: the linearly interpolated quantile."""
     position = _position(fraction)
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    return below + (above - below) * F.max(position - F.floor(position))
+    below, above = _value_at(f"floor({position})"), _value_at(f"ceil({position})")
+    return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position}))")
+
+
+def order_statistic(fraction: float) -> Column:
+    """An aggregate over rows with positions: the value at position floor(``fraction`` * n)."""
+    return F.expr(_value_at(f"floor(n * {fraction}D)"))
 
 
 def exact_quantiles(
@@ -29,12 +27,11 @@ def exact_quantiles(
 ) -> DataFrame:
     """``n`` and the named quantiles of ``value``, per group that has non-null values.
 
-    Counting by magnitude band shows which few bands hold the wanted positions, and only those
-    are sorted.
+    Counting by magnitude band shows which few bands hold the neighbours of the wanted positions,
+    and only those are sorted.
     """
-    positions = [_position(fraction) for fraction in fractions.values()]
-    neighbours = [whole(position) for position in positions for whole in (F.floor, F.ceil)]
-    wanted = reduce(operator.or_, map(_covers, neighbours))
+    positions = map(_position, fractions.values())
+    wanted = F.expr(" OR ".join(f"start - 1 < {at} AND {at} < start + weight" for at in positions))
     return (
         with_banded_positions(value_counts(rows, by), by, magnitude_band(F.col("value")), wanted)
         .groupBy(*by)
@@ -45,9 +42,9 @@ def exact_quantiles(
     )
 
 
-def _position(fraction: float) -> Column:
-    return (F.col("n") - 1) * float(fraction)
+def _position(fraction: float) -> str:
+    return f"(n - 1) * {fraction}D"
 
 
-def _covers(position: Column) -> Column:
-    return (F.col("start") <= position) & (position < F.col("start") + F.col("weight"))
+def _value_at(position: str) -> str:
+    return f"max(if(start <= {position} AND {position} < start + weight, value, NULL))"
