@@ -164,7 +164,11 @@ def _period(options: Options) -> Period:
 
 
 def _pair(text: str) -> Pair:
-    return Pair(*map(int, text.split(":")))
+    try:
+        control, treatment = map(int, text.split(":"))
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not two groups, such as 1:2") from None
+    return Pair(control, treatment)
 
 
 _DAY = dict(type=date.fromisoformat, metavar="YYYY-MM-DD")

@@ -69,17 +69,14 @@ class SliceTable:
 
     def _create(self, path: str | None) -> None:
         columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in SLICES)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet "
-            f"PARTITIONED BY (event_date) {'' if path is None else 'LOCATION :path'}",
-            {"name": self.name, "path": path},
-        )
-        if path is None:
-            return
-        if files.exists(self.spark, path):
-            self.spark.catalog.recoverPartitions(self.name)
-        else:
+        layout = "USING parquet PARTITIONED BY (event_date)"
+        if path is not None:
             files.make_folder(self.spark, path)
+            layout += " LOCATION :path"
+        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) {layout}"
+        self.spark.sql(statement, {"name": self.name, "path": path})
+        if path is not None and tables.stored_days(self.spark, path):
+            self.spark.catalog.recoverPartitions(self.name)
 
     def _checked_location(self) -> str:
         check_schema(self.name, self.spark.table(self.name).schema, SLICES)

@@ -17,6 +17,8 @@ from feedgauge.sources.schemas import SchemaError
 from feedgauge.sources.scratch import shared_folder, unique_name
 from feedgauge.sources.sql import MissingParameterError, run_sql
 from feedgauge.sources.warehouse import UnknownTableError
+from feedgauge.streaming.daily import follow_feed_kpis
+from feedgauge.streaming.run import StreamSettings
 from tests.compare import assert_same_rows
 from tests.rows import act, frame
 from tests.small_app import FEED, YESTERDAY
@@ -41,11 +43,15 @@ def test_a_log_stored_by_date_is_read_only_for_the_period(spark, warehouse_of, t
     assert len(yesterday.collect()) == 6
 
 
-def test_tables_can_come_from_the_catalog(spark, warehouse_of):
+def test_tables_can_come_from_the_catalog(spark, warehouse_of, tmp_path):
     feed, database = warehouse_of(feed_actions=FEED).feed(), unique_name("app")
     spark.sql(f"CREATE DATABASE {database}")
     feed.drop("event_date").write.saveAsTable(f"{database}.feed_actions")
-    assert_same_rows(CatalogWarehouse(spark, database).feed(), feed)
+    warehouse, output = CatalogWarehouse(spark, database), str(tmp_path / "kpis")
+    assert_same_rows(warehouse.feed(), feed)
+
+    follow_feed_kpis(warehouse, output, StreamSettings(str(tmp_path / "state"))).awaitTermination()
+    assert_same_rows(spark.read.parquet(output).select("dau"), [(1,), (1,), (3,)])
 
 
 def test_a_cluster_must_name_its_shared_folder():
