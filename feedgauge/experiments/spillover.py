@@ -9,6 +9,7 @@ from feedgauge.functions.arithmetic import totals
 from feedgauge.period import Period
 from feedgauge.primitives.as_of import nearest_mark
 from feedgauge.primitives.reshape import stack
+from feedgauge.primitives.spread import salt
 from feedgauge.sources.scratch import materialize
 
 
@@ -19,31 +20,39 @@ def group_traffic(feed: DataFrame, messages: DataFrame, period: Period) -> DataF
     and null if there is no such row yet.
     """
     sent = messages.where(period.holds() & F.col("receiver_id").isNotNull())
+    # A mass mailing has one sender and one time; ``part`` spreads it over the tasks of a join.
+    sent = sent.withColumn("part", salt("user_id", "receiver_id"))
     both_ends = F.explode(F.array("user_id", "receiver_id")).alias("user_id")
-    questions = sent.select(both_ends, "time", F.lit(True).alias("asks"))
-    # The joins below imply this filter. Stating it keeps their inputs alike, so they share a scan.
-    events = stack(questions, _sightings(feed, period)).where(F.col("user_id").isNotNull())
-    groups = (
-        nearest_mark(events, ["user_id"])
-        .groupBy("user_id", "time")
-        .agg(F.min("mark").alias("group"))
-    )
+    groups = _groups_at(sent.select(both_ends, "time", "part"), _sightings(feed, period))
 
     def group_of(user: str, name: str) -> DataFrame:
         return groups.withColumnsRenamed({"user_id": user, "group": name})
 
     all_of_sender = F.sum("messages").over(Window.partitionBy("sender_group"))
     return (
-        sent.groupBy("user_id", "receiver_id", "time")
+        sent.groupBy("user_id", "receiver_id", "time", "part")
         .agg(F.count("*").alias("messages"))
-        .join(group_of("user_id", "sender_group"), ["user_id", "time"])
-        .join(group_of("receiver_id", "receiver_group"), ["receiver_id", "time"])
+        .join(group_of("user_id", "sender_group"), ["user_id", "time", "part"])
+        .join(group_of("receiver_id", "receiver_group"), ["receiver_id", "time", "part"])
         .groupBy("sender_group", "receiver_group")
         .agg(*totals("messages"), F.count_distinct("user_id", "receiver_id").alias("user_pairs"))
         .withColumn("share", F.col("messages") / all_of_sender)
     )
 
 
+def _groups_at(moments: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each distinct user, time and part of ``moments`` with the user's ``group`` at that time."""
+    # The later joins imply this filter. Stating it keeps their inputs alike, so they share a scan.
+    known = F.col("user_id").isNotNull()
+    events = stack(moments.withColumn("asks", F.lit(True)), sightings).where(known)
+    return (
+        stack(nearest_mark(events, ["user_id"]), moments.where(known))
+        .groupBy("user_id", "time")
+        .agg(F.min("mark").alias("group"), F.collect_set("part").alias("part"))
+        .withColumn("part", F.explode("part"))
+    )
+
+
 def _sightings(feed: DataFrame, period: Period) -> DataFrame:
     """When users were seen in which group. Of earlier days, only a group's last time matters."""
     seen = feed.where(Period(last=period.last).holds() & F.col("exp_group").isNotNull())

@@ -88,7 +88,9 @@ def slot_tallies(
 
 def merge_slot_tallies(tallies: DataFrame) -> DataFrame:
     """One tally per slot, from the tallies of several batches of actions."""
-    return tallies.groupBy(*USER_DAY, "slot").agg(
+    # Partitioning by day and not by slot lets ``sessions_from_slots`` use the same shuffle.
+    by_user_day = tallies.repartition(*USER_DAY)
+    return by_user_day.groupBy(*USER_DAY, "slot").agg(
         *totals("actions"),
         F.min("first_second").alias("first_second"),
         F.max("last_second").alias("last_second"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedgauge.parallel import task_count
 
 BROADCAST_ROWS = 500_000
-BUSY_ROWS = 50_000
+BUSY_ROWS = 5_000
 SALTS = 256
 
 _MOST_BUSY_KEYS = 10_000

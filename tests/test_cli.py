@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
-from feedgauge.cli import main
+from feedgauge.cli import QUERIES, main
 from feedgauge.sources.scratch import unique_name
 from tests.small_app import LOGS
 
@@ -44,3 +47,8 @@ def test_a_source_is_required(capsys):
     with pytest.raises(SystemExit):
         main(["feed-report", "--as-of", "2024-01-31", "--output", "reports"])
     assert "--data --database" in capsys.readouterr().err
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(QUERIES)

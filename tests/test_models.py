@@ -18,10 +18,10 @@ from feedgauge.models.mixture import fit_two_rates
 from feedgauge.models.returning import predict_returns
 from feedgauge.models.smoothing import fit_smoothing
 from feedgauge.models.uplift import describe_users, estimate_uplift
-from feedgauge.queries import models
+from feedgauge.queries import models, models_sql
 from feedgauge.queries.defaults import LAST_WEEK, TEST_WEEK
 from feedgauge.queries.inputs import action_log, feed_log
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import act, frame, units
 
 
@@ -126,6 +126,11 @@ def test_clusters_are_about_as_tight_as_the_best_of_many_starts(spark, request,
     assert to_centres[np.arange(len(labels)), labels].sum() <= 1.1 * min(map(cost_from, range(30)))
 
 
+def test_clustered_users_carry_their_exact_usage(spark, awkward_folder):
+    clustered = models.usage_clusters(spark, awkward_folder)
+    assert_matches_sql(clustered.drop("cluster_id"), awkward_folder, models_sql.USER_USAGE)
+
+
 @pytest.mark.parametrize("views, clusters", [([5, 5, 5], [0, 0, 0]), ([90, 5, 5], [1, 0, 0])])
 def test_fewer_distinct_users_than_clusters(spark, views, clusters):
     columns = "user_id long, views long, likes long, messages long, active_days int"
@@ -179,6 +184,11 @@ def test_target_rows_do_not_change_the_ctr_forecast(spark, awkward_folder):
     assert first.toPandas().predicted_ctr.between(0, 1).all()
 
 
+def test_the_baseline_of_the_ctr_forecast_is_exact(spark, awkward_folder):
+    forecast = models.user_ctr_prediction(spark, awkward_folder)
+    assert_matches_sql(forecast.drop("predicted_ctr"), awkward_folder, models_sql.BASELINE_CTR)
+
+
 @pytest.mark.parametrize(
     "actions, known, new",
     [

@@ -14,11 +14,11 @@ from feedgauge import ParquetWarehouse, Period
 from feedgauge.experiments import split_checks
 from feedgauge.experiments.units import Pair, assign_arms
 from feedgauge.plans import analyses
-from feedgauge.queries import experiments, experiments_sql
-from feedgauge.queries.defaults import TEST_PAIRS, TEST_WEEK
+from feedgauge.queries import experiments, experiments_sql, shared_sql
+from feedgauge.queries.defaults import AA_WEEK, TEST_PAIRS, TEST_WEEK
 from feedgauge.stats.bootstrap import bootstrap_ctr, bootstrap_verdict
 from feedgauge.stats.subsamples import draw_subsamples
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, duck
 from tests.rows import act, frame, units
 
 PAIR = Pair(1, 2)
@@ -182,6 +182,27 @@ def test_linearization_histograms_hold_every_unit(spark, awkward_folder, tmp_pat
     )
 
 
+def test_aa_queries_draw_from_the_eligible_users_and_agree(spark, awkward_folder):
+    statement = f"SELECT exp_group, user_id, ctr FROM {shared_sql.units(AA_WEEK, 'IN (2, 3)')}"
+    ctrs = {(group, user): ctr for group, user, ctr in duck(awkward_folder, statement).fetchall()}
+    users = Counter(group for group, _ in ctrs)
+    viewers = Counter(group for (group, _), ctr in ctrs.items() if ctr is not None)
+    size = min(viewers.values()) // 2
+
+    drawn = experiments.user_subsamples(spark, awkward_folder).orderBy("exp_group", "replicate")
+    values = [[ctrs[row.exp_group, user] for user in row.user_ids] for row in drawn.collect()]
+    a, b = np.array(values).reshape(2, 10_000, size)
+    defined = (np.ptp(a, axis=1) > 0) | (np.ptp(b, axis=1) > 0)
+    a, b = a[defined], b[defined]
+    t = (a.mean(1) - b.mean(1)) / np.sqrt((a.var(1, ddof=1) + b.var(1, ddof=1)) / size)
+
+    tests = experiments.aa_replicate_pvalues(spark, awkward_folder).orderBy("replicate").toPandas()
+    assert (tests.t.notna() == defined).all() and np.allclose(tests.t.dropna(), t)
+    fpr = int((tests.p_value < 0.05).sum()) / 100
+    verdict = experiments.aa_split_report(spark, awkward_folder).first()
+    assert verdict[:6] == (users[2], users[3], viewers[2], viewers[3], size, fpr)
+
+
 def test_nothing_is_drawn_from_empty_tables(spark, empty_folder):
     assert_same_rows(experiments.aa_split_report(spark, empty_folder), [(0,) * 5 + (None,) * 4])
     assert experiments.user_subsamples(spark, empty_folder).isEmpty()
