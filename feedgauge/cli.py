@@ -17,10 +17,12 @@ from feedgauge.plans import analyses, morning, reports, slice_load
 from feedgauge.plans.export_load import load_export
 from feedgauge.plans.involvement_table import InvolvementTable
 from feedgauge.queries import experiments, groups, loads, models, product, streams
+from feedgauge.queries.scope import Scope
 from feedgauge.session import session_builder
 from feedgauge.sources.exports import FEED_EXPORT, MESSAGE_EXPORT
 from feedgauge.sources.slice_table import SliceTable
-from feedgauge.sources.tables import store_by_day
+from feedgauge.sources.sql import run_sql
+from feedgauge.sources.tables import read_table, store_by_day
 from feedgauge.sources.warehouse import CatalogWarehouse, ParquetWarehouse, Warehouse
 from feedgauge.stats import bootstrap, subsamples
 from feedgauge.streaming import daily
@@ -104,22 +106,23 @@ def _app_report(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _aa_report(warehouse: Warehouse, options: Options) -> DataFrame:
     """Check the user split on two untreated groups."""
-    period, draws = _period(options), (options.sample_size, options.subsamples, options.seed)
-    stored = analyses.write_aa_report(warehouse, period, options.groups, options.output, *draws)
+    subject = (warehouse, options.period, options.groups, options.output)
+    draws = (options.sample_size, options.subsamples, options.seed)
+    stored = analyses.write_aa_report(*subject, *draws)
     return stored["aa_verdict"]
 
 
 def _ab_report(warehouse: Warehouse, options: Options) -> DataFrame:
     """Compare the CTR of control and treatment by six methods."""
-    period, draws = _period(options), (options.replicates, options.seed)
-    stored = analyses.write_ab_report(warehouse, period, options.groups, options.output, *draws)
+    subject = (warehouse, options.period, options.groups, options.output)
+    stored = analyses.write_ab_report(*subject, options.replicates, options.seed)
     return stored["ab_scorecard"]
 
 
 def _linearization_report(warehouse: Warehouse, options: Options) -> DataFrame:
     """Test raw CTR and linearized likes for pairs of groups."""
-    period = _period(options)
-    stored = analyses.write_linearization_report(warehouse, period, options.pairs, options.output)
+    subject = (warehouse, options.period, options.pairs, options.output)
+    stored = analyses.write_linearization_report(*subject)
     return stored["linearization_tests"]
 
 
@@ -144,11 +147,29 @@ def _merge_involvement(warehouse: Warehouse, options: Options) -> DataFrame:
     return merged.groupBy("change_type").count()
 
 
+def _sql(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Run a Spark SQL statement with named parameters."""
+    result = run_sql(warehouse, options.statement, dict(options.tables), dict(options.values))
+    return _saved(result, options)
+
+
 def _query(warehouse: Warehouse, options: Options) -> DataFrame:
     """Run one of the ready-made queries."""
     if options.data is None:
         raise SystemExit("the ready-made queries read a folder; pass --data")
-    return QUERIES[options.query](warehouse.spark, options.data)
+    query, arguments = QUERIES[options.query], [warehouse.spark, options.data]
+    if options.scope:
+        if "scope" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.query} covers all days and groups, and takes no --scope")
+        arguments.append(Scope(**dict(options.scope)))
+    return _saved(query(*arguments), options)
+
+
+def _saved(result: DataFrame, options: Options) -> DataFrame:
+    if options.save is None:
+        return result
+    result.write.parquet(options.save)
+    return read_table(result.sparkSession, options.save, result.schema)
 
 
 def _slice_table(warehouse: Warehouse, options: Options) -> SliceTable:
@@ -159,8 +180,12 @@ def _stream_settings(options: Options) -> StreamSettings:
     return StreamSettings(options.state, options.interval, options.files_per_batch)
 
 
-def _period(options: Options) -> Period:
-    return Period(options.first, options.last)
+def _period(text: str) -> Period:
+    try:
+        first, last = map(date.fromisoformat, text.split(":"))
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not two dates joined by a colon") from None
+    return Period(first, last)
 
 
 def _pair(text: str) -> Pair:
@@ -171,18 +196,47 @@ def _pair(text: str) -> Pair:
     return Pair(control, treatment)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, sign, value = text.partition("=")
+    if not sign:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form name=value")
+    return name, value
+
+
+_SCOPE_FIELDS = {
+    "as_of": date.fromisoformat,
+    "aa_period": _period,
+    "aa_pair": _pair,
+    "test_period": _period,
+    "pair": _pair,
+    "pairs": lambda text: [_pair(part) for part in text.split(",")],
+}
+
+
+def _scope_field(text: str) -> tuple[str, object]:
+    name, value = _assignment(text)
+    if name not in _SCOPE_FIELDS:
+        raise argparse.ArgumentTypeError(f"{name!r} is none of {', '.join(_SCOPE_FIELDS)}")
+    return name, _SCOPE_FIELDS[name](value)
+
+
+_NAMED = dict(type=_assignment, nargs="+", default=(), metavar="NAME=VALUE")
 _DAY = dict(type=date.fromisoformat, metavar="YYYY-MM-DD")
 _PAIR = dict(type=_pair, required=True, metavar="CONTROL:TREATMENT")
 
 _OPTIONS = {
     "query": dict(choices=QUERIES, metavar="query", help=", ".join(QUERIES)),
+    "statement": dict(help="the SQL text"),
     "export": dict(choices=EXPORTS),
     "log": dict(choices=("feed_actions", "message_actions")),
     "stream": dict(choices=STREAMS),
     "--as-of": dict(_DAY, required=True, help="the morning of the run"),
     "--since": dict(_DAY, help="the first day to load"),
-    "--first": dict(_DAY, required=True),
-    "--last": dict(_DAY, required=True),
+    "--period": dict(type=_period, required=True, metavar="FIRST_DAY:LAST_DAY"),
+    "--scope": dict(_NAMED, type=_scope_field, help=", ".join(_SCOPE_FIELDS)),
+    "--tables": dict(_NAMED, help="parameters that name tables"),
+    "--values": dict(_NAMED, help="all other parameters"),
+    "--save": dict(help="a new folder to store the whole result in"),
     "--loaded-since": dict(type=datetime.fromisoformat, default=datetime.min, metavar="TIME"),
     "--output": dict(required=True, help="the folder to store results in"),
     "--quarantine": dict(required=True, help="the folder for invalid lines"),
@@ -209,13 +263,14 @@ _JOBS: dict[Callable[[Warehouse, Options], DataFrame | None], str] = {
     _follow: "stream --output --state --interval --files-per-batch",
     _feed_report: "--as-of --output",
     _app_report: "--as-of --output",
-    _aa_report: "--first --last --groups --output --sample-size --subsamples --seed",
-    _ab_report: "--first --last --groups --output --replicates --seed",
-    _linearization_report: "--first --last --pairs --output",
+    _aa_report: "--period --groups --output --sample-size --subsamples --seed",
+    _ab_report: "--period --groups --output --replicates --seed",
+    _linearization_report: "--period --pairs --output",
     _load_export: "export --output --quarantine",
     _partition_log: "log --output",
     _merge_involvement: "--loaded-since --output",
-    _query: "query",
+    _sql: "statement --tables --values --save",
+    _query: "query --scope --save",
 }
 
 

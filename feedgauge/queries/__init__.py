@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes a session and a folder of tables, and returns a DataFrame.
 
-They run the library's jobs and operators with the dates and groups in ``defaults``. Those that
-store something do so in a new folder under ``spark.checkpoint.dir`` and return what they read
-back. Beside each module, a ``_sql`` module states its results in plain DuckDB SQL for the tests.
+Where dates or groups matter, an optional ``Scope`` names them. Queries that store something do so
+in a new folder under ``spark.checkpoint.dir`` and return what they read back. Beside each module,
+a ``_sql`` module states its results in plain DuckDB SQL for the tests.
 """

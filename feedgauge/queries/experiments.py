@@ -8,129 +8,132 @@ from feedgauge.experiments import buckets, effects, heterogeneity, spillover, sp
 from feedgauge.experiments.registry import Registry, unit_days
 from feedgauge.experiments.units import assign_arms, groups_of, unit_table
 from feedgauge.plans import analyses
-from feedgauge.queries.defaults import AA_PAIR, AA_WEEK, TEST_PAIR, TEST_PAIRS, TEST_WEEK
 from feedgauge.queries.inputs import action_log, both_logs, feed_log, units_of_all_groups
+from feedgauge.queries.scope import USUAL, Scope
 from feedgauge.sources.scratch import new_folder
 from feedgauge.sources.warehouse import ParquetWarehouse
 from feedgauge.stats.bootstrap import bootstrap_ctr
 from feedgauge.stats.subsamples import Subsamples
 
 
-def aa_split_report(spark: SparkSession, folder: str) -> DataFrame:
+def aa_split_report(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """How often subsamples of two untreated groups differ, and whether to trust the split."""
     warehouse, output = ParquetWarehouse(spark, folder), new_folder(spark, "aa_report")
-    return analyses.write_aa_report(warehouse, AA_WEEK, AA_PAIR, output)["aa_verdict"]
+    return analyses.write_aa_report(warehouse, scope.aa_period, scope.aa_pair, output)["aa_verdict"]
 
 
-def segment_users(spark: SparkSession, folder: str) -> DataFrame:
+def segment_users(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Distinct users of each A/A group per country, OS, source and gender."""
-    return split_checks.segment_sizes(feed_log(spark, folder, AA_WEEK), AA_PAIR)
+    return split_checks.segment_sizes(feed_log(spark, folder, scope.aa_period), scope.aa_pair)
 
 
-def segment_balance(spark: SparkSession, folder: str) -> DataFrame:
+def segment_balance(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Whether the A/A groups have like numbers of users per country, OS, source and gender."""
-    return split_checks.compare_segment_sizes(segment_users(spark, folder), AA_PAIR)
+    return split_checks.compare_segment_sizes(segment_users(spark, folder, scope), scope.aa_pair)
 
 
-def aa_group_pair_tests(spark: SparkSession, folder: str) -> DataFrame:
+def aa_group_pair_tests(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Student's test of user CTR between every two groups in the A/A week."""
-    return split_checks.compare_all_groups(units_of_all_groups(spark, folder, AA_WEEK))
+    return split_checks.compare_all_groups(units_of_all_groups(spark, folder, scope.aa_period))
 
 
-def user_subsamples(spark: SparkSession, folder: str) -> DataFrame:
+def user_subsamples(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """10,000 repeatable subsamples of the users of each A/A group."""
-    return split_checks.list_subsamples(_aa_subsamples(spark, folder))
+    return split_checks.list_subsamples(_aa_subsamples(spark, folder, scope))
 
 
-def aa_replicate_pvalues(spark: SparkSession, folder: str) -> DataFrame:
+def aa_replicate_pvalues(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The 10,000 A/A subsample tests, with raw and adjusted p-values."""
-    return split_checks.replicate_tests(_aa_subsamples(spark, folder))
+    return split_checks.replicate_tests(_aa_subsamples(spark, folder, scope))
 
 
-def minimum_detectable_effect(spark: SparkSession, folder: str) -> DataFrame:
+def minimum_detectable_effect(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """From the A/A week, the smallest changes that a test of one to seven days could detect."""
-    return split_checks.detectable_effects(feed_log(spark, folder), AA_PAIR, AA_WEEK)
+    return split_checks.detectable_effects(feed_log(spark, folder), scope.aa_pair, scope.aa_period)
 
 
-def ab_ctr_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def ab_ctr_scorecard(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The CTR of control and treatment, compared by six methods."""
     warehouse, output = ParquetWarehouse(spark, folder), new_folder(spark, "ab_report")
-    return analyses.write_ab_report(warehouse, TEST_WEEK, TEST_PAIR, output)["ab_scorecard"]
+    stored = analyses.write_ab_report(warehouse, scope.test_period, scope.pair, output)
+    return stored["ab_scorecard"]
 
 
-def linearization_report(spark: SparkSession, folder: str) -> DataFrame:
+def linearization_report(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """For both pairs of groups, whether linearized likes give a lower p-value than raw CTR."""
     warehouse, output = ParquetWarehouse(spark, folder), new_folder(spark, "linearization")
-    stored = analyses.write_linearization_report(warehouse, TEST_WEEK, TEST_PAIRS, output)
+    stored = analyses.write_linearization_report(warehouse, scope.test_period, scope.pairs, output)
     return stored["linearization_tests"]
 
 
-def rank_sum_tests(spark: SparkSession, folder: str) -> DataFrame:
+def rank_sum_tests(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Mann-Whitney tests of user CTR, likes and views for both pairs of groups."""
-    return effects.rank_tests(_paired_units(spark, folder), TEST_PAIRS)
+    return effects.rank_tests(_paired_units(spark, folder, scope), scope.pairs)
 
 
-def bucket_tests(spark: SparkSession, folder: str) -> DataFrame:
+def bucket_tests(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Welch and Mann-Whitney tests of the hash buckets' CTR and 0.9 quantile."""
-    units = unit_table(feed_log(spark, folder, TEST_WEEK), TEST_PAIR)
-    return buckets.compare_buckets(buckets.bucket_table(units), TEST_PAIR)
+    units = unit_table(feed_log(spark, folder, scope.test_period), scope.pair)
+    return buckets.compare_buckets(buckets.bucket_table(units), scope.pair)
 
 
-def poisson_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+def poisson_bootstrap(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """2,000 bootstrap replicates of the global CTR of control and treatment."""
-    units = unit_table(feed_log(spark, folder, TEST_WEEK), TEST_PAIR)
-    return bootstrap_ctr(assign_arms(units, [TEST_PAIR]))
+    units = unit_table(feed_log(spark, folder, scope.test_period), scope.pair)
+    return bootstrap_ctr(assign_arms(units, [scope.pair]))
 
 
-def global_ctr_interval(spark: SparkSession, folder: str) -> DataFrame:
+def global_ctr_interval(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """An interval and a test for the change in global CTR that need no resampling."""
-    return effects.pooled_ctr_intervals(_paired_units(spark, folder), TEST_PAIRS)
+    return effects.pooled_ctr_intervals(_paired_units(spark, folder, scope), scope.pairs)
 
 
-def pre_period_adjusted_test(spark: SparkSession, folder: str) -> DataFrame:
+def pre_period_adjusted_test(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The A/B tests, sharpened by each user's CTR in the A/A week."""
     feed = feed_log(spark, folder)
-    units = unit_table(feed.where(TEST_WEEK.holds()), groups_of(TEST_PAIRS))
-    return effects.pre_period_tests(units, feed.where(AA_WEEK.holds()), TEST_PAIRS)
+    units = unit_table(feed.where(scope.test_period.holds()), groups_of(scope.pairs))
+    return effects.pre_period_tests(units, feed.where(scope.aa_period.holds()), scope.pairs)
 
 
-def cumulative_daily_test(spark: SparkSession, folder: str) -> DataFrame:
+def cumulative_daily_test(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """How the result on CTR and linearized likes developed over the test week."""
-    return effects.day_by_day_tests(feed_log(spark, folder), TEST_PAIR, TEST_WEEK)
+    return effects.day_by_day_tests(feed_log(spark, folder), scope.pair, scope.test_period)
 
 
-def sequential_stopping_test(spark: SparkSession, folder: str) -> DataFrame:
+def sequential_stopping_test(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """On which day the experiment could have been stopped without inflating its error rate."""
-    return effects.with_stopping_rule(cumulative_daily_test(spark, folder), TEST_WEEK)
+    looks = cumulative_daily_test(spark, folder, scope)
+    return effects.with_stopping_rule(looks, scope.test_period)
 
 
-def guardrail_metric_tests(spark: SparkSession, folder: str) -> DataFrame:
+def guardrail_metric_tests(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Whether the feed treatment moved active days, sessions, time in product or messages."""
-    return effects.guardrail_tests(action_log(spark, folder, TEST_WEEK), TEST_PAIR)
+    return effects.guardrail_tests(action_log(spark, folder, scope.test_period), scope.pair)
 
 
-def segment_welch_tests(spark: SparkSession, folder: str) -> DataFrame:
+def segment_welch_tests(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The treatment's effect on CTR within every OS, source, country, gender and age."""
-    return heterogeneity.segment_tests(feed_log(spark, folder, TEST_WEEK), TEST_PAIR)
+    return heterogeneity.segment_tests(feed_log(spark, folder, scope.test_period), scope.pair)
 
 
-def ctr_quantile_shift(spark: SparkSession, folder: str) -> DataFrame:
+def ctr_quantile_shift(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """How each treatment moved the deciles of user CTR, which shows effects that cancel out."""
     deciles = range(10, 100, 10)
-    return heterogeneity.quantile_shifts(_paired_units(spark, folder), TEST_PAIRS, deciles)
+    return heterogeneity.quantile_shifts(_paired_units(spark, folder, scope), scope.pairs, deciles)
 
 
-def feature_interaction_tests(spark: SparkSession, folder: str) -> DataFrame:
+def feature_interaction_tests(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Whether a parallel rollout explains why the treatment helps some users and harms others."""
     warehouse = ParquetWarehouse(spark, folder)
-    units = unit_table(warehouse.feed(TEST_WEEK), TEST_PAIR)
-    exposed = heterogeneity.exposed_users(warehouse.table("feature_exposures"), TEST_WEEK.last)
-    return heterogeneity.feature_interactions(units, exposed, TEST_PAIR)
+    units = unit_table(warehouse.feed(scope.test_period), scope.pair)
+    exposures = warehouse.table("feature_exposures")
+    exposed = heterogeneity.exposed_users(exposures, scope.test_period.last)
+    return heterogeneity.feature_interactions(units, exposed, scope.pair)
 
 
-def cross_group_messages(spark: SparkSession, folder: str) -> DataFrame:
+def cross_group_messages(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """How much the experiment groups talk to each other in the test week."""
-    return spillover.group_traffic(*both_logs(spark, folder), TEST_WEEK)
+    return spillover.group_traffic(*both_logs(spark, folder), scope.test_period)
 
 
 def registry_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,10 +148,10 @@ def sample_ratio_check(spark: SparkSession, folder: str) -> DataFrame:
     return Registry(warehouse.table("experiments")).sample_ratios(unit_days(warehouse.feed()))
 
 
-def _paired_units(spark: SparkSession, folder: str) -> DataFrame:
-    return unit_table(feed_log(spark, folder, TEST_WEEK), groups_of(TEST_PAIRS))
+def _paired_units(spark: SparkSession, folder: str, scope: Scope) -> DataFrame:
+    return unit_table(feed_log(spark, folder, scope.test_period), groups_of(scope.pairs))
 
 
-def _aa_subsamples(spark: SparkSession, folder: str) -> Subsamples:
-    units = unit_table(feed_log(spark, folder, AA_WEEK), AA_PAIR)
-    return split_checks.subsample_viewers(units, AA_PAIR)
+def _aa_subsamples(spark: SparkSession, folder: str, scope: Scope) -> Subsamples:
+    units = unit_table(feed_log(spark, folder, scope.aa_period), scope.aa_pair)
+    return split_checks.subsample_viewers(units, scope.aa_pair)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from feedgauge.period import Period
-from feedgauge.queries.defaults import AA_WEEK, TEST_WEEK
 from feedgauge.queries.groups_sql import BUCKETS, SMOOTHED_UNITS, TESTED_UNITS
 from feedgauge.queries.shared_sql import (
+    AA_WEEK,
     FEED,
     GAPS,
     LIKES_VIEWS_CTR,
     MESSAGES,
     T_P_VALUE,
+    TEST_WEEK,
     benjamini_hochberg,
     mann_whitney,
     per_dimension,

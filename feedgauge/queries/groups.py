@@ -15,80 +15,82 @@ from feedgauge.experiments.units import (
     with_smoothed_ctr,
 )
 from feedgauge.primitives.reshape import by_metric
-from feedgauge.queries.defaults import TEST_PAIR, TEST_PAIRS, TEST_WEEK
 from feedgauge.queries.inputs import feed_log, units_of_all_groups
+from feedgauge.queries.scope import USUAL, Scope
 from feedgauge.sources.scratch import materialize
 from feedgauge.stats.distributions import histogram
 
 ATTRIBUTES = ("gender", "age", "country", "os", "source")
 
 
-def user_ctr(spark: SparkSession, folder: str) -> DataFrame:
+def user_ctr(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Likes, views and CTR per group and user in the test week."""
-    return unit_table(feed_log(spark, folder, TEST_WEEK))
+    return unit_table(feed_log(spark, folder, scope.test_period))
 
 
-def user_ctr_by_attributes(spark: SparkSession, folder: str) -> DataFrame:
+def user_ctr_by_attributes(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The tested pair's user CTR with gender, age, country, OS and source attached."""
-    return unit_table(feed_log(spark, folder, TEST_WEEK), TEST_PAIR, ATTRIBUTES)
+    return unit_table(feed_log(spark, folder, scope.test_period), scope.pair, ATTRIBUTES)
 
 
-def user_ctr_first_rows(spark: SparkSession, folder: str) -> DataFrame:
+def user_ctr_first_rows(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The test week's five heaviest viewers, where automated accounts show up."""
-    return describe.heaviest_viewers(units_of_all_groups(spark, folder, TEST_WEEK))
+    return describe.heaviest_viewers(units_of_all_groups(spark, folder, scope.test_period))
 
 
-def group_ctr_summary(spark: SparkSession, folder: str) -> DataFrame:
+def group_ctr_summary(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Size, mean and median user CTR, and global CTR of each group in the test week."""
-    return describe.group_summary(materialize(units_of_all_groups(spark, folder, TEST_WEEK)))
+    units = units_of_all_groups(spark, folder, scope.test_period)
+    return describe.group_summary(materialize(units))
 
 
-def bucket_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def bucket_metrics(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Pooled CTR and the 0.9 quantile of user CTR in each of a group's 50 hash buckets."""
-    return bucket_table(_tested_units(spark, folder))
+    return bucket_table(_tested_units(spark, folder, scope))
 
 
-def bucket_ctr_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def bucket_ctr_histogram(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The 40-bin histogram of bucket CTR, to see whether bucketing made CTR bell-shaped."""
-    return bucket_histogram(materialize(bucket_metrics(spark, folder)))
+    return bucket_histogram(materialize(bucket_metrics(spark, folder, scope)))
 
 
-def smoothed_ctr(spark: SparkSession, folder: str) -> DataFrame:
+def smoothed_ctr(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Each user's CTR pulled toward their own group's, so that few views add less noise."""
-    return with_smoothed_ctr(_tested_units(spark, folder), TEST_PAIR)
+    return with_smoothed_ctr(_tested_units(spark, folder, scope), scope.pair)
 
 
-def linearized_likes(spark: SparkSession, folder: str) -> DataFrame:
+def linearized_likes(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Each user's likes above or below what the control group's CTR predicts."""
-    units = unit_table(feed_log(spark, folder, TEST_WEEK), groups_of(TEST_PAIRS))
-    return with_linearized_likes(assign_arms(units, TEST_PAIRS)).select(
+    units = unit_table(feed_log(spark, folder, scope.test_period), groups_of(scope.pairs))
+    return with_linearized_likes(assign_arms(units, scope.pairs)).select(
         *UNIT, "pair.control_group", "likes", "views", "control_ctr", "lin_likes"
     )
 
 
-def user_metric_histograms(spark: SparkSession, folder: str) -> DataFrame:
+def user_metric_histograms(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Histograms of CTR, likes, views and linearized likes, on bins that both groups share."""
-    arms = assign_arms(_tested_units(spark, folder), [TEST_PAIR])
+    arms = assign_arms(_tested_units(spark, folder, scope), [scope.pair])
     units = materialize(with_linearized_likes(arms))
     values = by_metric(units, ["ctr", "likes", "views", "lin_likes"])
     return histogram(values, "users", panels=["metric"], series=["exp_group"])
 
 
-def segment_ctr_histograms(spark: SparkSession, folder: str) -> DataFrame:
+def segment_ctr_histograms(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Histograms of the treatment group's CTR by OS, source, country and gender."""
-    units = unit_table(feed_log(spark, folder, TEST_WEEK), [TEST_PAIR.treatment], ATTRIBUTES)
+    feed = feed_log(spark, folder, scope.test_period)
+    units = unit_table(feed, [scope.pair.treatment], ATTRIBUTES)
     return describe.segment_histograms(materialize(units), ["os", "source", "country", "gender"])
 
 
-def ctr_box_summary(spark: SparkSession, folder: str) -> DataFrame:
+def ctr_box_summary(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Quartiles, whiskers and outliers of raw and smoothed CTR in control and treatment."""
-    return describe.ctr_boxes(materialize(_tested_units(spark, folder)), TEST_PAIR)
+    return describe.ctr_boxes(materialize(_tested_units(spark, folder, scope)), scope.pair)
 
 
-def likes_views_density(spark: SparkSession, folder: str) -> DataFrame:
+def likes_views_density(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The likes-against-views scatter of control and treatment, as users per point."""
-    return describe.likes_views_points(_tested_units(spark, folder))
+    return describe.likes_views_points(_tested_units(spark, folder, scope))
 
 
-def _tested_units(spark: SparkSession, folder: str) -> DataFrame:
-    return unit_table(feed_log(spark, folder, TEST_WEEK), TEST_PAIR)
+def _tested_units(spark: SparkSession, folder: str, scope: Scope) -> DataFrame:
+    return unit_table(feed_log(spark, folder, scope.test_period), scope.pair)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from feedgauge.queries.defaults import TEST_WEEK
-from feedgauge.queries.shared_sql import per_dimension, per_metric, units
+from feedgauge.queries.shared_sql import TEST_WEEK, per_dimension, per_metric, units
 
 TESTED_UNITS = units(TEST_WEEK, "IN (1, 2)")
 

@@ -9,8 +9,8 @@ from feedgauge.operators import messenger, quality, slices
 from feedgauge.plans import morning, slice_load
 from feedgauge.plans.export_load import load_export
 from feedgauge.plans.involvement_table import InvolvementTable
-from feedgauge.queries.defaults import AA_PAIR, AA_WEEK, AS_OF, LAST_WEEK, YESTERDAY
 from feedgauge.queries.inputs import action_log, both_logs, feed_log, message_log, new_slice_table
+from feedgauge.queries.scope import USUAL, Scope
 from feedgauge.sources.exports import FEED_EXPORT, MESSAGE_EXPORT, ExportFormat
 from feedgauge.sources.scratch import new_folder, unique_name
 from feedgauge.sources.sql import run_sql
@@ -27,29 +27,29 @@ USERS_BY_COUNTRY = """
 """
 
 
-def daily_slice_etl(spark: SparkSession, folder: str) -> DataFrame:
+def daily_slice_etl(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The daily load: yesterday's six counters by gender, OS and age, as stored."""
-    return slice_load.load_day(ParquetWarehouse(spark, folder), AS_OF, new_slice_table(spark))
+    return slice_load.load_day(ParquetWarehouse(spark, folder), scope.as_of, new_slice_table(spark))
 
 
-def slice_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def slice_history_backfill(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The slice table after a backfill of every closed day."""
-    return slice_load.backfill(ParquetWarehouse(spark, folder), AS_OF, new_slice_table(spark))
+    return slice_load.backfill(ParquetWarehouse(spark, folder), scope.as_of, new_slice_table(spark))
 
 
-def slice_late_repair(spark: SparkSession, folder: str) -> DataFrame:
+def slice_late_repair(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The slices that late events add to, or change in, what each morning's load stored."""
     warehouse, table = ParquetWarehouse(spark, folder), new_slice_table(spark)
-    slice_load.load_as_first_seen(warehouse, AS_OF, table)
-    return slice_load.repair_late_days(warehouse, AS_OF, table)
+    slice_load.load_as_first_seen(warehouse, scope.as_of, table)
+    return slice_load.repair_late_days(warehouse, scope.as_of, table)
 
 
-def morning_run_resume(spark: SparkSession, folder: str) -> DataFrame:
+def morning_run_resume(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """What is stored when a morning run stops after the slices and is then started again."""
     warehouse = ParquetWarehouse(spark, folder)
     output, table = new_folder(spark, "morning"), unique_name("slices")
-    morning.run_morning(warehouse, AS_OF, output, table, jobs=["slices"])
-    morning.run_morning(warehouse, AS_OF, output, table)
+    morning.run_morning(warehouse, scope.as_of, output, table, jobs=["slices"])
+    morning.run_morning(warehouse, scope.as_of, output, table)
     return morning.stored_outputs(spark, output)
 
 
@@ -68,9 +68,9 @@ def user_day_table(spark: SparkSession, folder: str) -> DataFrame:
     return store_by_day(slices.user_days(*both_logs(spark, folder)), new_folder(spark, "user_days"))
 
 
-def slice_cube(spark: SparkSession, folder: str) -> DataFrame:
+def slice_cube(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Last week's users and counters for every combination of gender, OS and age."""
-    return slices.attribute_cube(*both_logs(spark, folder, LAST_WEEK))
+    return slices.attribute_cube(*both_logs(spark, folder, scope.last_week))
 
 
 def unified_action_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,10 +82,10 @@ def unified_action_log(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def involvement_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def involvement_upsert(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The involvement table after merging in everything that was loaded since yesterday began."""
     actions = action_log(spark, folder)
-    is_new = loaded_since(YESTERDAY.first)
+    is_new = loaded_since(scope.yesterday.first)
     table = InvolvementTable(spark, new_folder(spark, "involvement"))
     table.merge(actions.where(~is_new))
     return table.merge(actions.where(is_new))
@@ -101,12 +101,12 @@ def message_export_load(spark: SparkSession, folder: str) -> DataFrame:
     return _load_export(spark, folder, "message_export", MESSAGE_EXPORT)
 
 
-def parameterized_sql_extract(spark: SparkSession, folder: str) -> DataFrame:
+def parameterized_sql_extract(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """An analyst's statement with bound parameters: the A/A groups by country, less one country."""
     values = {
-        "first_day": AA_WEEK.first,
-        "last_day": AA_WEEK.last,
-        "groups": list(AA_PAIR),
+        "first_day": scope.aa_period.first,
+        "last_day": scope.aa_period.last,
+        "groups": list(scope.aa_pair),
         "left_out": "Isle d'Orvane",
     }
     warehouse = ParquetWarehouse(spark, folder)

@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
-from feedgauge.queries.defaults import AA_WEEK, AS_OF, LAST_WEEK, YESTERDAY
-from feedgauge.queries.shared_sql import ACTIONS, FEED, MESSAGES, per_dimension, within
+from feedgauge.queries.shared_sql import (
+    AA_WEEK,
+    ACTIONS,
+    AS_OF,
+    FEED,
+    LAST_WEEK,
+    MESSAGES,
+    YESTERDAY,
+    per_dimension,
+    within,
+)
 
 _COUNTERS = ("views", "likes", "messages_received", "messages_sent", "users_received", "users_sent")
 _SUMS = ", ".join(f"sum({name})::BIGINT AS {name}" for name in _COUNTERS)

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.models import clusters, ctr_forecast, mixture, returning, smoothing, uplift
 from feedgauge.period import Period
-from feedgauge.queries.defaults import LAST_WEEK, TEST_PAIR, TEST_WEEK
 from feedgauge.queries.inputs import action_log, units_of_all_groups
+from feedgauge.queries.scope import USUAL, Scope
 from feedgauge.sources.warehouse import ParquetWarehouse
 
 
-def ctr_mixture_fit(spark: SparkSession, folder: str) -> DataFrame:
+def ctr_mixture_fit(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Two like rates per group, to show whether a treatment splits its users in two."""
-    return mixture.fit_two_rates(units_of_all_groups(spark, folder, TEST_WEEK))
+    return mixture.fit_two_rates(units_of_all_groups(spark, folder, scope.test_period))
 
 
-def smoothing_prior_fit(spark: SparkSession, folder: str) -> DataFrame:
+def smoothing_prior_fit(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The smoothing strength that fits each group best, beside the fixed value 5."""
-    fitted = smoothing.fit_smoothing(units_of_all_groups(spark, folder, TEST_WEEK), usual=5)
+    fitted = smoothing.fit_smoothing(units_of_all_groups(spark, folder, scope.test_period), usual=5)
     return fitted.withColumnRenamed("usual_score", "score_at_5")
 
 
@@ -27,29 +27,29 @@ def usage_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.cluster_users(clusters.user_usage(action_log(spark, folder)))
 
 
-def return_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def return_prediction(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """How likely each user of the test week was to come back in the week after it."""
-    return returning.predict_returns(action_log(spark, folder), LAST_WEEK.first)
+    return returning.predict_returns(action_log(spark, folder), scope.last_week.first)
 
 
-def user_ctr_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def user_ctr_prediction(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Each of last week's viewers with the CTR that was to be expected from earlier history."""
     warehouse = ParquetWarehouse(spark, folder)
-    history = warehouse.feed(Period.before(LAST_WEEK.first))
-    return ctr_forecast.forecast_ctr(history, warehouse.feed(LAST_WEEK))
+    history = warehouse.feed(Period.before(scope.last_week.first))
+    return ctr_forecast.forecast_ctr(history, warehouse.feed(scope.last_week))
 
 
-def treatment_effect_model(spark: SparkSession, folder: str) -> DataFrame:
+def treatment_effect_model(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """How the tested ranking would change each user's CTR, and who should get it."""
-    return uplift.estimate_uplift(_described_users(spark, folder))
+    return uplift.estimate_uplift(_described_users(spark, folder, scope))
 
 
-def treatment_effect_check(spark: SparkSession, folder: str) -> DataFrame:
+def treatment_effect_check(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Whether the predicted effects come true for users that the model did not learn from."""
-    return uplift.check_uplift(_described_users(spark, folder))
+    return uplift.check_uplift(_described_users(spark, folder, scope))
 
 
-def _described_users(spark: SparkSession, folder: str) -> DataFrame:
+def _described_users(spark: SparkSession, folder: str, scope: Scope) -> DataFrame:
     warehouse = ParquetWarehouse(spark, folder)
     exposures = warehouse.table("feature_exposures")
-    return uplift.describe_users(warehouse.feed(), exposures, TEST_PAIR, TEST_WEEK)
+    return uplift.describe_users(warehouse.feed(), exposures, scope.pair, scope.test_period)

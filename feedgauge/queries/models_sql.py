@@ -1,7 +1,6 @@
 """The exact columns of queries in ``models``, in DuckDB SQL. Fitted values have no statement."""
 
-from feedgauge.queries.defaults import LAST_WEEK
-from feedgauge.queries.shared_sql import ACTIONS, FEED, LIKES_VIEWS, within
+from feedgauge.queries.shared_sql import ACTIONS, FEED, LAST_WEEK, LIKES_VIEWS, within
 
 USER_USAGE = f"""
     SELECT user_id, count(*) FILTER (action = 'view') AS views,

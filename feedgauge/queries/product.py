@@ -7,35 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgauge.operators import audience, involvement, kpis, messenger, posts, sessions
 from feedgauge.operators.action_log import count_user_days
 from feedgauge.plans import reports
-from feedgauge.queries.defaults import AS_OF, LAST_TWO_DAYS, LAST_WEEK, YESTERDAY
 from feedgauge.queries.inputs import action_log, feed_log, message_log
+from feedgauge.queries.scope import USUAL, Scope
 from feedgauge.sources.scratch import new_folder
 from feedgauge.sources.tables import store_by_day
 from feedgauge.sources.warehouse import ParquetWarehouse
 
 
-def feed_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+def feed_daily_report(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The morning feed report: yesterday's DAU, likes, views and CTR against the day before."""
     warehouse, output = ParquetWarehouse(spark, folder), new_folder(spark, "feed_report")
-    return reports.write_feed_report(warehouse, AS_OF, output)["feed_report"]
+    return reports.write_feed_report(warehouse, scope.as_of, output)["feed_report"]
 
 
-def app_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+def app_daily_report(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The morning app report: involvement over all history and yesterday's service mix."""
     warehouse, output = ParquetWarehouse(spark, folder), new_folder(spark, "app_report")
-    return reports.write_app_report(warehouse, AS_OF, output)["app_report"]
+    return reports.write_app_report(warehouse, scope.as_of, output)["app_report"]
 
 
-def feed_audience_daily(spark: SparkSession, folder: str) -> DataFrame:
+def feed_audience_daily(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Seven days of feed users, likes, views and CTR, with likes and views per user."""
-    daily = kpis.feed_daily(kpis.feed_user_counts(feed_log(spark, folder, LAST_WEEK)))
+    daily = kpis.feed_daily(kpis.feed_user_counts(feed_log(spark, folder, scope.last_week)))
     return daily.withColumnRenamed("dau", "feed_users")
 
 
-def ctr_change_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def ctr_change_breakdown(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Which platforms, sources, countries and groups moved yesterday's CTR, and in what way."""
     dimensions = ["os", "source", "country", "exp_group"]
-    return kpis.explain_ctr_change(feed_log(spark, folder), YESTERDAY.last, dimensions)
+    return kpis.explain_ctr_change(feed_log(spark, folder), scope.yesterday.last, dimensions)
 
 
 def user_day_actions(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,30 +43,30 @@ def user_day_actions(spark: SparkSession, folder: str) -> DataFrame:
     return count_user_days(action_log(spark, folder)).drop("feed_rows")
 
 
-def service_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
+def service_mix_daily(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """For the last two days, who used both services or the messenger alone, and how much."""
-    return kpis.service_mix(count_user_days(action_log(spark, folder, LAST_TWO_DAYS)))
+    return kpis.service_mix(count_user_days(action_log(spark, folder, scope.last_two_days)))
 
 
-def session_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
+def session_activity_daily(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Seven days of sessions, time in product and messages, in total and per user."""
-    daily = kpis.app_daily(action_log(spark, folder, LAST_WEEK))
+    daily = kpis.app_daily(action_log(spark, folder, scope.last_week))
     return daily.select("event_date", "app_users", *kpis.ACTIVITY_LINES)
 
 
-def report_metric_series(spark: SparkSession, folder: str) -> DataFrame:
+def report_metric_series(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """All seven-day lines of both reports as one long table, ready to be drawn."""
-    return kpis.metric_series(kpis.app_daily(action_log(spark, folder, LAST_WEEK)))
+    return kpis.metric_series(kpis.app_daily(action_log(spark, folder, scope.last_week)))
 
 
-def hourly_kpi_deviation(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_kpi_deviation(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Each hour of last week per platform against the same hour of the seven days before."""
-    return kpis.hourly_deviation(feed_log(spark, folder), LAST_WEEK, ["iOS", "Android"])
+    return kpis.hourly_deviation(feed_log(spark, folder), scope.last_week, ["iOS", "Android"])
 
 
-def session_flags(spark: SparkSession, folder: str) -> DataFrame:
+def session_flags(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Last week's actions, each with the pause before it and whether it starts a session."""
-    return sessions.flag_session_starts(action_log(spark, folder, LAST_WEEK))
+    return sessions.flag_session_starts(action_log(spark, folder, scope.last_week))
 
 
 def session_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,15 +5,18 @@ from __future__ import annotations
 from string import Formatter
 
 from feedgauge.plans.reports import APP_SUMMARY, FEED_SUMMARY
-from feedgauge.queries.defaults import AS_OF, LAST_TWO_DAYS, LAST_WEEK, YESTERDAY
 from feedgauge.queries.loads_sql import involvement_of
 from feedgauge.queries.shared_sql import (
     ACTIONS,
+    AS_OF,
     FEED,
     GAPS,
+    LAST_TWO_DAYS,
+    LAST_WEEK,
     LIKES_VIEWS,
     LIKES_VIEWS_CTR,
     MESSAGES,
+    YESTERDAY,
     per_dimension,
     per_metric,
     rounded,

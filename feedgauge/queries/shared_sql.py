@@ -7,6 +7,11 @@ windows for sessions, ranks for the rank-sum test, numerical integration for p-v
 from __future__ import annotations
 
 from feedgauge.period import Period
+from feedgauge.queries.scope import USUAL
+
+# The statements are written for the usual scope.
+AS_OF, AA_WEEK, TEST_WEEK = USUAL.as_of, USUAL.aa_period, USUAL.test_period
+YESTERDAY, LAST_TWO_DAYS, LAST_WEEK = USUAL.yesterday, USUAL.last_two_days, USUAL.last_week
 
 FEED = "(SELECT *, time::DATE AS event_date FROM feed_actions)"
 MESSAGES = "(SELECT *, time::DATE AS event_date FROM message_actions)"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shlex
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from feedgauge.cli import QUERIES, main
 from feedgauge.sources.scratch import unique_name
 from tests.small_app import LOGS
 
-WEEK = "--first 2024-01-24 --last 2024-01-30"
+WEEK = "--period 2024-01-24:2024-01-30"
 
 
 @pytest.mark.parametrize(
@@ -32,12 +33,19 @@ WEEK = "--first 2024-01-24 --last 2024-01-30"
         ("partition-log feed_actions --output {out}", "2024-01-28"),
         ("merge-involvement --loaded-since 2024-01-30T09:00 --output {out}", "inserted"),
         ("query user_involvement", "superactive"),
+        ("query service_mix_daily --scope as_of=2024-01-31 --save {out}", "2.75"),
+        ("query rank_sum_tests --scope test_period=2024-01-28:2024-01-30 pairs=1:77,0:3", "77"),
+        (
+            "sql 'SELECT max(os) FROM IDENTIFIER(:log) WHERE event_date = :day' "
+            "--tables log=feed_actions --values day=2024-01-28",
+            "Android",
+        ),
     ],
 )
 def test_subcommand_runs(warehouse_of, tmp_path, capsys, command, printed):
     warehouse = warehouse_of(**LOGS, message_export=[dict(line_id=1, line="")])
     out, side = tmp_path / "out", tmp_path / "side"
-    arguments = command.format(out=out, side=side, table=unique_name("slices")).split()
+    arguments = shlex.split(command.format(out=out, side=side, table=unique_name("slices")))
     main([*arguments, "--data", warehouse.folder])
     assert printed in capsys.readouterr().out
     assert any(out.rglob("*.parquet")) == ("{out}" in command)

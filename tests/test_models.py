@@ -19,8 +19,8 @@ from feedgauge.models.returning import predict_returns
 from feedgauge.models.smoothing import fit_smoothing
 from feedgauge.models.uplift import describe_users, estimate_uplift
 from feedgauge.queries import models, models_sql
-from feedgauge.queries.defaults import LAST_WEEK, TEST_WEEK
 from feedgauge.queries.inputs import action_log, feed_log
+from feedgauge.queries.shared_sql import LAST_WEEK, TEST_WEEK
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import act, frame, units
 

@@ -15,7 +15,8 @@ from feedgauge.experiments import split_checks
 from feedgauge.experiments.units import Pair, assign_arms
 from feedgauge.plans import analyses
 from feedgauge.queries import experiments, experiments_sql, shared_sql
-from feedgauge.queries.defaults import AA_WEEK, TEST_PAIRS, TEST_WEEK
+from feedgauge.queries.scope import USUAL
+from feedgauge.queries.shared_sql import AA_WEEK, TEST_WEEK
 from feedgauge.stats.bootstrap import bootstrap_ctr, bootstrap_verdict
 from feedgauge.stats.subsamples import draw_subsamples
 from tests.compare import assert_matches_sql, assert_same_rows, duck
@@ -173,7 +174,7 @@ def test_exact_rows_of_the_scorecard_match_sql(spark, request, tables):
 
 def test_linearization_histograms_hold_every_unit(spark, awkward_folder, tmp_path):
     warehouse = ParquetWarehouse(spark, awkward_folder)
-    stored = analyses.write_linearization_report(warehouse, TEST_WEEK, TEST_PAIRS, str(tmp_path))
+    stored = analyses.write_linearization_report(warehouse, TEST_WEEK, USUAL.pairs, str(tmp_path))
     histograms = stored["linearization_histograms"]
     binned = histograms.where("metric = 'lin_likes' AND exp_group = control_group")
     assert_same_rows(

@@ -25,8 +25,8 @@ from feedgauge.queries import (
     product,
     product_sql,
 )
-from feedgauge.queries.defaults import LAST_WEEK
 from feedgauge.queries.inputs import action_log
+from feedgauge.queries.shared_sql import LAST_WEEK
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import frame
 
