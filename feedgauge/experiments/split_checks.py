@@ -11,6 +11,7 @@ from feedgauge.experiments.units import Pair, assign_arms, cumulative_units, seg
 from feedgauge.functions.arithmetic import ratio
 from feedgauge.period import Period
 from feedgauge.primitives.reshape import by_metric, with_placeholders
+from feedgauge.primitives.spread import attach
 from feedgauge.stats import SIGNIFICANCE
 from feedgauge.stats.false_discovery import adjust_small_families
 from feedgauge.stats.subsamples import REPLICATES, SAMPLE_SIZE, Subsamples, draw_subsamples
@@ -122,6 +123,7 @@ def false_positive_rates(tests: DataFrame) -> DataFrame:
 
     raw, adjusted = rate("p_value"), rate("p_adjusted")
     return tests.agg(
+        F.max("sample_size").alias("sample_size"),
         raw.alias("fpr"),
         adjusted.alias("fpr_adjusted"),
         (raw >= SIGNIFICANCE * 100).alias("alarm"),
@@ -129,6 +131,19 @@ def false_positive_rates(tests: DataFrame) -> DataFrame:
     )
 
 
+def split_verdict(units: DataFrame, pair: Pair, tests: DataFrame) -> DataFrame:
+    """One row: both groups' units, those with a CTR, and the ``false_positive_rates``."""
+    in_a, in_b = (F.col("exp_group") == group for group in pair)
+    has_ctr = F.col("ctr").isNotNull()
+    sizes = units.agg(
+        F.count_if(in_a).alias("users_a"),
+        F.count_if(in_b).alias("users_b"),
+        F.count_if(in_a & has_ctr).alias("n_a"),
+        F.count_if(in_b & has_ctr).alias("n_b"),
+    )
+    return attach(sizes, false_positive_rates(tests))
+
+
 def detectable_effects(feed: DataFrame, pair: Pair, period: Period) -> DataFrame:
     """The smallest change in CTR, likes and views that a test of each length would detect."""
     arms = assign_arms(cumulative_units(feed, pair, period), [pair])

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedgauge.experiments import split_checks
 from feedgauge.experiments.buckets import bucket_histogram, bucket_table
@@ -23,12 +22,10 @@ from feedgauge.experiments.units import (
     unit_table,
     with_linearized_likes,
 )
-from feedgauge.parallel import side_by_side
 from feedgauge.period import Period
 from feedgauge.plans.outputs import store_outputs
 from feedgauge.primitives.reshape import by_metric
-from feedgauge.primitives.spread import attach
-from feedgauge.sources.scratch import materialize
+from feedgauge.sources.scratch import materialize, materialize_all
 from feedgauge.sources.warehouse import Warehouse
 from feedgauge.stats import bootstrap, subsamples
 from feedgauge.stats.distributions import histogram
@@ -47,31 +44,20 @@ def write_aa_report(
 ) -> dict[str, DataFrame]:
     """Check a user split on two untreated groups; ``aa_verdict`` is the one-row answer."""
     feed = warehouse.feed(period)
-    units, segments = side_by_side(
-        warehouse.spark,
-        lambda: materialize(unit_table(feed, pair)),
-        lambda: materialize(split_checks.segment_sizes(feed, pair)),
-    )
+    units = materialize(unit_table(feed, pair))
     samples = split_checks.subsample_viewers(units, pair, sample_size, replicates, seed)
-    tests = materialize(split_checks.replicate_tests(samples))
-
-    in_a, in_b = (F.col("exp_group") == group for group in pair)
-    has_ctr = F.col("ctr").isNotNull()
-    sizes = units.agg(
-        F.count_if(in_a).alias("users_a"),
-        F.count_if(in_b).alias("users_b"),
-        F.count_if(in_a & has_ctr).alias("n_a"),
-        F.count_if(in_b & has_ctr).alias("n_b"),
-        F.lit(samples.size).alias("sample_size"),
+    tests, segments = materialize_all(
+        split_checks.replicate_tests(samples), split_checks.segment_sizes(feed, pair)
     )
+    ctrs, p_values = _values(units, "ctr"), _values(tests, "p_value")
     outputs = {
-        "aa_verdict": attach(sizes, split_checks.false_positive_rates(tests)),
-        "aa_segment_users": segments,
-        "aa_segment_balance": split_checks.compare_segment_sizes(segments, pair),
-        "aa_ctr_histogram": histogram(_values(units, "ctr"), "users", series=["exp_group"]),
-        "aa_p_value_histogram": histogram(_values(tests, "p_value"), "tests", bins=P_VALUE_BINS),
+        "aa_verdict": lambda: split_checks.split_verdict(units, pair, tests),
+        "aa_segment_users": lambda: segments,
+        "aa_segment_balance": lambda: split_checks.compare_segment_sizes(segments, pair),
+        "aa_ctr_histogram": lambda: histogram(ctrs, "users", series=["exp_group"]),
+        "aa_p_value_histogram": lambda: histogram(p_values, "tests", bins=P_VALUE_BINS),
     }
-    return store_outputs(folder, "analysis", _label(period, [pair]), outputs)
+    return store_outputs(warehouse.spark, folder, "analysis", _label(period, [pair]), outputs)
 
 
 def write_ab_report(
@@ -84,19 +70,17 @@ def write_ab_report(
 ) -> dict[str, DataFrame]:
     """Compare the CTR of control and treatment; ``ab_scorecard`` has one row per method."""
     units = materialize(unit_table(warehouse.feed(period), pair))
-    buckets, draws = side_by_side(
-        warehouse.spark,
-        lambda: materialize(bucket_table(units)),
-        lambda: materialize(bootstrap.bootstrap_ctr(assign_arms(units, [pair]), replicates, seed)),
+    buckets, draws = materialize_all(
+        bucket_table(units), bootstrap.bootstrap_ctr(assign_arms(units, [pair]), replicates, seed)
     )
     drawn = by_metric(draws, ["control_ctr", "treatment_ctr", "difference"])
     outputs = {
-        "ab_scorecard": ctr_scorecard(units, buckets, draws, pair),
-        "ab_groups": group_summary(units),
-        "ab_bootstrap_histograms": histogram(drawn, "replicates", panels=["metric"]),
-        "ab_bucket_histogram": bucket_histogram(buckets),
+        "ab_scorecard": lambda: ctr_scorecard(units, buckets, draws, pair),
+        "ab_groups": lambda: group_summary(units),
+        "ab_bootstrap_histograms": lambda: histogram(drawn, "replicates", panels=["metric"]),
+        "ab_bucket_histogram": lambda: bucket_histogram(buckets),
     }
-    return store_outputs(folder, "analysis", _label(period, [pair]), outputs)
+    return store_outputs(warehouse.spark, folder, "analysis", _label(period, [pair]), outputs)
 
 
 def write_linearization_report(
@@ -105,14 +89,17 @@ def write_linearization_report(
     """Test raw CTR and linearized likes; ``linearization_tests`` has one row per pair."""
     arms = assign_arms(unit_table(warehouse.feed(period), groups_of(pairs)), pairs)
     linearized = materialize(with_linearized_likes(arms))
-    histograms = histogram(
-        by_metric(linearized, ["ctr", "lin_likes"]), "users", ["pair", "metric"], ["exp_group"]
-    )
+
+    def histograms() -> DataFrame:
+        values = by_metric(linearized, ["ctr", "lin_likes"])
+        binned = histogram(values, "users", panels=["pair", "metric"], series=["exp_group"])
+        return binned.select("pair.*", "*").drop("pair")
+
     outputs = {
-        "linearization_tests": linearization_tests(linearized, pairs),
-        "linearization_histograms": histograms.select("pair.*", "*").drop("pair"),
+        "linearization_tests": lambda: linearization_tests(linearized, pairs),
+        "linearization_histograms": histograms,
     }
-    return store_outputs(folder, "analysis", _label(period, pairs), outputs)
+    return store_outputs(warehouse.spark, folder, "analysis", _label(period, pairs), outputs)
 
 
 def _values(rows: DataFrame, column: str) -> DataFrame:

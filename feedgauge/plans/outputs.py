@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.parallel import side_by_side
@@ -14,18 +14,22 @@ from feedgauge.sources import tables
 
 
 def store_outputs(
-    folder: str, column: str, value: date | str, outputs: Mapping[str, DataFrame]
+    spark: SparkSession,
+    folder: str,
+    column: str,
+    value: date | str,
+    outputs: Mapping[str, Callable[[], DataFrame]],
 ) -> dict[str, DataFrame]:
-    """Store each output in ``folder/<name>`` as the partition ``column = value``.
+    """Build the outputs side by side, and store each in ``folder/<name>`` as the partition
+    ``column = value``.
 
     A rerun replaces that partition and no other. The outputs are returned as they were stored.
     """
-    spark = next(iter(outputs.values())).sparkSession
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
+    def store(name: str) -> DataFrame:
+        rows = outputs[name]()
         tables.replace_partition(rows, f"{folder}/{name}", column, value)
         stored = tables.read_table(spark, f"{folder}/{name}/{column}={value}", rows.schema)
         return stored.withColumn(column, F.lit(value)).select(*rows.columns)
 
-    steps = [partial(store, name, rows) for name, rows in outputs.items()]
-    return dict(zip(outputs, side_by_side(spark, *steps)))
+    return dict(zip(outputs, side_by_side(spark, *(partial(store, name) for name in outputs))))

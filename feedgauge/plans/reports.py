@@ -16,7 +16,7 @@ from feedgauge.operators.involvement import involvement_summary, user_involvemen
 from feedgauge.period import Period
 from feedgauge.plans.outputs import store_outputs
 from feedgauge.primitives.spread import attach
-from feedgauge.sources.scratch import materialize
+from feedgauge.sources.scratch import materialize, materialize_all
 from feedgauge.sources.warehouse import Warehouse
 
 SERIES_DAYS = 7
@@ -38,11 +38,12 @@ def write_feed_report(warehouse: Warehouse, as_of: date, folder: str) -> dict[st
     """Store and return ``feed_report`` and ``feed_series`` for the day before ``as_of``."""
     week = Period.before(as_of, SERIES_DAYS)
     daily = materialize(kpis.feed_daily(kpis.feed_user_counts(warehouse.feed(week))))
+    day = week.last
     outputs = {
-        "feed_report": _report(kpis.day_over_day(daily, week.last), week.last, FEED_SUMMARY),
-        "feed_series": _series(daily, week, ["dau", "likes", "views", "ctr"]),
+        "feed_report": lambda: _report(kpis.day_over_day(daily, day), day, FEED_SUMMARY),
+        "feed_series": lambda: _series(daily, week, ["dau", "likes", "views", "ctr"]),
     }
-    return store_outputs(folder, "report_date", week.last, outputs)
+    return store_outputs(warehouse.spark, folder, "report_date", day, outputs)
 
 
 def write_app_report(warehouse: Warehouse, as_of: date, folder: str) -> dict[str, DataFrame]:
@@ -52,17 +53,20 @@ def write_app_report(warehouse: Warehouse, as_of: date, folder: str) -> dict[str
     """
     week = Period.before(as_of, SERIES_DAYS)
     actions = unified_actions(warehouse.feed(), warehouse.messages())
-    daily = materialize(kpis.app_daily(actions.where(week.holds())))
+    daily, history = materialize_all(
+        kpis.app_daily(actions.where(week.holds())),
+        involvement_summary(user_involvement(actions.where(Period(last=as_of).holds()))),
+    )
     rates = ("actions_per_user", "both_pct", "messenger_only_pct")
     yesterday = daily.where(F.col("event_date") == week.last).agg(
         total("app_users").alias("app_users"), *(F.max(name).alias(name) for name in rates)
     )
-    history = involvement_summary(user_involvement(actions.where(Period(last=as_of).holds())))
+    lines = ["app_users", *kpis.FEED_LINES, *kpis.ACTIVITY_LINES]
     outputs = {
-        "app_report": _report(attach(history, yesterday), week.last, APP_SUMMARY),
-        "app_series": _series(daily, week, ["app_users", *kpis.FEED_LINES, *kpis.ACTIVITY_LINES]),
+        "app_report": lambda: _report(attach(history, yesterday), week.last, APP_SUMMARY),
+        "app_series": lambda: _series(daily, week, lines),
     }
-    return store_outputs(folder, "report_date", week.last, outputs)
+    return store_outputs(warehouse.spark, folder, "report_date", week.last, outputs)
 
 
 def _report(figures: DataFrame, day: date, summary: str) -> DataFrame:

@@ -10,7 +10,7 @@ from feedgauge.experiments.units import assign_arms, groups_of, unit_table
 from feedgauge.plans import analyses
 from feedgauge.queries.inputs import action_log, both_logs, feed_log, units_of_all_groups
 from feedgauge.queries.scope import USUAL, Scope
-from feedgauge.sources.scratch import new_folder
+from feedgauge.sources.scratch import materialize, new_folder
 from feedgauge.sources.warehouse import ParquetWarehouse
 from feedgauge.stats.bootstrap import bootstrap_ctr
 from feedgauge.stats.subsamples import Subsamples
@@ -154,4 +154,4 @@ def _paired_units(spark: SparkSession, folder: str, scope: Scope) -> DataFrame:
 
 def _aa_subsamples(spark: SparkSession, folder: str, scope: Scope) -> Subsamples:
     units = unit_table(feed_log(spark, folder, scope.aa_period), scope.aa_pair)
-    return split_checks.subsample_viewers(units, scope.aa_pair)
+    return split_checks.subsample_viewers(materialize(units), scope.aa_pair)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.parallel import side_by_side
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -40,3 +43,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for a job that reads them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent tables at once."""
+    spark = tables[0].sparkSession
+    shared_folder(spark)
+    return side_by_side(spark, *(partial(materialize, rows) for rows in tables))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from feedgauge.parallel import task_count
 from feedgauge.primitives.spread import BROADCAST_ROWS, salt
-from feedgauge.sources.scratch import materialize
 from feedgauge.stats.ordering import with_banded_positions
 
 SAMPLE_SIZE = 500
@@ -44,31 +43,31 @@ def draw_subsamples(
     ``size`` shrinks to half the smaller arm if that is less. The users of an arm are numbered
     once and each replicate draws numbers, so the draws cost ``replicates * size`` however many
     users there are. The same seed gives the same samples in any row order.
+
+    The rows are read three times, so pass a materialized table if they are costly to compute.
     """
     spark = arms.sparkSession
-    arms = materialize(arms)
-    population = {False: 0, True: 0, **dict(arms.groupBy("treated").count().collect())}
-    size = min(size, min(population.values()) // 2)
+    controls, treated = arms.agg(F.count_if(~F.col("treated")), F.count_if("treated")).first()
+    size = min(size, controls // 2, treated // 2)
     if size < 2:
         return Subsamples(size, replicates, arms.withColumn("replicate", F.lit(0)).limit(0))
 
-    numbered = _numbered(arms)
     draws = (
         spark.range(1, replicates + 1, numPartitions=min(task_count(spark), replicates))
         .mapInArrow(
-            partial(_draw_numbers, population=population, size=size, seed=seed),
-            "replicate int, treated boolean, numbers array<long>",
+            partial(_draw_numbers, controls=controls, treated=treated, size=size, seed=seed),
+            "replicate int, numbers array<long>",
         )
-        .select("replicate", "treated", F.explode("numbers").alias("number"))
+        .select("replicate", F.explode("numbers").alias("number"))
     )
     # The planner cannot see how much the draws expand and would broadcast them if left alone.
-    strategy = "broadcast" if sum(population.values()) <= broadcast_rows else "merge"
-    members = draws.join(numbered.hint(strategy), ["treated", "number"]).drop("number")
+    strategy = "broadcast" if controls + treated <= broadcast_rows else "merge"
+    members = draws.join(_numbered(arms, controls).hint(strategy), "number").drop("number")
     return Subsamples(size, replicates, members)
 
 
-def _numbered(arms: DataFrame) -> DataFrame:
-    """The users of each arm with a gapless ``number`` from 0, fixed by their ids alone."""
+def _numbered(arms: DataFrame, controls: int) -> DataFrame:
+    """The users with a gapless ``number`` from 0, controls first, fixed by their ids alone."""
     users = arms.select(
         F.struct("*").alias("unit"),
         "treated",
@@ -76,26 +75,22 @@ def _numbered(arms: DataFrame) -> DataFrame:
         F.lit(1).alias("weight"),
     )
     ordered = with_banded_positions(users, ["treated"], salt("value", salts=_NUMBERING_BANDS))
-    return ordered.select("unit.*", F.col("start").alias("number"))
+    number = F.col("start") + F.when(F.col("treated"), controls).otherwise(0)
+    return ordered.select("unit.*", number.alias("number"))
 
 
 def _draw_numbers(
-    batches: Iterator[pa.RecordBatch], population: Mapping[bool, int], size: int, seed: int
+    batches: Iterator[pa.RecordBatch], controls: int, treated: int, size: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each replicate and arm, ``size`` different numbers below the arm's user count."""
+    """For each replicate, the numbers of ``size`` different users of either arm."""
 
-    def sample(replicate: int, treated: bool) -> np.ndarray:
-        draws = np.random.default_rng([replicate, treated, seed % 2**64])
-        return draws.choice(population[treated], size, replace=False, shuffle=False)
+    def sample(replicate: int) -> np.ndarray:
+        draws = np.random.default_rng([replicate, seed % 2**64])
+        choose = partial(draws.choice, size=size, replace=False, shuffle=False)
+        return np.concatenate([choose(controls), controls + choose(treated)])
 
     for batch in batches:
         for offset in range(0, batch.num_rows, _SAMPLES_PER_BATCH):
             replicates = batch["id"].slice(offset, _SAMPLES_PER_BATCH).cast(pa.int32())
-            for treated in population:
-                yield pa.record_batch(
-                    {
-                        "replicate": replicates,
-                        "treated": np.full(len(replicates), treated),
-                        "numbers": [sample(number, treated) for number in replicates.to_pylist()],
-                    }
-                )
+            numbers = [sample(replicate) for replicate in replicates.to_pylist()]
+            yield pa.record_batch({"replicate": replicates, "numbers": numbers})

@@ -59,9 +59,9 @@ def test_restart_completes_a_run_stopped_inside_a_job(spark, warehouse_of, tmp_p
     stopped, smooth = str(tmp_path / "stopped"), str(tmp_path / "smooth")
     store = reports.store_outputs
 
-    def store_half(folder, column, day, outputs):
+    def store_half(session, folder, column, day, outputs):
         series = list(outputs)[-1]
-        store(folder, column, day, {series: outputs[series].limit(1)})
+        store(session, folder, column, day, {series: lambda: outputs[series]().limit(1)})
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):

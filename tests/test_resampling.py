@@ -122,7 +122,7 @@ def test_replicate_statistics_are_distributed_like_brute_force(spark):
 def test_a_p_value_of_exactly_five_percent_is_no_false_positive(spark):
     rows = zip([500] * 5, [0.005, 0.03, 0.04, 0.05, None], [0.025, 0.0625, 0.0625, 0.0625, None])
     tests = frame(spark, "sample_size int, p_value double, p_adjusted double", rows)
-    assert_same_rows(split_checks.false_positive_rates(tests), [(60.0, 20.0, True, True)])
+    assert_same_rows(split_checks.false_positive_rates(tests), [(500, 60.0, 20.0, True, True)])
 
 
 def test_aa_report_tells_a_sound_split_from_a_broken_one(warehouse_of, tmp_path):
