@@ -37,6 +37,15 @@ STREAMS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def several_writers(spark):
+    """Keeps Spark from handing all of a batch's small files to one task."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    yield
+    spark.conf.unset(setting)
+
+
 class Inbox:
     """A warehouse into which files are delivered, and one stream that follows it."""
 
