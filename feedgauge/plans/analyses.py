@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from feedgauge.experiments import split_checks
+from feedgauge.experiments import split_quality
 from feedgauge.experiments.buckets import bucket_histogram, bucket_table
 from feedgauge.experiments.describe import group_summary
 from feedgauge.experiments.effects import linearization_tests
@@ -45,15 +45,15 @@ def write_aa_report(
     """Check a user split on two untreated groups; ``aa_verdict`` is the one-row answer."""
     feed = warehouse.feed(period)
     units = materialize(unit_table(feed, pair))
-    samples = split_checks.subsample_viewers(units, pair, sample_size, replicates, seed)
+    samples = split_quality.subsample_viewers(units, pair, sample_size, replicates, seed)
     tests, segments = materialize_all(
-        split_checks.replicate_tests(samples), split_checks.segment_sizes(feed, pair)
+        split_quality.replicate_tests(samples), split_quality.segment_sizes(feed, pair)
     )
     ctrs, p_values = _values(units, "ctr"), _values(tests, "p_value")
     outputs = {
-        "aa_verdict": lambda: split_checks.split_verdict(units, pair, tests),
+        "aa_verdict": lambda: split_quality.split_verdict(units, pair, tests),
         "aa_segment_users": lambda: segments,
-        "aa_segment_balance": lambda: split_checks.compare_segment_sizes(segments, pair),
+        "aa_segment_balance": lambda: split_quality.compare_segment_sizes(segments, pair),
         "aa_ctr_histogram": lambda: histogram(ctrs, "users", series=["exp_group"]),
         "aa_p_value_histogram": lambda: histogram(p_values, "tests", bins=P_VALUE_BINS),
     }

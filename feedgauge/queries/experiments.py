@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.experiments import buckets, effects, heterogeneity, spillover, split_checks
+from feedgauge.experiments import buckets, effects, heterogeneity, spillover, split_quality
 from feedgauge.experiments.registry import Registry, unit_days
 from feedgauge.experiments.units import assign_arms, groups_of, unit_table
 from feedgauge.plans import analyses
@@ -24,32 +24,32 @@ def aa_split_report(spark: SparkSession, folder: str, scope: Scope = USUAL) -> D
 
 def segment_users(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Distinct users of each A/A group per country, OS, source and gender."""
-    return split_checks.segment_sizes(feed_log(spark, folder, scope.aa_period), scope.aa_pair)
+    return split_quality.segment_sizes(feed_log(spark, folder, scope.aa_period), scope.aa_pair)
 
 
 def segment_balance(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Whether the A/A groups have like numbers of users per country, OS, source and gender."""
-    return split_checks.compare_segment_sizes(segment_users(spark, folder, scope), scope.aa_pair)
+    return split_quality.compare_segment_sizes(segment_users(spark, folder, scope), scope.aa_pair)
 
 
 def aa_group_pair_tests(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Student's test of user CTR between every two groups in the A/A week."""
-    return split_checks.compare_all_groups(units_of_all_groups(spark, folder, scope.aa_period))
+    return split_quality.compare_all_groups(units_of_all_groups(spark, folder, scope.aa_period))
 
 
 def user_subsamples(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """10,000 repeatable subsamples of the users of each A/A group."""
-    return split_checks.list_subsamples(_aa_subsamples(spark, folder, scope))
+    return split_quality.list_subsamples(_aa_subsamples(spark, folder, scope))
 
 
 def aa_replicate_pvalues(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """The 10,000 A/A subsample tests, with raw and adjusted p-values."""
-    return split_checks.replicate_tests(_aa_subsamples(spark, folder, scope))
+    return split_quality.replicate_tests(_aa_subsamples(spark, folder, scope))
 
 
 def minimum_detectable_effect(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """From the A/A week, the smallest changes that a test of one to seven days could detect."""
-    return split_checks.detectable_effects(feed_log(spark, folder), scope.aa_pair, scope.aa_period)
+    return split_quality.detectable_effects(feed_log(spark, folder), scope.aa_pair, scope.aa_period)
 
 
 def ab_ctr_scorecard(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
@@ -154,4 +154,4 @@ def _paired_units(spark: SparkSession, folder: str, scope: Scope) -> DataFrame:
 
 def _aa_subsamples(spark: SparkSession, folder: str, scope: Scope) -> Subsamples:
     units = unit_table(feed_log(spark, folder, scope.aa_period), scope.aa_pair)
-    return split_checks.subsample_viewers(materialize(units), scope.aa_pair)
+    return split_quality.subsample_viewers(materialize(units), scope.aa_pair)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedgauge import ParquetWarehouse, Period
-from feedgauge.experiments import split_checks
+from feedgauge.experiments import split_quality
 from feedgauge.experiments.units import Pair, assign_arms
 from feedgauge.plans import analyses
 from feedgauge.queries import experiments, experiments_sql, shared_sql
@@ -83,8 +83,8 @@ def test_bootstrap_verdict_of_known_differences(spark):
 
 def test_every_subset_is_equally_likely_and_groups_are_independent(spark):
     table = units(spark, {1: [(0, 1)] * 4 + [(9, 5_000), (3, 0)], 2: [(0, 1)] * 4, 3: [(1, 1)]})
-    samples = split_checks.subsample_viewers(table, PAIR, replicates=6_000)
-    drawn = split_checks.list_subsamples(samples).orderBy("replicate", "exp_group").collect()
+    samples = split_quality.subsample_viewers(table, PAIR, replicates=6_000)
+    drawn = split_quality.list_subsamples(samples).orderBy("replicate", "exp_group").collect()
     subsets = [tuple(row.user_ids) for row in drawn]
     together = Counter(zip(subsets[::2], subsets[1::2]))
 
@@ -107,8 +107,8 @@ def test_subsamples_depend_on_the_seed_and_not_on_row_order_or_join(spark):
 
 def test_replicate_statistics_are_distributed_like_brute_force(spark):
     groups = {1: points(1, 120, 0.2), 2: points(2, 100, 0.22)}
-    samples = split_checks.subsample_viewers(units(spark, groups), PAIR, size=30)
-    found = split_checks.replicate_tests(samples).toPandas()
+    samples = split_quality.subsample_viewers(units(spark, groups), PAIR, size=30)
+    found = split_quality.replicate_tests(samples).toPandas()
     draws = np.random.default_rng(9)
     ctrs = [[likes / views for likes, views in own] for own in groups.values()]
     a, b = (draws.permuted(np.tile(own, (40_000, 1)), axis=1)[:, :30] for own in ctrs)
@@ -122,7 +122,7 @@ def test_replicate_statistics_are_distributed_like_brute_force(spark):
 def test_a_p_value_of_exactly_five_percent_is_no_false_positive(spark):
     rows = zip([500] * 5, [0.005, 0.03, 0.04, 0.05, None], [0.025, 0.0625, 0.0625, 0.0625, None])
     tests = frame(spark, "sample_size int, p_value double, p_adjusted double", rows)
-    assert_same_rows(split_checks.false_positive_rates(tests), [(500, 60.0, 20.0, True, True)])
+    assert_same_rows(split_quality.false_positive_rates(tests), [(500, 60.0, 20.0, True, True)])
 
 
 def test_aa_report_tells_a_sound_split_from_a_broken_one(warehouse_of, tmp_path):
