@@ -16,8 +16,10 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks to ask for where few input rows stand for much work.
 
     Adaptive execution sizes tasks by their input bytes and would give such work to one task.
+    The cores in use say little under dynamic allocation, so the shuffle setting counts as well.
     """
-    return max(spark.sparkContext.defaultParallelism, 2)
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions, 2)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -47,6 +47,18 @@ def with_components(
     return labelled.join(parts, ["label", "part"]).drop("label", "part")
 
 
+def local_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered below ``count``, the smallest number that edges in memory lead to."""
+    root = np.arange(count)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        a, b = root[a], root[b]
+    return root
+
+
 def _labels(edges: DataFrame, edges_in_memory: int, depth: int = 0) -> DataFrame:
     """Each linked ``node`` with a ``label``: the id of one node of its component."""
 
@@ -97,13 +109,6 @@ def _merge_locally(edges: pa.Table) -> pa.RecordBatch:
     ids = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     ranks = np.concatenate([edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()])
     _, first_seen, ends = np.unique(ranks, return_index=True, return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(first_seen))
-    while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(above := root[root], root):
-            root = above
-        a, b = root[a], root[b]
     nodes = ids[first_seen]
-    return pa.record_batch({"node": nodes, "root": nodes[root]})
+    roots = local_roots(len(nodes), *ends.reshape(2, -1))
+    return pa.record_batch({"node": nodes, "root": nodes[roots]})

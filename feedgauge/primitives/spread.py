@@ -81,8 +81,7 @@ def repeat_rows(rows: DataFrame, copies: str, spread_by: Sequence[str]) -> DataF
 
     A row with very many copies is cut into chunks that different tasks expand.
     """
-    spark = rows.sparkSession
-    tasks = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = task_count(rows.sparkSession)
     last = F.col(copies).cast("long") - 1
     starts = F.sequence(F.lit(0).cast("long"), last, F.lit(_COPIES_PER_CHUNK))
     chunks = rows.withColumn("_start", F.explode(starts)).repartition(tasks, *spread_by, "_start")
