@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _BATCH_BYTES = 4 << 20
 _CACHE_BYTES = 32 << 20
-_WORDS_PER_CALL = 4096
+_PER_CALL = 256
+_BLANK, _NEWLINE, _UNCERTAIN, _VISIBLE, _LETTER, _PUNCTUATION = range(6)
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -34,46 +37,70 @@ def read_tokenizer(path: str | None = None) -> str:
 class Encoder:
     """Gives the tokenizer's own ids, but asks it only once for a word that comes again.
 
-    A byte-level tokenizer never merges across the blank that opens a word, so texts can be cut
-    there. Other kinds of tokenizer get whole texts.
+    A byte-level tokenizer never merges across the edges of words, so texts can be cut there.
+    Other kinds of tokenizer get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._opens_word = _word_openers(self._tokenizer)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.id_type = np.dtype("<u2" if len(self._token_bytes) <= 1 << 16 else "<u4")
+        self._classes = _byte_classes(self._tokenizer)
         self._forget()
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, without special tokens added."""
-        data = texts.values
-        cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (data[:-1] == ord(" ")) & self._opens_word.take(data[1:])
-        cut[texts.offsets - 1] = False
-        cut[texts.offsets] = True
-        cuts = np.flatnonzero(cut)
-        words = Ragged(data, cuts).to_binary().dictionary_encode()
-        slots = self._slots(words.dictionary)
-        ids = self._ids.take(slots[words.indices.to_numpy()])
+        cuts = self._cuts(texts)
+        words = Ragged(texts.values, cuts).to_binary().dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
         offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
         return Ragged(ids.values.to_numpy(), offsets.astype(np.int64))
 
-    def _slots(self, words: pa.Array) -> np.ndarray:
-        """Where each of some distinct words is in the cache, after adding the new ones."""
+    def _cuts(self, texts: Ragged) -> np.ndarray:
+        """Positions at which the tokenizer is sure to begin a new piece."""
+        kind = np.frombuffer(texts.values.tobytes().translate(self._classes), np.uint8)
+        visible = np.append(kind >= _VISIBLE, False)
+        visible[texts.offsets] = False
+        cut = np.zeros(len(visible), bool)
+        cut[:-1] = (kind <= _NEWLINE) & visible[1:]
+        cut[1:] |= (kind == _NEWLINE) & visible[1:]
+        cut[1:-1] |= (kind[:-1] == _LETTER) & (kind[1:] == _PUNCTUATION)
+        cut[texts.offsets] = True
+        return np.flatnonzero(cut)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of some distinct words, from the cache once the new ones are added to it."""
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        slots = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
-        ids = [self._ids]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL].cast(pa.string()).tolist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids.append(pa.array([word.ids for word in encoded], self._ids.type))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(ids)
-        return slots
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        slots = np.full(len(words), -1)
+        slots[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        spelled = Ragged.of_bytes(words).padded(2, ord("\t"))
+        first, second = (spelled.values[spelled.offsets[:-1] + at] for at in (0, 1))
+        joinable = (first == ord(" ")) & (np.frombuffer(self._classes, "u1")[second] >= _VISIBLE)
+        for chosen, encode in ((joinable, self._encode_joined), (~joinable, self._encode_each)):
+            new = np.flatnonzero(chosen & (slots < 0))
+            slots[new] = len(self._words) + np.arange(len(new))
+            parts = [words.take(new[at : at + _PER_CALL]) for at in range(0, len(new), _PER_CALL)]
+            self._words = pa.concat_arrays([self._words, *parts])
+            self._ids = pa.concat_arrays([self._ids, *map(encode, parts)])
+        return self._ids.take(slots)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        strings = texts.cast(pa.string()).tolist()
+        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return pa.array([one.ids for one in encoded], self._ids.type)
+
+    def _encode_joined(self, words: pa.Array) -> pa.ListArray:
+        """Words that begin with a blank can be encoded as one text, which saves a call for each."""
+        spelled = Ragged.of_bytes(words)
+        ids = self._encode_each(pa.array([spelled.values.tobytes()])).values.to_numpy()
+        ends = np.cumsum(self._token_bytes[ids])
+        return Ragged(ids, np.searchsorted(ends, spelled.offsets, "right")).to_lists()
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
@@ -97,17 +124,23 @@ def encode_documents(documents: DataFrame, definition: str, with_ids: bool = Tru
     return texts.mapInArrow(encode, ", ".join(filter(None, columns)))
 
 
-def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a blank before it is sure to begin a new piece for the tokenizer."""
+def _byte_classes(tokenizer: Tokenizer) -> bytes:
+    """What each byte means for cutting. If all are uncertain, texts are never cut."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    opens = np.zeros(256, bool)
+    in_added = "".join(token.content for token in added)
+    classes = np.full(256, _UNCERTAIN, np.uint8)
     if (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
-        and not any(" " in token.content or token.rstrip for token in added)
+        and not splitter.add_prefix_space
+        and re.fullmatch("[!-~]*", in_added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     ):
-        opens[ord(" ") + 1 :] = True
+        classes[ord("!") :] = _VISIBLE
+        classes[list(b" \n")] = _BLANK, _NEWLINE
+        classes[list(ascii_letters.encode())] = _LETTER
+        classes[[ord(sign) for sign in punctuation if sign not in in_added]] = _PUNCTUATION
         # The first bytes of Unicode's white space beyond ASCII, and those of added tokens.
-        opens[[0xC2, 0xE1, 0xE2, 0xE3, *(token.content.encode()[0] for token in added)]] = False
-    return opens
+        classes[[0xC2, 0xE1, 0xE2, 0xE3, *(ord(token.content[0]) for token in added)]] = _UNCERTAIN
+    return classes.tobytes()
