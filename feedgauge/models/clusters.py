@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -28,11 +29,13 @@ def user_usage(actions: DataFrame) -> DataFrame:
     )
 
 
-def cluster_users(usage: DataFrame, clusters: int = 4, starts: int = 3, seed: int = 0) -> DataFrame:
+def cluster_users(
+    usage: DataFrame, clusters: int = 4, starts: int = 3, seed: int = 0, max_steps: int = 50
+) -> DataFrame:
     """Add a ``cluster_id`` by k-means on the standardized logarithms of the ``USAGE`` counts.
 
     Users with equal counts are fitted as one weighted point, and the best of several starts is
-    kept. Clusters are numbered from the lightest use upward.
+    kept, with a warning if it used up ``max_steps``. Clusters are numbered by rising use.
     """
     usage = materialize(usage)
     logs = [F.log1p(name) for name in USAGE]
@@ -47,11 +50,13 @@ def cluster_users(usage: DataFrame, clusters: int = 4, starts: int = 3, seed: in
     points = materialize(usage.groupBy(*USAGE).count()).withColumn("features", features)
 
     def fit(start: int) -> KMeansModel:
-        search = KMeans(k=clusters, weightCol="count", seed=seed + start, maxIter=50, tol=0.01)
-        return search.fit(points)
+        search = KMeans(k=clusters, weightCol="count", seed=seed + start, tol=0.01)
+        return search.setMaxIter(max_steps).fit(points)
 
     fitted = side_by_side(usage.sparkSession, *(partial(fit, start) for start in range(starts)))
     best = min(fitted, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_steps:
+        warnings.warn(f"k-means has not converged in {max_steps} steps", stacklevel=2)
     centres = best.clusterCenters()
     by_use = sorted(range(len(centres)), key=lambda number: centres[number].sum())
     cluster_id = (F.array_position(F.lit(by_use), F.col("prediction")) - 1).cast("int")

@@ -13,26 +13,27 @@ from feedgauge.models.regression import DIGITS, fit_ridge
 from feedgauge.primitives.spread import attach
 from feedgauge.sources.scratch import materialize
 
-_WEAKEST, _STRONGEST = 1.0, 500.0
 
-
-def forecast_ctr(history: DataFrame, target: DataFrame) -> DataFrame:
+def forecast_ctr(
+    history: DataFrame, target: DataFrame, weakest: float = 1.0, strongest: float = 500.0
+) -> DataFrame:
     """Per viewer in the ``target`` rows: their likes and views there, the ``baseline_ctr`` of
     fixed smoothing, and a ``predicted_ctr``. Both figures use ``history`` alone.
 
     The prediction improves on fixed smoothing in two ways: it pulls a user toward the CTR of users
     with the same attributes, and it pulls as hard as the spread between users warrants. New users
-    get the average user's CTR.
+    get the average user's CTR. The pull, in views, is kept between ``weakest`` and ``strongest``,
+    because its estimate is infinite where users differ by no more than chance.
     """
     profiles = materialize(user_profiles(history, likes=is_like(), views=is_view())).withColumns(
         {"label": as_rate(ctr()), "weight": reliability(F.col("views"))}
     )
-    known = profiles.withColumn("prior", fit_ridge(profiles.where(F.col("views") > 0)))
+    known = fit_ridge(profiles.where(F.col("views") > 0))(profiles, "prior")
     typical = ratio(F.sum(F.col("weight") * F.col("label")), F.sum("weight"))
     overall = known.agg(
         pooled_ctr().alias("pooled"),
         F.round(typical, DIGITS).alias("typical"),
-        F.round(_prior_strength(), 2).alias("strength"),
+        F.round(_prior_strength(weakest, strongest), 2).alias("strength"),
     )
 
     past = known.select("user_id", F.struct("likes", "views", "prior").alias("past"))
@@ -50,7 +51,7 @@ def forecast_ctr(history: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def _prior_strength() -> Column:
+def _prior_strength(weakest: float, strongest: float) -> Column:
     """The moment estimate of a beta prior's strength: the variance of a single view over the
     variance between users that is left once sampling noise is taken out."""
     prior, weight, noise_share = F.col("prior"), F.col("weight") ** 2, ratio(F.lit(1), "views")
@@ -59,4 +60,4 @@ def _prior_strength() -> Column:
     strength = F.when(
         between_users > 0, F.sum(weight * per_view * (1 - noise_share)) / between_users - 1
     )
-    return F.greatest(F.least(strength, F.lit(_STRONGEST)), F.lit(_WEAKEST))
+    return F.greatest(F.least(strength, F.lit(strongest)), F.lit(weakest))

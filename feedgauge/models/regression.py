@@ -1,14 +1,14 @@
-"""Regressions that MLlib fits and that come back as plain column expressions.
+"""Regressions that MLlib fits.
 
-Coefficients are rounded far below their statistical error. That removes the noise which the order
-of summation leaves, so the same examples give exactly the same predictions.
+Results are rounded far below their statistical error. That removes the noise which the order of
+summation leaves, so the same examples give exactly the same predictions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 DIGITS = 6
 
-_MOST_TRAITS = 256
+# Adds the prediction to some rows, under a given column name.
+Predictor = Callable[[DataFrame, str], DataFrame]
+
+_ANY_SIZE = 2**31 - 1
 
 # Each coefficient is pulled to 0 as if this many further examples had shown no effect.
 _DOUBTING_EXAMPLES = 10
@@ -33,10 +36,11 @@ def fit_logistic(examples: DataFrame, numbers: Sequence[Column]) -> Column | Non
     return 1 / (1 + F.exp(-_linear(model.intercept, model.coefficients, numbers)))
 
 
-def fit_ridge(examples: DataFrame, numbers: Sequence[Column] = ()) -> Column:
-    """The expected ``label`` from the words in ``traits`` and from ``numbers``, under ``weight``.
+def fit_ridge(examples: DataFrame, numbers: Sequence[Column] = ()) -> Predictor:
+    """Learn ``label`` from the words in ``traits`` and from ``numbers``, under ``weight``.
 
-    With too few examples or only equal labels this is their mean, and null without any.
+    Every trait gets a coefficient, however rare; examples are sparse vectors over them. With too
+    few examples or only equal labels the prediction is their mean, and null without any.
     """
     label, weight = F.col("label"), F.col("weight")
     count, total_weight, mean, mean_square, varies = examples.agg(
@@ -46,34 +50,27 @@ def fit_ridge(examples: DataFrame, numbers: Sequence[Column] = ()) -> Column:
         F.sum(weight * label * label) / F.sum(weight),
         F.min(label) < F.max(label),
     ).first()
-    traits = _telling_traits(examples, count) if varies else []
-    if count <= _DOUBTING_EXAMPLES or not varies or not (traits or numbers):
-        return F.round(F.lit(mean).cast("double"), DIGITS)
+    named = {f"number_{position}": number for position, number in enumerate(numbers)}
+    can_learn = count > _DOUBTING_EXAMPLES and varies
+    if can_learn:
+        # A trait that all examples have would only repeat the intercept.
+        counter = CountVectorizer(vocabSize=_ANY_SIZE, maxDF=count - 1, binary=True)
+        present = counter.setInputCol("traits").setOutputCol("present").fit(examples)
+        inputs = ["present", *named] if present.vocabulary else list(named)
+    if not can_learn or not inputs:
+        return lambda rows, name: rows.withColumn(name, F.round(F.lit(mean).cast("double"), DIGITS))
+
+    def with_features(rows: DataFrame) -> DataFrame:
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        return assembler.transform(present.transform(rows.withColumns(named)))
 
     # MLlib divides the penalty by the label's spread and the loss by the total weight.
     penalty = _DOUBTING_EXAMPLES * max(mean_square - mean**2, 0.0) ** 0.5 / total_weight
     ridge = LinearRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-12)
-    model = ridge.fit(_with_features(examples, traits, numbers))
-
-    coefficients = model.coefficients.toArray()
-    effects = dict(zip(traits, coefficients))
-    return _linear(model.intercept, coefficients[len(traits) :], numbers) + _sum_of_traits(effects)
-
-
-def _telling_traits(examples: DataFrame, count: int) -> list[str]:
-    """The commonest traits that some examples have and others lack."""
-    seen = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    commonest = seen.where(F.col("count") < count).orderBy(F.desc("count"), "trait")
-    return [row.trait for row in commonest.take(_MOST_TRAITS)]
-
-
-def _with_features(examples: DataFrame, traits: list[str], numbers: Sequence[Column]) -> DataFrame:
-    named = {f"number_{position}": number for position, number in enumerate(numbers)}
-    examples, inputs = examples.withColumns(named), list(named)
-    if traits:
-        present = CountVectorizerModel.from_vocabulary(traits, "traits", "present")
-        examples, inputs = present.transform(examples), ["present", *inputs]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
+    model = ridge.setMaxIter(1_000).fit(with_features(examples))
+    return lambda rows, name: model.transform(with_features(rows)).select(
+        *rows.columns, F.round("prediction", DIGITS).alias(name)
+    )
 
 
 def _linear(intercept: float, slopes: Iterable[float], numbers: Sequence[Column]) -> Column:
@@ -81,16 +78,5 @@ def _linear(intercept: float, slopes: Iterable[float], numbers: Sequence[Column]
     return sum(terms, _coefficient(intercept))
 
 
-def _sum_of_traits(effects: dict[str, float]) -> Column:
-    if not effects:
-        return F.lit(0.0)
-    table = F.map_from_arrays(F.lit(list(effects)), F.array(*map(_coefficient, effects.values())))
-
-    def add(so_far: Column, trait: Column) -> Column:
-        return so_far + F.coalesce(F.try_element_at(table, trait), F.lit(0.0))
-
-    return F.aggregate("traits", F.lit(0.0), add)
-
-
 def _coefficient(value: float) -> Column:
     return F.lit(round(float(value), DIGITS))

@@ -16,16 +16,21 @@ from feedgauge.sources.scratch import materialize
 WEEK = 7
 
 
-def predict_returns(actions: DataFrame, as_of: date) -> DataFrame:
+def predict_returns(
+    actions: DataFrame, as_of: date, training_weeks: int = 1, history_days: int = 2 * WEEK
+) -> DataFrame:
     """Per user of the week before ``as_of``: ``active_days``, ``returned`` and its ``probability``.
 
-    A logistic regression learns the same question as it stood a week earlier, when the answers
-    were known by ``as_of``. Later rows only fill in ``returned`` and never reach the model.
+    A logistic regression learns the same question as it stood in each of the ``training_weeks``
+    before, whose answers were known by ``as_of``, from the ``history_days`` of use up to then.
+    Later rows only fill in ``returned`` and never reach the model.
     """
-    earlier = as_of - timedelta(WEEK)
-    users = materialize(_recent_use(actions, [earlier, as_of]))
-    lessons = users.where(F.col("as_of") == earlier).withColumnRenamed("returned", "label")
-    probability = fit_logistic(lessons, _features())
+    if training_weeks < 1 or history_days < WEEK:
+        raise ValueError("training and history must each cover at least a week")
+    mornings = [as_of - timedelta(weeks=back) for back in range(training_weeks + 1)]
+    users = materialize(_recent_use(actions, mornings, history_days))
+    lessons = users.where(F.col("as_of") < as_of).withColumnRenamed("returned", "label")
+    probability = fit_logistic(lessons, _features(history_days))
     if probability is None:
         # With nothing to learn from, take each day as a fresh chance at the user's recent rate.
         daily_chance = (F.col("active_days") + 1) / (WEEK + 2)
@@ -35,29 +40,29 @@ def predict_returns(actions: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _recent_use(actions: DataFrame, mornings: list[date]) -> DataFrame:
-    """For each morning, its last week's users with two weeks of use and whether they returned."""
-    span = Period(min(mornings) - timedelta(2 * WEEK), max(mornings) + timedelta(WEEK - 1))
+def _recent_use(actions: DataFrame, mornings: list[date], history_days: int) -> DataFrame:
+    """For each morning, its last week's users with their recent use and whether they returned."""
+    span = Period(min(mornings) - timedelta(history_days), max(mornings) + timedelta(WEEK - 1))
     ago = F.datediff("as_of", "event_date")
-    last_week, fortnight = ago.between(1, WEEK), ago.between(1, 2 * WEEK)
+    last_week, recent = ago.between(1, WEEK), ago.between(1, history_days)
     return (
         count_user_days(actions.where(span.holds()))
         .withColumn("as_of", F.explode(F.lit(mornings)))
         .groupBy("as_of", "user_id")
         .agg(
             F.count_if(last_week).cast("int").alias("active_days"),
-            F.count_if(fortnight).alias("fortnight_days"),
+            F.count_if(recent).alias("recent_days"),
             F.min(F.when(last_week, ago)).alias("days_away"),
-            total("views", fortnight).alias("views"),
-            total("messages", fortnight).alias("messages"),
+            total("views", recent).alias("views"),
+            total("messages", recent).alias("messages"),
             F.bool_or(ago.between(1 - WEEK, 0)).alias("returned"),
         )
         .where(F.col("active_days") > 0)
     )
 
 
-def _features() -> list[Column]:
-    counts = ("active_days", "fortnight_days", "days_away", "views", "messages")
+def _features(history_days: int) -> list[Column]:
+    counts = ("active_days", "recent_days", "days_away", "views", "messages")
     # A pause says more about a user who otherwise comes every day.
-    missed_visits = (F.col("days_away") - 1) * F.col("fortnight_days") / (2 * WEEK)
+    missed_visits = (F.col("days_away") - 1) * F.col("recent_days") / history_days
     return [*map(F.log1p, counts), missed_visits]

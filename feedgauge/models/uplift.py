@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.experiments.heterogeneity import exposed_users
@@ -77,8 +77,10 @@ def estimate_uplift(users: DataFrame, learn_from: Column | bool = True) -> DataF
     )
     arms = [examples.where(F.col("arm") == arm) for arm in Pair._fields]
     fits = side_by_side(users.sparkSession, *(partial(fit_ridge, arm, numbers) for arm in arms))
+    for arm, predict in zip(Pair._fields, fits):
+        users = predict(users, arm)
     control, treatment = as_rate(F.col("control")), as_rate(F.col("treatment"))
-    return users.withColumns(dict(zip(Pair._fields, fits))).select(
+    return users.select(
         "user_id",
         "arm",
         "observed_ctr",
