@@ -2,118 +2,136 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.arithmetic import total
+from feedgauge.functions.arithmetic import ratio, total
 from feedgauge.models.trials import trial_points
-from feedgauge.primitives.spread import join_null_safe
+from feedgauge.primitives.reshape import by_metric
+from feedgauge.primitives.spread import BROADCAST_ROWS, attach
+from feedgauge.sources.scratch import materialize
+from feedgauge.stats.ordering import magnitude_band, with_banded_positions
 
-_CELLS_PER_DOUBLING = 8
-_RATE_CELLS = 512
-_STARTS = 12
-_MAX_STEPS = 500
-_TOLERANCE = 1e-7
+_GROUP = ["exp_group"]
+_PARAMETERS = ("low_rate", "high_rate", "high_share")
+_LEAST_STEPS = 6
 
 # Rates and shares stay this far from 0 and 1, so that no unit is ever impossible.
 _MARGIN = 1e-15
 
 
-def fit_two_rates(units: DataFrame) -> DataFrame:
+def fit_two_rates(
+    units: DataFrame, quantiles: int = 12, tolerance: float = 1e-4, max_steps: int = 200
+) -> DataFrame:
     """Per group: ``low_rate``, ``high_rate``, the ``high_share`` of users, and the mean
     log-likelihood of a unit under them (``score``) and under one rate (``single_score``).
 
-    Spark pools the units on a fixed grid of view counts and like rates, whose size does not
-    depend on the number of users. The rates are fitted on that grid, then scored on all units.
+    Expectation-maximization starts from cuts at ``quantiles`` of the exact rates. A step is one
+    aggregation over all distinct (likes, views) points, for every group and start at once. Once
+    all starts have had a few steps, it ends when each group's leading one gains under
+    ``tolerance`` in a step, or with a warning after ``max_steps``.
     """
-    points = trial_points(units)
-    users, hits, views = F.col("users"), F.col("hits"), F.col("hits") + F.col("misses")
-    grid = points.groupBy(
-        "exp_group",
-        F.floor(F.log2(views) * _CELLS_PER_DOUBLING).alias("size_cell"),
-        F.floor(hits / views * _RATE_CELLS).alias("rate_cell"),
-    ).agg(
-        total(users).alias("users"),
-        total(users * hits).alias("hits"),
-        total(users * F.col("misses")).alias("misses"),
-    )
-    rates = grid.groupBy("exp_group").applyInArrow(
-        _fit_grid,
-        "exp_group int, single_rate double, low_rate double, high_rate double, high_share double",
-    )
+    points = materialize(trial_points(units))
+    starts = materialize(_starting_cuts(points, quantiles))
+    few_starts = starts.count() <= BROADCAST_ROWS
+
+    def with_each(fits: DataFrame) -> DataFrame:
+        return attach(points, F.broadcast(fits) if few_starts else fits, _GROUP)
 
+    above = (_rate() > F.col("start.cut")) | (F.col("start.ties") & (_rate() == F.col("start.cut")))
+    cut = with_each(starts).withColumn("score", F.lit(None).cast("double"))
+    fits = materialize(_maximize(cut, above.cast("double"), F.col("score")))
     low = F.log1p(-F.col("high_share")) + _log_likelihood(F.col("low_rate"))
     high = F.log("high_share") + _log_likelihood(F.col("high_rate"))
     mixed = F.greatest(low, high) + F.log1p(F.exp(-F.abs(low - high)))
+    membership = F.exp(high - mixed)
+    rising = (F.max_by("gain", "score") >= tolerance).alias("rising")
+    for step in range(1, max_steps + 1):
+        fits = materialize(_maximize(with_each(fits), membership, mixed))
+        if step >= _LEAST_STEPS and fits.groupBy(*_GROUP).agg(rising).where("rising").isEmpty():
+            break
+    else:
+        warnings.warn(f"the mixture fit has not converged in {max_steps} steps", stacklevel=2)
+
+    rank = F.struct(F.round("score", 9), "start")
+    best = fits.groupBy(*_GROUP).agg(F.max_by(F.struct(*_PARAMETERS), rank).alias("best"))
+    views = F.col("hits") + F.col("misses")
     return (
-        join_null_safe(points, rates, ["exp_group"])
-        .groupBy("exp_group")
+        with_each(best.select(*_GROUP, "best.*"))
+        .groupBy(*_GROUP, *_PARAMETERS)
         .agg(
-            total(users).alias("users"),
-            _mean_over_users(_log_likelihood(F.col("single_rate"))).alias("single_score"),
-            *(F.max(name).alias(name) for name in ("low_rate", "high_rate", "high_share")),
+            total("users").alias("users"),
+            *(_mean_over_users(F.col(name)).alias(name) for name in ("hits", "misses")),
             _mean_over_users(mixed).alias("score"),
         )
+        .withColumn("single_score", _log_likelihood(F.col("hits") / views))
+        .select(*_GROUP, "users", "single_score", *_PARAMETERS, "score")
     )
 
 
-def _mean_over_users(value: Column) -> Column:
-    return F.sum(F.col("users") * value) / F.sum("users")
+def _starting_cuts(points: DataFrame, quantiles: int) -> DataFrame:
+    """Per group, each ``start``: a rate to ``cut`` at, and whether ``ties`` count as high.
 
+    Cuts are spaced evenly over the users, and also over the misfit of the single rate, where one
+    very busy account can outweigh everybody else.
+    """
+    users, hits, views = F.col("users"), F.col("hits"), F.col("hits") + F.col("misses")
+    single = points.groupBy(*_GROUP).agg((F.sum(users * hits) / F.sum(users * views)).alias("one"))
+    misfit = users * (hits - F.col("one") * views) ** 2 / views
+    rates = (
+        by_metric(attach(points, single, _GROUP), {"users": users, "misfit": misfit})
+        .groupBy(*_GROUP, "metric", _rate().alias("rate"))
+        .agg(F.sum("value").alias("weight"))
+        .where(F.col("weight") > 0)
+        .withColumnRenamed("rate", "value")
+    )
+    levels = F.lit([1e-12, *((number + 0.5) / quantiles for number in range(quantiles)), 1 - 1e-12])
+    first, last = F.col("start") / F.col("n"), (F.col("start") + F.col("weight")) / F.col("n")
+    return (
+        with_banded_positions(rates, [*_GROUP, "metric"], magnitude_band(F.col("value")))
+        .where(F.exists(levels, lambda level: level.between(first, last)))
+        .withColumn("ties", F.explode(F.lit([False, True])))
+        .select(*_GROUP, F.struct(F.col("value").alias("cut"), "ties").alias("start"))
+        .distinct()
+    )
 
-def _log_likelihood(rate: Column) -> Column:
-    hits, misses = F.col("hits"), F.col("misses")
-    of_hits = F.when(hits > 0, hits * F.log(rate)).otherwise(0.0)
-    return of_hits + F.when(misses > 0, misses * F.log1p(-rate)).otherwise(0.0)
 
+def _maximize(points: DataFrame, membership: Column, log_likelihood: Column) -> DataFrame:
+    """Per start: the best parameters under the points' ``membership`` in the high part, the
+    ``score`` of the parameters so far, and its ``gain`` over the score before."""
 
-def _fit_grid(grid: pa.Table) -> pa.Table:
-    """Expectation-maximization on one group's grid, from several starts at once."""
-    grid = grid.sort_by([("rate_cell", "ascending"), ("size_cell", "ascending")])
-    users, hits, misses = (np.array(grid[name], float) for name in ("users", "hits", "misses"))
-    single_rate = hits.sum() / (hits + misses).sum()
-
-    in_high = _starting_splits(users, hits, misses, single_rate)
-    membership, scores = np.stack([~in_high, in_high]).astype(float), -np.inf
-    for _ in range(_MAX_STEPS):
-        rates = membership @ hits / np.maximum(membership @ (hits + misses), _MARGIN)
-        rates = rates.clip(_MARGIN, 1 - _MARGIN)[..., None]
-        shares = (membership @ users / users.sum()).clip(_MARGIN, 1 - _MARGIN)[..., None]
-        joint = np.log(shares) + (hits * np.log(rates) + misses * np.log1p(-rates)) / users
-        mixed = np.logaddexp(*joint)
-        membership = np.exp(joint - mixed)
-        earlier, scores = scores, mixed @ users / users.sum()
-        if (scores - earlier).max() < _TOLERANCE:
-            break
+    def inside(value: Column) -> Column:
+        return F.least(F.greatest(value, F.lit(_MARGIN)), F.lit(1 - _MARGIN))
+
+    def rate(part: Column) -> Column:
+        hits, misses = (F.sum(F.col("users") * part * F.col(name)) for name in ("hits", "misses"))
+        return inside(ratio(hits, hits + misses))
 
-    best = scores.argmax()
-    low, high = np.argsort(rates[:, best, 0])
-    return pa.table(
-        {
-            "exp_group": grid["exp_group"].slice(0, 1),
-            "single_rate": [single_rate],
-            "low_rate": rates[low, best],
-            "high_rate": rates[high, best],
-            "high_share": shares[high, best],
-        }
+    high, score = F.col("in_high"), _mean_over_users(F.col("log_likelihood"))
+    return (
+        points.withColumns({"in_high": membership, "log_likelihood": log_likelihood})
+        .groupBy(*_GROUP, "start")
+        .agg(
+            F.least(rate(1 - high), rate(high)).alias("low_rate"),
+            F.greatest(rate(1 - high), rate(high)).alias("high_rate"),
+            inside(_mean_over_users(high)).alias("high_share"),
+            score.alias("score"),
+            (score - F.max("score")).alias("gain"),
+        )
     )
 
 
-def _starting_splits(
-    users: np.ndarray, hits: np.ndarray, misses: np.ndarray, single_rate: float
-) -> np.ndarray:
-    """Ways to cut the cells, ordered by rate, into a low and a high part.
+def _rate() -> Column:
+    return F.col("hits") / (F.col("hits") + F.col("misses"))
 
-    Cuts are spaced evenly over the users, and also over the misfit of the single rate, where one
-    very busy account can outweigh everybody else.
-    """
-    views = hits + misses
-    misfit = (hits - single_rate * views) ** 2 / views
-    levels = (np.arange(_STARTS) + 0.5) / _STARTS
-    by_users, by_misfit = (
-        np.searchsorted(weight.cumsum(), levels * weight.sum()) for weight in (users, misfit)
-    )
-    cuts = np.unique([1, len(users) - 1, *by_users, *by_misfit, *(by_misfit + 1)])
-    return np.arange(len(users)) >= cuts[:, None]
+
+def _mean_over_users(value: Column) -> Column:
+    return F.sum(F.col("users") * value) / F.sum("users")
+
+
+def _log_likelihood(rate: Column) -> Column:
+    hits, misses = F.col("hits"), F.col("misses")
+    of_hits = F.when(hits > 0, hits * F.log(rate)).otherwise(0.0)
+    return of_hits + F.when(misses > 0, misses * F.log1p(-rate)).otherwise(0.0)

@@ -228,6 +228,32 @@ def test_uplift_is_recovered_for_users_outside_the_experiment(warehouse_of):
     assert (outsiders.recommended == (expected > 0)).all()
 
 
+def test_a_rare_rollout_counts_among_over_a_thousand_commoner_traits(spark):
+    def user(number: int) -> tuple:
+        exposed, treated = number % 997 < 1, number // 1_200 % 2 == 1
+        traits = [f"country={number % 1_200}", *["feature=rare"] * exposed]
+        views, arm = ((0, 500), "treatment") if treated else ((500, 0), "control")
+        return number, traits, 0, 0, *views, arm, 0.2 + treated * (0.2 if exposed else -0.02)
+
+    counts = "earlier_likes long, earlier_views long, control_views long, treatment_views long"
+    columns = f"user_id long, traits array<string>, {counts}, arm string, observed_ctr double"
+    rows = [user(number) for number in range(96_000) if number % 997 or number < 60_000]
+    found = estimate_uplift(frame(spark, columns, rows)).toPandas()
+    exposed = found.user_id % 997 == 0
+    assert (found.recommended == exposed).all() and found.effect[exposed].min() > 0.1
+
+
+def test_two_rates_are_told_apart_however_close_they_lie(spark):
+    planted = [(2_000, 0.0001, 0.001), (20_000, 0.0002, 0.0012), (1_000_000, 0.200, 0.201)]
+    draws = np.random.default_rng(0)
+    likes = [draws.binomial(views, rates * 200) for views, *rates in planted]
+    points = {at: [(n, planted[at][0]) for n in own] for at, own in enumerate(likes)}
+    for fit in fit_two_rates(units(spark, points)).collect():
+        (views, *rates), hits = planted[fit.exp_group], likes[fit.exp_group]
+        parts = [hits * np.log(rate) + (views - hits) * np.log1p(-rate) for rate in rates]
+        assert fit.score >= np.logaddexp(*parts).mean() + np.log(0.5) - 0.001
+
+
 def test_predicted_effects_come_true_for_held_out_users(spark, large_folder):
     others, recommended = sorted(models.treatment_effect_check(spark, large_folder).collect())
     assert others.observed_effect < 0 < recommended.observed_effect
