@@ -9,6 +9,7 @@ from feedgauge.parallel import side_by_side
 from feedgauge.primitives.reshape import stack
 from feedgauge.sources.exports import ExportFormat, parse_export
 from feedgauge.sources.schemas import EXPORT, check_schema
+from feedgauge.sources.scratch import materialize
 from feedgauge.sources.tables import append_rows, read_table
 
 
@@ -26,20 +27,26 @@ def load_export(
     check_schema("export", lines.schema, EXPORT)
     parsed, valid = parse_export(lines, layout), F.col("reject_reason").isNull()
     stamps = {"loaded_at": F.localtimestamp(), "event_date": F.col("time").cast("date")}
-    accepted = parsed.where(valid).select("line_id", *layout.columns).withColumns(stamps)
-    rejected = parsed.where(~valid).select("line_id", "line", "reject_reason")
+
+    def accepted(rows: DataFrame) -> DataFrame:
+        return rows.where(valid).select("line_id", *layout.columns).withColumns(stamps)
+
+    def rejected(rows: DataFrame) -> DataFrame:
+        return rows.where(~valid).select("line_id", "line", "reject_reason")
 
     def stored() -> DataFrame:
         return stack(
-            read_table(spark, log_folder, accepted.schema),
-            read_table(spark, quarantine_folder, rejected.schema),
+            read_table(spark, log_folder, accepted(parsed).schema),
+            read_table(spark, quarantine_folder, rejected(parsed).schema),
         )
 
     first, last = (lines.agg(end("line_id")).scalar() for end in (F.min, F.max))
     known = stored().select("line_id").where(F.col("line_id").between(first, last))
+    typed = parsed.withColumn("line", F.when(~valid, F.col("line")))
+    new = materialize(typed.join(known, "line_id", "anti"))
     side_by_side(
         spark,
-        lambda: append_rows(accepted.join(known, "line_id", "anti"), log_folder),
-        lambda: append_rows(rejected.join(known, "line_id", "anti"), quarantine_folder, by=()),
+        lambda: append_rows(accepted(new), log_folder),
+        lambda: append_rows(rejected(new), quarantine_folder, by=()),
     )
     return stored().select("line_id", *layout.columns, "reject_reason")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -46,3 +50,24 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     store, location = _resolve(spark, path)
     store.createNewFile(location)
+
+
+@contextmanager
+def staged(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new hidden folder to write into. Afterwards its data files move, each at once, to the same
+    places under ``folder``. After a stop, whatever has not moved is never seen."""
+    store, staging = _resolve(spark, f"{qualified(spark, folder)}/_staged_{uuid.uuid4().hex}")
+    yield staging.toString()
+
+    def publish(source, target: str) -> None:
+        make_folder(spark, target)
+        for entry in store.listStatus(source):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                publish(entry.getPath(), f"{target}/{name}")
+            elif not name.startswith(("_", ".")):
+                if not store.rename(entry.getPath(), _resolve(spark, f"{target}/{name}")[1]):
+                    raise OSError(f"could not move {name} into {target}")
+
+    publish(staging, folder)
+    store.delete(staging, True)

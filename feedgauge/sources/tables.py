@@ -40,11 +40,10 @@ def read_partitions(
     return reader.parquet(*folders).select(*schema.names)
 
 
-def stored_days(spark: SparkSession, path: str, **within: Collection[str]) -> list[date]:
-    """The days of a table partitioned by ``event_date``, or those with certain sub-partitions."""
-    folders = files.matching(spark, _pattern(path, {"event_date": ["????-??-??"], **within}))
-    names = {folder.split("/")[-1 - len(within)] for folder in folders}
-    return sorted(date.fromisoformat(name.removeprefix("event_date=")) for name in names)
+def stored_days(spark: SparkSession, path: str) -> list[date]:
+    """The days of a table partitioned by ``event_date``."""
+    folders = files.matching(spark, f"{path}/event_date=????-??-??")
+    return sorted(date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
 
 
 def days_of(rows: DataFrame) -> list[date]:
@@ -53,16 +52,20 @@ def days_of(rows: DataFrame) -> list[date]:
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, by: Sequence[str] = BY_DAY, small: bool = False
+    rows: DataFrame,
+    path: str,
+    by: Sequence[str] = BY_DAY,
+    small: bool = False,
+    order: Sequence[str] = (),
 ) -> None:
     """Store ``rows`` in place of the partitions they fall in, and leave all others alone.
 
     The earlier partitions stay until all new ones are computed. ``small`` says that every
     partition is a summary that fits in one file. Writing is then all waiting for the file system,
-    and is spread over all tasks however few the bytes.
+    and is spread over all tasks however few the bytes. ``order`` sorts the rows of each file.
     """
     spread = rows.repartition(task_count(rows.sparkSession), *by) if small else _in_files(rows, by)
-    _swap_in(spread, path, by)
+    _swap_in(spread.sortWithinPartitions(*by, *order), path, by)
 
 
 def replace_partition(rows: DataFrame, path: str, column: str, value: date | str) -> None:
@@ -78,8 +81,13 @@ def replace_partition(rows: DataFrame, path: str, column: str, value: date | str
 
 
 def append_rows(rows: DataFrame, path: str, by: Sequence[str] = BY_DAY) -> None:
-    """Add ``rows`` to a table that is partitioned ``by`` the given columns, if any."""
-    _in_files(rows, by).write.partitionBy(*by).mode("append").parquet(path)
+    """Add ``rows`` to a table that is partitioned ``by`` the given columns, if any.
+
+    A stopped call has added some rows for all to see, and never adds the others. Spark's own append
+    would leave finished tasks in a hidden folder, for the next append to publish as well.
+    """
+    with files.staged(rows.sparkSession, path) as staging:
+        _in_files(rows, by).write.partitionBy(*by).parquet(staging)
 
 
 def store_by_day(rows: DataFrame, path: str, small: bool = False) -> DataFrame:

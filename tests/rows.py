@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -44,6 +45,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def leave_uncommitted(written: Path, target: Path) -> None:
+    """Put a table's files where the finished tasks of a killed write would have left them."""
+    task = "_temporary/0/task_202401010000000000000000000000000_0001_m_000000"
+    for hidden in (task, f"_staged_killed/{task}", "_staged_unpublished"):
+        shutil.copytree(written, target / hidden)
+
+
 def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
     """A DataFrame of tuples."""
     schema = StructType.fromDDL(columns)

@@ -20,7 +20,7 @@ from feedgauge.sources.warehouse import UnknownTableError
 from feedgauge.streaming.daily import follow_feed_kpis
 from feedgauge.streaming.run import StreamSettings
 from tests.compare import assert_same_rows
-from tests.rows import act, frame
+from tests.rows import act, frame, leave_uncommitted
 from tests.small_app import FEED, YESTERDAY
 
 
@@ -101,6 +101,17 @@ def test_export_load_stores_no_line_twice(spark, tmp_path):
     assert_same_rows(days, [(date(2023, 4, 1), 2), (date(2023, 4, 2), 1)])
 
 
+def test_lines_that_a_killed_load_left_behind_are_stored_once(spark, tmp_path):
+    # The second line is damaged on purpose.
+    texts = ["7\t8\t2023-04-01 08:30:00\t1\t20\tiOS", "7\t8"]
+    lines, names = frame(spark, "line_id long, line string", enumerate(texts)), ("log", "rejects")
+    load_export(lines, MESSAGE_EXPORT, *(str(tmp_path / "finished" / name) for name in names))
+    for name in names:
+        leave_uncommitted(tmp_path / "finished" / name, tmp_path / name)
+    stored = load_export(lines, MESSAGE_EXPORT, *(str(tmp_path / name) for name in names))
+    assert_same_rows(stored.select("line_id", "reject_reason"), [(0, None), (1, "fields")])
+
+
 def test_involvement_merges_equal_one_computation_even_if_repeated(spark, warehouse_of, tmp_path):
     later = [
         act(1, "2024-01-30 00:06:00"),
