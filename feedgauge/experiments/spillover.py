@@ -19,9 +19,12 @@ def group_traffic(feed: DataFrame, messages: DataFrame, period: Period) -> DataF
     A user's group is that of their latest feed row with a group, the smallest among tied rows,
     and null if there is no such row yet.
     """
-    sent = messages.where(period.holds() & F.col("receiver_id").isNotNull())
     # A mass mailing has one sender and one time; ``part`` spreads it over the tasks of a join.
-    sent = sent.withColumn("part", salt("user_id", "receiver_id"))
+    sent = materialize(
+        messages.where(period.holds() & F.col("receiver_id").isNotNull())
+        .groupBy("user_id", "receiver_id", "time", salt("user_id", "receiver_id").alias("part"))
+        .agg(F.count("*").alias("messages"))
+    )
     both_ends = F.explode(F.array("user_id", "receiver_id")).alias("user_id")
     groups = _groups_at(sent.select(both_ends, "time", "part"), _sightings(feed, period))
 
@@ -30,9 +33,7 @@ def group_traffic(feed: DataFrame, messages: DataFrame, period: Period) -> DataF
 
     all_of_sender = F.sum("messages").over(Window.partitionBy("sender_group"))
     return (
-        sent.groupBy("user_id", "receiver_id", "time", "part")
-        .agg(F.count("*").alias("messages"))
-        .join(group_of("user_id", "sender_group"), ["user_id", "time", "part"])
+        sent.join(group_of("user_id", "sender_group"), ["user_id", "time", "part"])
         .join(group_of("receiver_id", "receiver_group"), ["receiver_id", "time", "part"])
         .groupBy("sender_group", "receiver_group")
         .agg(*totals("messages"), F.count_distinct("user_id", "receiver_id").alias("user_pairs"))
@@ -42,11 +43,9 @@ def group_traffic(feed: DataFrame, messages: DataFrame, period: Period) -> DataF
 
 def _groups_at(moments: DataFrame, sightings: DataFrame) -> DataFrame:
     """Each distinct user, time and part of ``moments`` with the user's ``group`` at that time."""
-    # The later joins imply this filter. Stating it keeps their inputs alike, so they share a scan.
-    known = F.col("user_id").isNotNull()
-    events = stack(moments.withColumn("asks", F.lit(True)), sightings).where(known)
-    return (
-        stack(nearest_mark(events, ["user_id"]), moments.where(known))
+    events = stack(moments.withColumn("asks", F.lit(True)), sightings)
+    return materialize(
+        stack(nearest_mark(events, ["user_id"]), moments)
         .groupBy("user_id", "time")
         .agg(F.min("mark").alias("group"), F.collect_set("part").alias("part"))
         .withColumn("part", F.explode("part"))
@@ -56,8 +55,6 @@ def _groups_at(moments: DataFrame, sightings: DataFrame) -> DataFrame:
 def _sightings(feed: DataFrame, period: Period) -> DataFrame:
     """When users were seen in which group. Of earlier days, only a group's last time matters."""
     seen = feed.where(Period(last=period.last).holds() & F.col("exp_group").isNotNull())
-    seen = seen.withColumnRenamed("exp_group", "mark")
-    earlier = materialize(
-        seen.where(~period.holds()).groupBy("user_id", "mark").agg(F.max("time").alias("time"))
-    )
-    return stack(earlier, seen.where(period.holds()).select(*earlier.columns))
+    moment = F.when(period.holds(), F.col("time")).alias("moment")
+    sightings = seen.groupBy("user_id", F.col("exp_group").alias("mark"), moment)
+    return sightings.agg(F.max("time").alias("time")).drop("moment")

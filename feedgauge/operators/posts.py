@@ -9,13 +9,14 @@ from feedgauge.functions.actions import ctr, is_like, is_view, likes_and_views
 from feedgauge.functions.clock import absolute_second
 from feedgauge.operators.waits import daily_waits
 from feedgauge.primitives.as_of import nearest_mark
+from feedgauge.primitives.spread import broadcast_if_few
 
 
 def top_posts(feed: DataFrame, count: int = 10) -> DataFrame:
     """Each day's ``count`` most viewed posts with their reach, likes and CTR.
 
     Ranking needs only counters per post. Distinct viewers, the costly figure, are counted in a
-    second scan for the winners alone, which are ``count`` rows a day and so can be broadcast.
+    second scan for the winners alone.
     """
     of_posts = feed.where(F.col("post_id").isNotNull())
     by_views = Window.partitionBy("event_date").orderBy(F.desc("views"), "post_id")
@@ -27,7 +28,7 @@ def top_posts(feed: DataFrame, count: int = 10) -> DataFrame:
     )
     return (
         of_posts.where(is_view())
-        .join(F.broadcast(winners), ["event_date", "post_id"])
+        .join(broadcast_if_few(winners), ["event_date", "post_id"])
         .groupBy(*winners.columns)
         .agg(F.count_distinct("user_id").alias("viewers"))
         .select("event_date", "post_rank", "post_id", "views", "viewers", "likes")

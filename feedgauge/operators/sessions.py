@@ -5,7 +5,7 @@ first. A gap of 0 or above the limit starts a session, so midnight splits and tw
 second lie in different sessions. Gaps below the limit count as time in product. A gap of exactly
 the limit continues the session but adds no time.
 
-No operator here sorts the raw actions of a busy account. Its day is first reduced to seconds or to
+No operator here sorts raw actions. Every user's day is first reduced to distinct seconds or to
 slots of the clock, which bounds the work of one task.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.arithmetic import total, totals
 from feedgauge.functions.clock import second_of_day, time_at
-from feedgauge.primitives.spread import BUSY_ROWS, condense_busy, repeat_rows
+from feedgauge.primitives.spread import condense, repeat_rows
 
 USER_DAY = ("user_id", "event_date")
 
@@ -127,16 +127,14 @@ def user_day_sessions(
     return sessions_from_slots(slot_tallies(actions, counts, rule), list(counts or ()), rule)
 
 
-def flag_session_starts(
-    actions: DataFrame, rule: SessionRule = TWENTY_MINUTES, busy_rows: int = BUSY_ROWS
-) -> DataFrame:
+def flag_session_starts(actions: DataFrame, rule: SessionRule = TWENTY_MINUTES) -> DataFrame:
     """Every action with ``previous_time``, ``gap_minutes`` and ``session_start``.
 
     Actions of one second follow each other in the order of ``action``, null first.
     """
     second, copies = F.col("second"), F.col("copies")
     timed = actions.select(*USER_DAY, second_of_day().alias("second"), "action")
-    condensed = condense_busy(timed, "user_id", busy_rows)
+    condensed = condense(timed)
     # Only an action's first copy has to look back; every other one follows a copy of itself.
     followers = F.array_repeat(second, (F.least(copies, F.lit(_COPIES_IN_PLACE)) - 1).cast("int"))
     in_place = condensed.withColumn(
@@ -156,13 +154,11 @@ def flag_session_starts(
     )
 
 
-def list_sessions(
-    actions: DataFrame, rule: SessionRule = TWENTY_MINUTES, busy_rows: int = BUSY_ROWS
-) -> DataFrame:
+def list_sessions(actions: DataFrame, rule: SessionRule = TWENTY_MINUTES) -> DataFrame:
     """One row per session, numbered from 1 within its user and day."""
     timed = actions.select(*USER_DAY, second_of_day().alias("second"))
     runs = (
-        _session_pieces(condense_busy(timed, "user_id", busy_rows), rule)
+        _session_pieces(condense(timed), rule)
         .groupBy(*USER_DAY, "session_no")
         .agg(
             F.min("second").alias("first_second"),

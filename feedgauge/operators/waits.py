@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.arithmetic import total
-from feedgauge.stats.ordering import with_positions
+from feedgauge.stats.ordering import magnitude_band, with_banded_positions
 from feedgauge.stats.quantiles import quantile
 
 
@@ -14,7 +14,7 @@ def daily_waits(rows: DataFrame, time: Column, seconds: Column, events: Column)
     """Per day: ``events``, those whose wait ``ended``, and the exact median and longest wait.
 
     Each row stands for ``events`` events at ``time`` that waited ``seconds``, null for no end.
-    A day's task sorts only the distinct whole-second waits, which the clock bounds.
+    Only distinct waits are sorted, in narrow bands, so no task gets a whole day's.
     """
     counts = (
         rows.groupBy(time.cast("date").alias("event_date"), seconds.alias("value"))
@@ -22,7 +22,7 @@ def daily_waits(rows: DataFrame, time: Column, seconds: Column, events: Column)
         .withColumn("weight", F.when(F.col("value").isNotNull(), F.col("events")).otherwise(0))
     )
     return (
-        with_positions(counts, ["event_date"])
+        with_banded_positions(counts, ["event_date"], magnitude_band(F.col("value")))
         .groupBy("event_date")
         .agg(
             total("events").alias("events"),

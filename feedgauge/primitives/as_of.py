@@ -7,12 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.primitives.spread import BUSY_ROWS, is_busy
 
-
-def nearest_mark(
-    events: DataFrame, on: Sequence[str], ahead: bool = False, busy_rows: int = BUSY_ROWS
-) -> DataFrame:
+def nearest_mark(events: DataFrame, on: Sequence[str], ahead: bool = False) -> DataFrame:
     """Answer each asking event with the latest ``mark`` of its key at or before its ``time``.
 
     An event either asks (``asks`` is true) or leaves a mark (``mark`` is not null); the smallest
@@ -20,27 +16,9 @@ def nearest_mark(
     instead. Null is a key like any other. A result row has the key, ``time``, the number of
     ``askers`` it stands for, and ``mark``, which is null if there is none.
 
-    An ordinary key's history is sorted in one go. Keys with very many events take a costlier
-    route that splits them over many tasks. Both routes give the same answers.
+    Events are combined to one row per moment, moments are matched within their day, and only one
+    row per day is carried across days. No task sorts more of one key than a day's distinct times.
     """
-    busy = is_busy(events, on[0], busy_rows)
-    return _whole_histories(events.where(~busy), on, ahead).unionByName(
-        _day_by_day(events.where(busy), on, ahead)
-    )
-
-
-def _whole_histories(events: DataFrame, on: Sequence[str], ahead: bool) -> DataFrame:
-    order = [_in_order("time", ahead), F.desc_nulls_last("mark")]
-    return (
-        events.withColumn("mark", _latest_mark(on, order))
-        .where("asks")
-        .select(*on, "time", F.lit(1).alias("askers"), "mark")
-    )
-
-
-def _day_by_day(events: DataFrame, on: Sequence[str], ahead: bool) -> DataFrame:
-    """Reduce events to one row per moment, match moments within their day, and carry only one
-    row per day across days."""
     moments = (
         events.groupBy(*on, "time")
         .agg(F.count_if("asks").alias("askers"), F.min("mark").alias("mark"))

@@ -22,10 +22,14 @@ EDGES_IN_MEMORY = 1_000_000
 
 
 def with_components(
-    nodes: DataFrame, edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY
+    nodes: DataFrame,
+    edges: DataFrame,
+    edges_in_memory: int = EDGES_IN_MEMORY,
+    id_from: str = "node",
 ) -> DataFrame:
     """Give each ``node`` the smallest id and the size of its component under edges ``a``-``b``.
 
+    ``id_from`` is the column of ``nodes`` whose smallest value names a component.
     One component usually holds most nodes, so its figures are gathered and handed back in parts.
     """
     labelled = materialize(
@@ -36,7 +40,7 @@ def with_components(
     component = Window.partitionBy("label")
     parts = (
         labelled.groupBy("label", "part")
-        .agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+        .agg(F.min(id_from).alias("smallest"), F.count("*").alias("size"))
         .select(
             "label",
             "part",

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.parallel import task_count
+from feedgauge.sources.scratch import materialize
 
 BROADCAST_ROWS = 500_000
-BUSY_ROWS = 5_000
 SALTS = 256
 
-_MOST_BUSY_KEYS = 10_000
 _COPIES_PER_CHUNK = 65_536
 
 
@@ -22,27 +21,15 @@ def salt(*columns: str, salts: int = SALTS) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(salts)).cast("int")
 
 
-def is_busy(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> Column:
-    """A filter for the values of ``key`` that have more than ``busy_rows`` rows.
-
-    A value must also hold over a 10,000th of all rows, about one task's share on a large cluster.
-    That bounds the list of values that is fetched.
-    """
-    hashed = F.xxhash64(key)
-    counts = rows.groupBy(hashed.alias("key")).count()
-    fair_share = counts.agg(F.sum("count") / _MOST_BUSY_KEYS).scalar()
-    busy = counts.where(F.col("count") > F.greatest(fair_share, F.lit(busy_rows))).collect()
-    return hashed.isin([row.key for row in busy]) if busy else F.lit(False)
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Checkpoint and count a join side. It is broadcast up to ``BROADCAST_ROWS``, else shuffled."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
-def condense_busy(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> DataFrame:
-    """The rows with a number of ``copies``; equal rows of a busy key become one.
-
-    The other keys keep all their rows, which saves a shuffle that would hardly shrink them.
-    """
-    busy = is_busy(rows, key, busy_rows)
-    combined = rows.where(busy).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return rows.where(~busy).withColumn("copies", F.lit(1)).unionByName(combined)
+def condense(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their number of ``copies``. Equal rows combine before the shuffle."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def join_null_safe(
@@ -55,13 +42,13 @@ def join_null_safe(
 
 
 def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """Put the columns of a summary on every row that it describes, without moving the rows.
+    """Put the columns of a summary on every row that it describes.
 
-    The summary is broadcast, so its keys must come from the job's arguments (listed groups,
-    metrics or days) and not from the data. Without keys it is a single row.
+    Adaptive execution broadcasts the summary if it turns out small, and else splits the large
+    groups of rows. Without keys it is a single row.
     """
     if on:
-        return join_null_safe(rows, F.broadcast(summary), on, "left")
+        return join_null_safe(rows, summary, on, "left")
     values = summary.select(F.struct("*")).scalar()
     return rows.withColumn("_summary", values).select(*rows.columns, "_summary.*")
 

@@ -53,11 +53,10 @@ def test_a_flood_of_one_event_is_expanded_by_many_tasks(spark, operator):
     assert sum(sizes) == 1_000_000 and max(sizes) < 800_000
 
 
-@pytest.mark.parametrize("busy_rows", [0, 500], ids=["all busy", "one busy"])
-def test_condensing_busy_users_changes_no_session(spark, awkward_folder, busy_rows):
+def test_condensing_equal_actions_changes_no_session(spark, awkward_folder):
     actions = action_log(spark, awkward_folder)
-    listed = sessions.list_sessions(actions, busy_rows=busy_rows)
-    flagged = sessions.flag_session_starts(actions.where(LAST_WEEK.holds()), busy_rows=busy_rows)
+    listed = sessions.list_sessions(actions)
+    flagged = sessions.flag_session_starts(actions.where(LAST_WEEK.holds()))
     assert_matches_sql(listed, awkward_folder, product_sql.SESSIONS)
     assert_matches_sql(flagged, awkward_folder, product_sql.SESSION_STARTS)
 
@@ -72,9 +71,8 @@ def test_all_session_operators_agree_under_any_limit(spark, awkward_folder, limi
     )
 
 
-@pytest.mark.parametrize("busy_rows", [0, 200, 1_000], ids=["all busy", "one busy", "none busy"])
 @pytest.mark.parametrize("ahead", [False, True])
-def test_as_of_lookup_matches_a_search_over_all_events(spark, ahead, busy_rows):
+def test_as_of_lookup_matches_a_search_over_all_events(spark, ahead):
     draw, start = random.Random(2), datetime(2023, 3, 20)
 
     def moment():
@@ -93,7 +91,7 @@ def test_as_of_lookup_matches_a_search_over_all_events(spark, ahead, busy_rows):
 
     events = [(*place, None, True) for place in questions] + [(*mark, False) for mark in marks]
     rows = frame(spark, "key int, time timestamp_ntz, mark int, asks boolean", events)
-    answers = nearest_mark(rows, ["key"], ahead, busy_rows)
+    answers = nearest_mark(rows, ["key"], ahead)
     assert_same_rows(answers.groupBy("key", "time", "mark").sum("askers"), expected)
 
 
@@ -142,9 +140,11 @@ def test_a_register_too_large_to_broadcast_gives_the_same_scorecard(spark, awkwa
         (groups.linearized_likes, 1),
         (groups.smoothed_ctr, 1),
         (experiments.aa_group_pair_tests, 1),
+        (experiments.aa_split_report, 1),
         (experiments.bucket_tests, 1),
         (experiments.cross_group_messages, 1),
         (experiments.cumulative_daily_test, 1),
+        (experiments.experiment_overlap, 1),
         (experiments.global_ctr_interval, 1),
         (experiments.guardrail_metric_tests, 1),
         (experiments.registry_scorecard, 1),
@@ -152,12 +152,24 @@ def test_a_register_too_large_to_broadcast_gives_the_same_scorecard(spark, awkwa
         (models.smoothing_prior_fit, 1),
     ],
 )
-def test_final_plan_has_no_spare_scans_cross_joins_or_row_wise_python(
-    spark, awkward_folder, capsys, query, scans
+def test_plans_have_no_spare_scans_cross_joins_or_row_wise_python(
+    spark, sample_folder, capsys, monkeypatch, query, scans
 ):
-    result = query(spark, awkward_folder)
-    result.collect()
-    result.explain()
-    plan = capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
-    assert len(re.findall("FileScan.*feed_actions", plan)) == scans
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    """Counts over every plan that runs, on tables in which one account has a tenth of the rows."""
+
+    def explained(action):
+        def run(rows):
+            result = action(rows)
+            rows.explain()
+            return result
+
+        return run
+
+    frames = type(spark.range(0))
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(frames, name, explained(getattr(frames, name)))
+    query(spark, sample_folder).collect()
+    plans = capsys.readouterr().out.split("== Physical Plan ==")
+    final = "".join(plan.split("\n+- == Initial Plan ==")[0] for plan in plans)
+    assert len(re.findall("FileScan.*feed_actions", final)) == scans
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", final)
