@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.experiments.units import control_ctrs, linearized_likes, unit_table
-from feedgauge.functions.actions import ctr, pooled_ctr
+from feedgauge.functions.actions import ctr
 from feedgauge.functions.arithmetic import ratio, totals
 from feedgauge.functions.probability import normal_two_sided
 from feedgauge.period import Period
@@ -88,18 +88,52 @@ class Registry:
             .withColumn("mismatch", F.col("p_value") < SIGNIFICANCE)
         )
 
-    def arm_totals(self, days: DataFrame) -> DataFrame:
-        """Users, likes, views, pooled and mean CTR per experiment and ``arm`` that has rows."""
-        arm = F.when(F.col("treated"), "treatment").otherwise("control")
+    def arm_sums(self, days: DataFrame) -> DataFrame:
+        """Sums over the users of each experiment and ``arm`` that has rows.
+
+        CTRs are summed as decimals, so that adding and taking away users leaves no rounding error.
+        """
         return (
             self.arms(days)
-            .groupBy("experiment_id", arm.alias("arm"))
+            .groupBy("experiment_id", _arm_name())
             .agg(
                 F.count("*").alias("users"),
                 *totals("likes", "views"),
-                pooled_ctr().alias("global_ctr"),
-                F.avg("ctr").alias("mean_ctr"),
+                F.count("ctr").alias("viewers"),
+                F.sum(F.col("ctr").cast("decimal(38, 20)")).alias("ctr_sum"),
+            )
+        )
+
+    def overlaps(self, days: DataFrame) -> DataFrame:
+        """Per experiment, ``arm`` and ``other_id``: the arm's users who were under the other
+        experiment's treatment on a day on which they were in this arm, and the span of those days.
+        """
+        treating = F.when(F.col("treated"), F.col("experiment_id"))
+        that_day = F.collect_set(treating).over(Window.partitionBy("user_id", "event_date"))
+        # Every arm is also paired with its own experiment, which counts all of its users.
+        others = F.array_union("others", F.array("experiment_id"))
+        arm_users = F.max("shared_users").over(Window.partitionBy("experiment_id", "arm"))
+        return (
+            self._arm_days(days)
+            .withColumn("others", that_day)
+            .withColumn("other_id", F.explode(others))
+            .groupBy("experiment_id", _arm_name(), "other_id")
+            .agg(
+                F.count_distinct("user_id").alias("shared_users"),
+                F.min("event_date").alias("first_date"),
+                F.max("event_date").alias("last_date"),
+            )
+            .select(
+                "experiment_id",
+                "arm",
+                "other_id",
+                arm_users.alias("arm_users"),
+                "shared_users",
+                (F.col("shared_users") / arm_users).alias("share"),
+                "first_date",
+                "last_date",
             )
+            .where(F.col("other_id") != F.col("experiment_id"))
         )
 
     def _arm_days(self, days: DataFrame) -> DataFrame:
@@ -117,3 +151,7 @@ class Registry:
 
     def _with_every_experiment(self, rows: DataFrame) -> DataFrame:
         return stack(rows, self.experiments.select("experiment_id"))
+
+
+def _arm_name() -> Column:
+    return F.when(F.col("treated"), "treatment").otherwise("control").alias("arm")

@@ -53,14 +53,9 @@ def received_counts(messages: DataFrame, copies: Column | int = 1) -> DataFrame:
     )
 
 
-def messenger_user_days(messages: DataFrame, copies: Column | int = 1) -> DataFrame:
+def messenger_user_days(messages: DataFrame) -> DataFrame:
     """The four messenger counters per sender's user-day."""
-    received = received_counts(messages, copies).withColumnRenamed("receiver_id", "user_id")
-    return (
-        sent_counts(messages, copies)
-        .join(received, ["event_date", "user_id"], "left")
-        .fillna(0, ["messages_received", "users_received"])
-    )
+    return _credit_received(sent_counts(messages), received_counts(messages))
 
 
 def user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -84,17 +79,29 @@ def daily_slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def slice_tallies(actions: DataFrame) -> DataFrame:
-    """What the slices need to know about some unified actions, in a form that adds up."""
-    sender = F.when(~from_feed(), F.col("user_id")).alias("user_id")
-    return actions.groupBy("event_date", *DIMENSIONS, "service", sender, "receiver_id").agg(
-        *_post_counts(), F.count_if(~from_feed()).alias("messages")
+    """What the slices need to know about some unified actions, in a form that adds up.
+
+    Messages are tallied under the ``user_id`` of the sender and again, as ``incoming``, under that
+    of the receiver, so a user's own tallies give all their counters. Feed rows need no user.
+    """
+    sender = F.when(~from_feed(), F.col("user_id")).alias("sender_id")
+    ends = F.create_map(F.lit(False), "sender_id", F.lit(True), "receiver_id")
+    return (
+        actions.groupBy("event_date", *DIMENSIONS, "service", sender, "receiver_id")
+        .agg(*_post_counts(), F.count_if(~from_feed()).alias("messages"))
+        .select("*", F.explode(ends).alias("incoming", "user_id"))
+        .where(~F.col("incoming") | F.col("user_id").isNotNull())
     )
 
 
 def slices_from_tallies(tallies: DataFrame) -> DataFrame:
-    """The slices of all actions behind any number of ``slice_tallies``."""
+    """What the users of any number of ``slice_tallies`` add to the slices."""
     from_posts = tallies.where(from_feed()).select("event_date", *DIMENSIONS, "views", "likes")
-    from_messages = messenger_user_days(tallies.where(~from_feed()), F.col("messages"))
+    messages = tallies.where(~from_feed()).withColumn("user_id", F.col("sender_id"))
+    from_messages = _credit_received(
+        sent_counts(messages.where(~F.col("incoming")), F.col("messages")),
+        received_counts(messages.where("incoming"), F.col("messages")),
+    )
     return dimension_slices(stack(from_posts, from_messages))
 
 
@@ -125,6 +132,12 @@ def attribute_cube(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def _credit_received(sent: DataFrame, received: DataFrame) -> DataFrame:
+    of_users = received.withColumnRenamed("receiver_id", "user_id")
+    credited = sent.join(of_users, ["event_date", "user_id"], "left")
+    return credited.fillna(0, ["messages_received", "users_received"])
+
+
 def _post_counts() -> list[Column]:
     of_post = F.col("post_id").isNotNull()
     return [

@@ -2,5 +2,6 @@
 
 Events can be late without limit and none may be dropped, so no watermark could ever expire
 Spark's own state. The jobs keep their state in Parquet by event date instead, where a day costs
-nothing until another of its events arrives.
+nothing until another of its events arrives. A batch looks up the state of its own users only, and
+adds the difference that it makes to the running totals.
 """

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgauge.functions.arithmetic import totals
+from feedgauge.functions.arithmetic import percentage, totals
 from feedgauge.operators import kpis, sessions, slices
 from feedgauge.operators.action_log import action_counts, count_user_days, unified_actions
-from feedgauge.sources.slice_table import SliceTable
-from feedgauge.sources.tables import replace_partitions
+from feedgauge.period import on_days
+from feedgauge.primitives.spread import broadcast_if_few, salt
+from feedgauge.sources.slice_table import SLICE_KEY, SliceTable
+from feedgauge.sources.tables import BY_DAY, replace_partitions
 from feedgauge.sources.warehouse import Warehouse
 from feedgauge.streaming.ledger import Ledger
-from feedgauge.streaming.run import Publisher, StreamSettings, keep_current
+from feedgauge.streaming.run import StreamSettings, keep_current
+from feedgauge.streaming.update import Update, add_up
 
 FEED_KPIS = "event_date date, dau bigint, likes bigint, views bigint, ctr double"
 SERVICE_MIX = (
@@ -32,11 +34,14 @@ def follow_feed_kpis(warehouse: Warehouse, path: str, settings: StreamSettings)
 
     def summarize(tallies: DataFrame) -> DataFrame:
         daily = kpis.feed_daily(_per_user_day(tallies, "likes", "views"))
-        return daily.drop("likes_per_user", "views_per_user")
+        return daily.select("event_date", "dau", "likes", "views")
+
+    def publish(update: Update) -> None:
+        daily = _touched_totals(update, summarize).withColumn("ctr", percentage("likes", "views"))
+        replace_partitions(daily, path, small=True)
 
     feed = warehouse.stream("feed_actions", settings.files_per_batch)
     events = feed.select("event_date", "user_id", "action")
-    publish = _refresh(summarize, path, small=True)
     return keep_current(events, kpis.feed_user_counts, publish, settings)
 
 
@@ -47,8 +52,10 @@ def follow_service_mix(warehouse: Warehouse, path: str, settings: StreamSettings
         daily = kpis.service_mix(_per_user_day(tallies, *action_counts()))
         return daily.drop("actions_per_user", "both_pct", "messenger_only_pct")
 
+    def publish(update: Update) -> None:
+        replace_partitions(_touched_totals(update, summarize), path, small=True)
+
     events = _actions(warehouse, settings).select("event_date", "user_id", "action", "service")
-    publish = _refresh(summarize, path, small=True)
     return keep_current(events, count_user_days, publish, settings)
 
 
@@ -58,13 +65,23 @@ def follow_user_sessions(
     """Keep sessions and time in product per user and day in a table of ``USER_SESSIONS``.
 
     The ledger knows every second in use, so a late action can still join two sessions into one.
+    A day is stored in ``settings.user_buckets`` parts, and only those of a batch's users change.
     """
 
     def summarize(tallies: DataFrame) -> DataFrame:
         return sessions.sessions_from_slots(sessions.merge_slot_tallies(tallies))
 
+    def publish(update: Update) -> None:
+        bucket, part = salt("user_id", salts=settings.user_buckets), ["event_date", "bucket"]
+        change = update.change(summarize, sessions.USER_DAY).withColumn("bucket", bucket)
+        folder = f"{settings.state_folder}/changes"
+        changes = Ledger(change.sparkSession, folder, change.schema, update.ledger.batch_id)
+        changes.record(change)
+        touched = broadcast_if_few(update.tallies.withColumn("bucket", bucket)[part].distinct())
+        rows = changes.read(update.days).join(touched, part, "semi")
+        replace_partitions(add_up(rows, ["user_id", *part]), path, part)
+
     events = _actions(warehouse, settings).select("event_date", "user_id", "time")
-    publish = _refresh(summarize, path, small=False)
     return keep_current(events, sessions.slot_tallies, publish, settings)
 
 
@@ -73,8 +90,8 @@ def follow_slices(
 ) -> StreamingQuery:
     """Keep the slice table current, so that late events reach their day without a repair."""
 
-    def publish(ledger: Ledger, days: list[date]) -> None:
-        table.replace(slices.slices_from_tallies(ledger.read(days)))
+    def publish(update: Update) -> None:
+        table.replace(_touched_totals(update, slices.slices_from_tallies, SLICE_KEY))
 
     events = _actions(warehouse, settings).select(
         *slices.USER_DAY, "service", "action", "post_id", "receiver_id"
@@ -93,5 +110,7 @@ def _per_user_day(tallies: DataFrame, *counts: str) -> DataFrame:
     return tallies.groupBy("event_date", "user_id").agg(*totals(*counts))
 
 
-def _refresh(summarize: Callable[[DataFrame], DataFrame], path: str, small: bool) -> Publisher:
-    return lambda ledger, days: replace_partitions(summarize(ledger.read(days)), path, small=small)
+def _touched_totals(
+    update: Update, summarize: Callable[[DataFrame], DataFrame], by: Sequence[str] = BY_DAY
+) -> DataFrame:
+    return update.totals(update.change(summarize, by), by).where(on_days(update.days))

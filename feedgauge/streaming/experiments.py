@@ -2,32 +2,43 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.experiments.registry import Registry, runs_on, unit_days
+from feedgauge.functions.arithmetic import ratio
 from feedgauge.period import day_literal
 from feedgauge.sources.tables import replace_partitions
 from feedgauge.sources.warehouse import Warehouse
-from feedgauge.streaming.ledger import Ledger
 from feedgauge.streaming.run import StreamSettings, keep_current
+from feedgauge.streaming.update import Update
 
 ARM_TOTALS = (
     "experiment_id bigint, arm string, users bigint, likes bigint, views bigint, "
     "global_ctr double, mean_ctr double"
 )
 
+_ARM = ("experiment_id", "arm")
+
 
 def follow_experiments(warehouse: Warehouse, path: str, settings: StreamSettings) -> StreamingQuery:
     """Keep a table of ``ARM_TOTALS``. A batch refreshes the experiments whose days it touches."""
     experiments = warehouse.table("experiments")
 
-    def publish(ledger: Ledger, days: list[date]) -> None:
-        touched = Registry(experiments.where(F.exists(F.array(*map(day_literal, days)), runs_on)))
-        tallies = ledger.read([day for day in ledger.days() if day in touched.period])
-        replace_partitions(touched.arm_totals(tallies), path, ["experiment_id"], small=True)
+    def publish(update: Update) -> None:
+        days = F.array(*map(day_literal, update.days)).cast("array<date>")
+        touched = Registry(experiments.where(F.exists(days, runs_on)))
+        period = [day for day in update.ledger.days() if day in touched.period]
+        sums = update.totals(update.change(touched.arm_sums, _ARM, across=period), _ARM)
+        arms = sums.join(touched.experiments, "experiment_id", "semi").select(
+            *_ARM,
+            "users",
+            "likes",
+            "views",
+            ratio("likes", "views").alias("global_ctr"),
+            ratio(F.col("ctr_sum").cast("double"), "viewers").alias("mean_ctr"),
+        )
+        replace_partitions(arms, path, ["experiment_id"], small=True)
 
     feed = warehouse.stream("feed_actions", settings.files_per_batch)
     events = feed.select("event_date", "exp_group", "user_id", "action")

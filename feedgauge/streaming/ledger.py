@@ -1,4 +1,4 @@
-"""What the micro-batches of a stream added, as mergeable tallies filed by event date."""
+"""What the micro-batches of a stream added, as mergeable tallies per user, filed by event date."""
 
 from __future__ import annotations
 
@@ -10,24 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedgauge.primitives.spread import broadcast_if_few
 from feedgauge.sources import tables
 
 BUNDLE = 16
 
+_USERS_IN_FILTER = 1_000
 
-def bundles_of(batches: int) -> set[str]:
-    """The ranges of batch ids under which the first ``batches`` batches are filed.
 
-    Every ``BUNDLE`` ranges of one length are filed again as one, so a day is read from a few dozen
-    folders at most, however long the stream has run.
+def bundles_of(batches: int) -> dict[str, range]:
+    """The slots in which the first ``batches`` batches are filed, with the batch ids of each.
+
+    Every ``BUNDLE`` ranges of one length are filed again as one, and their slots are used anew.
+    A day thus has a few dozen folders at most, however long the stream has run.
     """
-    ranges, length = set(), 1
+    slots, length = {}, 1
     while batches:
         batches, loose = divmod(batches, BUNDLE)
-        starts = (length * (batches * BUNDLE + n) for n in range(loose))
-        ranges |= {f"{start}to{start + length - 1}" for start in starts}
+        for place in range(loose):
+            first = length * (batches * BUNDLE + place)
+            slots[f"{length}x{place}"] = range(first, first + length)
         length *= BUNDLE
-    return ranges
+    return slots
 
 
 @dataclass(frozen=True)
@@ -39,15 +43,15 @@ class Ledger:
     schema: StructType
     batch_id: int
 
-    def record(self, tallies: DataFrame) -> list[date]:
-        """File this batch's tallies and return the days written. A replay replaces them."""
+    def record(self, tallies: DataFrame) -> None:
+        """File this batch's tallies, in order of user. A replay replaces them."""
         before, after = bundles_of(self.batch_id), bundles_of(self.batch_id + 1)
-        (bundle,) = after - before
-        if absorbed := before - after:
+        (slot,) = after.keys() - before.keys()
+        if absorbed := {name: ids for name, ids in before.items() if name not in after}:
             tallies = tallies.unionByName(self._read(self.days(), absorbed))
-        filed = tallies.withColumn("batches", F.lit(bundle))
-        tables.replace_partitions(filed, self.path, ["event_date", "batches"])
-        return tables.stored_days(self.spark, self.path, batches=[bundle])
+        filed_by = F.lit(self.batch_id).cast("long")
+        filed = tallies.withColumns({"filed_by": filed_by, "bundle": F.lit(slot)})
+        tables.replace_partitions(filed, self.path, ["event_date", "bundle"], order=["user_id"])
 
     def days(self) -> list[date]:
         """All days that have tallies."""
@@ -57,7 +61,21 @@ class Ledger:
         """The tallies of this and all earlier batches for the given days."""
         return self._read(days, bundles_of(self.batch_id + 1))
 
-    def _read(self, days: Collection[date], bundles: Collection[str]) -> DataFrame:
-        return tables.read_partitions(
-            self.spark, self.path, self.schema, event_date=days, batches=bundles
-        )
+    def earlier(self, days: Collection[date], keys: DataFrame) -> DataFrame:
+        """The earlier batches' tallies of some days that match ``keys``, which have a ``user_id``.
+
+        A few users become a filter, by which the scan skips the pages of all others.
+        """
+        tallies = self._read(days, bundles_of(self.batch_id))
+        keys = broadcast_if_few(keys.dropna().distinct())
+        users = [row.user_id for row in keys.take(_USERS_IN_FILTER + 1)]
+        if len(users) <= _USERS_IN_FILTER:
+            tallies = tallies.where(F.col("user_id").isin(users))
+        return tallies.join(keys, keys.columns, "semi")
+
+    def _read(self, days: Collection[date], slots: dict[str, range]) -> DataFrame:
+        stored = StructType([*self.schema, *StructType.fromDDL("filed_by long")])
+        filed = tables.read_partitions(self.spark, self.path, stored, event_date=days, bundle=slots)
+        # A slot still holds absorbed rows on the days that its present bundle does not touch.
+        current = F.col("filed_by").isin([ids[-1] for ids in slots.values()])
+        return filed.where(current).drop("filed_by")

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from feedgauge.sources.tables import days_of
 from feedgauge.streaming.ledger import Ledger
+from feedgauge.streaming.update import Update
 
-Publisher = Callable[[Ledger, list[date]], None]
+Publisher = Callable[[Update], None]
 
 
 @dataclass(frozen=True)
@@ -20,11 +21,13 @@ class StreamSettings:
 
     ``state_folder`` holds its checkpoint and its ledger, and must be on shared storage. Without
     an ``interval`` such as ``"5 minutes"`` the stream stops once it has caught up.
+    ``user_buckets`` splits each day of a table of users, and must stay the same across restarts.
     """
 
     state_folder: str
     interval: str | None = None
     files_per_batch: int | None = None
+    user_buckets: int = 4
 
 
 def start(
@@ -46,16 +49,19 @@ def keep_current(
     publish: Publisher,
     settings: StreamSettings,
 ) -> StreamingQuery:
-    """Record the ``tally`` of each micro-batch, then let ``publish`` refresh the touched days.
+    """Record the ``tally`` of each micro-batch, then let ``publish`` store what it changes.
 
     Both steps give the same result when repeated, so restarts neither lose nor double a row.
     """
     ledger_path = f"{settings.state_folder}/ledger"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tallies = tally(batch)
-        ledger = Ledger(batch.sparkSession, ledger_path, tallies.schema, batch_id)
-        if touched := ledger.record(tallies):
-            publish(ledger, touched)
+        tallies = tally(batch).persist()
+        try:
+            ledger = Ledger(batch.sparkSession, ledger_path, tallies.schema, batch_id)
+            ledger.record(tallies)
+            publish(Update(tallies, days_of(tallies), ledger, settings.state_folder))
+        finally:
+            tallies.unpersist()
 
     return start(events, on_batch, settings)

@@ -17,7 +17,7 @@ from feedgauge.streaming import daily, dedup, experiments, ledger, run
 from feedgauge.streaming.run import StreamSettings
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, duck
-from tests.rows import act, frame, message, write_rows
+from tests.rows import act, frame, leave_uncommitted, message, write_rows
 
 
 def follow_slices(warehouse, path, settings):
@@ -97,8 +97,8 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(
 
 @pytest.mark.parametrize("batches", [0, 1, 15, 16, 17, 255, 256, 4_095, 5_000])
 def test_few_bundles_hold_every_batch_once(batches):
-    bundles = [tuple(map(int, name.split("to"))) for name in ledger.bundles_of(batches)]
-    held = [batch for first, last in sorted(bundles) for batch in range(first, last + 1)]
+    bundles = ledger.bundles_of(batches)
+    held = sorted(batch for ids in bundles.values() for batch in ids)
     assert held == list(range(batches)) and len(bundles) <= 45
 
 
@@ -106,10 +106,45 @@ def test_bundling_and_replays_keep_every_tally_once(spark, tmp_path, monkeypatch
     monkeypatch.setattr(ledger, "BUNDLE", 2)
     tallies = [(date(2024, 1, 1 + batch_id % 3), batch_id) for batch_id in range(7)]
     for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 6]:
-        batch = frame(spark, "event_date date, views long", [tallies[batch_id]])
+        batch = frame(spark, "event_date date, user_id long", [tallies[batch_id]])
         book = ledger.Ledger(spark, str(tmp_path), batch.schema, batch_id)
-        assert tallies[batch_id][0] in book.record(batch)
+        book.record(batch)
         assert_same_rows(book.read(book.days()), tallies[: batch_id + 1])
+    slots = {folder.name for folder in tmp_path.glob("event_date=*/bundle=*")}
+    assert slots == {"bundle=1x0", "bundle=2x0", "bundle=4x0"}
+
+
+def test_a_late_row_reads_and_rewrites_nothing_of_other_users(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "BUNDLE", 3)
+    inbox, looked_up = Inbox(spark, tmp_path, daily.follow_feed_kpis), []
+    days, earlier = ("2024-01-01", "2024-01-02"), ledger.Ledger.earlier
+    inbox.deliver(feed_actions=[act(user, day) for user in range(50) for day in days])
+    inbox.catch_up()
+    state = set(tmp_path.glob("state/ledger/*/*/*.parquet"))
+    other_day = set(tmp_path.glob("output/event_date=2024-01-02/*"))
+
+    def watched(*arguments):
+        rows = earlier(*arguments)
+        looked_up.extend(row.user_id for row in rows.collect())
+        return rows
+
+    monkeypatch.setattr(ledger.Ledger, "earlier", watched)
+    inbox.deliver(feed_actions=[act(7, days[0], "like")])
+    assert_same_rows(inbox.catch_up().select("dau", "likes"), [(50, 1), (50, 0)])
+    assert looked_up == [7] and state < set(tmp_path.glob("state/ledger/*/*/*.parquet"))
+
+    # This batch bundles the ledger, and still leaves the other day's result alone.
+    inbox.deliver(feed_actions=[act(99, days[0])])
+    assert_same_rows(inbox.catch_up().select("dau", "likes"), [(51, 1), (50, 0)])
+    assert looked_up == [7] and set(tmp_path.glob("output/event_date=2024-01-02/*")) == other_day
+
+
+def test_events_that_a_killed_append_left_behind_are_stored_once(spark, warehouse_of, tmp_path):
+    feed = warehouse_of(feed_actions=[act(user, "2024-01-01") for user in range(5)]).feed()
+    dedup.append_unseen(feed, str(tmp_path / "finished"))
+    leave_uncommitted(tmp_path / "finished", tmp_path / "log")
+    dedup.append_unseen(feed, str(tmp_path / "log"))
+    assert spark.read.parquet(str(tmp_path / "log")).count() == 5
 
 
 def test_a_late_action_joins_two_sessions_and_leaves_other_days_alone(spark, tmp_path):
