@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.experiments.units import Pair, assign_arms, cumulative_units, segment_units
+from feedgauge.experiments.units import Pair, assign_arms, cumulative_units, unit_table
 from feedgauge.functions.arithmetic import ratio
 from feedgauge.period import Period
-from feedgauge.primitives.reshape import by_metric, with_placeholders
+from feedgauge.primitives.reshape import by_dimension, by_metric, with_placeholders
 from feedgauge.primitives.spread import attach
+from feedgauge.sources.scratch import materialize
 from feedgauge.stats import SIGNIFICANCE
 from feedgauge.stats.false_discovery import adjust_small_families
+from feedgauge.stats.ordering import magnitude_band, with_banded_positions
 from feedgauge.stats.subsamples import REPLICATES, SAMPLE_SIZE, Subsamples, draw_subsamples
 from feedgauge.stats.t_tests import (
     arm_moments,
@@ -34,10 +36,15 @@ def segment_sizes(
     feed: DataFrame, pair: Pair, dimensions: Sequence[str] = BALANCE_DIMENSIONS
 ) -> DataFrame:
     """Distinct ``users`` per group, dimension and value, whatever they did."""
-    return (
-        segment_units(feed, pair, dimensions)
-        .groupBy("dimension", "dimension_value", "exp_group")
-        .agg(F.count("*").alias("users"))
+    return count_segments(unit_table(feed, pair, dimensions), dimensions)
+
+
+def count_segments(units: DataFrame, dimensions: Sequence[str] = BALANCE_DIMENSIONS) -> DataFrame:
+    """The ``segment_sizes`` of a unit table that is split by the dimensions."""
+    # With a user's rows in one task, their copies for each dimension are never shuffled.
+    segments = by_dimension(units.repartition("user_id"), dimensions)
+    return segments.groupBy("dimension", "dimension_value", "exp_group").agg(
+        F.count_distinct("user_id").alias("users")
     )
 
 
@@ -55,17 +62,18 @@ def compare_all_groups(units: DataFrame) -> DataFrame:
     Users are reduced to three numbers per group first; only those are paired up.
     """
     per_group = units.groupBy("exp_group").agg(moments(F.col("ctr")).alias("ctr"))
-    in_order = per_group.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("groups"))
-    later = F.slice("groups", F.col("position") + 2, F.size("groups"))
+    ranked = with_banded_positions(
+        materialize(per_group).withColumns({"value": F.col("exp_group"), "weight": F.lit(1)}),
+        by=[],
+        band=magnitude_band(F.col("value").cast("double")),
+    )
+    start, last = F.col("start"), F.col("n") - 1
+    later = F.explode(F.when(start < last, F.sequence(start + 1, last)))
     paired = (
-        in_order.select("groups", F.posexplode("groups").alias("position", "a"))
-        .select("a", F.explode(later).alias("b"))
-        .select(
-            F.col("a.exp_group").alias("group_a"),
-            F.col("b.exp_group").alias("group_b"),
-            F.col("a.ctr").alias("control"),
-            F.col("b.ctr").alias("treatment"),
-        )
+        ranked.select("exp_group", "ctr", later)
+        .toDF("group_a", "control", "rank")
+        .join(ranked.select("exp_group", "ctr", start).toDF("group_b", "treatment", "rank"), "rank")
+        .select("group_a", "group_b", "control", "treatment")
     )
     return compare_moments(paired, student).withColumnsRenamed(
         {

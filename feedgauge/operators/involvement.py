@@ -26,7 +26,7 @@ def involvement_summary(users: DataFrame) -> DataFrame:
     The median keeps one counter per distinct value. Involvement is a ratio of two day counts, so
     the calendar bounds their number and the number of users does not matter.
     """
-    everyone, superactive = F.count("*"), F.count_if("superactive")
+    everyone, superactive = F.count("*"), F.count_if(F.col("active_days") == F.col("usage_days"))
     return users.agg(
         everyone.alias("all_users"),
         superactive.alias("superactive"),

@@ -16,12 +16,15 @@ from feedgauge.experiments.describe import group_summary
 from feedgauge.experiments.effects import linearization_tests
 from feedgauge.experiments.scorecard import ctr_scorecard
 from feedgauge.experiments.units import (
+    UNIT,
     Pair,
     assign_arms,
     groups_of,
     unit_table,
     with_linearized_likes,
 )
+from feedgauge.functions.actions import ctr
+from feedgauge.functions.arithmetic import totals
 from feedgauge.period import Period
 from feedgauge.plans.outputs import store_outputs
 from feedgauge.primitives.reshape import by_metric
@@ -43,11 +46,12 @@ def write_aa_report(
     seed: int = 0,
 ) -> dict[str, DataFrame]:
     """Check a user split on two untreated groups; ``aa_verdict`` is the one-row answer."""
-    feed = warehouse.feed(period)
-    units = materialize(unit_table(feed, pair))
+    split = materialize(unit_table(warehouse.feed(period), pair, split_quality.BALANCE_DIMENSIONS))
+    counts = split.groupBy(*UNIT).agg(*totals("likes", "views"))
+    units = materialize(counts.withColumn("ctr", ctr()))
     samples = split_quality.subsample_viewers(units, pair, sample_size, replicates, seed)
     tests, segments = materialize_all(
-        split_quality.replicate_tests(samples), split_quality.segment_sizes(feed, pair)
+        split_quality.replicate_tests(samples), split_quality.count_segments(split)
     )
     ctrs, p_values = _values(units, "ctr"), _values(tests, "p_value")
     outputs = {

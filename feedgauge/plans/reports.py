@@ -14,6 +14,7 @@ from feedgauge.operators import kpis
 from feedgauge.operators.action_log import unified_actions
 from feedgauge.operators.involvement import involvement_summary, user_involvement
 from feedgauge.period import Period
+from feedgauge.plans.involvement_table import InvolvementTable
 from feedgauge.plans.outputs import store_outputs
 from feedgauge.primitives.spread import attach
 from feedgauge.sources.scratch import materialize, materialize_all
@@ -46,16 +47,20 @@ def write_feed_report(warehouse: Warehouse, as_of: date, folder: str) -> dict[st
     return store_outputs(warehouse.spark, folder, "report_date", day, outputs)
 
 
-def write_app_report(warehouse: Warehouse, as_of: date, folder: str) -> dict[str, DataFrame]:
+def write_app_report(
+    warehouse: Warehouse, as_of: date, folder: str, involvement: InvolvementTable | None = None
+) -> dict[str, DataFrame]:
     """Store and return ``app_report`` and ``app_series`` for the day before ``as_of``.
 
-    Involvement takes in all history, including what there already is of ``as_of`` itself.
+    Involvement takes in all history, including what there already is of ``as_of`` itself. Given an
+    ``involvement`` table that is merged up to then, the report reads only a week of the logs.
     """
     week = Period.before(as_of, SERIES_DAYS)
     actions = unified_actions(warehouse.feed(), warehouse.messages())
+    so_far = actions.where(Period(last=as_of).holds())
     daily, history = materialize_all(
         kpis.app_daily(actions.where(week.holds())),
-        involvement_summary(user_involvement(actions.where(Period(last=as_of).holds()))),
+        involvement_summary(involvement.read() if involvement else user_involvement(so_far)),
     )
     rates = ("actions_per_user", "both_pct", "messenger_only_pct")
     yesterday = daily.where(F.col("event_date") == week.last).agg(

@@ -7,7 +7,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from feedgauge.operators.action_log import unified_actions
 from feedgauge.plans import morning, reports
+from feedgauge.plans.involvement_table import InvolvementTable
 from feedgauge.sources.schemas import SchemaError
 from feedgauge.sources.scratch import unique_name
 from tests.compare import assert_same_rows
@@ -99,3 +101,10 @@ def test_a_job_is_tried_three_times_at_most(warehouse_of, tmp_path, monkeypatch,
         run()
     assert job.call_count == len(outcomes)
     assert run() == (["feed_report"] if error else [])
+
+
+def test_app_report_can_take_involvement_from_the_stored_table(spark, warehouse_of, tmp_path):
+    whole, table = warehouse_of(**LOGS), InvolvementTable(spark, str(tmp_path / "involvement"))
+    table.merge(unified_actions(whole.feed(), whole.messages()))
+    stored = reports.write_app_report(warehouse_of(), AS_OF, str(tmp_path), table)
+    assert stored["app_report"].first()[:6] == (YESTERDAY, 4, 3, 75.0, 1.0, 0)
