@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from feedgauge.functions.clock import loaded_since
 from feedgauge.operators.action_log import unified_actions
 from feedgauge.period import Period
 from feedgauge.plans import analyses, morning, reports, slice_load
+from feedgauge.plans.attribute_table import store_attribute_history
 from feedgauge.plans.export_load import load_export
 from feedgauge.plans.involvement_table import InvolvementTable
 from feedgauge.queries import experiments, groups, loads, models, product, streams
@@ -91,7 +93,8 @@ def _follow_slices(warehouse: Warehouse, options: Options) -> None:
 
 def _follow(warehouse: Warehouse, options: Options) -> None:
     """Keep a stored table current as log files arrive."""
-    STREAMS[options.stream](warehouse, options.output, _stream_settings(options)).awaitTermination()
+    settings = replace(_stream_settings(options), user_buckets=options.user_buckets)
+    STREAMS[options.stream](warehouse, options.output, settings).awaitTermination()
 
 
 def _feed_report(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -101,7 +104,8 @@ def _feed_report(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _app_report(warehouse: Warehouse, options: Options) -> DataFrame:
     """Write yesterday's report on the whole app."""
-    return reports.write_app_report(warehouse, options.as_of, options.output)["app_report"]
+    table = options.involvement and InvolvementTable(warehouse.spark, options.involvement)
+    return reports.write_app_report(warehouse, options.as_of, options.output, table)["app_report"]
 
 
 def _aa_report(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -147,6 +151,11 @@ def _merge_involvement(warehouse: Warehouse, options: Options) -> DataFrame:
     return merged.groupBy("change_type").count()
 
 
+def _attribute_history(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Store which attributes and group each user had when."""
+    return store_attribute_history(warehouse, options.output)
+
+
 def _sql(warehouse: Warehouse, options: Options) -> DataFrame:
     """Run a Spark SQL statement with named parameters."""
     result = run_sql(warehouse, options.statement, dict(options.tables), dict(options.values))
@@ -239,6 +248,7 @@ _OPTIONS = {
     "--save": dict(help="a new folder to store the whole result in"),
     "--loaded-since": dict(type=datetime.fromisoformat, default=datetime.min, metavar="TIME"),
     "--output": dict(required=True, help="the folder to store results in"),
+    "--involvement": dict(help="the table of merge-involvement, read instead of all history"),
     "--quarantine": dict(required=True, help="the folder for invalid lines"),
     "--table": dict(default=morning.SLICE_TABLE, help="the name of the slice table"),
     "--table-path": dict(help="where the slice table's files lie"),
@@ -252,6 +262,7 @@ _OPTIONS = {
     "--state": dict(required=True, help="the stream's own folder on shared storage"),
     "--interval": dict(help="such as '5 minutes'; without it, stop when caught up"),
     "--files-per-batch": dict(type=int),
+    "--user-buckets": dict(type=int, default=StreamSettings.user_buckets, help="parts of a day"),
 }
 
 _JOBS: dict[Callable[[Warehouse, Options], DataFrame | None], str] = {
@@ -260,9 +271,10 @@ _JOBS: dict[Callable[[Warehouse, Options], DataFrame | None], str] = {
     _backfill_slices: "--as-of --since --table --table-path",
     _repair_slices: "--as-of --loaded-since --table --table-path",
     _follow_slices: "--table --table-path --state --interval --files-per-batch",
-    _follow: "stream --output --state --interval --files-per-batch",
+    _follow: "stream --output --state --interval --files-per-batch --user-buckets",
     _feed_report: "--as-of --output",
-    _app_report: "--as-of --output",
+    _app_report: "--as-of --output --involvement",
+    _attribute_history: "--output",
     _aa_report: "--period --groups --output --sample-size --subsamples --seed",
     _ab_report: "--period --groups --output --replicates --seed",
     _linearization_report: "--period --pairs --output",

@@ -11,7 +11,8 @@ from feedgauge.experiments.units import UNIT, with_smoothed_ctr
 from feedgauge.functions.actions import ctr, pooled_ctr
 from feedgauge.primitives.reshape import by_dimension, by_metric
 from feedgauge.primitives.spread import join_null_safe
-from feedgauge.stats.distributions import box_summary, count_bins, with_bins
+from feedgauge.sources.scratch import materialize
+from feedgauge.stats.distributions import box_summary, count_bins, histogram, with_bins
 from feedgauge.stats.quantiles import exact_quantiles
 
 
@@ -54,8 +55,17 @@ def segment_histograms(units: DataFrame, dimensions: Sequence[str]) -> DataFrame
 
 def ctr_boxes(units: DataFrame, groups: Collection[int]) -> DataFrame:
     """Box-plot figures of each group's ``raw`` and ``smoothed`` CTR."""
+    boxes = box_summary(_raw_and_smoothed(units, groups), ["exp_group", "method"])
+    return boxes.withColumnRenamed("n", "users")
+
+
+def smoothing_histogram(units: DataFrame, group: int) -> DataFrame:
+    """Histograms of one group's ``raw`` and ``smoothed`` CTR, on the same bins."""
+    return histogram(materialize(_raw_and_smoothed(units, [group])), "users", series=["method"])
+
+
+def _raw_and_smoothed(units: DataFrame, groups: Collection[int]) -> DataFrame:
     variants = by_metric(
         with_smoothed_ctr(units, groups), {"raw": F.col("ctr"), "smoothed": F.col("smoothed_ctr")}
     )
-    boxes = box_summary(variants, ["exp_group", "metric"])
-    return boxes.withColumnsRenamed({"metric": "method", "n": "users"})
+    return variants.select("exp_group", F.col("metric").alias("method"), "value")

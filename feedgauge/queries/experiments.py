@@ -142,6 +142,12 @@ def registry_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return Registry(warehouse.table("experiments")).scorecard(unit_days(warehouse.feed()))
 
 
+def experiment_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users of each experiment's arms were under another treatment on the same days."""
+    warehouse = ParquetWarehouse(spark, folder)
+    return Registry(warehouse.table("experiments")).overlaps(unit_days(warehouse.feed()))
+
+
 def sample_ratio_check(spark: SparkSession, folder: str) -> DataFrame:
     """Every registered experiment checked for unequal groups and for users on both sides."""
     warehouse = ParquetWarehouse(spark, folder)

@@ -315,3 +315,23 @@ SAMPLE_RATIOS = f"""
     SELECT *, p_value < 0.05 AS mismatch
     FROM (SELECT *, {twice_normal_tail("sqrt(chi_square)")} AS p_value FROM sizes)
 """
+
+EXPERIMENT_OVERLAPS = """
+    WITH members AS (
+        SELECT DISTINCT experiment_id, arm, user_id, time::DATE AS day
+        FROM (
+            SELECT *, unnest(['control', 'treatment']) AS arm,
+                unnest([control_group, treatment_group]) AS exp_group
+            FROM experiments
+        ) JOIN feed_actions USING (exp_group)
+        WHERE time::DATE >= start_date AND (end_date IS NULL OR time::DATE <= end_date)
+    ), sizes AS (
+        SELECT experiment_id, arm, count(DISTINCT user_id) AS arm_users FROM members GROUP BY ALL
+    )
+    SELECT own.experiment_id, own.arm, other.experiment_id AS other_id, arm_users,
+        count(DISTINCT user_id) AS shared_users, shared_users / arm_users AS share,
+        min(day) AS first_date, max(day) AS last_date
+    FROM members own JOIN sizes USING (experiment_id, arm) JOIN members other USING (user_id, day)
+    WHERE other.arm = 'treatment' AND other.experiment_id <> own.experiment_id
+    GROUP BY 1, 2, 3, 4
+"""

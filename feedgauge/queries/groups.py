@@ -82,6 +82,12 @@ def segment_ctr_histograms(spark: SparkSession, folder: str, scope: Scope = USUA
     return describe.segment_histograms(materialize(units), ["os", "source", "country", "gender"])
 
 
+def smoothed_ctr_histogram(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
+    """The treatment group's raw and smoothed CTR on shared bins: does smoothing hide two peaks?"""
+    units = unit_table(feed_log(spark, folder, scope.test_period), [scope.pair.treatment])
+    return describe.smoothing_histogram(units, scope.pair.treatment)
+
+
 def ctr_box_summary(spark: SparkSession, folder: str, scope: Scope = USUAL) -> DataFrame:
     """Quartiles, whiskers and outliers of raw and smoothed CTR in control and treatment."""
     return describe.ctr_boxes(materialize(_tested_units(spark, folder, scope)), scope.pair)

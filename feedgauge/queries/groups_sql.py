@@ -113,6 +113,14 @@ SEGMENT_HISTOGRAMS = f"""
     FROM {per_dimension("binned", "os", "source", "country", "gender")} GROUP BY ALL
 """
 
+SMOOTHING_HISTOGRAM = f"""
+    WITH variants AS (
+        SELECT ctr AS raw, smoothed_ctr AS smoothed FROM ({SMOOTHED_UNITS}) WHERE exp_group = 2
+    ), long AS {per_metric("variants", "raw", "smoothed")}
+    SELECT metric AS method, bin, bins, bin_low, bin_width, count(*) AS users
+    FROM {_binned("long", "NULL")} GROUP BY ALL
+"""
+
 CTR_BOXES = f"""
     WITH variants AS (
         SELECT exp_group, ctr AS raw, smoothed_ctr AS smoothed FROM ({SMOOTHED_UNITS})

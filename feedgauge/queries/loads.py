@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgauge.functions.clock import loaded_since
 from feedgauge.operators import messenger, quality, slices
 from feedgauge.plans import morning, slice_load
+from feedgauge.plans.attribute_table import store_attribute_history
 from feedgauge.plans.export_load import load_export
 from feedgauge.plans.involvement_table import InvolvementTable
 from feedgauge.queries.inputs import action_log, both_logs, feed_log, message_log, new_slice_table
@@ -91,6 +92,11 @@ def involvement_upsert(spark: SparkSession, folder: str, scope: Scope = USUAL) -
     return table.merge(actions.where(is_new))
 
 
+def user_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored periods in which each user's attributes and group stayed the same."""
+    return store_attribute_history(ParquetWarehouse(spark, folder), new_folder(spark, "attributes"))
+
+
 def feed_export_load(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the feed export, typed or with the reason why it was set aside."""
     return _load_export(spark, folder, "feed_export", FEED_EXPORT)

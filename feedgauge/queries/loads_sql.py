@@ -239,3 +239,20 @@ MESSAGE_CREDITS = f"""
         coalesce(sum(k), 0)::BIGINT AS credited
     FROM {MESSAGES} LEFT JOIN senders USING (event_date, receiver_id) GROUP BY event_date
 """
+
+_TRACKED = ("gender", "age", "os", "country", "source", "exp_group")
+_LATEST = ", ".join(f"{name} := last_value(min({name}) IGNORE NULLS) OVER own" for name in _TRACKED)
+
+ATTRIBUTE_PERIODS = f"""
+    WITH states AS (
+        SELECT user_id, time, struct_pack({_LATEST}) AS state
+        FROM (FROM feed_actions UNION ALL BY NAME FROM message_actions)
+        GROUP BY user_id, time WINDOW own AS (PARTITION BY user_id ORDER BY time)
+    ), starts AS (
+        FROM states
+        QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY user_id ORDER BY time)
+    )
+    SELECT user_id, time AS valid_from,
+        lead(time) OVER (PARTITION BY user_id ORDER BY time) AS valid_to, state.*
+    FROM starts
+"""

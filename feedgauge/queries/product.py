@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.operators import audience, involvement, kpis, messenger, posts, sessions
+from feedgauge.operators import audience, funnel, involvement, kpis, messenger, posts, sessions
 from feedgauge.operators.action_log import count_user_days
 from feedgauge.plans import reports
-from feedgauge.queries.inputs import action_log, feed_log, message_log
+from feedgauge.queries.inputs import action_log, both_logs, feed_log, message_log
 from feedgauge.queries.scope import USUAL, Scope
 from feedgauge.sources.scratch import new_folder
 from feedgauge.sources.tables import store_by_day
@@ -128,6 +128,11 @@ def weekly_audience_flow(spark: SparkSession, folder: str) -> DataFrame:
     return audience.weekly_flow(action_log(spark, folder))
 
 
+def feed_to_messenger_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's new users view, like, write and are answered in their first week."""
+    return funnel.first_week_funnel(*both_logs(spark, folder))
+
+
 def top_posts_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most viewed posts of each day, with reach, likes and CTR."""
     return posts.top_posts(feed_log(spark, folder))

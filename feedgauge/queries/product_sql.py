@@ -320,3 +320,30 @@ CONVERSATION_COMPONENTS = """
         (SELECT count(*) FROM links WHERE links.user_id = labels.user_id) AS partners
     FROM labels
 """
+
+FIRST_WEEK_FUNNEL = f"""
+    WITH events AS (SELECT *, date_trunc('second', time) AS moment FROM {ACTIONS}),
+    users AS (SELECT user_id, min(moment) AS start FROM events GROUP BY 1),
+    viewed AS (SELECT user_id, min(moment) AS moment FROM events WHERE action = 'view' GROUP BY 1),
+    liked AS (
+        SELECT user_id, min(e.moment) AS moment FROM events e JOIN viewed USING (user_id)
+        WHERE action = 'like' AND e.moment >= viewed.moment GROUP BY 1
+    ), wrote AS (
+        SELECT DISTINCT user_id, e.moment, receiver_id FROM events e JOIN liked USING (user_id)
+        WHERE receiver_id <> user_id AND e.moment >= liked.moment
+    ), reached AS (
+        SELECT 1 AS step_no, * FROM viewed
+        UNION ALL SELECT 2, * FROM liked
+        UNION ALL SELECT 3, user_id, min(moment) FROM wrote GROUP BY user_id
+        UNION ALL SELECT 4, w.user_id, min(e.moment) FROM wrote w JOIN events e
+            ON e.user_id = w.receiver_id AND e.receiver_id = w.user_id AND e.moment > w.moment
+        GROUP BY w.user_id
+    )
+    SELECT start::DATE AS cohort_date, s.step_no, count(*) AS cohort_users, count(moment) AS users,
+        count(moment) / count(*) AS conversion,
+        median(date_diff('second', start, moment)) AS median_seconds
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS step_no FROM users) s
+    LEFT JOIN reached r ON r.user_id = s.user_id AND r.step_no = s.step_no
+        AND moment < start + INTERVAL 168 HOUR
+    GROUP BY 1, 2
+"""

@@ -32,6 +32,7 @@ CASES = [
     (loads.slice_cube, loads_sql.ATTRIBUTE_CUBE),
     (loads.unified_action_log, loads_sql.CLASSED_ACTIONS),
     (loads.involvement_upsert, loads_sql.MERGED_INVOLVEMENT),
+    (loads.user_attribute_history, loads_sql.ATTRIBUTE_PERIODS),
     (loads.feed_export_load, loads_sql.PARSED_FEED_EXPORT),
     (loads.message_export_load, loads_sql.PARSED_MESSAGE_EXPORT),
     (loads.parameterized_sql_extract, loads_sql.USERS_BY_COUNTRY),
@@ -55,6 +56,7 @@ CASES = [
     (product.rolling_active_users, product_sql.ROLLING_AUDIENCE),
     (product.retention_cohorts, product_sql.COHORT_RETENTION),
     (product.weekly_audience_flow, product_sql.WEEKLY_FLOW),
+    (product.feed_to_messenger_funnel, product_sql.FIRST_WEEK_FUNNEL),
     (product.top_posts_daily, product_sql.TOP_POSTS),
     (product.like_view_matching, product_sql.LIKES_AFTER_VIEWS),
     (product.messages_received_daily, product_sql.RECEIVED_MESSAGES),
@@ -70,6 +72,7 @@ CASES = [
     (groups.linearized_likes, groups_sql.LINEARIZED_UNITS),
     (groups.user_metric_histograms, groups_sql.METRIC_HISTOGRAMS),
     (groups.segment_ctr_histograms, groups_sql.SEGMENT_HISTOGRAMS),
+    (groups.smoothed_ctr_histogram, groups_sql.SMOOTHING_HISTOGRAM),
     (groups.ctr_box_summary, groups_sql.CTR_BOXES),
     (groups.likes_views_density, groups_sql.LIKES_VIEWS_POINTS),
     (experiments.segment_users, experiments_sql.SEGMENT_USERS),
@@ -89,6 +92,7 @@ CASES = [
     (experiments.feature_interaction_tests, experiments_sql.FEATURE_INTERACTIONS),
     (experiments.cross_group_messages, experiments_sql.GROUP_TRAFFIC),
     (experiments.registry_scorecard, experiments_sql.REGISTRY_SCORECARD),
+    (experiments.experiment_overlap, experiments_sql.EXPERIMENT_OVERLAPS),
     (experiments.sample_ratio_check, experiments_sql.SAMPLE_RATIOS),
     (streams.stream_feed_kpis, streams_sql.DAILY_FEED_KPIS),
     (streams.stream_service_mix, streams_sql.DAILY_SERVICE_MIX),
