@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feedgauge import Period
 from feedgauge.experiments.buckets import bucket_table
-from feedgauge.experiments.effects import linearization_tests
+from feedgauge.experiments.effects import linearization_tests, with_stopping_rule
 from feedgauge.experiments.heterogeneity import feature_interactions
 from feedgauge.experiments.units import Pair, assign_arms, with_linearized_likes, with_smoothed_ctr
 from feedgauge.primitives.reshape import by_metric
@@ -159,3 +163,18 @@ def test_interaction_is_undefined_when_all_four_cells_are_constant(spark):
     exposed = frame(spark, "feature string, user_id long, exposed boolean", seen)
     expected = [("dark", 6, 14, 0.6, 1 / 7 - 1 / 3, None, None)]
     assert_same_rows(feature_interactions(table, exposed, PAIR), expected)
+
+
+def test_stopping_rule_holds_five_percent_on_untreated_groups(spark):
+    week, runs, users = Period.starting(date(2024, 1, 1), days=7), 1_500, 12
+    likes = np.random.default_rng(3).binomial(40, 0.2, (7, runs, 2, users)).cumsum(axis=0)
+    day, run, side, _ = (index.ravel() for index in np.indices(likes.shape))
+    columns = {
+        "through_date": np.array(week.dates(), "datetime64[D]")[day],
+        "metric": run,
+        "treated": side == 1,
+        "value": likes.ravel() / (40 * (day + 1)),
+    }
+    looks = welch_test(spark.createDataFrame(pa.table(columns)), ["through_date", "metric"])
+    found = with_stopping_rule(looks, week).toPandas().groupby("metric")
+    assert 0.01 < found.can_stop.any().mean() <= 0.05 < 0.12 < (found.p_value.min() < 0.05).mean()
