@@ -122,7 +122,7 @@ class _Template:
         self.most_saved = len(_compressor().compress(text)) - len(self.compressor.compress(text))
 
     def matches(self, block: str, saved: int, tolerance: float) -> Iterator[dict]:
-        """Each place in a block that differs little enough from the notice, with the differences."""
+        """Each place in a block that differs little from the notice, with the differences."""
         words, allowed = block.split(" "), int(tolerance * len(self.words))
         while True:
             seed = SequenceMatcher(None, self.words, words, False).find_longest_match()

@@ -26,7 +26,8 @@ RULES = [
 ]
 HOSTS = ["org", "xorg", "Example.ORG", "a.example.org", "myexample.org", "b.a.example.com"]
 HOSTS += ["É.com", ""]
-ENDINGS = ["", "/", "/es/x", "/ES/", "/en/12?a=/de/", "/en/1234567890", "/de/#x", "?/de/", "/a\nb://c"]
+ENDINGS = ["", "/", "/es/x", "/ES/", "/en/12?a=/de/", "/en/1234567890", "/de/#x", "?/de/"]
+ENDINGS += ["/a\nb://c"]
 URLS = [f"https://{host}{ending}" for host, ending in product(HOSTS, ENDINGS)]
 URLS += [None, None, "", "example.org/es/", "://org/", "http://example.org/es/" + "x" * 100_000]
 
