@@ -121,12 +121,11 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
     links = stars.groupBy("node").agg(F.sum("links").alias("links"))
     edges = stars.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    linked = with_components(links.join(suspects.select("node", "member"), "node"), edges)
-    heads = linked.groupBy("component_id").agg(F.min("member").alias("head"))
-    linked = linked.join(heads, "component_id").select("node", "head", "links")
+    nodes = links.join(suspects.select("node", "member"), "node")
+    linked = with_components(nodes, edges, id_from="member").drop("member")
     classes = distinct.join(linked, "node", "left").select(
         "digest",
-        F.coalesce("head", "member").alias("head"),
+        F.coalesce("component_id", "member").alias("head"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
     return rows.join(classes.where(F.col("n_links") > 0), "digest", "left").withColumns(
