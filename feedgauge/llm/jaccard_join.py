@@ -22,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.llm.columns import broadcast_if_small, whole_text
@@ -30,10 +30,14 @@ from feedgauge.llm.ragged import Ragged, small_batches
 from feedgauge.llm.shingles import overlaps, shingle_sets
 from feedgauge.parallel import task_count
 from feedgauge.primitives.components import local_roots, with_components
+from feedgauge.primitives.reshape import stack
+from feedgauge.primitives.spread import salt
 from feedgauge.sources.scratch import materialize
 
 _SCREEN_MARGIN = 12
 _SHINGLES_PER_BLOCK_ROW = 256
+_MOST_BLOCKS_PAIRED = 4
+_STARS = "node long, root long, links long"
 
 
 @dataclass(frozen=True)
@@ -58,19 +62,24 @@ class Similarity:
         return F.ceil(size * self.percent / 100)
 
 
-def similar_documents(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similar_documents(
+    documents: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included, and ``n_links``
     counts the other rows that it links with directly. A text without words links with nothing.
     Rows with a null or repeated id are documents like any other; a null id names a component only
     if it has no other id.
+
+    Counting has to verify every link, and m different near copies have up to m * (m - 1) / 2.
+    Without ``count_links`` the column is left out, and such a group costs in proportion to m.
     """
-    return _classify(documents, similarity).select(
+    return _classify(documents, similarity, count_links).select(
         "member.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("head.doc_id").alias("component_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -79,7 +88,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Among equal ids the texts' digests decide. Texts without words all stay.
     """
-    rows = _classify(documents, similarity).where(F.col("n_links") > 0)
+    rows = _classify(documents, similarity, count_links=False).where(F.col("n_links") > 0)
     is_head = F.col("member") == F.col("head")
     linked = rows.groupBy("member", is_head.alias("stays")).count()
     listed = broadcast_if_small(linked.where(~F.col("stays") | (F.col("count") > 1)))
@@ -101,8 +110,11 @@ def _member() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _digest().alias("digest"))
 
 
-def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: ``member``, ``size``, ``n_links`` and ``head``, its component's first member."""
+def _classify(documents: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Per row: ``member``, ``size``, ``n_links`` and ``head``, its component's first member.
+
+    Without ``count_links``, ``n_links`` only tells whether there are any.
+    """
     texts = documents.select(_member().alias("member"), whole_text().alias("text"))
     rows = materialize(_with_shingles(texts, similarity, keep=np.zeros_like).drop("tokens"))
     rows = rows.withColumn("digest", F.col("member.digest"))
@@ -114,15 +126,10 @@ def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
     suspects = broadcast_if_small(_screen(texts, distinct, similarity))
     candidates = _candidates(texts.join(suspects, "member"), similarity)
-    stars = materialize(
-        _block_pairs(candidates, similarity).mapInArrow(
-            partial(_verify, similarity), "node long, root long, links long"
-        )
-    )
+    stars = _stars(candidates, similarity, count_links)
     links = stars.groupBy("node").agg(F.sum("links").alias("links"))
-    edges = stars.select(F.col("node").alias("a"), F.col("root").alias("b"))
     nodes = links.join(suspects.select("node", "member"), "node")
-    linked = with_components(nodes, edges, id_from="member").drop("member")
+    linked = with_components(nodes, _edges(stars), id_from="member").drop("member")
     classes = distinct.join(linked, "node", "left").select(
         "digest",
         F.coalesce("component_id", "member").alias("head"),
@@ -205,11 +212,42 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(shared.where(length > 0).select("*", *map(prefix, range(similarity.orders))))
 
 
-def _block_pairs(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``members`` of each block, and of each two blocks that share a token of the index.
+def _stars(candidates: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each linked ``node`` with a ``root`` and its ``links``, once per pair of blocks compared."""
+
+    def verified(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+        a, b = (blocks.select("block", "members").toDF(side, f"of_{side}") for side in "ab")
+        across = pairs.join(a, "a").join(b, "b").select(F.concat("of_a", "of_b"), F.size("of_a"))
+        within = blocks.where(F.col("component").isNull()).select("members", F.lit(0))
+        compared = across.union(within).toDF("members", "split")
+        return materialize(compared.mapInArrow(partial(_verify, similarity), _STARS))
+
+    homes = _homes(candidates, similarity)
+    crowded = homes.where(F.col("blocks") > _MOST_BLOCKS_PAIRED)
+    if count_links or crowded.isEmpty():
+        blocks = _blocks(candidates, homes.withColumn("component", F.lit(None).cast("long")))
+        return verified(blocks, _sharing_a_token(blocks))
+
+    # Comparing each block of a crowd with itself and with one other finds the large components.
+    # Their texts are blocked anew, and then need comparing only with texts outside.
+    blocks = _blocks(candidates, crowded.withColumn("component", F.lit(None).cast("long")))
+    following = F.xxhash64("home", F.col("part") + 1).alias("b")
+    first = verified(blocks, blocks.select(F.col("block").alias("a"), following))
+    settled = with_components(crowded.select("node", "weight"), _edges(first))
+    settled = settled.where(F.col("component_size") > 1).withColumn("home", F.col("component_id"))
+    settled = _with_block_counts(settled, similarity).where(F.col("blocks") > 1)
+    regrouped = stack(
+        settled.select(*homes.columns, F.col("home").alias("component")),
+        homes.join(settled, "node", "left_anti"),
+    )
+    blocks = _blocks(candidates, regrouped)
+    return first.union(verified(blocks, _sharing_a_token(blocks)))
 
-    ``split`` is where the second block begins, or 0. A text goes to a block of its most crowded
-    token, which keeps a group of near copies in as few blocks as its size allows.
+
+def _homes(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's ``home``, the most crowded token of its indexed prefix.
+
+    Going by that keeps a group of near copies in as few blocks as its size allows.
     """
     weight = F.greatest(F.lit(1), F.size("tokens") / _SHINGLES_PER_BLOCK_ROW)
     index = candidates.select("node", weight.alias("weight"), F.explode("prefix_0").alias("token"))
@@ -219,27 +257,51 @@ def _block_pairs(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("node", "weight")
         .agg(F.max(F.struct("count", "token")).token.alias("home"))
     )
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("weight") / similarity.block_rows).alias("n"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n")).alias("block")
-    blocks = materialize(
-        candidates.join(homes.join(parts, "home").select("node", block), "node")
-        .groupBy("block")
+    return _with_block_counts(homes, similarity)
+
+
+def _with_block_counts(homes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add how many ``blocks`` a text's home needs. A crowded one is summed and joined in parts."""
+    salted = homes.withColumn("salt", salt("node"))
+    weight = F.sum(F.sum("weight")).over(Window.partitionBy("home"))
+    needed = F.ceil(weight / similarity.block_rows).alias("blocks")
+    sizes = salted.groupBy("home", "salt").agg(needed)
+    return materialize(salted.join(sizes, ["home", "salt"]).drop("salt"))
+
+
+def _blocks(candidates: DataFrame, homes: DataFrame) -> DataFrame:
+    """The ``members`` of each ``block``, and their ``component`` where one is known."""
+    return materialize(
+        candidates.join(homes.withColumn("part", F.pmod(F.hash("node"), "blocks")), "node")
+        .groupBy("home", "part", "component")
         .agg(F.collect_list(F.struct(*candidates.columns)).alias("members"))
+        .withColumn("block", F.xxhash64("home", "part", "component"))
     )
-    tokens = F.explode(F.array_distinct(F.flatten("members.prefix_0"))).alias("token")
-    left, right = (blocks.select(F.col("block").alias(side), tokens) for side in "ab")
-    pairs = left.join(right, "token").where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    across = (
-        pairs.join(blocks.toDF("a", "first"), "a")
-        .join(blocks.toDF("b", "second"), "b")
-        .select(F.concat("first", "second").alias("members"), F.size("first").alias("split"))
+
+
+def _sharing_a_token(blocks: DataFrame) -> DataFrame:
+    """The blocks ``a`` and ``b`` that share a token of the index and are not of one component."""
+    tokens = F.explode(F.array_distinct(F.flatten("members.prefix_0")))
+    index = blocks.select(tokens, F.coalesce("component", "block"), "block")
+    left, right = (index.toDF("token", f"group_{side}", side) for side in "ab")
+    return (
+        left.join(right.drop("b").distinct(), "token")
+        .where(F.col("group_a") < F.col("group_b"))
+        .join(right, ["token", "group_b"])
+        .select("a", "b")
+        .distinct()
     )
-    within = blocks.where(F.size("members") > 1).select("members", F.lit(0).alias("split"))
-    return across.unionByName(within)
+
+
+def _edges(stars: DataFrame) -> DataFrame:
+    return stars.select(F.col("node").alias("a"), F.col("root").alias("b"))
 
 
 def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text that has links in a pair of blocks, with its root there and the rows it links."""
+    """Each text that has links in a pair of blocks, with its root there and the rows it links.
+
+    ``split`` is where the second block begins among the ``members``, or 0 for a block by itself.
+    """
     for batch in batches:
         members = batch["members"].flatten()
         node, size, copies = (members.field(name).to_numpy() for name in ("node", "size", "copies"))

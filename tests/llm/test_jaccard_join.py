@@ -58,6 +58,12 @@ def test_components_and_links_are_exact(spark, monkeypatch, rule, broadcast_byte
     assert_same_rows(similar_documents(corpus(spark, rows), rule), brute_force(rows, rule))
 
 
+def test_components_are_exact_without_comparing_all_of_a_crowd(spark):
+    rows, rule = families(), Similarity(4, 85, block_rows=4)
+    found = similar_documents(corpus(spark, rows), rule, count_links=False)
+    assert_same_rows(found, [row[:3] for row in brute_force(rows, rule)])
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows, rule = families(), Similarity(block_rows=7)
     documents = corpus(spark, rows)
