@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.sources.scratch import materialize, unique_name
 
 BROADCAST_BYTES = 32 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text() -> Column:
     """The column ``text``, empty where it is null."""
@@ -33,6 +35,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 8 MB at a time, unless the session has chosen a size itself.
+
+    Spark's default lets every worker hold several copies of 10,000 documents.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Checkpoint a join side and measure it. It is broadcast up to ``BROADCAST_BYTES``.
 

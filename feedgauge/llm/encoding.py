@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from feedgauge.llm.columns import whole_text
+from feedgauge.llm.columns import use_small_batches, whole_text
 from feedgauge.llm.ragged import Ragged, small_batches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -119,6 +119,7 @@ def encode_documents(documents: DataFrame, definition: str, with_ids: bool = Tru
             counted = batch.append_column("n_tokens", pa.array(ids.lengths)).drop_columns("text")
             yield counted.append_column("ids", ids.to_binary()) if with_ids else counted
 
+    use_small_batches(documents.sparkSession)
     texts = documents.withColumn("text", F.make_valid_utf8(whole_text()))
     columns = [texts.drop("text").schema.toDDL(), "n_tokens long", "ids binary" * with_ids]
     return texts.mapInArrow(encode, ", ".join(filter(None, columns)))

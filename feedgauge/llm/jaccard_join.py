@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.llm.columns import broadcast_if_small, whole_text
+from feedgauge.llm.columns import broadcast_if_small, use_small_batches, whole_text
 from feedgauge.llm.ragged import Ragged, small_batches
 from feedgauge.llm.shingles import overlaps, shingle_sets
 from feedgauge.parallel import task_count
@@ -115,6 +115,7 @@ def _classify(documents: DataFrame, similarity: Similarity, count_links: bool) -
 
     Without ``count_links``, ``n_links`` only tells whether there are any.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(_member().alias("member"), whole_text().alias("text"))
     rows = materialize(_with_shingles(texts, similarity, keep=np.zeros_like).drop("tokens"))
     rows = rows.withColumn("digest", F.col("member.digest"))

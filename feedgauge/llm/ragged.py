@@ -77,8 +77,8 @@ class Ragged:
         new = np.ones(len(values) + 1, bool)
         new[1:-1] = values[1:] != values[:-1]
         new[self.offsets] = True
-        kept = np.flatnonzero(new[:-1])
-        return Ragged(values[kept], np.searchsorted(kept, self.offsets))
+        repeats = np.flatnonzero(~new)
+        return Ragged(values[new[:-1]], self.offsets - np.searchsorted(repeats, self.offsets))
 
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
@@ -99,7 +99,8 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 def row_slices(column: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Runs of whole rows with about ``size`` bytes, which keep working arrays small."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    total = int(ends.max(initial=0)) + 1
+    cuts = np.flatnonzero(np.diff(ends * round(total / size) // total)) + 1
     return [slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(column)])]
 
 

@@ -26,7 +26,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.llm.columns import apply_findings, broadcast_if_small, let, row_key, whole_text
+from feedgauge.llm.columns import (
+    apply_findings,
+    broadcast_if_small,
+    let,
+    row_key,
+    use_small_batches,
+    whole_text,
+)
 from feedgauge.llm.ragged import GOLDEN, Ragged, eight_bytes, small_batches, span_hashes
 from feedgauge.llm.suffix_sort import SortedStrings
 from feedgauge.parallel import task_count
@@ -55,6 +62,7 @@ def remove_repeats(
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
+    use_small_batches(documents.sparkSession)
     texts = documents.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
 
     def cleaned(found: Column) -> dict[str, Column]:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.columns import whole_text
+from feedgauge.llm.columns import use_small_batches, whole_text
 from feedgauge.llm.ragged import Ragged, hash_words, row_slices
 from feedgauge.llm.text_cnn import Architecture, TextCnn, train
 from feedgauge.sources.scratch import materialize
@@ -26,7 +26,7 @@ DEFAULT_THRESHOLD = 0.5
 _FOLDING = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 # Punctuation and blanks of Latin-1, of the general block and of East Asian scripts.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-_CALIBRATION_EVERY = 10
+_CALIBRATION_PART = 10
 _LEAST_TO_CALIBRATE = 5
 
 
@@ -49,15 +49,15 @@ def fit_toxicity(
     """Learn ``labels.toxic`` (0 or 1, by ``doc_id``) from the documents' texts.
 
     The sample is at most ``max_examples`` whole documents with ``max_words`` in all, drawn by hash.
-    Every tenth is kept out of training and calibrates the thresholds by ``lang``. Null labels and
+    A tenth is kept out of training and calibrates the thresholds by ``lang``. Null labels and
     ids are ignored, an id with both labels is toxic, and equal examples count once. Without toxic
     examples the model rejects nothing.
     """
-    sample = _sample(documents, labels, max_examples, max_words, seed)
-    words = Ragged.of_lists(sample["words"].combine_chunks())
-    toxic, languages = sample["toxic"].to_numpy(), np.array(sample["lang"].to_pylist(), object)
-    kept_out = np.arange(len(toxic)) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
-    network = train(words.take(np.flatnonzero(~kept_out)), toxic[~kept_out], architecture, seed)
+    use_small_batches(documents.sparkSession)
+    words, toxic, languages = _sample(documents, labels, max_examples, max_words, seed)
+    taught = len(toxic) - len(toxic) // _CALIBRATION_PART
+    network = train(words.between(0, taught), toxic[:taught], architecture, seed)
+    kept_out = np.arange(len(toxic)) >= taught
     thresholds = {}
     for language in set(languages[kept_out]) - {None}:
         rows = np.flatnonzero(kept_out & (languages == language))
@@ -80,6 +80,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Every row is scored, and equal texts alike; null and empty ones get the score of a text without
     known words. A null or unknown language has ``DEFAULT_THRESHOLD``. A tie rejects.
     """
+    use_small_batches(documents.sparkSession)
     network = model.network
 
     @F.arrow_udf("double")
@@ -113,8 +114,8 @@ def _hashed_words(column: pa.Array) -> Iterator[Ragged]:
 
 def _sample(
     documents: DataFrame, labels: DataFrame, max_examples: int, max_words: int, seed: int
-) -> pa.Table:
-    """Distinct examples as ``words``, ``toxic`` and ``lang``, in an order that their hash gives."""
+) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """The hashed words, labels and languages of distinct examples, in the order of their hash."""
 
     @F.arrow_udf("array<int>")
     def hashed_words(column: pa.Array) -> pa.Array:
@@ -138,4 +139,6 @@ def _sample(
     sizes = examples.select("draw", F.size("words")).orderBy("draw").limit(max_examples).collect()
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_words, "right")
     within = F.col("draw") <= sizes[fitting - 1].draw if fitting else F.lit(False)
-    return examples.where(within).toArrow().sort_by("draw")
+    sample = examples.where(within).orderBy("draw").toArrow()
+    words = Ragged.of_lists(sample["words"].combine_chunks())
+    return words, sample["toxic"].to_numpy(), np.array(sample["lang"].to_pylist(), object)
