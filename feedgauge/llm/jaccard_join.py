@@ -29,14 +29,15 @@ from feedgauge.llm.columns import broadcast_if_small, use_small_batches, whole_t
 from feedgauge.llm.ragged import Ragged, small_batches
 from feedgauge.llm.shingles import overlaps, shingle_sets
 from feedgauge.parallel import task_count
-from feedgauge.primitives.components import local_roots, with_components
+from feedgauge.primitives.components import EDGES_IN_MEMORY, local_roots, with_components
 from feedgauge.primitives.reshape import stack
 from feedgauge.primitives.spread import salt
 from feedgauge.sources.scratch import materialize
 
 _SCREEN_MARGIN = 12
 _SHINGLES_PER_BLOCK_ROW = 256
-_MOST_BLOCKS_PAIRED = 4
+# Up to here, pairing all blocks of a home costs less than a second search for components.
+_MOST_BLOCKS_PAIRED = 64
 _STARS = "node long, root long, links long"
 
 
@@ -295,7 +296,9 @@ def _sharing_a_token(blocks: DataFrame) -> DataFrame:
 
 
 def _edges(stars: DataFrame) -> DataFrame:
-    return stars.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    """The stars' edges, as many to a task as it can hold, which saves passes of contraction."""
+    edges = stars.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return edges.coalesce(stars.count() // EDGES_IN_MEMORY + 1)
 
 
 def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,12 +8,19 @@ from itertools import combinations
 
 import pytest
 
-from feedgauge.llm import columns
+from feedgauge.llm import columns, jaccard_join
 from feedgauge.llm.jaccard_join import Similarity, drop_near_duplicates, similar_documents
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, corpus, edited, prose
 
 
+@pytest.fixture(autouse=True)
+def small_crowds(monkeypatch):
+    """Lets these few rows take the routes that are meant for very many."""
+    monkeypatch.setattr(jaccard_join, "_MOST_BLOCKS_PAIRED", 4)
+    monkeypatch.setattr(jaccard_join, "EDGES_IN_MEMORY", 50)
+
+
 def shingles(text: str | None, width: int) -> set[tuple]:
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
