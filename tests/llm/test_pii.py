@@ -86,10 +86,10 @@ def test_disclosure_is_pmi_over_information_content(spark):
     named = documents.select(F.col("doc_id").alias("key"), "text", F.lit(1).alias("copies"))
     found = revealing_terms(documents, find_identifiers(named, 80), DisclosureRule(threshold=-9))
 
-    def disclosure(with_term: int) -> float:
-        return math.log((2 / 200) / (3 / 200 * with_term / 200)) / -math.log(3 / 200)
+    def disclosure(together: int, with_term: int) -> float:
+        return math.log((together / 200) / (3 / 200 * with_term / 200)) / -math.log(3 / 200)
 
-    expected = {"zyxler": disclosure(3), "quorb": disclosure(2), "the": disclosure(200)}
+    expected = {"zyxler": disclosure(2, 3), "quorb": disclosure(2, 2), "the": disclosure(3, 200)}
     assert {row.term: row.disclosure for row in found.collect()} == pytest.approx(expected)
 
 
