@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.llm.key_filter import CAPACITY, split_by_keys
 from feedgauge.sources.scratch import materialize, unique_name
 
 BROADCAST_BYTES = 32 << 20
@@ -14,6 +16,14 @@ BROADCAST_BYTES = 32 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+class JoinSides(NamedTuple):
+    """A stored ``table``, the texts ``likely`` to be in it, and those ``absent`` from it."""
+
+    table: DataFrame
+    likely: DataFrame
+    absent: DataFrame
+
+
 def whole_text() -> Column:
     """The column ``text``, empty where it is null."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -50,8 +60,24 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     A larger one is shuffled, and adaptive execution then splits the join's hot keys.
     """
     stored = materialize(table)
-    size = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+    _, size = _measure(stored)
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
+
+def join_sides(texts: DataFrame, key: Column, table: DataFrame, table_key: str) -> JoinSides:
+    """Prepare to join all texts to a table about a few of them, moving as few texts as possible.
+
+    A table of up to ``BROADCAST_BYTES`` is broadcast, and no text moves. Of a larger one only a
+    filter of bounded size is, and just the texts that pass it are shuffled. Once the table has
+    more keys than that filter can tell apart, all are. The result is the same on every route.
+    """
+    stored = materialize(table)
+    rows, size = _measure(stored)
+    if size <= BROADCAST_BYTES:
+        return JoinSides(F.broadcast(stored), texts, texts.limit(0))
+    if rows > CAPACITY:
+        return JoinSides(stored, texts, texts.limit(0))
+    return JoinSides(stored, *split_by_keys(texts, key, stored.select(table_key)))
 
 
 def apply_findings(
@@ -62,6 +88,14 @@ def apply_findings(
     ``findings`` has at most one row per ``key``, a ``row_key``.
     """
     name = unique_name("found")
-    found = broadcast_if_small(findings).select(F.struct("*").alias(name))
-    joined = documents.join(found, row_key() == F.col(name).key, "left")
-    return joined.withColumns(dict(columns(F.col(name)))).drop(name)
+    stored, likely, absent = join_sides(documents, row_key(), findings, "key")
+    found = stored.select(F.struct("*").alias(name))
+    joined = likely.join(found, row_key() == F.col(name).key, "left")
+    everything = joined.union(absent.withColumn(name, F.lit(None)))
+    return everything.withColumns(dict(columns(F.col(name)))).drop(name)
+
+
+def _measure(table: DataFrame) -> tuple[int, int]:
+    """A table's rows, and its bytes when written as JSON."""
+    rows, size = table.select(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return rows, size or 0

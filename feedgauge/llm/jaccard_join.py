@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.llm.columns import broadcast_if_small, use_small_batches, whole_text
+from feedgauge.llm.columns import join_sides, use_small_batches, whole_text
 from feedgauge.llm.ragged import Ragged, small_batches
 from feedgauge.llm.shingles import overlaps, shingle_sets
 from feedgauge.parallel import task_count
@@ -92,12 +92,13 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     rows = _classify(documents, similarity, count_links=False).where(F.col("n_links") > 0)
     is_head = F.col("member") == F.col("head")
     linked = rows.groupBy("member", is_head.alias("stays")).count()
-    listed = broadcast_if_small(linked.where(~F.col("stays") | (F.col("count") > 1)))
+    affected = linked.where(~F.col("stays") | (F.col("count") > 1))
     tagged = documents.select(F.struct("*").alias("row"), _member().alias("member"))
-    kept = tagged.join(listed, "member", "left_anti")
+    listed, likely, absent = join_sides(tagged, F.col("member"), affected, "member")
+    kept = likely.join(listed, "member", "left_anti").unionByName(absent)
     repeated_heads = listed.where("stays")
     if not repeated_heads.isEmpty():
-        once = tagged.join(repeated_heads, "member", "left_semi").dropDuplicates(["member"])
+        once = likely.join(repeated_heads, "member", "left_semi").dropDuplicates(["member"])
         kept = kept.unionByName(once)
     return kept.select("row.*")
 
@@ -126,8 +127,9 @@ def _classify(documents: DataFrame, similarity: Similarity, count_links: bool) -
         .agg(F.min("member").alias("member"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    suspects = broadcast_if_small(_screen(texts, distinct, similarity))
-    candidates = _candidates(texts.join(suspects, "member"), similarity)
+    screened = _screen(texts, distinct, similarity)
+    suspects, likely, _ = join_sides(texts, F.col("member"), screened, "member")
+    candidates = _candidates(likely.join(suspects, "member"), similarity)
     stars = _stars(candidates, similarity, count_links)
     links = stars.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = links.join(suspects.select("node", "member"), "node")

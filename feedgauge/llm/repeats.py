@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm.columns import (
     apply_findings,
-    broadcast_if_small,
+    join_sides,
     let,
     row_key,
     use_small_batches,
@@ -108,7 +108,8 @@ def _suspect_stretches(texts: DataFrame, length: int, reach: int) -> DataFrame:
             span.start.alias("start"), _part(F.col("text"), span.start, span.end).alias("text")
         ),
     )
-    return texts.join(broadcast_if_small(suspects), "key").select("key", F.inline(stretches))
+    suspects, likely, _ = join_sides(texts, F.col("key"), suspects, "key")
+    return likely.join(suspects, "key").select("key", F.inline(stretches))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
