@@ -9,7 +9,6 @@ different. Only matching windows are shuffled, unless the benchmark is too large
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,14 +62,23 @@ def drop_contaminated(
     return find_leaks(wrapped, benchmark, rule).where(~F.col("contaminated")).select("row.*")
 
 
-def _windows(texts: DataFrame, width: int) -> DataFrame:
-    """Every run of ``width`` of the ``words``: where it is ``at``, and its ``template_hash``."""
+def _windows(texts: DataFrame, widths: Column, rule: LeakRule) -> DataFrame:
+    """Every run of the ``words`` with one of the ``widths``, from a single pass over the texts.
+
+    A run has its ``width``, where it is ``at``, and its ``template_hash``.
+    """
+    at, width = F.col("at"), F.col("width")
     hashes = F.transform(template_of(F.col("words")), lambda token: F.xxhash64(token))
-    hashed, last = texts.withColumn("hashes", hashes), F.size("hashes") - width
-    placed = hashed.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    tokens = (F.col("hashes")[F.col("at") + step] for step in range(width))
+    last = F.size("hashes") - width
+    placed = (
+        texts.withColumn("hashes", hashes)
+        .withColumn("width", F.explode(widths))
+        .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    )
+    # Tokens beyond the width are null, which leaves a hash as it is.
+    tokens = (F.when(width > step, F.col("hashes")[at + step]) for step in range(rule.window))
     return placed.withColumns(
-        {"template_hash": F.xxhash64(*tokens), "words": F.slice("words", F.col("at") + 1, width)}
+        {"template_hash": F.xxhash64(*tokens), "words": F.slice("words", at + 1, width)}
     ).drop("hashes")
 
 
@@ -88,11 +96,10 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         .agg(F.min("item_id").alias("item_id"), F.collect_set("words").alias("words"))
         .withColumn("words", F.explode("words"))
         .withColumn("item_words", F.size("words"))
-        .withColumn("width", F.least("item_words", F.lit(rule.window)))
+        .where(F.col("item_words") >= min(rule.shortest_item, rule.window))
     )
-    widths = range(min(rule.shortest_item, rule.window), rule.window + 1)
     return (
-        reduce(DataFrame.union, (_windows(items.where(F.col("width") == n), n) for n in widths))
+        _windows(items, F.array(F.least("item_words", F.lit(rule.window))), rule)
         .dropDuplicates(["item", "at", "template_hash"])
         .withColumn("template", template_of(F.col("words")))
         .withColumn("fixed_words", F.size(F.filter("template", lambda token: ~is_slot(token))))
@@ -105,7 +112,9 @@ def _hits(documents: DataFrame, windows: DataFrame, rule: LeakRule) -> DataFrame
     texts = documents.select(row_key().alias("key"), words_of(whole_text()).alias("words"))
     widths = {rule.window, *(row.width for row in windows.select("width").distinct().collect())}
     return (
-        reduce(DataFrame.union, (_windows(texts, n).join(windows, "template_hash") for n in widths))
+        _windows(texts, F.lit(sorted(widths)), rule)
+        .drop("width")
+        .join(windows, "template_hash")
         .withColumn("verbatim", _wording("words") == _wording("originals"))
         .where((F.col("fixed_words") >= rule.fixed_words) | F.col("verbatim"))
     )
