@@ -71,6 +71,26 @@ def test_odd_rows_are_judged_by_their_own_text(spark, benchmark_table):
     assert_same_rows(kept.select("doc_id", "text"), ODD_ROWS)
 
 
+def test_items_of_all_lengths_are_found_in_one_pass(spark):
+    items = [(words, prose(words, words)) for words in range(4, 10)]
+    texts = [(words, f"{prose(20, -words * 100)} {text}") for words, text in items]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    documents = corpus(spark, texts)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = find_leaks(documents.mapInArrow(counted, documents.schema), benchmark)
+    assert rows_read.value == len(texts)
+    assert_same_rows(
+        found.select("doc_id", "item_ids", "matched_words"),
+        [(4, [], 0), *((words, [words], words) for words in range(5, 10))],
+    )
+
+
 def test_empty_tables(spark, benchmark_table):
     assert find_leaks(corpus(spark, []), benchmark_table).collect() == []
     assert drop_contaminated(corpus(spark, [(1, ITEM)]), benchmark_table.limit(0)).count() == 1
