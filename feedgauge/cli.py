@@ -93,7 +93,7 @@ def _follow_slices(warehouse: Warehouse, options: Options) -> None:
 
 def _follow(warehouse: Warehouse, options: Options) -> None:
     """Keep a stored table current as log files arrive."""
-    settings = replace(_stream_settings(options), user_buckets=options.user_buckets)
+    settings = replace(_stream_settings(options), users_per_part=options.users_per_part)
     STREAMS[options.stream](warehouse, options.output, settings).awaitTermination()
 
 
@@ -262,7 +262,7 @@ _OPTIONS = {
     "--state": dict(required=True, help="the stream's own folder on shared storage"),
     "--interval": dict(help="such as '5 minutes'; without it, stop when caught up"),
     "--files-per-batch": dict(type=int),
-    "--user-buckets": dict(type=int, default=StreamSettings.user_buckets, help="parts of a day"),
+    "--users-per-part": dict(type=int, default=StreamSettings.users_per_part, help="rows a file"),
 }
 
 _JOBS: dict[Callable[[Warehouse, Options], DataFrame | None], str] = {
@@ -271,7 +271,7 @@ _JOBS: dict[Callable[[Warehouse, Options], DataFrame | None], str] = {
     _backfill_slices: "--as-of --since --table --table-path",
     _repair_slices: "--as-of --loaded-since --table --table-path",
     _follow_slices: "--table --table-path --state --interval --files-per-batch",
-    _follow: "stream --output --state --interval --files-per-batch --user-buckets",
+    _follow: "stream --output --state --interval --files-per-batch --users-per-part",
     _feed_report: "--as-of --output",
     _app_report: "--as-of --output --involvement",
     _attribute_history: "--output",

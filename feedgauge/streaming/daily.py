@@ -11,13 +11,12 @@ from feedgauge.functions.arithmetic import percentage, totals
 from feedgauge.operators import kpis, sessions, slices
 from feedgauge.operators.action_log import action_counts, count_user_days, unified_actions
 from feedgauge.period import on_days
-from feedgauge.primitives.spread import broadcast_if_few, salt
 from feedgauge.sources.slice_table import SLICE_KEY, SliceTable
 from feedgauge.sources.tables import BY_DAY, replace_partitions
 from feedgauge.sources.warehouse import Warehouse
-from feedgauge.streaming.ledger import Ledger
 from feedgauge.streaming.run import StreamSettings, keep_current
-from feedgauge.streaming.update import Update, add_up
+from feedgauge.streaming.update import Update
+from feedgauge.streaming.user_days import upsert_user_days
 
 FEED_KPIS = "event_date date, dau bigint, likes bigint, views bigint, ctr double"
 SERVICE_MIX = (
@@ -65,21 +64,14 @@ def follow_user_sessions(
     """Keep sessions and time in product per user and day in a table of ``USER_SESSIONS``.
 
     The ledger knows every second in use, so a late action can still join two sessions into one.
-    A day is stored in ``settings.user_buckets`` parts, and only those of a batch's users change.
+    A day is stored in parts of bounded size, and only those of a batch's users change.
     """
 
     def summarize(tallies: DataFrame) -> DataFrame:
         return sessions.sessions_from_slots(sessions.merge_slot_tallies(tallies))
 
     def publish(update: Update) -> None:
-        bucket, part = salt("user_id", salts=settings.user_buckets), ["event_date", "bucket"]
-        change = update.change(summarize, sessions.USER_DAY).withColumn("bucket", bucket)
-        folder = f"{settings.state_folder}/changes"
-        changes = Ledger(change.sparkSession, folder, change.schema, update.ledger.batch_id)
-        changes.record(change)
-        touched = broadcast_if_few(update.tallies.withColumn("bucket", bucket)[part].distinct())
-        rows = changes.read(update.days).join(touched, part, "semi")
-        replace_partitions(add_up(rows, ["user_id", *part]), path, part)
+        upsert_user_days(update, summarize, path, settings.users_per_part)
 
     events = _actions(warehouse, settings).select("event_date", "user_id", "time")
     return keep_current(events, sessions.slot_tallies, publish, settings)

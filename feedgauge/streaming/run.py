@@ -14,6 +14,9 @@ from feedgauge.streaming.update import Update
 
 Publisher = Callable[[Update], None]
 
+# With fewer, chance could leave a part without users, and nothing would replace its earlier file.
+_LEAST_USERS_PER_PART = 100
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -21,13 +24,18 @@ class StreamSettings:
 
     ``state_folder`` holds its checkpoint and its ledger, and must be on shared storage. Without
     an ``interval`` such as ``"5 minutes"`` the stream stops once it has caught up.
-    ``user_buckets`` splits each day of a table of users, and must stay the same across restarts.
+    ``users_per_part`` is about the most rows in one file of a table of users, and so the most that
+    a late row rewrites. It must stay the same across restarts.
     """
 
     state_folder: str
     interval: str | None = None
     files_per_batch: int | None = None
-    user_buckets: int = 4
+    users_per_part: int = 250_000
+
+    def __post_init__(self) -> None:
+        if self.users_per_part < _LEAST_USERS_PER_PART:
+            raise ValueError(f"users_per_part must be at least {_LEAST_USERS_PER_PART}")
 
 
 def start(

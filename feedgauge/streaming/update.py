@@ -23,6 +23,13 @@ class Update:
     ledger: Ledger
     state_folder: str
 
+    def earlier(self, across: Collection[date] | None = None) -> DataFrame:
+        """The batch's users' tallies from earlier batches, on their own days or all ``across``."""
+        if self.ledger.batch_id == 0:
+            return tables.no_rows(self.tallies.sparkSession, self.tallies.schema)
+        key = ["user_id"] if across is not None else ["user_id", "event_date"]
+        return materialize(self.ledger.earlier(across or self.days, self.tallies.select(*key)))
+
     def change(
         self,
         summarize: Callable[[DataFrame], DataFrame],
@@ -36,8 +43,7 @@ class Update:
         """
         if self.ledger.batch_id == 0:
             return add_up(summarize(self.tallies), by)
-        key = ["user_id"] if across is not None else ["user_id", "event_date"]
-        earlier = materialize(self.ledger.earlier(across or self.days, self.tallies.select(*key)))
+        earlier = self.earlier(across)
         before, after = summarize(earlier), summarize(earlier.unionByName(self.tallies))
         undone = before.withColumns({name: -F.col(name) for name in before.drop(*by).columns})
         return add_up(after.unionByName(undone), by)

@@ -57,8 +57,8 @@ class Inbox:
             file = self.folder / f"{name}.parquet" / f"{unique_name('part')}.parquet"
             write_rows(file, name, rows)
 
-    def catch_up(self, files_per_batch: int | None = None):
-        settings = StreamSettings(str(self.folder / "state"), files_per_batch=files_per_batch)
+    def catch_up(self, **options):
+        settings = StreamSettings(str(self.folder / "state"), **options)
         output = str(self.folder / "output")
         warehouse = ParquetWarehouse(self.spark, str(self.folder))
         self.follow(warehouse, output, settings).awaitTermination()
@@ -160,6 +160,27 @@ def test_a_late_action_joins_two_sessions_and_leaves_other_days_alone(spark, tmp
     assert set(tmp_path.glob("output/event_date=2024-01-09/*")) == other_day
 
 
+def test_a_growing_day_is_split_and_a_late_row_replaces_one_small_part(spark, tmp_path):
+    inbox, expected = Inbox(spark, tmp_path, daily.follow_user_sessions), {}
+    inbox.deliver(message_actions=[])
+
+    def parts_after(users: range, time: str, figures: tuple[int, int]) -> set[Path]:
+        inbox.deliver(feed_actions=[act(user, f"2024-01-01 {time}") for user in users])
+        expected.update({user: (user, *figures) for user in users})
+        stored = inbox.catch_up(users_per_part=100).select("user_id", "actions", "active_seconds")
+        assert_same_rows(stored, list(expected.values()))
+        return set(tmp_path.glob("output/*/*/part-*.parquet"))
+
+    assert len(parts_after(range(100), "10:00:00", (1, 0))) == 1
+    split = parts_after(range(100, 700), "10:00:00", (1, 0))
+    (replaced,) = parts_after(range(7, 8), "10:01:00", (2, 60)) - split
+    assert len(split) == 8
+
+    # A stop between removing a part and moving its successor in.
+    replaced.unlink()
+    assert len(parts_after(range(7, 8), "10:02:00", (3, 120))) == 8
+
+
 def test_a_file_that_was_written_long_ago_still_counts(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, daily.follow_feed_kpis)
     inbox.deliver(feed_actions=[act(1, "2024-01-01")])
