@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.llm.columns import apply_findings, let, row_key, whole_text
+from feedgauge.llm.columns import apply_findings, broadcast_if_small, let, row_key, whole_text
 from feedgauge.llm.identifiers import find_identifiers, has_identifier, matches, with_offsets
 from feedgauge.parallel import task_count
 from feedgauge.sources.scratch import materialize
@@ -29,6 +29,7 @@ REMOVED = "[REDACTED]"
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_LETTER}++"
 _BLOCK_CHARS = 512
+_ROUNDING = 1e-9
 
 
 def stem(term: Column) -> Column:
@@ -40,8 +41,8 @@ def stem(term: Column) -> Column:
 class DisclosureRule:
     """A term must go if it discloses at least ``threshold`` of an entity that its document names.
 
-    Term and entity co-occur within ``context_chars`` of each other, and must do so in at least
-    ``contexts`` different wordings, so that copies and chance neighbours prove nothing.
+    Term and entity co-occur wherever a document holds both. They must do so with ``contexts``
+    different wordings within ``context_chars`` of the entity, so that copies prove nothing.
     ``broader`` gives a term's generalisation, or null.
     """
 
@@ -69,8 +70,9 @@ def sanitise(documents: DataFrame, rule: DisclosureRule = DisclosureRule()) -> D
     )
     mentions = materialize(find_identifiers(named, rule.context_chars))
     masks = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
-    terms = _term_spans(named, mentions, materialize(revealing_terms(documents, mentions, rule)))
-    spans = masks.select(*terms.columns).union(terms)
+    revealing = materialize(revealing_terms(documents, named, mentions, rule))
+    terms = _term_spans(named, mentions, revealing)
+    spans = _without_inner_terms(masks.select(*terms.columns).union(terms))
 
     def rewritten(found: Column) -> dict[str, Column]:
         text = F.when(found.isNull(), F.col("text")).otherwise(_rewrite(whole_text(), found.spans))
@@ -80,31 +82,44 @@ def sanitise(documents: DataFrame, rule: DisclosureRule = DisclosureRule()) -> D
     return apply_findings(documents, _by_document(spans), rewritten)
 
 
-def revealing_terms(documents: DataFrame, mentions: DataFrame, rule: DisclosureRule) -> DataFrame:
-    """Each ``entity`` and ``term`` whose ``disclosure`` is too high, with the ``replacement``."""
+def revealing_terms(
+    documents: DataFrame, named: DataFrame, mentions: DataFrame, rule: DisclosureRule
+) -> DataFrame:
+    """Each ``entity`` and ``term`` whose ``disclosure`` is too high, with the ``replacement``.
+
+    ``named`` has the ``text`` of each ``key`` in ``mentions``.
+    """
     total = documents.count()
-    with_entity = (
-        mentions.select("entity", "key", "copies")
-        .distinct()
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"))
+    supported = F.col("contexts") >= rule.contexts
+    wording = F.xxhash64(_terms(_whole_words(F.col("context"), rule.context_chars)))
+    texts = mentions.groupBy("entity", "key", "copies").agg(F.min(wording).alias("wording"))
+    contexts = F.count_distinct("wording").alias("contexts")
+    with_entity = broadcast_if_small(
+        texts.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), contexts)
+        .where(supported)
+        .drop("contexts")
     )
+    naming = materialize(texts.join(with_entity, "entity"))
     with_term = materialize(
         documents.select(F.explode(_terms(whole_text())).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
-    ).withColumn("broader", rule.broader(F.col("term")))
-    near = mentions.withColumn("near", _terms(_whole_words(F.col("context"), rule.context_chars)))
+    )
+    # A commoner term stays under the threshold even if it is in every document of the entity.
+    commonest = F.col("with_entity") * F.pow(total / F.col("with_entity"), 1 - rule.threshold)
     together = (
-        near.withColumn("wording", F.xxhash64("near"))
-        .withColumn("term", F.explode("near"))
-        .groupBy("entity", "term", "key", "copies")
-        .agg(F.min("wording").alias("wording"))
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("together"), F.count_distinct("wording").alias("contexts"))
-        .where(F.col("contexts") >= rule.contexts)
+        named.join(naming, "key", "left_semi")
+        .select("key", F.explode(_terms(F.col("text"))).alias("term"))
+        .join(with_term.where(F.col("with_term") >= rule.contexts), "term")
+        .join(naming, "key")
+        .where(F.col("with_term") <= commonest * (1 + _ROUNDING))
+        .groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("together"), contexts)
+        .where(supported)
     )
-    with_broader = with_term.groupBy("broader").agg(F.max("with_term").alias("with_broader"))
+    broader = rule.broader(F.col("term")).alias("broader")
+    with_broader = with_term.groupBy(broader).agg(F.max("with_term").alias("with_broader"))
 
     def disclosure(both: Column, term: str) -> Column:
         information = F.log(total / F.col("with_entity"))
@@ -114,10 +129,9 @@ def revealing_terms(documents: DataFrame, mentions: DataFrame, rule: DisclosureR
     at_worst = disclosure(F.least("with_entity", "with_broader"), "with_broader")
     replacement = F.when(at_worst < rule.threshold, F.col("broader")).otherwise(REMOVED)
     return (
-        together.join(with_entity, "entity")
-        .join(with_term, "term")
-        .withColumn("disclosure", disclosure(F.col("together"), "with_term"))
+        together.withColumn("disclosure", disclosure(F.col("together"), "with_term"))
         .where(F.col("disclosure") >= rule.threshold)
+        .select("*", broader)
         .join(with_broader, "broader", "left")
         .select("entity", "term", "disclosure", replacement.alias("replacement"))
     )
@@ -157,6 +171,18 @@ def _term_spans(named: DataFrame, mentions: DataFrame, revealing: DataFrame) ->
     )
 
 
+def _without_inner_terms(spans: DataFrame) -> DataFrame:
+    """The spans without terms that are part of an identifier, whose mask already hides them."""
+    is_identifier = F.col("kind") != TERM_KIND
+    so_far = Window.partitionBy("key").orderBy("start")
+    masked_to = F.max(F.when(is_identifier, F.col("end")).otherwise(0)).over(so_far)
+    return (
+        spans.withColumn("masked_to", masked_to)
+        .where(is_identifier | (F.col("end") > F.col("masked_to")))
+        .drop("masked_to")
+    )
+
+
 def _by_document(spans: DataFrame) -> DataFrame:
     """Per ``key``, its spans in order, each with the position ``reached`` by those before it."""
     earlier = (

@@ -84,12 +84,14 @@ def neighbourhood() -> list[tuple]:
 def test_disclosure_is_pmi_over_information_content(spark):
     documents = corpus(spark, neighbourhood())
     named = documents.select(F.col("doc_id").alias("key"), "text", F.lit(1).alias("copies"))
-    found = revealing_terms(documents, find_identifiers(named, 80), DisclosureRule(threshold=-9))
+    mentions = find_identifiers(named, 80)
+    found = revealing_terms(documents, named, mentions, DisclosureRule(threshold=-9))
 
     def disclosure(together: int, with_term: int) -> float:
         return math.log((together / 200) / (3 / 200 * with_term / 200)) / -math.log(3 / 200)
 
-    expected = {"zyxler": disclosure(2, 3), "quorb": disclosure(2, 2), "the": disclosure(3, 200)}
+    expected = {"zyxler": disclosure(3, 3), "quorb": disclosure(2, 2), "the": disclosure(3, 200)}
+    expected |= dict.fromkeys(["zk", "example", "org"], disclosure(3, 3))
     assert {row.term: row.disclosure for row in found.collect()} == pytest.approx(expected)
 
 
@@ -105,5 +107,19 @@ def test_revealing_terms_are_generalised_where_that_is_safe_and_else_removed(spa
     assert all(found[n] == text for n, text in rows[5:])
 
 
+def sanitised_among_others(spark, texts: list[str]) -> list:
+    rows = enumerate(texts + [f"the quiet garden news {n}" for n in range(200)])
+    return sanitise(corpus(spark, rows)).orderBy("doc_id").collect()[: len(texts)]
+
+
+def test_a_term_reveals_an_entity_from_anywhere_in_the_document(spark):
+    # Letters made up for the test, with the name in the heading and the address in the footer.
+    bodies = [f"{'the quiet garden news ' * 30}{n}" for n in range(3)]
+    letters = [f"Zyxler ZK: {body} zk@example.org" for body in bodies]
+    for row, body in zip(sanitised_among_others(spark, letters), bodies, strict=True):
+        assert row.sanitised == f"[REDACTED] [REDACTED]: {body} [EMAIL]"
+        assert [span.kind for span in row.spans] == ["term", "term", "email"]
+
+
 def test_empty_table(spark):
     assert sanitise(corpus(spark, [])).collect() == []
