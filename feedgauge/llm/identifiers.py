@@ -73,45 +73,35 @@ def has_identifier(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), found).otherwise(False)
 
 
-def find_identifiers(texts: DataFrame, context_chars: int) -> DataFrame:
+def find_identifiers(texts: DataFrame) -> DataFrame:
     """The valid ones among each kind's leftmost, non-overlapping matches.
 
     ``texts`` has ``text`` and a unique ``key``. A result row has the other columns and ``kind``,
-    ``start``, ``end``, the ``entity``, and as ``context`` the text on both sides.
+    ``start``, ``end`` and the ``entity``.
     """
     text, kind, value = F.col("text"), F.col("kind"), F.col("value")
     of_kinds = (
-        F.when(text.contains(one.sign), matches(text, one.pattern, one.kind, context_chars))
-        for one in IDENTIFIERS
+        F.when(text.contains(one.sign), matches(text, one.pattern, one.kind)) for one in IDENTIFIERS
     )
     spellings = (
         F.when((kind == one.kind) & one.is_valid(value), one.spelling(value)) for one in IDENTIFIERS
     )
-    judged = (
-        texts.select("*", F.inline(F.flatten(F.array_compact(F.array(*of_kinds)))))
-        .withColumn("entity", F.concat(kind, F.lit(":"), F.coalesce(*spellings)))
-        .withColumn("context", F.when(F.col("entity").isNotNull(), F.col("context")))
-    )
+    found = texts.select("*", F.inline(F.flatten(F.array_compact(F.array(*of_kinds)))))
+    judged = found.withColumn("entity", F.concat(kind, F.lit(":"), F.coalesce(*spellings)))
     return with_offsets(judged.drop("text", "value")).where(F.col("entity").isNotNull())
 
 
-def matches(text: Column, pattern: str, kind: str, context_chars: int = 0) -> Column:
-    """All matches of a pattern, each with its ``value`` and what ``with_offsets`` needs.
-
-    The ``context`` is the text before and after a match, no further than to the next match.
-    """
+def matches(text: Column, pattern: str, kind: str) -> Column:
+    """All matches of a pattern, each with its ``value`` and what ``with_offsets`` needs."""
 
     def describe(gaps: Column) -> Column:
         def match(value: Column, at: Column) -> Column:
-            before = F.right(gaps[at], F.lit(context_chars))
-            after = F.left(gaps[at + 1], F.lit(context_chars))
             return F.struct(
                 F.lit(kind).alias("kind"),
                 at.alias("number"),
                 F.length(gaps[at]).alias("skipped"),
                 F.length(value).alias("length"),
                 value.alias("value"),
-                F.struct(before.alias("before"), after.alias("after")).alias("context"),
             )
 
         return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), match)

@@ -41,13 +41,12 @@ def stem(term: Column) -> Column:
 class DisclosureRule:
     """A term must go if it discloses at least ``threshold`` of an entity that its document names.
 
-    Term and entity co-occur wherever a document holds both. They must do so with ``contexts``
-    different wordings within ``context_chars`` of the entity, so that copies prove nothing.
+    Term and entity co-occur wherever a document holds both. They must do so in at least
+    ``contexts`` different whole texts, so that the copies of one document prove nothing.
     ``broader`` gives a term's generalisation, or null.
     """
 
     threshold: float = 0.9
-    context_chars: int = 80
     contexts: int = 2
     broader: Callable[[Column], Column] = stem
 
@@ -68,7 +67,7 @@ def sanitise(documents: DataFrame, rule: DisclosureRule = DisclosureRule()) -> D
         .agg(F.count("*").alias("copies"))
         .repartition(tasks, "key")
     )
-    mentions = materialize(find_identifiers(named, rule.context_chars))
+    mentions = materialize(find_identifiers(named))
     masks = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     revealing = materialize(revealing_terms(documents, named, mentions, rule))
     terms = _term_spans(named, mentions, revealing)
@@ -87,13 +86,18 @@ def revealing_terms(
 ) -> DataFrame:
     """Each ``entity`` and ``term`` whose ``disclosure`` is too high, with the ``replacement``.
 
-    ``named`` has the ``text`` of each ``key`` in ``mentions``.
+    ``named`` has the ``text`` and the number of ``copies`` of each ``key`` in ``mentions``.
     """
     total = documents.count()
     supported = F.col("contexts") >= rule.contexts
-    wording = F.xxhash64(_terms(_whole_words(F.col("context"), rule.context_chars)))
-    texts = mentions.groupBy("entity", "key", "copies").agg(F.min(wording).alias("wording"))
-    contexts = F.count_distinct("wording").alias("contexts")
+    contexts = F.count("*").alias("contexts")
+    # One key stands for all documents with the same text.
+    texts = materialize(
+        named.groupBy(F.unhex(F.md5("text")))
+        .agg(F.min("key").alias("key"), F.sum("copies").alias("copies"))
+        .join(mentions.select("key", "entity").distinct(), "key")
+        .select("entity", "key", "copies")
+    )
     with_entity = broadcast_if_small(
         texts.groupBy("entity")
         .agg(F.sum("copies").alias("with_entity"), contexts)
@@ -141,18 +145,6 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
-def _whole_words(context: Column, chars: int) -> Column:
-    """Both sides of a context, without the words that its limit may have cut."""
-    sides = ((context.before, f"^{_TERM}"), (context.after, rf"{_TERM}\z"))
-    return F.concat_ws(
-        " ",
-        *(
-            F.when(F.length(side) < chars, side).otherwise(F.regexp_replace(side, cut, ""))
-            for side, cut in sides
-        ),
-    )
-
-
 def _term_spans(named: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
     """Every occurrence of a revealing term in a document that names its entity."""
     to_replace = materialize(
@@ -165,7 +157,7 @@ def _term_spans(named: DataFrame, mentions: DataFrame, revealing: DataFrame) ->
     words = named.join(to_replace, "key", "left_semi").select(
         "key", F.inline(matches(F.col("text"), _TERM, TERM_KIND))
     )
-    located = with_offsets(words.drop("context")).withColumn("term", F.lower("value"))
+    located = with_offsets(words).withColumn("term", F.lower("value"))
     return located.join(to_replace, ["key", "term"]).select(
         "key", "start", "end", "kind", "replacement"
     )

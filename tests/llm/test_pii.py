@@ -84,7 +84,7 @@ def neighbourhood() -> list[tuple]:
 def test_disclosure_is_pmi_over_information_content(spark):
     documents = corpus(spark, neighbourhood())
     named = documents.select(F.col("doc_id").alias("key"), "text", F.lit(1).alias("copies"))
-    mentions = find_identifiers(named, 80)
+    mentions = find_identifiers(named)
     found = revealing_terms(documents, named, mentions, DisclosureRule(threshold=-9))
 
     def disclosure(together: int, with_term: int) -> float:
@@ -121,5 +121,15 @@ def test_a_term_reveals_an_entity_from_anywhere_in_the_document(spark):
         assert [span.kind for span in row.spans] == ["term", "term", "email"]
 
 
+def test_a_signature_counts_in_every_different_text_that_has_it(spark):
+    # A signature made up for the test, with the same long passage on both sides of the address.
+    passage = "the quiet garden news " * 6
+    signed = [f"{n} {passage}Zyxler zk@example.org {passage}" for n in range(30)]
+    found = [row.sanitised for row in sanitised_among_others(spark, signed)]
+    assert found == [f"{n} {passage}[REDACTED] [EMAIL] {passage}" for n in range(30)]
+    copies = sanitised_among_others(spark, signed[:1] * 30)
+    assert {row.sanitised for row in copies} == {f"0 {passage}Zyxler [EMAIL] {passage}"}
+
+
 def test_empty_table(spark):
     assert sanitise(corpus(spark, [])).collect() == []
