@@ -7,6 +7,9 @@ the deficit into the next round. The tokens sent are cut into windows without an
 What a queue has sent after r rounds, and so its deficit, follows from r alone. A partition
 therefore takes up the deficits exactly where the preceding tokens leave them without waiting for
 those, and the result is that of a single pass over the whole corpus.
+
+Placing a token takes a look at every queue of its round-robin. Many sources are therefore served
+in pools, each a round-robin of its own, nested as deep as their number needs.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.llm.columns import broadcast_if_small
 from feedgauge.llm.encoding import Encoder, encode_documents, read_tokenizer
 from feedgauge.llm.ragged import Ragged, ranges, small_batches
 from feedgauge.sources.scratch import materialize
@@ -29,6 +33,7 @@ _CREDIT_BITS = 16
 _TOKENS_PER_BAND = 1 << 23
 _LEAST_BAND_BITS = 10
 _BATCH_BYTES = 2 << 20
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -80,6 +85,50 @@ class RoundRobin:
         return row[interrupted], start[interrupted], place[interrupted]
 
 
+@dataclass(frozen=True)
+class Mixture:
+    """A round-robin over numbered sources, whose queues begin at the sources ``firsts``.
+
+    A queue of several sources holds their tokens in the order of its own mixture in ``pools``.
+    """
+
+    schedule: RoundRobin
+    firsts: np.ndarray
+    pools: dict[int, Mixture]
+
+    @classmethod
+    def for_shares(
+        cls, sizes: np.ndarray, shares: np.ndarray, window: int, granule: int, queues: int
+    ):
+        step = max(-(-len(sizes) // max(queues, 2)), 1)
+        firsts = np.arange(0, len(sizes), step)
+        pools = {
+            queue: cls.for_shares(sizes[members], shares[members], window, granule, queues)
+            for queue, members in enumerate(slice(first, first + step) for first in firsts)
+            if len(sizes[members]) > 1
+        }
+        sizes, shares = (np.add.reduceat(values, firsts) for values in (sizes, shares))
+        return cls(RoundRobin.for_shares(sizes, shares, window, granule), firsts, pools)
+
+    def runs(self, source: np.ndarray, position: np.ndarray, length: np.ndarray):
+        """As ``RoundRobin.runs``, for documents at a ``position`` among their source's tokens."""
+        queue = np.searchsorted(self.firsts, source, "right") - 1
+        pooled = [number for number in np.unique(queue).tolist() if number in self.pools]
+        alone = np.flatnonzero(~np.isin(queue, pooled))
+        parts = [(alone, np.zeros_like(alone), position[alone])]
+        for number in pooled:
+            rows = np.flatnonzero(queue == number)
+            member = source[rows] - self.firsts[number]
+            row, start, place = self.pools[number].runs(member, position[rows], length[rows])
+            parts.append((rows[row], start, place))
+        row, start, place = map(np.concatenate, zip(*parts))
+        order = np.argsort(row, kind="stable")
+        row, start, place = row[order], start[order], place[order]
+        tokens = np.diff((np.cumsum(length) - length)[row] + start, append=length.sum())
+        run, skipped, place = self.schedule.runs(queue[row], place, tokens)
+        return row[run], start[run] + skipped, place
+
+
 def pack(
     documents: DataFrame,
     window: int = 1024,
@@ -96,17 +145,17 @@ def pack(
     ``offset`` in ``sequence_id``, and its ``ids`` as little-endian 32-bit numbers. All sequences
     but the last hold exactly ``window`` tokens.
 
-    ``targets`` gives sources their share of each window. Without it the ``queues`` largest sources
-    get the share they have in the corpus. All other sources, null among them, form one queue with
-    the remaining share. When a queue runs dry the others go on in proportion, so no token is left
-    out. Queues send multiples of ``granule`` tokens: a larger one makes longer pieces, and meets
-    the mixture only over several windows. ``seed`` shuffles the queues.
+    ``targets`` gives sources their share of each window. All other sources, null among them, divide
+    the remaining share in proportion to their tokens. When a queue runs dry the others go on in
+    proportion, so no token is left out. Queues send multiples of ``granule`` tokens: a larger one
+    makes longer pieces, and a share of less than a granule is met only over several windows.
+    ``seed`` shuffles the queues. Every source has one; beyond ``queues`` they are served in pools.
 
     A null or empty text is ``end_id`` alone. Every row is packed, also with a null or repeated id.
     """
     if min(window, granule) < 1:
         raise ValueError("window and granule must be positive")
-    if targets and (min(targets.values()) <= 0 or sum(targets.values()) > 1 + 1e-9):
+    if targets and (min(targets.values()) <= 0 or sum(targets.values()) > 1 + _ROUNDING):
         raise ValueError("target shares must be positive and add up to at most 1")
     definition = read_tokenizer(tokenizer)
     id_type = Encoder(definition).id_type
@@ -114,20 +163,16 @@ def pack(
     encoded = materialize(encode_documents(rows, definition))
     encoded = encoded.withColumn("weight", F.col("n_tokens") + 1)
 
-    names, sizes = _queue_sizes(encoded, targets, queues)
-    if targets:
-        shares = np.array([1 - sum(targets.values()), *(targets[name] for name in names)])
-    else:
-        shares = sizes / max(sizes.sum(), 1)
-    schedule = RoundRobin.for_shares(sizes, shares, window, granule)
+    sources = _source_sizes(encoded, targets or {})
+    mixture = _mixture(sources, targets or {}, window, granule, queues)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "ids", _BATCH_BYTES):
             values = Ragged.of_bytes(batch["ids"]).values.view(id_type).astype("<u4")
             ids = Ragged.of_lengths(values, batch["n_tokens"].to_numpy()).padded(1, end_id)
-            yield _pieces(batch, ids, schedule, window)
+            yield _pieces(batch, ids, mixture, window)
 
-    queued = _in_queues(encoded, names, int(sizes.max()), seed)
+    queued = _in_queues(encoded, sources, seed)
     return queued.mapInArrow(cut, f"{rows.drop('text').schema.toDDL()}, {_PIECES}")
 
 
@@ -138,37 +183,49 @@ def sequences(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("sequence_id").agg(ids.alias("ids"), parts.offset.alias("offsets"))
 
 
-def _queue_sizes(
-    encoded: DataFrame, targets: Mapping[str, float] | None, queues: int
-) -> tuple[list[str], np.ndarray]:
-    """The sources with a queue of their own, and the tokens of the common queue and of theirs."""
-    sources = materialize(encoded.groupBy("source").agg(F.sum("weight").alias("tokens")))
-    if targets:
-        own = sources.where(F.col("source").isin(list(targets)))
-    else:
-        own = sources.dropna().orderBy(F.desc("tokens"), "source").limit(queues)
-    sizes = dict(sorted(own.collect()))
-    total = sources.select(F.sum("tokens")).first()[0] or 0
-    return list(sizes), np.array([total - sum(sizes.values()), *sizes.values()])
-
-
-def _in_queues(encoded: DataFrame, names: list[str], longest: int, seed: int) -> DataFrame:
+def _source_sizes(encoded: DataFrame, targets: Mapping[str, float]) -> pa.Table:
+    """Each ``source`` with its ``tokens`` and its ``queue``. Those with a target come last."""
+    has_target = F.coalesce(F.col("source").isin(list(targets)), F.lit(False))
+    sources = encoded.groupBy("source").agg(F.sum("weight").alias("tokens"))
+    table = sources.withColumn("has_target", has_target).toArrow()
+    order = [("has_target", "ascending"), ("source", "ascending")]
+    table = table.sort_by(order, null_placement="at_start")
+    return table.append_column("queue", pa.array(np.arange(len(table))))
+
+
+def _mixture(
+    sources: pa.Table, targets: Mapping[str, float], window: int, granule: int, queues: int
+) -> Mixture:
+    """The sources with a target, beside one pool in which the others go by their size."""
+    names = sources.filter(sources["has_target"])["source"].to_pylist()
+    others, own = np.split(sources["tokens"].to_numpy(), [len(sources) - len(names)])
+    left = 1 - sum(targets.values())
+    # With no share left, the others fill whole windows once the targets have run dry.
+    shares = others / max(others.sum(), 1) * (left if names and left > _ROUNDING else 1)
+    pool = Mixture.for_shares(others, shares, window, granule, queues)
+    if not names:
+        return pool
+    shares = np.array([left, *(targets[name] for name in names)])
+    schedule = RoundRobin.for_shares(np.append(others.sum(), own), shares, window, granule)
+    return Mixture(schedule, np.append(0, np.arange(len(others), len(sources))), {0: pool})
+
+
+def _in_queues(encoded: DataFrame, sources: pa.Table, seed: int) -> DataFrame:
     """Each document's ``queue`` and ``start`` in it. A queue is summed in bands, by many tasks."""
+    longest = int(sources["tokens"].to_numpy().max(initial=0))
     bits = max(_LEAST_BAND_BITS, (longest // _TOKENS_PER_BAND).bit_length())
-    queue = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
-    ranked = encoded.withColumns(
-        {"queue": F.coalesce(queue, F.lit(0)), "value": F.xxhash64(F.lit(seed), "doc_id", "ids")}
-    )
+    numbers = encoded.sparkSession.createDataFrame(sources.select(["source", "queue"]))
+    numbers = broadcast_if_small(numbers.withColumnRenamed("source", "name"))
+    queued = encoded.join(numbers, F.col("source").eqNullSafe(F.col("name")))
+    ranked = queued.drop("name").withColumn("value", F.xxhash64(F.lit(seed), "doc_id", "ids"))
     placed = with_banded_positions(ranked, ["queue"], F.shiftright("value", 64 - bits))
     return placed.select("doc_id", "source", "n_tokens", "ids", "queue", "start")
 
 
-def _pieces(
-    batch: pa.RecordBatch, ids: Ragged, schedule: RoundRobin, window: int
-) -> pa.RecordBatch:
+def _pieces(batch: pa.RecordBatch, ids: Ragged, mixture: Mixture, window: int) -> pa.RecordBatch:
     """The documents' runs, cut again wherever a window ends."""
     queue, position = batch["queue"].to_numpy(), batch["start"].to_numpy()
-    row, start, place = schedule.runs(queue, position, ids.lengths)
+    row, start, place = mixture.runs(queue, position, ids.lengths)
     length = np.diff(ids.offsets[row] + start, append=len(ids.values))
     windows = (place + length - 1) // window - place // window + 1
     sequence = ranges(place // window, windows)

@@ -125,6 +125,21 @@ def test_odd_rows_and_more_sources_than_queues_are_packed_whole(spark):
     assert_round_trip(pack(corpus(spark, rows), queues=1, granule=64).collect(), rows, 1024)
 
 
+@pytest.mark.parametrize("options", [{}, {"queues": 4}, {"targets": {"site 7": 0.005}}])
+def test_each_of_many_sources_keeps_to_its_share_in_every_window(spark, options):
+    sources = [None, *(f"site {n}" for n in range(1, 200))]
+    rows = [(n, prose(40 + n % 23, n), "en", sources[n % 200]) for n in range(400)]
+    pieces = pack(corpus(spark, rows), **options).collect()
+    assert_round_trip(pieces, rows, 1024)
+    tokens = np.zeros((200, max(piece.sequence_id for piece in pieces) + 1))
+    for piece in pieces:
+        tokens[piece.doc_id % 200, piece.sequence_id] += piece.length
+    share = 1024 * tokens.sum(axis=1, keepdims=True) / tokens.sum()
+    # A window may end just before or just after a source's turn.
+    assert (np.abs(tokens - share)[:, :-1] <= share + 2).all()
+    assert np.abs(tokens - share)[:, :-1].mean() < 1
+
+
 def test_empty_table(spark):
     assert pack(corpus(spark, [])).collect() == []
     assert length_histogram(corpus(spark, [])).collect() == []
