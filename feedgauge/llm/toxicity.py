@@ -1,8 +1,8 @@
 """Toxicity scores from a convolutional classifier, with a rejection threshold per language.
 
-The classifier is fitted on a bounded sample of labelled documents. Scoring is then one pass over
-all texts, without a shuffle. A score depends on the text alone; the language only picks the
-threshold that it is held against.
+The classifier is fitted on a bounded sample of labelled documents, and the thresholds on all the
+other labelled ones. Scoring is then one pass over all texts, without a shuffle. A score depends on
+the text alone; the language only picks the threshold that it is held against.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.columns import use_small_batches, whole_text
-from feedgauge.llm.ragged import Ragged, hash_words, row_slices
+from feedgauge.llm.columns import join_sides, use_small_batches, whole_text
+from feedgauge.llm.ragged import Ragged, hash_words, row_slices, small_batches
 from feedgauge.llm.text_cnn import Architecture, TextCnn, train
 from feedgauge.sources.scratch import materialize
 
@@ -28,6 +28,7 @@ _FOLDING = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byt
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _CALIBRATION_PART = 10
 _LEAST_TO_CALIBRATE = 5
+_CHOICES = np.arange(5, 96) / 100
 
 
 @dataclass(frozen=True)
@@ -49,29 +50,35 @@ def fit_toxicity(
     """Learn ``labels.toxic`` (0 or 1, by ``doc_id``) from the documents' texts.
 
     The sample is at most ``max_examples`` whole documents with ``max_words`` in all, drawn by hash.
-    A tenth is kept out of training and calibrates the thresholds by ``lang``. Null labels and
-    ids are ignored, an id with both labels is toxic, and equal examples count once. Without toxic
-    examples the model rejects nothing.
+    A tenth is kept out of training. That tenth and every labelled document outside the sample
+    calibrate the thresholds by ``lang``; a language needs five of each label among them. Null
+    labels and ids are ignored, an id with both labels is toxic, and equal examples count once.
+    Without toxic examples the model rejects nothing.
     """
     use_small_batches(documents.sparkSession)
-    words, toxic, languages = _sample(documents, labels, max_examples, max_words, seed)
-    taught = len(toxic) - len(toxic) // _CALIBRATION_PART
-    network = train(words.between(0, taught), toxic[:taught], architecture, seed)
-    kept_out = np.arange(len(toxic)) >= taught
-    thresholds = {}
-    for language in set(languages[kept_out]) - {None}:
-        rows = np.flatnonzero(kept_out & (languages == language))
-        if np.bincount(toxic[rows], minlength=2).min() >= _LEAST_TO_CALIBRATE:
-            scores = np.concatenate([network.scores(words.between(at, at + 1)) for at in rows])
-            thresholds[language] = best_threshold(scores, toxic[rows])
-    return ToxicityModel(network, thresholds)
+    texts = documents.select("doc_id", "text", F.col("lang").cast("string"))
+    verdicts = materialize(
+        labels.select(F.col("doc_id").try_cast(texts.schema["doc_id"].dataType), "toxic")
+        .dropna()
+        .groupBy("doc_id")
+        .agg(F.max(F.col("toxic").cast("int") != 0).cast("int").alias("toxic"))
+    )
+    sample = _sample(texts, verdicts, max_examples, max_words, seed)
+    taught = sample[: len(sample) - len(sample) // _CALIBRATION_PART]
+    words = Ragged.of_lists(taught["words"].combine_chunks())
+    network = train(words, taught["toxic"].to_numpy(), architecture, seed)
+    seen = documents.sparkSession.createDataFrame(taught.select(["draw"]))
+    scored = _scored_examples(texts, verdicts, network, seed)
+    return ToxicityModel(network, _thresholds(scored.join(F.broadcast(seen), "draw", "anti")))
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold from 0.05 to 0.95 with the fewest errors; among equals, the nearest to 0.5."""
-    choices = np.arange(5, 96) / 100
-    errors = ((scores >= choices[:, None]) != labels).sum(axis=1)
-    return float(choices[np.lexsort([np.abs(choices - DEFAULT_THRESHOLD), errors])[0]])
+def best_threshold(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray | int = 1) -> float:
+    """The threshold from 0.05 to 0.95 with the fewest errors; among equals, the nearest to 0.5.
+
+    A score and its label stand for ``counts`` examples.
+    """
+    errors = (((scores >= _CHOICES[:, None]) != labels) * counts).sum(axis=1)
+    return float(_CHOICES[np.lexsort([np.abs(_CHOICES - DEFAULT_THRESHOLD), errors])[0]])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -112,33 +119,71 @@ def _hashed_words(column: pa.Array) -> Iterator[Ragged]:
         yield Ragged(words.values.astype(np.int32), words.offsets)
 
 
+def _draw(seed: int) -> Column:
+    """A hash that examples share if they have the same ``words`` and label."""
+    return F.xxhash64(F.lit(seed), "words", "toxic").alias("draw")
+
+
+def _scored_examples(
+    texts: DataFrame, verdicts: DataFrame, network: TextCnn, seed: int
+) -> DataFrame:
+    """Every labelled text of a known language, with its score rounded down to a ``step``: the
+    highest possible threshold that it reaches, or 0."""
+    steps = np.append(0, _CHOICES)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            parts = list(_hashed_words(batch["text"]))
+            scores = np.concatenate([network.scores(part) for part in parts])
+            yield pa.record_batch(
+                {
+                    "lang": batch["lang"],
+                    "toxic": batch["toxic"],
+                    "step": steps[np.searchsorted(_CHOICES, scores, "right")],
+                    "words": pa.concat_arrays([part.to_lists() for part in parts]),
+                }
+            )
+
+    known = texts.dropna(subset=["doc_id", "lang"])
+    stored, likely, _ = join_sides(known, F.col("doc_id"), verdicts, "doc_id")
+    return (
+        likely.join(stored, "doc_id")
+        .select(F.make_valid_utf8(whole_text()).alias("text"), "lang", "toxic")
+        .mapInArrow(score, "lang string, toxic int, step double, words array<int>")
+        .select("lang", "toxic", "step", _draw(seed))
+    )
+
+
+def _thresholds(examples: DataFrame) -> dict[str, float]:
+    """Each language's best threshold, from its numbers of distinct examples by step and label."""
+    counted = examples.distinct().groupBy("lang", "step", "toxic").count()
+    by_language = counted.groupBy("lang").agg(F.collect_list(F.struct("step", "toxic", "count")))
+    thresholds = {}
+    for language, cells in by_language.collect():
+        steps, toxic, counts = map(np.array, zip(*cells))
+        if np.bincount(toxic, counts, minlength=2).min() >= _LEAST_TO_CALIBRATE:
+            thresholds[language] = best_threshold(steps, toxic, counts)
+    return thresholds
+
+
 def _sample(
-    documents: DataFrame, labels: DataFrame, max_examples: int, max_words: int, seed: int
-) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """The hashed words, labels and languages of distinct examples, in the order of their hash."""
+    texts: DataFrame, verdicts: DataFrame, max_examples: int, max_words: int, seed: int
+) -> pa.Table:
+    """The hashed ``words`` and the labels of distinct examples, in the order of their ``draw``."""
 
     @F.arrow_udf("array<int>")
     def hashed_words(column: pa.Array) -> pa.Array:
         return pa.concat_arrays([part.to_lists() for part in _hashed_words(column)])
 
-    drawn = (
-        labels.dropna(subset=["doc_id", "toxic"])
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int") != 0).cast("int").alias("toxic"))
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"))
-        .limit(max_examples)
-    )
+    drawn = verdicts.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples)
     examples = materialize(
-        documents.select("doc_id", "text", F.col("lang").cast("string"))
-        .join(F.broadcast(drawn), "doc_id")
-        .select(hashed_words(F.make_valid_utf8(whole_text())).alias("words"), "toxic", "lang")
-        .groupBy(F.xxhash64(F.lit(seed), "words", "toxic").alias("draw"), "toxic")
-        .agg(F.first("words").alias("words"), F.min("lang").alias("lang"))
+        texts.join(F.broadcast(drawn), "doc_id")
+        .select(hashed_words(F.make_valid_utf8(whole_text())).alias("words"), "toxic")
+        .groupBy(_draw(seed), "toxic")
+        .agg(F.first("words").alias("words"))
     )
     examples = examples.where(F.size("words") <= max_words)
     sizes = examples.select("draw", F.size("words")).orderBy("draw").limit(max_examples).collect()
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_words, "right")
     within = F.col("draw") <= sizes[fitting - 1].draw if fitting else F.lit(False)
-    sample = examples.where(within).orderBy("draw").toArrow()
-    words = Ragged.of_lists(sample["words"].combine_chunks())
-    return words, sample["toxic"].to_numpy(), np.array(sample["lang"].to_pylist(), object)
+    return examples.where(within).orderBy("draw").toArrow()

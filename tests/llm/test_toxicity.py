@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedgauge.llm import columns
 from feedgauge.llm.queries import read_table, toxicity_scores
 from feedgauge.llm.toxicity import best_threshold, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, corpus, prose
@@ -53,6 +54,26 @@ def test_thresholds_make_the_fewest_errors():
     assert best_threshold(np.array([0.1, 0.2, 0.8, 0.9]), labels) == 0.5
 
 
+@pytest.mark.parametrize("broadcast_bytes", [columns.BROADCAST_BYTES, -1])
+def test_a_rare_language_is_calibrated_on_all_its_labels(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(columns, "BROADCAST_BYTES", broadcast_bytes)
+    labels = spark.createDataFrame([(n, n % 4 // 2) for n in range(3000)], LABELS)
+    drawn_last = labels.orderBy(F.xxhash64(F.lit(0), "doc_id")).tail(60)
+    rare = dict(drawn_last)
+    rows = [(*example(n)[:2], "eu" if n in rare else "en") for n in range(3000)]
+    documents = corpus(spark, rows)
+    fitted = fit_toxicity(documents, labels, max_examples=100)
+    found = score_toxicity(documents.where("lang = 'eu'"), fitted).collect()
+    scores, toxic = np.array([(row.score, rare[row.doc_id]) for row in found]).T
+    assert fitted.thresholds.get("eu") == best_threshold(scores, toxic) != 0.5
+
+
+def test_copies_of_training_examples_do_not_calibrate(spark):
+    rows = [(n, example(n % 40)[1], "en") for n in range(400)]
+    labels = spark.createDataFrame([(n, n % 4 // 2) for n in range(400)], LABELS)
+    assert fit_toxicity(corpus(spark, rows), labels).thresholds == {}
+
+
 def test_without_labels_nothing_is_rejected(spark):
     untaught = fit_toxicity(corpus(spark, []), spark.createDataFrame([], LABELS))
     assert score_toxicity(corpus(spark, []), untaught).collect() == []
