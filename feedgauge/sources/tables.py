@@ -80,14 +80,18 @@ def replace_partition(rows: DataFrame, path: str, column: str, value: date | str
         rows.drop(column).limit(0).write.mode("overwrite").parquet(partition)
 
 
-def append_rows(rows: DataFrame, path: str, by: Sequence[str] = BY_DAY) -> None:
+def append_rows(
+    rows: DataFrame, path: str, by: Sequence[str] = BY_DAY, arranged: bool = False
+) -> None:
     """Add ``rows`` to a table that is partitioned ``by`` the given columns, if any.
 
     A stopped call has added some rows for all to see, and never adds the others. Spark's own append
     would leave finished tasks in a hidden folder, for the next append to publish as well.
+    ``arranged`` says that each task already holds the rows of one file, which saves a shuffle.
     """
+    spread = rows if arranged else _in_files(rows, by)
     with files.staged(rows.sparkSession, path) as staging:
-        _in_files(rows, by).write.partitionBy(*by).parquet(staging)
+        spread.write.partitionBy(*by).parquet(staging)
 
 
 def store_by_day(rows: DataFrame, path: str, small: bool = False) -> DataFrame:

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedgauge.functions.clock import second_of_day
+from feedgauge.parallel import tasks_for
 from feedgauge.period import on_days
-from feedgauge.primitives.spread import BROADCAST_ROWS, join_null_safe
+from feedgauge.primitives.spread import BROADCAST_ROWS
 from feedgauge.sources import schemas, tables
 from feedgauge.sources.warehouse import Warehouse
 from feedgauge.streaming.run import StreamSettings, start
 
 EVENT = schemas.event_columns(schemas.FEED)
 
+_DAY_ZERO = date(1970, 1, 1)
+_SECONDS_TOGETHER = 600
+
 
 def follow_distinct_events(
     warehouse: Warehouse, path: str, settings: StreamSettings
@@ -31,23 +37,57 @@ def append_unseen(feed: DataFrame, path: str, broadcast_rows: int = BROADCAST_RO
 
     The log is its own memory: copies share their date, so only the stored days that the rows
     fall on are compared, however long ago they arrived. Repeating a call adds nothing.
+    New and stored copies meet in a single shuffle, whose tasks also write the files.
     """
-    events = feed.groupBy(*EVENT, "event_date").agg(F.min("loaded_at").alias("loaded_at"))
+    sizes = _day_sizes(feed)
+    rows = feed.withColumn("stored", F.lit(False))
     if tables.stored_days(feed.sparkSession, path):
-        events = join_null_safe(events, _possible_copies(feed, path, broadcast_rows), EVENT, "anti")
-    tables.append_rows(events, path)
+        copies = _possible_copies(feed, sizes, path, broadcast_rows)
+        sizes += _day_sizes(copies)
+        rows = rows.unionByName(copies.withColumn("stored", F.lit(True)))
+    unseen = (
+        _in_tasks(rows, sizes)
+        .groupBy(*EVENT, "event_date", "task")
+        .agg(F.min("loaded_at").alias("loaded_at"), F.bool_or("stored").alias("stored"))
+        .where(~F.col("stored"))
+    )
+    tables.append_rows(unseen.drop("task", "stored"), path, arranged=True)
+
+
+def _day_sizes(rows: DataFrame) -> Counter[int]:
+    """How many rows each day has, by its number from ``_DAY_ZERO``."""
+    return Counter(dict(rows.groupBy(F.unix_date("event_date")).count().collect()))
+
+
+def _in_tasks(rows: DataFrame, sizes: Counter[int]) -> DataFrame:
+    """The rows shuffled by ``task``. Each day has tasks of its own, as many as its size needs.
+
+    A user's rows of a few minutes are much alike, and stay together so that they compress well.
+    The day of a very active account is still spread out.
+    """
+    counts = {day: tasks_for(size) for day, size in sizes.items() if day is not None}
+    *firsts, tasks = accumulate(counts.values(), initial=0)
+
+    def of_day(values: list[int]) -> Column:
+        days, numbers = (F.lit(items).cast("array<int>") for items in (list(counts), values))
+        return F.map_from_arrays(days, numbers)[F.unix_date("event_date")]
+
+    visit = F.xxhash64("user_id", F.floor(second_of_day() / _SECONDS_TOGETHER))
+    task = F.coalesce(of_day(firsts) + F.pmod(visit, of_day(list(counts.values()))), F.lit(0))
+    return rows.withColumn("task", task.cast("int")).repartitionById(max(tasks, 1), "task")
 
 
-def _possible_copies(feed: DataFrame, path: str, broadcast_rows: int) -> DataFrame:
+def _possible_copies(
+    feed: DataFrame, sizes: Counter[int], path: str, broadcast_rows: int
+) -> DataFrame:
     """The stored events that the new rows may repeat.
 
     A few late rows must not send a whole stored day through a shuffle. As many of the days with
     the fewest new rows as fit in one broadcast are therefore filtered while they are scanned.
     """
-    days = feed.groupBy("event_date").count().orderBy("count").collect()
-    rows_so_far = accumulate(day["count"] for day in days)
-    quiet = {day.event_date for day, rows in zip(days, rows_so_far) if rows <= broadcast_rows}
-    busy = {day.event_date for day in days} - quiet
+    days = {_DAY_ZERO + timedelta(day): size for day, size in reversed(sizes.most_common())}
+    quiet = {day for day, rows in zip(days, accumulate(days.values())) if rows <= broadcast_rows}
+    busy = days.keys() - quiet
 
     def stored(dates: set[date]) -> DataFrame:
         return tables.read_partitions(feed.sparkSession, path, feed.schema, event_date=dates)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedgauge import ParquetWarehouse, Period
+from feedgauge import ParquetWarehouse, Period, parallel
 from feedgauge.queries import streams_sql
 from feedgauge.sources.scratch import unique_name
 from feedgauge.sources.slice_table import SliceTable
@@ -208,6 +210,35 @@ def test_copies_are_found_on_busy_and_quiet_days(spark, awkward_folder, tmp_path
     assert_same_rows(stored.select(*dedup.EVENT), feed.select(*dedup.EVENT).distinct())
 
 
+def test_an_append_shuffles_its_events_once(spark, warehouse_of, tmp_path, monkeypatch, capsys):
+    feed = warehouse_of(feed_actions=[act(user, "2024-01-01") for user in range(6)] * 2).feed()
+    write = type(feed).write.fget
+
+    def explained(rows):
+        rows.explain()
+        return write(rows)
+
+    monkeypatch.setattr(type(feed), "write", property(explained))
+    for users in (3, 6):
+        dedup.append_unseen(feed.where(f"user_id < {users}"), str(tmp_path), broadcast_rows=0)
+        assert len(re.findall(r"\bExchange\b", capsys.readouterr().out)) == 1
+        assert spark.read.parquet(str(tmp_path)).count() == users
+
+
+def test_a_large_day_of_one_user_is_stored_by_many_tasks(warehouse_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", 240)
+    views = [act(1, f"2024-01-01 {minute // 60:02}:{minute % 60:02}") for minute in range(1_440)]
+    feed = warehouse_of(feed_actions=[*views, act(2, "2024-01-02")] * 2).feed()
+    dedup.append_unseen(feed.limit(0), str(tmp_path))
+    dedup.append_unseen(feed, str(tmp_path))
+
+    def file_sizes(day: str) -> list[int]:
+        return [pq.read_metadata(file).num_rows for file in tmp_path.glob(f"*={day}/*.parquet")]
+
+    assert sum(file_sizes("2024-01-01")) == 1_440 and max(file_sizes("2024-01-01")) <= 240
+    assert file_sizes("2024-01-02") == [1]
+
+
 def test_a_log_stored_by_date_can_be_followed(spark, tmp_path):
     for day in ("2024-01-01", "2024-01-02"):
         file = tmp_path / "feed_actions.parquet" / f"event_date={day}" / "part.parquet"
