@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.arithmetic import total, totals
 from feedgauge.functions.clock import second_of_day, time_at
+from feedgauge.parallel import task_count
 from feedgauge.primitives.spread import condense, repeat_rows
 
 USER_DAY = ("user_id", "event_date")
@@ -89,7 +90,8 @@ def slot_tallies(
 def merge_slot_tallies(tallies: DataFrame) -> DataFrame:
     """One tally per slot, from the tallies of several batches of actions."""
     # Partitioning by day and not by slot lets ``sessions_from_slots`` use the same shuffle.
-    by_user_day = tallies.repartition(*USER_DAY)
+    # Tallies compress so well that adaptive execution would put too many into one task.
+    by_user_day = tallies.repartition(task_count(tallies.sparkSession), *USER_DAY)
     return by_user_day.groupBy(*USER_DAY, "slot").agg(
         *totals("actions"),
         F.min("first_second").alias("first_second"),
@@ -104,10 +106,12 @@ def sessions_from_slots(
     """``actions``, ``sessions`` and ``active_seconds`` per user and day of slot tallies."""
     gap = F.col("gap")
     seconds_in_use = sum(F.bit_count(name) for name in _bitmap_columns())
-    starts = rule.starts_session(gap).cast("int") + F.col("actions") - seconds_in_use
+    starts = rule.starts_session(gap).cast("int") + F.col("actions") - F.col("seconds_in_use")
     inside_slot = F.col("last_second") - F.col("first_second")
+    # Counting the bits first keeps the bitmaps out of the sort.
     return (
-        slots.withColumn("gap", F.col("first_second") - F.lag("last_second").over(_day("slot")))
+        slots.withColumn("seconds_in_use", seconds_in_use)
+        .withColumn("gap", F.col("first_second") - F.lag("last_second").over(_day("slot")))
         .groupBy(*USER_DAY)
         .agg(
             *totals("actions"),

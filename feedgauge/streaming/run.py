@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from feedgauge.parallel import shuffles_sized_for
 from feedgauge.sources.tables import days_of
 from feedgauge.streaming.ledger import Ledger
 from feedgauge.streaming.update import Update
@@ -60,16 +61,18 @@ def keep_current(
     """Record the ``tally`` of each micro-batch, then let ``publish`` store what it changes.
 
     Both steps give the same result when repeated, so restarts neither lose nor double a row.
+    A batch may be a few late rows or all of history, so its size decides how many tasks share it.
     """
     ledger_path = f"{settings.state_folder}/ledger"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tallies = tally(batch).persist()
-        try:
-            ledger = Ledger(batch.sparkSession, ledger_path, tallies.schema, batch_id)
-            ledger.record(tallies)
-            publish(Update(tallies, days_of(tallies), ledger, settings.state_folder))
-        finally:
-            tallies.unpersist()
+        with shuffles_sized_for(batch.sparkSession, batch.count()):
+            tallies = tally(batch).persist()
+            try:
+                ledger = Ledger(batch.sparkSession, ledger_path, tallies.schema, batch_id)
+                ledger.record(tallies)
+                publish(Update(tallies, days_of(tallies), ledger, settings.state_folder))
+            finally:
+                tallies.unpersist()
 
     return start(events, on_batch, settings)

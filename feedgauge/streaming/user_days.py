@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.parallel import shuffles_sized_for
 from feedgauge.period import day_literal, on_days
 from feedgauge.sources import files, tables
 from feedgauge.sources.scratch import materialize
@@ -37,14 +38,17 @@ def upsert_user_days(
 
     own = earlier.unionByName(update.tallies).where(on_days(intact))
     tallies = own.unionByName(update.ledger.read(parts.keys() - intact))
-    rows = summarize(tallies).withColumn("bucket", _bucket(parts))
-
     users = update.tallies.where(on_days(intact)).select(*_USER_DAY).distinct()
-    if touched := users.select("event_date", _bucket(parts)).distinct().collect():
-        reader = spark.read.schema(rows.schema).option("basePath", path)
-        neighbours = reader.parquet(*(stored[tuple(part)] for part in touched))
-        rows = rows.unionByName(neighbours.join(users, _USER_DAY, "anti"))
-    tables.replace_partitions(rows, path, _PART, small=True, order=["user_id"])
+    touched = users.select("event_date", _bucket(parts)).distinct().collect()
+
+    # Even a small batch can have a whole day worked out anew, or touch all of its parts.
+    with shuffles_sized_for(spark, tallies.count() + len(touched) * users_per_part):
+        rows = summarize(tallies).withColumn("bucket", _bucket(parts))
+        if touched:
+            reader = spark.read.schema(rows.schema).option("basePath", path)
+            neighbours = reader.parquet(*(stored[tuple(part)] for part in touched))
+            rows = rows.unionByName(neighbours.join(users, _USER_DAY, "anti"))
+        tables.replace_partitions(rows, path, _PART, small=True, order=["user_id"])
 
 
 def _part_counts(

@@ -10,8 +10,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from feedgauge import ParquetWarehouse, Period, parallel
+from feedgauge.operators import sessions
 from feedgauge.queries import streams_sql
 from feedgauge.sources.scratch import unique_name
 from feedgauge.sources.slice_table import SliceTable
@@ -183,6 +185,32 @@ def test_a_growing_day_is_split_and_a_late_row_replaces_one_small_part(spark, tm
     assert len(parts_after(range(7, 8), "10:02:00", (3, 120))) == 8
 
 
+def test_no_task_holds_many_tallies_of_a_large_batch_or_a_split_day(spark, tmp_path, monkeypatch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    monkeypatch.setattr(parallel, "ROWS_PER_TASK", 200)
+    inbox, fullest = Inbox(spark, tmp_path, daily.follow_user_sessions), []
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    record, merge = ledger.Ledger.record, sessions.merge_slot_tallies
+
+    def measured(tallies):
+        tasks = tallies.groupBy(F.spark_partition_id()).count()
+        fullest.append(max(task["count"] for task in tasks.collect()))
+        return tallies
+
+    monkeypatch.setattr(ledger.Ledger, "record", lambda book, rows: record(book, measured(rows)))
+    monkeypatch.setattr(sessions, "merge_slot_tallies", lambda rows: measured(merge(rows)))
+    views = [act(user, f"2024-01-01 {hour:02}:00") for user in range(400) for hour in range(12)]
+    inbox.deliver(feed_actions=views, message_actions=[])
+    inbox.catch_up(users_per_part=400)
+
+    # One more user splits the day, so a batch of one row merges all of its tallies again.
+    inbox.deliver(feed_actions=[act(400, "2024-01-01")])
+    stored = inbox.catch_up(users_per_part=400).select("user_id", "sessions")
+    assert_same_rows(stored, [*((user, 12) for user in range(400)), (400, 1)])
+    assert len(fullest) == 4 and max(fullest) <= 400
+    assert spark.conf.get("spark.sql.shuffle.partitions") == configured
+
+
 def test_a_file_that_was_written_long_ago_still_counts(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, daily.follow_feed_kpis)
     inbox.deliver(feed_actions=[act(1, "2024-01-01")])
