log_quality_daily: find repeats in tasks of bounded size

Symptom: log_quality_daily spills on large logs, because what a task holds grows with the file split and with the log.
Evidence: On 0.11 GB the distinct over whole rows held 151 MB in a scan task to turn 10.73 M rows into 10.68 M, then 168 MB in each of a fixed number of tasks.
Fix: Count the keys, shuffle each user's hour to as many tasks as the log needs and find repeats by one sort; only crowded keys, such as a flood of one event, are still combined first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1552 -> 844 s, shuffle 5.05 -> 2.78 GB, spill 3.23 -> 0.00 GB, read 2.06 -> 1.68 GB, longest task 54 -> 11 s, peak JVM execution memory of a task 772 -> 218 MB; at 6 GB of input CPU 7002 -> 3716 s, shuffle 30.12 -> 16.10 GB, spill 19.85 -> 10.81 GB, read 12.39 -> 15.29 GB, longest task 47 -> 19 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1050 -> 849 s, shuffle 4.81 -> 3.05 GB, spill 3.03 -> 0.00 GB, read 2.07 -> 1.70 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 772 -> 218 MB.

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgauge.functions.actions import is_message
-from feedgauge.functions.arithmetic import totals
+from feedgauge.functions.arithmetic import total, totals
 from feedgauge.functions.clock import arrived_late
+from feedgauge.primitives.crowding import deal_by_key
 from feedgauge.sources import schemas
 
+_DELIVERY_COUNTS = ("row_count", "repeated_rows", "late_rows")
+
 
 def log_quality(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """One row of defect counts per log and day."""
@@ -23,30 +26,45 @@ def log_quality(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def _defects(
     log: DataFrame, name: str, schema: StructType, target: str, odd_action: Column
 ) -> DataFrame:
-    """One log's counts. Only the repeats need whole rows to be shuffled. A second, narrow scan
-    sums everything else per user as it reads, which is cheaper than regrouping those rows."""
+    """One log's counts, summed per attribute set, then per user and then per day."""
     no_attribute = F.col("gender").isNull() | F.col("age").isNull() | F.col("os").isNull()
     conditions = {
-        "late_rows": arrived_late(),
         "no_target_rows": F.col(target).isNull(),
         "no_attribute_rows": no_attribute,
         "odd_action_rows": odd_action,
     }
-    counts = [F.count_if(condition).alias(label) for label, condition in conditions.items()]
-    daily = (
-        log.groupBy("event_date", "user_id", "gender", "age", "os")
-        .agg(F.count("*").alias("row_count"), *counts)
+    counts = [total("row_count", condition).alias(label) for label, condition in conditions.items()]
+    return (
+        _deliveries(log.where(F.col("event_date").isNotNull()), schemas.event_columns(schema))
+        .groupBy("event_date", "user_id", "gender", "age", "os")
+        .agg(*totals(*_DELIVERY_COUNTS), *counts)
         .groupBy("event_date", "user_id")
-        .agg(*totals("row_count", *conditions), (F.count("*") > 1).alias("split"))
+        .agg(*totals(*_DELIVERY_COUNTS, *conditions), (F.count("*") > 1).alias("split"))
         .groupBy("event_date")
-        .agg(*totals("row_count", *conditions), F.count_if("split").alias("split_users"))
+        .agg(*totals(*_DELIVERY_COUNTS, *conditions), F.count_if("split").alias("split_users"))
+        .select(F.lit(name).alias("log_name"), "*")
+    )
+
+
+def _deliveries(log: DataFrame, event: list[str]) -> DataFrame:
+    """The log's events with ``_DELIVERY_COUNTS`` that add up over the rows of an event.
+
+    Nearly all rows differ, so combining them first would hold a whole file split and save nothing.
+    They are sorted in tasks of bounded size instead, where a user's hour stays together and so
+    compresses well. Only crowded hours, such as a flood of one event, are combined first.
+    """
+    hour = F.hour("time")
+    rows = log.select("event_date", *event, arrived_late().cast("long").alias("late_rows"))
+    ordinary, crowded = deal_by_key(rows, ["user_id", "event_date", hour])
+    # A sort is fastest when its first column settles most comparisons.
+    rest = [name for name in event if name != "time"]
+    copies = Window.partitionBy("time", *rest, "event_date", hour).orderBy("late_rows")
+    numbered = ordinary.withColumns(
+        {"row_count": F.lit(1), "repeated_rows": (F.row_number().over(copies) > 1).cast("long")}
     )
-    events = log.select("event_date", *schemas.event_columns(schema)).distinct()
-    return daily.join(events.groupBy("event_date").count(), "event_date").select(
-        F.lit(name).alias("log_name"),
-        "event_date",
-        "row_count",
-        (F.col("row_count") - F.col("count")).alias("repeated_rows"),
-        *conditions,
-        "split_users",
+    combined = (
+        crowded.groupBy("event_date", *event)
+        .agg(F.count("*").alias("row_count"), *totals("late_rows"))
+        .withColumn("repeated_rows", F.col("row_count") - 1)
     )
+    return numbered.unionByName(combined)
