user_attribute_history: shuffle an ordinary user's actions once

Symptom: user_attribute_history shuffles almost six times what it reads.
Evidence: On 0.11 GB all 12 M actions were shuffled by user and time (258 MB) and again by user and day (256 MB); carrying values across days took the other 103 MB.
Fix: Shuffle ordinary users once, into tasks of bounded size, and sort each history whole; only accounts large enough to double a task still go day by day. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1123 -> 760 s, shuffle 8.83 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.76 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 772 -> 117 MB; at 6 GB of input CPU 5222 -> 3797 s, shuffle 54.52 -> 8.29 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 10.59 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 1044 -> 855 s, shuffle 8.16 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.87 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 772 -> 235 MB.

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.primitives.crowding import deal_by_key
 from feedgauge.sources.scratch import materialize
 
 TRACKED = ("gender", "age", "os", "country", "source", "exp_group")
@@ -18,20 +19,32 @@ def attribute_periods(actions: DataFrame) -> DataFrame:
     """One row per user and period in which none of the ``TRACKED`` attributes changed.
 
     An attribute is the latest non-null value reported, the smallest among simultaneous ones.
-    ``valid_to`` is exclusive, and null for the last period. Actions are sorted within a user's day
-    only; a single row per day carries the values, and the next start, across days.
+    ``valid_to`` is exclusive, and null for the last period. An ordinary user's actions are shuffled
+    once and sorted whole. Only crowded accounts take the several shuffles of going day by day.
     """
+    ordinary, crowded = deal_by_key(actions.select(*_USER_DAY, "time", *TRACKED), ["user_id"])
+    return _whole_histories(ordinary).unionByName(_day_by_day(crowded))
+
+
+def _whole_histories(actions: DataFrame) -> DataFrame:
+    """The periods, by one sort of each user's actions. A row without a time reports nothing."""
+    reported = {name: F.when(F.col("time").isNotNull(), F.col(name)) for name in TRACKED}
+    next_start = F.lead("time").over(Window.partitionBy("user_id").orderBy("time"))
+    return (
+        _changes(actions.withColumns(reported), ["user_id"])
+        .select("user_id", "time", next_start.alias("valid_to"), "state.*")
+        .dropna(subset=["user_id", "time"])
+        .withColumnRenamed("time", "valid_from")
+    )
+
+
+def _day_by_day(actions: DataFrame) -> DataFrame:
+    """The periods of accounts of any size. Actions are sorted within a user's day only; a single
+    row per day carries the values, and the next start, across days."""
     in_day = Window.partitionBy(*_USER_DAY).orderBy("time")
     days = Window.partitionBy("user_id").orderBy("event_date")
     earlier_days = days.rowsBetween(Window.unboundedPreceding, -1)
-    reports = materialize(
-        actions.groupBy(*_USER_DAY, "time")
-        .agg(*(F.min(name).alias(name) for name in TRACKED))
-        .withColumn("state", _state(lambda name: F.last(name, True).over(in_day)))
-        .withColumn("same", F.equal_null("state", F.lag("state").over(in_day)))
-        .where(~F.col("same"))
-        .select(*_USER_DAY, "time", "state")
-    )
+    reports = materialize(_changes(actions, _USER_DAY))
     carried = _state(lambda name: F.last(f"closing.{name}", True).over(earlier_days))
     openings = (
         reports.groupBy(*_USER_DAY)
@@ -40,14 +53,14 @@ def attribute_periods(actions: DataFrame) -> DataFrame:
     )
     before = F.coalesce(F.lag("state").over(in_day), "opening")
     starts = materialize(
-        reports.join(openings, _USER_DAY)
+        reports.join(openings.hint("merge"), _USER_DAY)
         .withColumn("state", _state(lambda name: F.coalesce(f"state.{name}", f"opening.{name}")))
         .withColumn("same", F.equal_null("state", before))
         .where(~F.col("same"))
         .select(*_USER_DAY, "time", "state", F.lead("time").over(in_day).alias("next_start"))
     )
     later = starts.groupBy(*_USER_DAY).agg(F.lead(F.min("time")).over(days).alias("later_start"))
-    return starts.join(later, _USER_DAY).select(
+    return starts.join(later.hint("merge"), _USER_DAY).select(
         "user_id",
         F.col("time").alias("valid_from"),
         F.coalesce("next_start", "later_start").alias("valid_to"),
@@ -55,5 +68,18 @@ def attribute_periods(actions: DataFrame) -> DataFrame:
     )
 
 
+def _changes(actions: DataFrame, within: list[str]) -> DataFrame:
+    """The times at which the ``state`` reported so far in a group changes, the first included."""
+    in_order = Window.partitionBy(*within).orderBy("time")
+    return (
+        actions.groupBy(*within, "time")
+        .agg(*(F.min(name).alias(name) for name in TRACKED))
+        .withColumn("state", _state(lambda name: F.last(name, True).over(in_order)))
+        .withColumn("same", F.equal_null("state", F.lag("state").over(in_order)))
+        .where(~F.col("same"))
+        .select(*within, "time", "state")
+    )
+
+
 def _state(value_of: Callable[[str], Column]) -> Column:
     return F.struct(*(value_of(name).alias(name) for name in TRACKED))

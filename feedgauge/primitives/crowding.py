@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from feedgauge.parallel import task_count
 
 BINS = 4_096
-CROWD_ROWS = 250_000
+
+# The least and the most rows by which an ordinary bin is allowed to exceed a usual one.
+CROWD_ROWS = (10_000, 250_000)
 
 # Rows times columns that take about 100 MB in a sort.
 VALUES_PER_TASK = 8_000_000
@@ -25,11 +27,15 @@ def key_bin(key: Sequence[Column | str]) -> Column:
 
 
 def with_crowding(bins: DataFrame) -> DataFrame:
-    """Add ``crowded`` to one row per bin: its ``size`` is ``CROWD_ROWS`` above a usual bin's."""
+    """Add ``crowded`` to one row per bin: its ``size`` exceeds a usual bin's by more than one
+    task's share of all rows, or by the nearer of ``CROWD_ROWS`` if that share lies outside them."""
     every_bin = Window.partitionBy(F.lit(0))
     most_are_empty = F.count("*").over(every_bin) < BINS / 2
     usual = F.when(most_are_empty, 0).otherwise(F.median("size").over(every_bin))
-    return bins.withColumn("crowded", F.col("size") > usual + CROWD_ROWS)
+    share = F.sum("size").over(every_bin) / task_count(bins.sparkSession)
+    least, most = map(F.lit, CROWD_ROWS)
+    allowed = F.least(F.greatest(share, least), most)
+    return bins.withColumn("crowded", F.col("size") > usual + allowed)
 
 
 def deal_by_key(rows: DataFrame, key: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:

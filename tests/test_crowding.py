@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedgauge.operators.attribute_history import attribute_periods
 from feedgauge.operators.quality import log_quality
 from feedgauge.primitives import crowding
 from feedgauge.queries import loads, loads_sql
+from feedgauge.queries.inputs import action_log
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import act, message
 
 
 @pytest.fixture(params=[10**9, 100, -1], ids=["none crowded", "busiest crowded", "all crowded"])
 def any_route(request, monkeypatch):
-    monkeypatch.setattr(crowding, "CROWD_ROWS", request.param)
+    monkeypatch.setattr(crowding, "CROWD_ROWS", (request.param, request.param))
 
 
 def final_plan(rows, capsys) -> str:
@@ -48,6 +50,11 @@ def test_large_but_even_bins_are_not_crowded(spark):
     assert crowding.with_crowding(bins).where("crowded").isEmpty()
 
 
+def test_a_small_table_sets_aside_a_key_that_would_double_a_task(spark):
+    _, crowded = crowding.deal_by_key(spark.range(100_000), [F.greatest("id", F.lit(20_000))])
+    assert 20_000 <= crowded.count() < 21_000
+
+
 def test_log_quality_keeps_no_ordinary_events_in_hash_tables(spark, sample_folder, capsys):
     plan = final_plan(loads.log_quality_daily(spark, sample_folder), capsys)
     assert not re.search(r"(HashAggregate\(keys=|Exchange )[^]]*(post_id|receiver_id)", plan)
@@ -71,3 +78,28 @@ def test_log_quality_counts_null_ids_but_no_undated_rows(warehouse_of, any_route
             ("message", date(2023, 4, 1), 3, 2, 0, 3, 0, 0, 0),
         ],
     )
+
+
+def test_attribute_history_shuffles_ordinary_users_once(spark, sample_folder, capsys, monkeypatch):
+    monkeypatch.setattr(crowding, "CROWD_ROWS", (10**9, 10**9))
+    plan = final_plan(attribute_periods(action_log(spark, sample_folder)), capsys)
+    assert re.search("FileScan.*feed_actions", plan)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_attribute_history_matches_its_sql_on_any_route(spark, awkward_folder, any_route):
+    periods = loads.user_attribute_history(spark, awkward_folder)
+    assert_matches_sql(periods, awkward_folder, loads_sql.ATTRIBUTE_PERIODS)
+
+
+def test_rows_without_user_or_time_report_nothing(warehouse_of, any_route):
+    first, second = datetime(2023, 4, 1), datetime(2023, 4, 3)
+    feed = [act(None, first), act(1, first, age=7) | {"time": None}]
+    feed += [act(1, first, age=None, os="a"), act(1, second, os="b"), act(1, second, os="")] * 2
+    assert_same_rows(
+        attribute_periods(warehouse_of(feed_actions=feed).feed()),
+        [
+            (1, first, second, 0, None, "a", "Veldoria", "ads", 1),
+            (1, second, None, 0, 20, "", "Veldoria", "ads", 1),
+        ],
+    )
