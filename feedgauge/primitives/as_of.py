like_view_matching: sort an ordinary user and post whole

Symptom: like_view_matching writes nearly ten times its input to shuffles and reads back thirteen times.
Evidence: On 0.09 GB, after equal moments were combined (205 MB), every key was shuffled by day (326 MB, read twice) and again to carry its last view across days (308 MB), which helped only 5,405 of 8.3 M key days.
Fix: The as-of lookup sorts an ordinary key's moments whole, in one shuffle, and goes day by day only for crowded keys; it broadcasts at most 4,096 flags at any size. Reply times and cross-group messages use the same lookup.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 897 -> 685 s, shuffle 9.01 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4763 -> 2770 s, shuffle 54.96 -> 28.88 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 4.53 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 1208 -> 671 MB; with hot keys, at 1 GB of input CPU 1180 -> 789 s, shuffle 8.48 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.primitives.crowding import split_by_key
+
 
 def nearest_mark(events: DataFrame, on: Sequence[str], ahead: bool = False) -> DataFrame:
     """Answer each asking event with the latest ``mark`` of its key at or before its ``time``.
@@ -16,13 +18,31 @@ def nearest_mark(events: DataFrame, on: Sequence[str], ahead: bool = False) -> D
     instead. Null is a key like any other. A result row has the key, ``time``, the number of
     ``askers`` it stands for, and ``mark``, which is null if there is none.
 
-    Events are combined to one row per moment, moments are matched within their day, and only one
-    row per day is carried across days. No task sorts more of one key than a day's distinct times.
+    Events are combined to one row per moment. An ordinary key's moments are then sorted whole, and
+    only crowded keys go day by day, so no task sorts more of those than a day's distinct times.
     """
     moments = (
         events.groupBy(*on, "time")
         .agg(F.count_if("asks").alias("askers"), F.min("mark").alias("mark"))
-        .withColumn("key_day", F.struct(*on, F.col("time").cast("date").alias("day")))
+        .where((F.col("askers") > 0) | F.col("mark").isNotNull())
+    )
+    ordinary, crowded = split_by_key(moments, on)
+    return _whole_histories(ordinary, on, ahead).unionByName(_day_by_day(crowded, on, ahead))
+
+
+def _whole_histories(moments: DataFrame, on: Sequence[str], ahead: bool) -> DataFrame:
+    """The answers, by one sort of each key. A mark without a time reaches no other moment."""
+    timed = F.when(F.col("time").isNotNull(), F.col("mark"))
+    nearest = F.coalesce("mark", _latest_mark(on, [_in_order("time", ahead)], mark=timed))
+    # Shuffling first keeps the second copy of the mark out of the shuffle.
+    return moments.repartition(*on).withColumn("mark", nearest).where(F.col("askers") > 0)
+
+
+def _day_by_day(moments: DataFrame, on: Sequence[str], ahead: bool) -> DataFrame:
+    """The answers for keys of any size. Moments are matched within their day, and only one row
+    per day is carried across days."""
+    moments = (
+        moments.withColumn("key_day", F.struct(*on, F.col("time").cast("date").alias("day")))
         # Sorts compare a leading number far faster than they compare a struct.
         .withColumn("lead", F.xxhash64("key_day"))
         .withColumn("mark", _latest_mark(["lead", "key_day"], [_in_order("time", ahead)]))
@@ -48,6 +68,8 @@ def _in_order(column: str, ahead: bool) -> Column:
     return F.desc(column) if ahead else F.asc(column)
 
 
-def _latest_mark(by: Sequence[str], order: Sequence[Column], until: int = 0) -> Column:
+def _latest_mark(
+    by: Sequence[str], order: Sequence[Column], until: int = 0, mark: Column | str = "mark"
+) -> Column:
     so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, until)
-    return F.last("mark", ignorenulls=True).over(so_far)
+    return F.last(mark, ignorenulls=True).over(so_far)

@@ -44,9 +44,24 @@ def deal_by_key(rows: DataFrame, key: Sequence[Column | str]) -> tuple[DataFrame
     The ordinary rows come shuffled by ``key`` into tasks of bounded size, so work within a key
     needs no further shuffle. The crowded rows are not shuffled: the caller combines them first.
     """
-    sizes = rows.groupBy(key_bin(key).alias("bin")).agg(F.count("*").alias("size"))
-    bins = with_crowding(sizes).collect()
+    bins = _bins(rows, key).collect()
     crowded = key_bin(key).isin([row["bin"] for row in bins if row["crowded"]])
     values = len(rows.columns) * sum(row["size"] for row in bins if not row["crowded"])
     tasks = max(task_count(rows.sparkSession), values // VALUES_PER_TASK + 1)
     return rows.where(~crowded).repartition(tasks, *key), rows.where(crowded)
+
+
+def split_by_key(rows: DataFrame, key: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those of ordinary and of crowded bins, within one plan.
+
+    It suits rows that come out of a shuffle, which Spark then reads again instead of their source.
+    Only the ``BINS`` flags are broadcast.
+    """
+    flags = _bins(rows, key).select(F.col("bin").alias("_bin"), F.col("crowded").alias("_crowded"))
+    flagged = rows.join(F.broadcast(flags), key_bin(key) == F.col("_bin"))
+    ordinary, crowded = flagged.where(~F.col("_crowded")), flagged.where("_crowded")
+    return ordinary.select(*rows.columns), crowded.select(*rows.columns)
+
+
+def _bins(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    return with_crowding(rows.groupBy(key_bin(key).alias("bin")).agg(F.count("*").alias("size")))

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from feedgauge.operators.attribute_history import attribute_periods
 from feedgauge.operators.quality import log_quality
 from feedgauge.primitives import crowding
-from feedgauge.queries import loads, loads_sql
+from feedgauge.primitives.as_of import nearest_mark
+from feedgauge.queries import loads, loads_sql, product, product_sql
 from feedgauge.queries.inputs import action_log
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import act, message
+from tests.rows import act, frame, message
 
 
 @pytest.fixture(params=[10**9, 100, -1], ids=["none crowded", "busiest crowded", "all crowded"])
@@ -103,3 +104,30 @@ def test_rows_without_user_or_time_report_nothing(warehouse_of, any_route):
             (1, second, None, 0, 20, "", "Veldoria", "ads", 1),
         ],
     )
+
+
+def test_likes_of_ordinary_keys_are_matched_in_two_shuffles(spark, sample_folder, capsys):
+    plan = final_plan(product.like_view_matching(spark, sample_folder), capsys)
+    assert len(re.findall(r"- Exchange hashpartitioning\(.*post_id", plan)) == 2
+    assert "key_day" not in plan
+
+
+def test_a_crowded_key_costs_no_second_scan_of_the_feed(spark, awkward_folder, capsys, monkeypatch):
+    monkeypatch.setattr(crowding, "CROWD_ROWS", (5, 5))
+    likes = product.like_view_matching(spark, awkward_folder)
+    plan = final_plan(likes, capsys)
+    assert "key_day" in plan and plan.count("FileScan") == 1
+    assert_matches_sql(likes, awkward_folder, product_sql.LIKES_AFTER_VIEWS)
+
+
+@pytest.mark.parametrize("ahead", [False, True])
+def test_as_of_lookup_with_null_keys_null_times_and_repeats(spark, any_route, ahead):
+    first, second, third = (datetime(2023, 4, day) for day in (1, 3, 5))
+    marks = [(1, None, 9), (1, second, 4), (1, second, 3), (None, second, 7), (2, first, None)]
+    asked = [(1, None), (1, first), (1, second), (1, third), (2, third)]
+    asked += [(None, None), (None, third)]
+    events = [(*mark, False) for mark in marks] + [(*place, None, True) for place in asked]
+    rows = frame(spark, "key int, time timestamp_ntz, mark int, asks boolean", events * 2)
+    answers = [9, 3, 3, None, None, 7, None] if ahead else [9, None, 3, 3, None, None, 7]
+    expected = [(*place, 2, answer) for place, answer in zip(asked, answers, strict=True)]
+    assert_same_rows(nearest_mark(rows, ["key"], ahead), expected)
